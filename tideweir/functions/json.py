@@ -1,11 +1,14 @@
-"""Strict JSON reading on Spark's VARIANT type.
+"""Strict JSON reading.
 
-Spark's own readers are forgiving: they ignore text after the first value, and read ``"7"`` or
-``7.9`` as the integer 7. A merge key or a cursor must not be guessed like that, so the expressions
-here accept only well-formed text and values of the type asked for.
+Spark's own readers are forgiving: they ignore text after the first value, read ``7`` as a string,
+and cast a variant's ``"7"`` or ``7.9`` to the integer 7. A merge key or a cursor must not be guessed
+like that, so the expressions here accept only well-formed text and values of the type asked for.
 
-They are built as SQL text because a wide record needs hundreds of them, and text reaches the JVM
-in one call.
+``from_json`` is several times faster than the VARIANT functions. It therefore produces every value
+for which it is strict enough, and leaves the others as variants to be looked at one by one.
+
+The expressions are built as SQL text because a wide record needs hundreds of them, and text reaches
+the JVM in one call.
 """
 
 from __future__ import annotations
@@ -15,32 +18,62 @@ from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
-from tideweir.functions.text import quoted, sql_string
+from tideweir.functions.text import sql_string
 from tideweir.functions.times import parse_time_sql
 
+# The JSON type for the first two letters of each type name that schema_of_variant gives.
+# An integer is written without fraction or exponent and fits 64 bits.
+_JSON_TYPES = {
+    "OB": "object",
+    "AR": "array",
+    "ST": "string",
+    "BO": "boolean",
+    "VO": "null",
+    "BI": "integer",
+    "DE": "decimal",
+    "DO": "decimal",
+}
+
 _STRICT_OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
 )
 
 
-def parse_whole_sql(text: str, as_type: str = "variant") -> str:
-    """SQL that reads ``text`` as ``as_type``; null unless all of it is one JSON value of that type.
+def from_json_sql(text: str, data_type: T.DataType) -> str:
+    """SQL that parses ``text``, which is known to be well-formed."""
+    return f"from_json({text}, {sql_string(data_type.json())})"
+
+
+def envelope_sql(text: str, data_type: T.DataType) -> str:
+    """SQL that parses ``text`` inside an envelope; :func:`content_sql` takes the value out again.
 
-    The text is parsed inside an envelope that ends in a marker. Cut-off text, trailing text and a
-    second value each break the envelope.
+    The envelope ends in a marker, so cut-off text, trailing text and a second value each break it.
     """
-    envelope = f"""concat('{{"items":[', {text}, '],"envelope_intact":true}}')"""
-    schema = sql_string(f"items array<{as_type}>, envelope_intact boolean, fault string")
-    value = "CASE WHEN e.envelope_intact AND e.fault IS NULL AND size(e.items) = 1 THEN e.items[0] END"
-    return f"transform(array(from_json({envelope}, {schema}, {_STRICT_OPTIONS})), e -> {value})[0]"
+    envelope = T.StructType().add("items", T.ArrayType(data_type)).add("is_intact", "boolean").add("fault", "string")
+    wrapped = f"""concat('{{"items":[', {text}, '],"is_intact":true}}')"""
+    return f"from_json({wrapped}, {sql_string(envelope.json())}, {_STRICT_OPTIONS})"
 
 
-def parse_fields_sql(text: str, names: Iterable[str]) -> str:
-    """SQL for a struct of the named top-level fields as variants; null unless ``text`` is a JSON object.
+def content_sql(envelope: str, despite_fault: str = "false") -> str:
+    """SQL for the single value in an intact envelope, or null.
 
-    The other fields are checked but never built, which is several times faster than a full parse.
+    Spark reports a field of the wrong type as a fault too, but still reads the other fields.
+    ``despite_fault`` is the SQL condition under which they may be used.
     """
-    return parse_whole_sql(text, "struct<" + ", ".join(f"{quoted(name)}: variant" for name in names) + ">")
+    is_sound = f"{envelope}.is_intact AND size({envelope}.items) = 1 AND ({envelope}.fault IS NULL OR {despite_fault})"
+    return f"CASE WHEN {is_sound} THEN get({envelope}.items, 0) END"
+
+
+def is_json_sql(text: str) -> str:
+    """SQL that tells whether all of ``text`` is one well-formed JSON value."""
+    is_sound = "e.is_intact AND size(e.items) = 1 AND e.fault IS NULL"
+    return f"exists(array({envelope_sql(text, T.StringType())}), e -> ({is_sound}) IS TRUE)"
+
+
+def json_type_sql(type_tag: str) -> str:
+    """SQL for the name of the JSON type that a :meth:`JsonValue.type_tag` stands for."""
+    names = ", ".join(f"'{tag}', '{name}'" for tag, name in _JSON_TYPES.items())
+    return f"map({names})[{type_tag}]"
 
 
 def struct_sql(members: Iterable[tuple[str, str]]) -> str:
@@ -48,6 +81,63 @@ def struct_sql(members: Iterable[tuple[str, str]]) -> str:
     return "named_struct(" + ", ".join(f"{sql_string(name)}, {value}" for name, value in members) + ")"
 
 
+def strict_parse_type(wanted: T.DataType) -> T.DataType:
+    """The type to parse unknown JSON into, so that each part can then be read strictly as ``wanted``."""
+    match wanted:
+        case T.StructType():
+            return T.StructType([T.StructField(field.name, strict_parse_type(field.dataType)) for field in wanted])
+        case T.IntegralType() | T.DoubleType() | T.BooleanType():
+            return wanted
+        case T.StringType() | T.TimestampNTZType():
+            return T.StringType()
+    # One odd element would make the parser lose its place in a typed array.
+    return T.VariantType()
+
+
+def value_of(sql: str, parsed_as: T.DataType, n_enclosing_arrays: int = 0) -> TypedValue | JsonValue:
+    """The parsed JSON value that the SQL expression holds."""
+    if isinstance(parsed_as, T.VariantType):
+        return JsonValue(sql, "$", n_enclosing_arrays)
+    return TypedValue(sql, parsed_as, n_enclosing_arrays)
+
+
+def strict_read_sql(value: TypedValue | JsonValue, original: JsonValue, wanted: T.DataType) -> str:
+    """SQL that reads a value of :func:`strict_parse_type` as ``wanted``.
+
+    ``from_json`` turns any value into a string. The few strings that could have been a number, a
+    boolean, an array or an object are therefore looked up in the ``original``.
+    """
+    if isinstance(wanted, T.StructType):
+        members = [(f.name, strict_read_sql(value[f.name], original[f.name], f.dataType)) for f in wanted]
+        return f"CASE WHEN {value.sql} IS NOT NULL THEN {struct_sql(members)} END"
+    if isinstance(wanted, T.StringType):
+        is_doubtful = f"contains('-0123456789[{{', substr({value.sql}, 1, 1)) OR {value.sql} IN ('true', 'false')"
+        return f"if({is_doubtful}, {original.read(wanted)}, {value.sql})"
+    return value.read(wanted)
+
+
+@dataclass(frozen=True)
+class TypedValue:
+    """A JSON value that ``from_json`` has given a type; times are still text, and parts may be variants."""
+
+    sql: str
+    parsed_as: T.DataType
+    n_enclosing_arrays: int = 0
+
+    def __getitem__(self, name: str) -> TypedValue | JsonValue:
+        return value_of(f"{self.sql}[{sql_string(name)}]", self.parsed_as[name].dataType, self.n_enclosing_arrays)
+
+    def map_elements(self, convert: Callable[[TypedValue | JsonValue], str]) -> str:
+        """SQL for the array of converted elements."""
+        depth = self.n_enclosing_arrays + 1
+        element = value_of(f"_element_{depth}", self.parsed_as.elementType, depth)
+        return f"transform({self.sql}, _element_{depth} -> {convert(element)})"
+
+    def read(self, data_type: T.DataType) -> str:
+        """SQL for a scalar as ``data_type``: the type that it was parsed as, or a timestamp if that was text."""
+        return parse_time_sql(self.sql) if isinstance(data_type, T.TimestampNTZType) else self.sql
+
+
 @dataclass(frozen=True)
 class JsonValue:
     """A place inside a VARIANT expression, such as ``JsonValue("record")["user"]["id"]``."""
@@ -64,19 +154,12 @@ class JsonValue:
         return JsonValue(self.variant, f'{self.path}["{name}"]', self.n_enclosing_arrays)
 
     def cast(self, type_name: str) -> str:
-        """SQL that converts the value by Spark's forgiving rules, for values whose type is known."""
+        """SQL that converts the value by Spark's forgiving rules."""
         return f"try_variant_get({self.variant}, {sql_string(self.path)}, {sql_string(type_name)})"
 
-    def json_type(self) -> str:
-        """SQL for object, array, string, boolean, null, integer or decimal; null for an absent value.
-
-        An integer is written without fraction or exponent and fits 64 bits.
-        """
-        return (
-            f"CASE {self._type_tag()} WHEN 'ST' THEN 'string' WHEN 'BI' THEN 'integer' WHEN 'BO' THEN 'boolean'"
-            " WHEN 'VO' THEN 'null' WHEN 'OB' THEN 'object' WHEN 'AR' THEN 'array'"
-            " WHEN 'DE' THEN 'decimal' WHEN 'DO' THEN 'decimal' END"
-        )
+    def type_tag(self) -> str:
+        """SQL for two letters that stand for the value's JSON type; null for an absent value."""
+        return f"substr(schema_of_variant({self.variant if self.path == '$' else self.cast('variant')}), 1, 2)"
 
     def map_elements(self, convert: Callable[[JsonValue], str]) -> str:
         """SQL for the array of converted elements; null if the value is no array."""
@@ -104,9 +187,4 @@ class JsonValue:
                 tags = "'ST'"
             case _:
                 return self.cast(data_type.simpleString())
-        return f"CASE WHEN {self._type_tag()} IN ({tags}) THEN {self.cast(data_type.simpleString())} END"
-
-    def _type_tag(self) -> str:
-        """The first two letters of STRING, BIGINT, BOOLEAN, VOID, OBJECT, ARRAY, DECIMAL or DOUBLE."""
-        value = self.variant if self.path == "$" else self.cast("variant")
-        return f"substr(schema_of_variant({value}), 1, 2)"
+        return f"CASE WHEN {self.type_tag()} IN ({tags}) THEN {self.cast(data_type.simpleString())} END"

@@ -9,21 +9,20 @@ from pyspark.sql import functions as F
 
 from tideweir.functions.text import quoted
 
-# Group 1 is the wall-clock part. The cast that follows rejects dates that don't exist.
-RFC_3339 = (
-    r"\A(\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?)"
-    r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)\z"
-)
+# RFC 3339. The casts that follow reject dates that don't exist.
+_WALL_CLOCK = r"\A\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?"
+_IN_UTC = _WALL_CLOCK + r"Z\z"
+_WITH_OFFSET = _WALL_CLOCK + r"[+-](?:[01]\d|2[0-3]):[0-5]\d\z"
 
 
 def parse_time_sql(text: str) -> str:
     """SQL for the UTC time that the SQL expression ``text`` names, or null if it isn't RFC 3339."""
-    wall_clock = f"try_cast(regexp_extract({text}, r'{RFC_3339}', 1) AS timestamp_ntz)"
-    offset = (
-        f"if(endswith({text}, 'Z'), INTERVAL '0:0' HOUR TO MINUTE,"
-        f" try_cast(substr({text}, -6) AS INTERVAL HOUR TO MINUTE))"
+    wall_clock = f"try_cast(substr({text}, 1, length({text}) - 6) AS timestamp_ntz)"
+    offset = f"try_cast(substr({text}, -6) AS INTERVAL HOUR TO MINUTE)"
+    return (
+        f"CASE WHEN {text} RLIKE r'{_IN_UTC}' THEN try_cast({text} AS timestamp_ntz)"
+        f" WHEN {text} RLIKE r'{_WITH_OFFSET}' THEN {wall_clock} - {offset} END"
     )
-    return f"({wall_clock} - {offset})"
 
 
 def parse_time(column: str) -> Column:

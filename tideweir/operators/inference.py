@@ -2,31 +2,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tideweir.functions.json import JsonValue
+from tideweir.functions.json import JsonValue, TypedValue, from_json_sql, value_of
 from tideweir.operators.evolution import SchemaConflict
-from tideweir.session import materialize, materialize_measured
-
-# One scan descends this many levels. Deeper records are rare and cost a further scan.
-LEVELS_PER_SCAN = 5
+from tideweir.operators.profiling import count_leaves
+from tideweir.operators.projections import with_computed
 
 # More paths than this mean that data is used as field names, which no table can hold.
 MAX_PATHS = 20_000
 
+# The JSON types that each column type holds; the first that fits is chosen. A time is an RFC 3339 string.
+_KINDS_BY_TYPE = {
+    T.LongType(): {"integer"},
+    T.DoubleType(): {"integer", "decimal"},
+    T.BooleanType(): {"boolean"},
+    T.TimestampNTZType(): {"time"},
+    T.StringType(): {"time", "string"},
+}
+_KIND_BY_TYPE_NAME = {
+    "long": "integer",
+    "decimal": "decimal",
+    "double": "decimal",
+    "boolean": "boolean",
+    "string": "string",
+    "struct": "object",
+    "array": "array",
+    "variant": "mixed",
+}
+
+# Field names, with None for a step into an array.
+Path = tuple[str | None, ...]
+
 
 @dataclass
 class Shape:
-    """What was seen at one place of the records: its JSON types, and the shapes below it.
+    """What was seen at one place of the records: the JSON types other than null, and the shapes below it.
 
-    ``kinds`` are JSON types, with ``time`` for strings in RFC 3339 form. ``declared`` is the scalar
-    type that the user has fixed for the place, if any.
+    ``declared`` is the scalar type that the user has fixed for the place, if any.
     """
 
     kinds: set[str] = field(default_factory=set)
@@ -34,134 +54,125 @@ class Shape:
     element: Shape | None = None
     declared: T.DataType | None = None
 
+    @property
+    def scalar_type(self) -> T.DataType | None:
+        """The column type for the scalars here, if any. Types that have nothing in common become text."""
+        kinds = self.kinds - {"object", "array"}
+        if self.declared or not kinds:
+            return self.declared
+        return next((data_type for data_type, fitting in _KINDS_BY_TYPE.items() if kinds <= fitting), T.StringType())
+
+    @property
+    def all_fit(self) -> bool:
+        """Whether every value here is of the scalar type as it stands."""
+        return self.scalar_type in _KINDS_BY_TYPE and self.kinds <= _KINDS_BY_TYPE[self.scalar_type]
+
+    def parse_type(self) -> T.DataType:
+        """The type that ``from_json`` can give every value here without a fault; a variant if there is no other."""
+        n_forms = len(self.kinds & {"object", "array"}) + bool(self.scalar_type)
+        has_case_twins = len({name.lower() for name in self.fields}) < len(self.fields)
+        is_text = self.scalar_type == T.TimestampNTZType() and self.kinds <= {"time", "string"}
+        if n_forms > 1 or has_case_twins or (self.declared and not self.all_fit and not is_text):
+            return T.VariantType()
+        if "object" in self.kinds:
+            return T.StructType([T.StructField(name, shape.parse_type()) for name, shape in self.fields.items()])
+        if "array" in self.kinds:
+            return T.ArrayType(self.below(None).parse_type())
+        return T.StringType() if is_text or not self.scalar_type else self.scalar_type
+
     def below(self, step: str | None) -> Shape:
         """The shape of a named field, or of the array's elements for ``None``; added if it is new."""
+        self.kinds.add("array" if step is None else "object")
         if step is not None:
             return self.fields.setdefault(step, Shape())
         self.element = self.element or Shape()
         return self.element
 
-    def declare(self, data_type: T.DataType) -> None:
-        """Fix the types of all scalars in ``data_type``, whether or not any record has them."""
+    def places(self, path: Path = ()) -> Iterator[tuple[Path, Shape]]:
+        """This place and all below it. Whatever lies below a declared scalar is a misfit, and is left out."""
+        yield path, self
+        below = {} if self.declared else {**self.fields, **({None: self.element} if self.element else {})}
+        for step, shape in below.items():
+            yield from shape.places((*path, step))
+
+    def add(self, data_type: T.DataType, *, is_declared: bool) -> None:
+        """Take in a type that the user has declared or that Spark has found."""
         if isinstance(data_type, T.StructType):
+            self.kinds.add("object")
             for member in data_type:
-                self.below(member.name).declare(member.dataType)
+                self.below(member.name).add(member.dataType, is_declared=is_declared)
         elif isinstance(data_type, T.ArrayType):
-            self.below(None).declare(data_type.elementType)
-        else:
+            self.below(None).add(data_type.elementType, is_declared=is_declared)
+        elif is_declared:
             self.declared = data_type
+        elif data_type != T.NullType():
+            self.kinds.add(_KIND_BY_TYPE_NAME[data_type.typeName()])
+
 
+def infer_shape(objects: DataFrame, declared: T.StructType) -> Shape:
+    """The shape of the JSON objects in ``payload``, with the ``declared`` fields first.
 
-def infer_shape(records: DataFrame, column: str, declared: T.StructType | None = None) -> Shape:
-    """The shape of all JSON objects in the VARIANT ``column``, with ``declared`` fields first."""
+    One scan merges the types of all records. Only fields whose records disagree about their type
+    are then walked value by value. Times count as strings until :func:`mark_times` has run.
+    """
     shape = Shape()
-    shape.declare(declared or T.StructType())
-    for leaves in _leaf_counts(records, column, by=()):
-        found = leaves.select("path", "kind", "goes_deeper").coalesce(1).take(MAX_PATHS + 1)
-        if len(found) > MAX_PATHS:
-            raise SchemaConflict(f"the records have more than {MAX_PATHS} different field paths")
-        for leaf in sorted(found, key=lambda row: [step or "" for step in row.path]):
-            place = shape
-            for step in leaf.path:
-                place.kinds.add("array" if step is None else "object")
-                place = place.below(step)
-            place.kinds.add(leaf.kind)
-        if not any(leaf.goes_deeper for leaf in found):
-            break
+    shape.add(declared, is_declared=True)
+    shape.add(_merged_type(objects), is_declared=False)
+    _resolve_mixed(objects, shape)
+    if sum(1 for _ in shape.places()) > MAX_PATHS:
+        raise SchemaConflict(f"the records have more than {MAX_PATHS} different field paths")
     return shape
 
 
-def profile_fields(records: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
-    """Count every value below the root of the VARIANT ``column``, per group of ``by``.
-
-    Returns ``by``, ``field_path`` (like ``labels[].name``), ``json_type`` and ``n_values``.
-    """
-    scans = []
-    for leaves in _leaf_counts(records, column, by):
-        leaves, measured = materialize_measured(leaves, goes_deeper=F.bool_or("goes_deeper"))
-        scans.append(leaves)
-        if not measured["goes_deeper"]:
-            break
-    steps = "transform(slice(path, 1, level), step -> coalesce(concat('.', step), '[]'))"
-    return (
-        reduce(DataFrame.union, scans)
-        .selectExpr("*", "explode(sequence(counts_from, size(path))) AS level")
-        .selectExpr(
-            *by,
-            f"regexp_replace(array_join({steps}, ''), '^[.]', '') AS field_path",
-            """CASE WHEN level < size(path) THEN if(path[level] IS NULL, 'array', 'object')
-                    WHEN kind = 'time' THEN 'string' ELSE kind END AS json_type""",
-            "n_values",
-        )
-        .groupBy(*by, "field_path", "json_type")
-        .agg(F.sum("n_values").alias("n_values"))
-    )
-
-
-def schema_drift(records: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
-    """The top-level fields whose JSON types differ from those in the group's previous ``run_no``.
-
-    Returns ``old_types`` and ``new_types``, which leave null values out, and a ``change_type`` of
-    ``added``, ``dropped`` or ``retyped``.
-    """
-    fields = records.sparkSession.sql(
-        f"""SELECT DISTINCT {", ".join(by)}, run_no, key AS field_name, {JsonValue("value").json_type()} AS json_type
-            FROM {{records}}, LATERAL variant_explode({column})""",
-        records=records,
-    )
-    types = F.expr("nullif(array_join(sort_array(collect_list(nullif(json_type, 'null'))), ','), '') AS types")
-    signatures = materialize(fields.groupBy(*by, "run_no", "field_name").agg(types))
-    earlier_run = F.lag("run_no").over(Window.partitionBy(*by).orderBy("run_no"))
-    steps = signatures.select(*by, "run_no").distinct().withColumn("earlier_run", earlier_run).dropna(subset="earlier_run")
-    old = signatures.toDF(*by, "earlier_run", "field_name", "old_types").join(steps, [*by, "earlier_run"])
-    new = signatures.toDF(*by, "run_no", "field_name", "new_types").join(steps, [*by, "run_no"])
-    change_type = "CASE WHEN old_types IS NULL THEN 'added' WHEN new_types IS NULL THEN 'dropped' ELSE 'retyped' END"
-    return (
-        old.join(new, [*by, "run_no", "field_name"], "full")
-        .where("old_types IS DISTINCT FROM new_types")
-        .selectExpr(*by, "run_no", "field_name", "old_types", "new_types", f"{change_type} AS change_type")
-    )
-
-
-def _leaf_counts(records: DataFrame, column: str, by: Sequence[str]) -> Iterator[DataFrame]:
-    """Yield, scan by scan, how often each path ends in each kind of value.
-
-    A ``path`` holds null for a step into an array. The first leaf of an object or array also stands
-    for that container, so a leaf counts for its ancestors from level ``counts_from`` on. Values are
-    counted in the task that parsed them; only the counts are shuffled.
-    """
-    spark = records.sparkSession
-    levels = range(1, LEVELS_PER_SCAN + 1)
-    groups = "".join(f"level0.{name}, " for name in by)
-    descent = "{values} level0, LATERAL variant_explode(level0.value) level1" + "".join(
-        f", LATERAL variant_explode_outer(level{n - 1}.value) level{n}" for n in levels[1:]
-    )
-    keys = ", ".join(f"level{n}.key AS key{n}" for n in levels)
-    path = "concat(prefix, slice(array(" + ", ".join(f"key{n}" for n in levels) + "), 1, depth))"
-    deepest_first = levels[::-1]
-    leaves = f"""
-        SELECT {groups} level0.prefix, {keys},
-               CASE {" ".join(f"WHEN level{n}.pos >= 0 THEN {n}" for n in deepest_first)} END AS depth,
-               CASE {" ".join(f"WHEN level{n}.pos > 0 THEN {n}" for n in deepest_first)} ELSE 1 END AS fork,
-               coalesce({", ".join(f"level{n}.value" for n in deepest_first)}) AS leaf
-        FROM {descent}"""
-    leaf = JsonValue("leaf")
-    kind = f"if(json_type = 'string' AND {leaf.read(T.TimestampNTZType())} IS NOT NULL, 'time', json_type) AS kind"
-
-    values = records.selectExpr(*by, "cast(array() AS array<string>) AS prefix", f"{column} AS value")
-    while True:
-        reached = spark.sql(leaves, values=values)
-        yield (
-            reached.selectExpr("*", f"{leaf.json_type()} AS json_type")
-            .groupBy(*by, "prefix", *(f"key{n}" for n in levels), "depth", "fork", F.expr(kind))
-            .count()
-            .selectExpr(
-                *by,
-                f"{path} AS path",
-                "size(prefix) + fork AS counts_from",
-                "kind",
-                f"depth = {LEVELS_PER_SCAN} AND kind IN ('object', 'array') AS goes_deeper",
-                "count AS n_values",
-            )
-        )
-        values = reached.where(f"depth = {LEVELS_PER_SCAN}").selectExpr(*by, f"{path} AS prefix", "leaf AS value")
+def _merged_type(objects: DataFrame) -> T.DataType:
+    context, setting = objects.sparkSession.sparkContext, "spark.sql.caseSensitive"
+    before = context.getLocalProperty(setting)
+    # Otherwise the tasks of this job would merge {"a": 1} and {"A": 2} into one field.
+    context.setLocalProperty(setting, "true")
+    try:
+        [(merged,)] = objects.selectExpr(f"schema_of_variant_agg({from_json_sql('payload', T.VariantType())})").collect()
+    finally:
+        context.setLocalProperty(setting, before)
+    return T.DataType.fromDDL(re.sub(r"(`[^`]*`)|OBJECT<", lambda match: match[1] or "STRUCT<", merged))
+
+
+def _resolve_mixed(objects: DataFrame, shape: Shape) -> None:
+    mixed = [(path, place) for path, place in shape.places() if "mixed" in place.kinds and not place.declared]
+    if not mixed:
+        return
+    fields = T.StructType([T.StructField(name, T.VariantType()) for name in sorted({path[0] for path, _ in mixed})])
+    records = objects.selectExpr(f"to_variant_object({from_json_sql('payload', fields)}) AS record")
+    leaves = count_leaves(records).groupBy("path").agg(F.collect_set("json_type")).orderBy("path")
+    for path, json_types in leaves.take(MAX_PATHS + 1):
+        reduce(Shape.below, path, shape).kinds.update(set(json_types) - {"null"})
+    for _, place in mixed:
+        place.kinds.remove("mixed")
+
+
+def parse_by_shape(objects: DataFrame, shape: Shape) -> DataFrame:
+    """Replace ``payload`` by ``_record``, which holds all of it as :meth:`Shape.parse_type`."""
+    return with_computed(objects, [("_record", from_json_sql("payload", shape.parse_type()))]).drop("payload")
+
+
+def mark_times(parsed: DataFrame, shape: Shape) -> None:
+    """Scan the output of :func:`parse_by_shape`, and mark the places at which every string is an RFC 3339 time."""
+    candidates = [
+        (path, place)
+        for path, place in shape.places()
+        if place.kinds - {"object", "array"} == {"string"} and place.declared in (None, T.TimestampNTZType())
+    ]
+    record = value_of("_record", shape.parse_type())
+    checks = [f"bool_or({_has_other_text(record, path)})" for path, _ in candidates]
+    [verdicts] = parsed.selectExpr(*checks, "count(*)").collect()
+    for (_, place), has_other_text in zip(candidates, verdicts):
+        if not has_other_text:
+            place.kinds = place.kinds - {"string"} | {"time"}
+
+
+def _has_other_text(value: TypedValue | JsonValue, path: Path) -> str:
+    """SQL that tells whether any string at ``path`` is no time."""
+    if not path:
+        return f"({value.read(T.StringType())} IS NOT NULL AND {value.read(T.TimestampNTZType())} IS NULL)"
+    if path[0] is None:
+        return f"array_contains({value.map_elements(lambda element: _has_other_text(element, path[1:]))}, true)"
+    return _has_other_text(value[path[0]], path[1:])

@@ -22,20 +22,14 @@ def lookup(rows: DataFrame, summary: DataFrame, on: str | list[str] | Column, ho
     return rows.join(summary.hint("rebalance"), on, how)
 
 
-def parent_keys(
-    parents: DataFrame, parent_name: str, link: Mapping[str, str], include: Sequence[str]
-) -> DataFrame:
-    """The distinct link values of ``parents`` with the fields that their children inherit.
+def parent_fields(parents: DataFrame, parent_name: str, link: Mapping[str, str], include: Sequence[str]) -> DataFrame:
+    """Each parent's link values and the fields that its children inherit, named as the children have them.
 
     ``link`` maps each column of the children to the parent column that it equals.
     """
-    return (
-        include_from_parent(parents, parent_name, include)
-        .select(
-            *(F.col(quoted(parent_column)).alias(child_column) for child_column, parent_column in link.items()),
-            *(quoted(inherited_name(parent_name, field)) for field in include),
-        )
-        .distinct()
+    return include_from_parent(parents, parent_name, include).select(
+        *(F.col(quoted(parent_column)).alias(child_column) for child_column, parent_column in link.items()),
+        *(quoted(inherited_name(parent_name, field)) for field in include),
     )
 
 
@@ -43,4 +37,4 @@ def attach_parents(
     children: DataFrame, parents: DataFrame, parent_name: str, link: Mapping[str, str], include: Sequence[str]
 ) -> DataFrame:
     """One row per child and distinct parent, with the parent's ``include`` fields; orphans give none."""
-    return lookup(children, parent_keys(parents, parent_name, link, include), list(link))
+    return lookup(children, parent_fields(parents, parent_name, link, include).distinct(), list(link))

@@ -5,79 +5,63 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tideweir.functions.json import JsonValue, parse_fields_sql, parse_whole_sql, struct_sql
+from tideweir.functions.json import JsonValue, TypedValue, json_type_sql, struct_sql, value_of
 from tideweir.functions.text import quoted
 from tideweir.operators.evolution import SchemaConflict, require_distinct_names
-from tideweir.operators.inference import Shape, infer_shape
-from tideweir.operators.projections import as_schema, with_computed
+from tideweir.operators.inference import Shape, infer_shape, mark_times, parse_by_shape
+from tideweir.operators.parsing import only_objects, with_fields
+from tideweir.operators.projections import as_schema
+from tideweir.session import cached
 
 SEPARATOR = "__"
 
-# Values that don't fit a declared column are kept as JSON text under this prefix.
+# Values that don't fit a declared column are kept as text under this prefix.
 UNREADABLE_PREFIX = "_unreadable_"
 
 # Tells the arrays of a field from its scalars, where some records have the one and some the other.
 _ARRAY_MARK = "[]"
 
-_KINDS_BY_TYPE = {
-    T.LongType(): {"integer"},
-    T.DoubleType(): {"integer", "decimal"},
-    T.BooleanType(): {"boolean"},
-    T.TimestampNTZType(): {"time"},
-    T.StringType(): {"time", "string"},
-}
-
 Members = list[tuple[str, str]]
+Value = TypedValue | JsonValue
 
 
-def parse_objects(landed: DataFrame, payload: str = "payload") -> DataFrame:
-    """Replace the JSON text by a VARIANT column ``record``, and drop rows that hold no JSON object."""
-    parsed = with_computed(landed, [("record", parse_whole_sql(quoted(payload)))])
-    return parsed.where(f"{JsonValue('record').cast('struct<>')} IS NOT NULL").drop(payload)
-
-
-def with_fields(landed: DataFrame, schema: T.StructType | str, payload: str = "payload") -> DataFrame:
-    """Add ``is_object`` and the typed fields of ``schema`` to every row, spoiled ones included.
+def json_to_rows(landed: DataFrame, schema: T.StructType | str | None = None) -> DataFrame:
+    """Replace the JSON text in ``payload`` by typed columns, and drop the rows that hold no JSON object.
 
-    A field that is absent or of another JSON type is null and leaves its neighbours intact.
-    """
-    schema = as_schema(schema)
-    parsed = with_computed(landed, [("_fields", parse_fields_sql(quoted(payload), schema.names))])
-    fields = [(field.name, JsonValue(f"_fields.{quoted(field.name)}").read(field.dataType)) for field in schema]
-    return with_computed(parsed, [("is_object", "_fields IS NOT NULL"), *fields]).drop("_fields")
-
-
-def json_to_rows(landed: DataFrame, schema: T.StructType | str | None = None, payload: str = "payload") -> DataFrame:
-    """Replace the JSON text by typed columns, and drop rows that hold no JSON object.
-
-    With a ``schema`` only its fields are parsed. Without one, all records are scanned to infer it.
+    With a ``schema`` only its fields are read. Without one, all records are scanned to infer it.
     """
     if schema is not None:
-        return with_fields(landed, schema, payload).where("is_object").drop("is_object", payload)
-    records = parse_objects(landed, payload)
-    return apply_shape(records, infer_shape(records, "record"))
+        return with_fields(landed, schema).where("is_object").drop("is_object", "payload")
+    objects = only_objects(landed)
+    shape = infer_shape(objects, T.StructType())
+    parsed = parse_by_shape(objects, shape)
+    mark_times(parsed, shape)
+    return _apply_shape(parsed, shape)
 
 
-def apply_shape(records: DataFrame, shape: Shape) -> DataFrame:
-    """Replace the VARIANT column ``record`` by typed columns that keep every value seen in ``shape``.
+def _apply_shape(parsed: DataFrame, shape: Shape) -> DataFrame:
+    """Replace ``_record`` by typed columns that keep every value seen in ``shape``.
 
     A field that has only ever been null has no type yet and gets no column. A field named like one
     of the row's own columns becomes ``record__<name>``.
     """
-    own = [name for name in records.columns if name != "record"]
+    own = [name for name in parsed.columns if name != "_record"]
     taken = {name.lower() for name in own}
-    members = _object_members(JsonValue("record"), shape)
+    members = _object_members(value_of("_record", shape.parse_type()), shape)
     names = own + [f"record{SEPARATOR}{name}" if name.lower() in taken else name for name, _ in members]
     require_distinct_names(names)
-    return records.selectExpr(*map(quoted, own), *(value for _, value in members)).toDF(*names)
+    return parsed.selectExpr(*map(quoted, own), *(value for _, value in members)).toDF(*names)
 
 
-def _object_members(value: JsonValue, shape: Shape) -> Members:
+def _object_members(value: Value, shape: Shape) -> Members:
+    if shape.declared:
+        return []
     spellings = Counter(name.lower() for name in shape.fields)
     members = []
     for name, below in shape.fields.items():
@@ -87,7 +71,7 @@ def _object_members(value: JsonValue, shape: Shape) -> Members:
     return members
 
 
-def _field_members(name: str, value: JsonValue, shape: Shape) -> Members:
+def _field_members(name: str, value: Value, shape: Shape) -> Members:
     """The columns of one field: a single one, unless its records disagree about its form."""
     members = _scalar_and_array_members(name, value, shape)
     nested = _object_members(value, shape)
@@ -96,35 +80,27 @@ def _field_members(name: str, value: JsonValue, shape: Shape) -> Members:
     return members + [(f"{name}{SEPARATOR}{inner}", sql) for inner, sql in nested]
 
 
-def _scalar_and_array_members(name: str, value: JsonValue, shape: Shape) -> Members:
-    members = _scalar_members(name, value, shape)
-    if shape.element or ("array" in shape.kinds and not shape.declared):
-        elements = value.map_elements(lambda element: _element_struct(element, shape.element or Shape()))
+def _scalar_and_array_members(name: str, value: Value, shape: Shape) -> Members:
+    members = _scalar_members(name, value, shape) if shape.scalar_type else []
+    if "array" in shape.kinds and not shape.declared:
+        elements = value.map_elements(lambda element: _element_struct(element, shape.below(None)))
         members.append((name + _ARRAY_MARK if members else name, elements))
     return members
 
 
-def _element_struct(value: JsonValue, shape: Shape) -> str:
+def _element_struct(value: Value, shape: Shape) -> str:
     own_name = "_value" if "value" in shape.fields else "value"
     return struct_sql(_object_members(value, shape) + _scalar_and_array_members(own_name, value, shape))
 
 
-def _scalar_members(name: str, value: JsonValue, shape: Shape) -> Members:
-    kinds = shape.kinds - {"null"}
-    scalar_kinds = kinds - {"object", "array"}
-    if not scalar_kinds and not shape.declared:
-        return []
-    data_type = shape.declared or next((t for t, fitting in _KINDS_BY_TYPE.items() if scalar_kinds <= fitting), None)
-    if data_type is None:
-        return [(name, f"CASE WHEN {value.json_type()} NOT IN ('object', 'array') THEN {value.cast('string')} END")]
-    all_fit = kinds <= _KINDS_BY_TYPE.get(data_type, set())
-    if all_fit and data_type != T.TimestampNTZType():
-        return [(name, value.cast(data_type.simpleString()))]
-    typed = value.read(data_type)
-    if all_fit or not shape.declared:
-        return [(name, typed)]
-    misfit = f"CASE WHEN {typed} IS NULL THEN nullif(to_json({value.cast('variant')}), 'null') END"
-    return [(name, typed), (UNREADABLE_PREFIX + name, misfit)]
+def _scalar_members(name: str, value: Value, shape: Shape) -> Members:
+    typed = value.read(shape.scalar_type)
+    as_text = value.cast("string") if isinstance(value, JsonValue) else value.sql
+    if shape.declared and not shape.all_fit:
+        return [(name, typed), (UNREADABLE_PREFIX + name, f"CASE WHEN {typed} IS NULL THEN {as_text} END")]
+    if isinstance(value, JsonValue) and shape.scalar_type == T.StringType():
+        return [(name, f"CASE WHEN {json_type_sql(value.type_tag())} NOT IN ('object', 'array') THEN {as_text} END")]
+    return [(name, typed)]
 
 
 def flatten_structs(rows: DataFrame, sep: str = SEPARATOR) -> DataFrame:
@@ -140,7 +116,9 @@ def flatten_structs(rows: DataFrame, sep: str = SEPARATOR) -> DataFrame:
 
 def require_distinct_paths(landed: DataFrame) -> None:
     """Raise :class:`SchemaConflict` if any two field paths of the payloads would flatten to one column name."""
-    require_distinct_names(SEPARATOR.join(path) for path in _leaf_paths(json_to_rows(landed).schema))
+    objects = only_objects(landed)
+    shape = infer_shape(objects, T.StructType())
+    flatten_structs(_apply_shape(parse_by_shape(objects, shape), shape))
 
 
 def _leaf_paths(schema: T.StructType) -> Iterator[tuple[str, ...]]:
@@ -180,15 +158,22 @@ def _split(flat: DataFrame, table: str, inherited: Mapping[str, str], level: int
         yield from _split(flatten_structs(elements), child, {name: name for name in address}, level + 1)
 
 
-def normalize(
-    records: DataFrame, table: str, key: Sequence[str], declared: T.StructType | str = ""
-) -> dict[str, DataFrame]:
-    """Turn the output of :func:`parse_objects` into a typed root table and its child tables.
+@contextmanager
+def normalized(
+    objects: DataFrame, table: str, key: Sequence[str], declared: T.StructType | str = ""
+) -> Iterator[dict[str, DataFrame]]:
+    """Turn the JSON objects in ``payload`` into a typed root table and its child tables.
 
-    The schema is inferred in one scan, so ``records`` is worth caching. ``declared`` fixes the type
-    of some fields and makes sure that they exist; all other fields are kept as well.
+    The schema is inferred. ``declared`` fixes the type of some fields and makes sure that they exist;
+    all other fields are kept as well. What the tables share is cached until the block ends, so
+    they should be written inside it.
     """
-    return unnest_arrays(apply_shape(records, infer_shape(records, "record", as_schema(declared))), table, key)
+    with ExitStack() as until_written:
+        with cached(objects):
+            shape = infer_shape(objects, as_schema(declared))
+            parsed = until_written.enter_context(cached(parse_by_shape(objects, shape)))
+            mark_times(parsed, shape)
+        yield unnest_arrays(_apply_shape(parsed, shape), table, key)
 
 
 def require_one_form(columns_by_table: Mapping[str, Sequence[str]]) -> None:

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import cache
+from collections.abc import Iterable, Mapping, Sequence
+from functools import cache, partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -40,6 +40,16 @@ def literal_select(rows: DataFrame, **values: Any) -> DataFrame:
     return rows.withColumns({name: F.lit(value) for name, value in values.items()})
 
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the DataFrames, with columns matched by name and null where one lacks them."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+
+
+def stack(frames: Mapping[str, DataFrame], name_column: str) -> DataFrame:
+    """Like :func:`union_all`, with the name of each row's DataFrame in a first column."""
+    return union_all(rows.select(F.lit(name).alias(name_column), "*") for name, rows in frames.items())
+
+
 def inherited_name(parent_name: str, field: str) -> str:
     """The name under which a parent's field appears on its children."""
     return f"_{parent_name}_{field}"

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tideweir.functions.json import parse_whole_sql
+from tideweir.functions.json import is_json_sql
 from tideweir.functions.text import quoted, sql_string
-from tideweir.operators.normalize import with_fields
+from tideweir.operators.parsing import with_fields
 
 
 def check_records(landed: DataFrame, fields: T.StructType | str, required: Mapping[str, str]) -> DataFrame:
@@ -20,7 +20,7 @@ def check_records(landed: DataFrame, fields: T.StructType | str, required: Mappi
     reason that applies counts, after ``not_json`` and ``not_object``.
     """
     # Only the few payloads that are no objects are parsed a second time.
-    is_json = f"{parse_whole_sql('payload')} IS NOT NULL OR payload RLIKE r'\\A[ \\t\\r\\n]*null[ \\t\\r\\n]*\\z'"
+    is_json = is_json_sql("payload")
     faults = " ".join(f"WHEN {quoted(name)} IS NULL THEN {sql_string(reason)}" for name, reason in required.items())
     reason = f"CASE WHEN NOT is_object THEN if({is_json}, 'not_object', 'not_json') {faults} END"
     return with_fields(landed, fields).withColumn("reason", F.expr(reason)).drop("is_object")

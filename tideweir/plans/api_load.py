@@ -7,12 +7,10 @@ tables and cursors stay as they are, so the next run asks for the same records a
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from tideweir.operators.joins import parent_keys
-from tideweir.operators.projections import literal_select
+from tideweir.operators.projections import stack, union_all
 from tideweir.plans.loader import Loader
 from tideweir.session import materialize
 from tideweir.sources.http import Client
@@ -25,16 +23,14 @@ UNLOADED = "_unloaded"
 # Every attempt of a live load, without its body.
 REQUESTS = "_requests"
 
-# Gives the listings of a resource, from its name and the parent records that call for it.
+# Gives the listings of a resource, from its name and, for a dependent one, the listings that are called for.
 ListingReader = Callable[[str, DataFrame | None], Listings]
 
-_union_all = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
-
 
 def load_responses(loader: Loader, run_no: int, responses: DataFrame) -> None:
     """Load a recorded response log as one run."""
     listings = Listings.land(responses, loader.source)
-    landed, gaps = _whole_scopes(loader, run_no, lambda name, parents: listings)
+    landed, gaps = _whole_scopes(loader, run_no, lambda name, called_for: listings)
     loader.load(run_no, landed, logs={UNLOADED: gaps})
 
 
@@ -46,36 +42,31 @@ def load_from_api(loader: Loader, scopes: DataFrame, client: Client) -> int:
     source, logs = loader.source, []
     run_no = (loader.dataset.progress(source.name) or 0) + 1
 
-    def fetch(name: str, parents: DataFrame | None) -> Listings:
-        requests = plan_requests(source, name, scopes, loader.run_date, loader.saved_cursors(name), parents)
+    def fetch(name: str, called_for: DataFrame | None) -> Listings:
+        requests = plan_requests(source, name, scopes, loader.run_date, loader.saved_cursors(name), called_for)
         logs.append(fetch_listings(requests, client))
         return Listings.land(logs[-1], source)
 
     landed, gaps = _whole_scopes(loader, run_no, fetch)
-    loader.load(run_no, landed, logs={UNLOADED: gaps, REQUESTS: _union_all(logs).drop("body")})
+    loader.load(run_no, landed, logs={UNLOADED: gaps, REQUESTS: union_all(logs).drop("body")})
     return run_no
 
 
 def _whole_scopes(loader: Loader, run_no: int, read: ListingReader) -> tuple[dict[str, DataFrame], DataFrame]:
     """The landed records of the scopes without gaps, and the gaps of the others."""
     source = loader.source
-    landed, fetched, gaps = {}, {}, []
-    for resource in source.resources:
-        name, parent = resource.name, resource.parent
-        parents = loader.parents(name, fetched) if parent else None
-        listings = read(name, parents)
-        if parent:
-            needed = parent_keys(parents, parent.resource, {source.scope: source.scope, **parent.link}, include=())
-        else:
-            needed = listings.scopes()
-        gaps.append(literal_select(listings.unread(name, needed), resource_name=name))
+    landed, fetched, gaps = {}, {}, {}
+    for name in (resource.name for resource in source.resources):
+        called_for = loader.listings_called_for(name, fetched)
+        listings = read(name, called_for)
+        needed = listings.scopes() if called_for is None else called_for.select(*source.listing_columns(name))
+        gaps[name] = listings.unread(name, needed)
         landed[name] = listings.records(name)
         if source.children(name):
-            selected = loader.select(name, literal_select(landed[name], run_no=run_no), fetched)
-            fetched[name] = materialize(selected.drop("payload"))
+            fetched[name] = loader.select(name, loader.check(name, landed[name], run_no), called_for)
 
-    gaps = materialize(_union_all(gaps))
-    if any(resource.write_mode == "replace" for resource in source.resources) and (gap := gaps.first()):
+    unread = materialize(stack(gaps, "resource_name"))
+    if any(resource.write_mode == "replace" for resource in source.resources) and (gap := unread.first()):
         raise IncompleteListing(f"a table cannot be replaced from part of its records: {gap.asDict()}")
-    blocked = gaps.select(source.scope)
-    return {name: records.join(blocked, source.scope, "left_anti") for name, records in landed.items()}, gaps
+    blocked = unread.select(source.scope)
+    return {name: records.join(blocked, source.scope, "left_anti") for name, records in landed.items()}, unread

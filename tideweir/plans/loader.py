@@ -1,25 +1,18 @@
 """Loading landed records into a dataset, run by run.
 
-Landed records are rows with the source's scope column, a dependent resource's link columns,
-``fetch_seq`` (the fetch order) and ``payload`` (one record as JSON text). For each resource, parents
-first, a run
-
-1. parses only the fields that steer the load, and quarantines records without them;
-2. applies the request's filters and the cursor, and joins children to their parents;
-3. reduces the batch to one record per key;
-4. parses those in full, infers their schema and writes the root and child tables.
-
-The cursors are written last, and everything becomes visible in one commit. A run that stops at any
-point can simply be started again.
+For each resource, parents first, a run works out which records it takes (see
+:mod:`tideweir.plans.records`). It then normalizes them and writes their tables, then the quarantine
+and the cursors, and makes all of that visible in one commit. A run that stops at any point can
+simply be started again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import date, datetime
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,12 +21,11 @@ from tideweir.functions.text import quoted
 from tideweir.functions.times import utc
 from tideweir.operators.cursors import cursor_high_water, with_start_value
 from tideweir.operators.evolution import common_schema
-from tideweir.operators.filters import param_filter, since_filter
-from tideweir.operators.joins import attach_parents
+from tideweir.operators.filters import since_filter
 from tideweir.operators.merge import latest_per_key, plan_merge
-from tideweir.operators.normalize import SEPARATOR, normalize, parent_column, parse_objects, require_one_form
-from tideweir.operators.projections import as_schema, literal_select
-from tideweir.operators.validation import check_records
+from tideweir.operators.normalize import SEPARATOR, normalized, parent_column, require_one_form
+from tideweir.operators.projections import as_schema, literal_select, union_all
+from tideweir.plans import records
 from tideweir.session import cached, concurrently, materialize
 from tideweir.sources.spec import Source
 from tideweir.storage.dataset import Dataset, Part, Transaction
@@ -49,23 +41,6 @@ def cursor_table(resource: str) -> str:
     return f"_cursors_{resource}"
 
 
-def check_resource(source: Source, name: str, landed: DataFrame) -> DataFrame:
-    """Add the fields that steer a resource's load, and the ``reason`` why a record cannot be loaded."""
-    return check_records(landed, source.control_fields(name), source.required_fields(name))
-
-
-def usable_records(source: Source, name: str, landed: DataFrame) -> DataFrame:
-    """The records that can be loaded and that pass the resource's filters, whatever their age."""
-    usable = check_resource(source, name, landed).where("reason IS NULL").drop("reason")
-    return param_filter(usable, **source[name].where)
-
-
-def run_numbers(*landed: DataFrame) -> list[int]:
-    """The runs that have landed anything, in ascending order."""
-    runs = reduce(DataFrame.union, (records.select("run_no") for records in landed)).distinct()
-    return sorted(row.run_no for row in runs.collect())
-
-
 @dataclass(frozen=True)
 class Loader:
     """Loads one source into one dataset.
@@ -73,6 +48,7 @@ class Loader:
     Attributes:
         run_date: Fixes the initial cursor of scopes that have none saved.
         on_written: Called with the run and a resource's name once that resource's tables are written.
+            It may stop the run by raising, so with it resources are written one by one.
     """
 
     source: Source
@@ -82,8 +58,8 @@ class Loader:
 
     def load_runs(self, landed: Mapping[str, DataFrame]) -> None:
         """Load every ``run_no`` in the landed records that the dataset doesn't have yet, oldest first."""
-        for run_no in run_numbers(*landed.values()):
-            self.load(run_no, {name: records.where(F.col("run_no") == run_no) for name, records in landed.items()})
+        for run_no in records.run_numbers(*landed.values()):
+            self.load(run_no, {name: rows.where(F.col("run_no") == run_no) for name, rows in landed.items()})
 
     def load(self, run_no: int, landed: Mapping[str, DataFrame], logs: Mapping[str, DataFrame] | None = None) -> None:
         """Load the landed records of every resource as one run; a run that was committed before is skipped.
@@ -92,26 +68,21 @@ class Loader:
         """
         if self.dataset.has_reached(self.source.name, run_no):
             return
+        source, names = self.source, [resource.name for resource in self.source.resources]
         with ExitStack() as caches, self.dataset.transaction() as transaction:
+            checked = {name: caches.enter_context(cached(self.check(name, landed[name], run_no))) for name in names}
             fetched: dict[str, DataFrame] = {}
-            for resource in self.source.resources:
-                name = resource.name
-                records = literal_select(landed[name], run_no=run_no)
-                fetched[name] = self.select(name, records, fetched)
-                if resource.cursor or self.source.children(name):
-                    caches.enter_context(cached(fetched[name]))
-                quarantine = partial(self.quarantine, transaction, name, records)
-                store = partial(self.store, transaction, name, self.winners(name, fetched[name]))
-                concurrently(self.dataset.spark, [quarantine, store])
-                if self.on_written:
-                    self.on_written(run_no, name)
-            for table, rows in (logs or {}).items():
-                transaction.append(table, literal_select(rows, run_no=run_no))
-            for resource in self.source.resources:
-                if resource.cursor:
-                    peaks = cursor_high_water(fetched[resource.name], self.source.scope, resource.cursor.field)
-                    transaction.append(cursor_table(resource.name), peaks)
-            transaction.record_progress(self.source.name, run_no)
+            for name in names:
+                fetched[name] = self.select(name, checked[name], self.listings_called_for(name, fetched))
+            self._store_all(transaction, run_no, fetched)
+
+            bookkeeping = {table: literal_select(rows, run_no=run_no) for table, rows in (logs or {}).items()}
+            bookkeeping[QUARANTINE] = union_all(records.rejected(source, name, checked[name]) for name in names)
+            for name in names:
+                if cursor := source[name].cursor:
+                    bookkeeping[cursor_table(name)] = cursor_high_water(fetched[name], source.scope, cursor.field)
+            transaction.append_all(bookkeeping)
+            transaction.record_progress(source.name, run_no)
 
     def backfill(self, name: str, landed: DataFrame, start: datetime, end: datetime) -> DataFrame:
         """Load a top-level resource's records from ``start`` to before ``end``, whatever the cursors say.
@@ -119,48 +90,35 @@ class Loader:
         No newer row is overwritten and no cursor moves. Returns each candidate's key and ``merge_action``.
         """
         field = self.source[name].cursor.field
-        since_start = since_filter(usable_records(self.source, name, landed), field, start)
+        since_start = since_filter(records.usable_records(self.source, name, landed), field, start)
         with self.dataset.transaction() as transaction:
             return self.store_unless_older(transaction, name, since_start.where(F.col(field) < utc(end)), [field])
 
     def saved_cursors(self, name: str) -> DataFrame | None:
         return self.dataset.read(cursor_table(name)) if cursor_table(name) in self.dataset else None
 
-    def select(self, name: str, landed: DataFrame, fetched: Mapping[str, DataFrame]) -> DataFrame:
-        """The records that this run takes: usable, not behind the cursor, and with a parent among ``fetched``."""
-        resource, scope = self.source[name], self.source.scope
-        columns = [*self.source.listing_columns(name), "run_no", "fetch_seq", "payload"]
-        records = usable_records(self.source, name, landed.select(*columns))
-        if cursor := resource.cursor:
-            records = with_start_value(records, self.saved_cursors(name), scope, cursor.initial(self.run_date))
-            records = since_filter(records, cursor.field, F.col("start_value")).drop("start_value", "from_lookback")
-        if parent := resource.parent:
-            link = {scope: scope, **parent.link}
-            # A child is stored once, so of several parents with one address the greatest is its parent.
-            parents = self.parents(name, fetched).select(*dict.fromkeys([*link.values(), *parent.include]))
-            parents = latest_per_key(parents, list(link.values()), parent.include)
-            records = attach_parents(records, parents, parent.resource, link, parent.include)
-        return records
-
-    def parents(self, name: str, fetched: Mapping[str, DataFrame]) -> DataFrame:
-        """The records for which the dependent resource ``name`` is requested."""
-        parent = self.source[name].parent
-        records = fetched[parent.resource]
-        return self.winners(parent.resource, records) if parent.winners_only else records
+    def check(self, name: str, landed: DataFrame, run_no: int) -> DataFrame:
+        """One run's records with the fields that steer the load, a ``reason`` if rejected, and their cursor."""
+        deliveries = landed.select(*self.source.listing_columns(name), "fetch_seq", "payload")
+        checked = records.check_resource(self.source, name, literal_select(deliveries, run_no=run_no))
+        if cursor := self.source[name].cursor:
+            return with_start_value(checked, self.saved_cursors(name), self.source.scope, cursor.initial(self.run_date))
+        return checked
 
-    def winners(self, name: str, fetched: DataFrame) -> DataFrame:
-        """One record per key: the greatest cursor value, then the last fetched. Appending keeps each delivery."""
-        resource = self.source[name]
-        if resource.write_mode == "append":
-            return fetched.distinct()
-        by_cursor = [resource.cursor.field] if resource.cursor else []
-        return latest_per_key(fetched, resource.key, [*by_cursor, "fetch_seq", *self.source.listing_columns(name)])
+    def listings_called_for(self, name: str, fetched: Mapping[str, DataFrame]) -> DataFrame | None:
+        """The listings of a dependent resource that its ``fetched`` parents call for; ``None`` for others.
 
-    def quarantine(self, transaction: Transaction, name: str, landed: DataFrame) -> None:
-        """Keep the records that cannot be loaded, each with its reason."""
-        rejected = check_resource(self.source, name, landed).where("reason IS NOT NULL")
-        columns = ["run_no", *self.source.listing_columns(name), "fetch_seq", "reason", "payload"]
-        transaction.append(QUARANTINE, rejected.select(F.lit(name).alias("resource_name"), *columns).distinct())
+        They are stored so that Spark knows their size, and need not shuffle the children if they are few.
+        """
+        parent = self.source[name].parent
+        return parent and materialize(records.child_listings(self.source, name, fetched[parent.resource].drop("payload")))
+
+    def select(self, name: str, checked: DataFrame, listings: DataFrame | None) -> DataFrame:
+        """The records that a run takes: usable, not behind the cursor, and on one of the ``listings`` if given."""
+        taken = records.usable(self.source, name, checked)
+        if cursor := self.source[name].cursor:
+            taken = since_filter(taken, cursor.field, F.col("start_value")).drop("start_value", "from_lookback")
+        return taken if listings is None else taken.join(listings, self.source.listing_columns(name))
 
     def store(self, transaction: Transaction, name: str, winners: DataFrame) -> None:
         """Normalize the records and write them to the resource's table and child tables."""
@@ -170,27 +128,38 @@ class Loader:
         own = winners.select(self.source.scope, *in_key, *inherited, *LINEAGE, "payload").withColumnsRenamed(LINEAGE)
         row_key = [*resource.key, *(LINEAGE.values() if resource.write_mode == "append" else ())]
         declared = common_schema(self.source.control_fields(name), as_schema(resource.columns))
-        with cached(parse_objects(own)) as records:
-            tables = normalize(records, name, row_key, declared)
+        with normalized(own, name, row_key, declared) as tables:
             if not resource.mixed_forms:
                 self._require_one_form(name, tables)
             self._apply(transaction, name, transaction.write_all(tables))
 
     def store_unless_older(
-        self, transaction: Transaction, name: str, records: DataFrame, version: list[str]
+        self, transaction: Transaction, name: str, usable: DataFrame, version: Sequence[str]
     ) -> DataFrame:
         """Merge each key's greatest record by ``version``, unless the stored row is greater still.
 
         Returns each key with its ``merge_action``.
         """
         key = self.source[name].key
-        candidates = materialize(latest_per_key(records, key, [*version, "fetch_seq"]))
+        candidates = materialize(latest_per_key(usable, key, [*version, "fetch_seq"]))
         compared = candidates.select(*key, *version)
         stored = self.dataset.read_as(name, compared.withColumnsRenamed(LINEAGE).schema).toDF(*compared.columns)
         planned = plan_merge(stored, candidates, key, version)
         self.store(transaction, name, planned.where("merge_action != 'skipped'"))
         return planned.select(*map(quoted, key), "merge_action")
 
+    def _store_all(self, transaction: Transaction, run_no: int, fetched: Mapping[str, DataFrame]) -> None:
+        stores = {
+            name: partial(self.store, transaction, name, records.winners(self.source, name, rows))
+            for name, rows in fetched.items()
+        }
+        if self.on_written is None:
+            concurrently(self.dataset.spark, stores.values())
+            return
+        for name, store in stores.items():
+            store()
+            self.on_written(run_no, name)
+
     def _stored_family(self, name: str) -> list[str]:
         return [table for table in self.dataset.tables if table == name or table.startswith(name + SEPARATOR)]
 

@@ -16,9 +16,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 T = TypeVar("T")
 
-# Results depend on these: times mean UTC, and the last of two equal JSON keys counts.
+# Results depend on these: times mean UTC, a JSON field of the wrong type spares the other fields,
+# and the last of two equal JSON keys counts.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.json.enablePartialResults": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 

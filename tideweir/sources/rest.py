@@ -53,11 +53,12 @@ def plan_requests(
     scopes: DataFrame,
     run_date: date,
     saved_cursors: DataFrame | None = None,
-    parents: DataFrame | None = None,
+    called_for: DataFrame | None = None,
 ) -> DataFrame:
-    """The first request of every listing of one resource: one per scope, or one per parent record.
+    """The first request of every listing of one resource.
 
-    ``scopes`` holds the scope column and ``base_url``. Parents of unknown scopes give no request.
+    ``scopes`` holds the scope column and ``base_url``. For a dependent resource, ``called_for`` holds
+    the scope and the placeholders of each wanted listing; those of unknown scopes give no request.
     """
     resource = source[name]
     listings = scopes.select(source.scope, "base_url")
@@ -67,8 +68,7 @@ def plan_requests(
         params[resource.cursor.param] = format_time(F.col("start_value"), whole_seconds=True)
     link = resource.parent.link if resource.parent else {}
     if link:
-        wanted = parents.select(source.scope, *(F.col(field).alias(column) for column, field in link.items()))
-        listings = lookup(wanted.distinct(), listings, source.scope)
+        listings = lookup(called_for.select(source.scope, *link).distinct(), listings, source.scope)
     return render_requests(listings, resource.path, params).select(
         source.scope,
         F.lit(name).alias("resource_name"),

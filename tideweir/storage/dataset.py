@@ -246,6 +246,11 @@ class Transaction:
         self.add(table, part)
         return part
 
+    def append_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Append to several tables at the same time."""
+        for table, part in self.write_all(tables).items():
+            self.add(table, part)
+
     def merge(self, table: str, rows: DataFrame, key: Sequence[str]) -> Part:
         """Replace the rows with these keys and insert the new ones. ``rows`` must hold each key once."""
         part = self.write(table, require_key(rows, key))

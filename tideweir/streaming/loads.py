@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideweir.operators.merge import unseen
-from tideweir.plans.loader import Loader, usable_records
-from tideweir.session import concurrently, materialize
+from tideweir.plans import records
+from tideweir.plans.loader import QUARANTINE, Loader
+from tideweir.session import cached, concurrently, materialize
 from tideweir.sources.pages import split_responses
 from tideweir.storage.dataset import Dataset, Transaction
 from tideweir.streaming.runner import StreamJob
@@ -29,9 +30,9 @@ def merge_stream(loader: Loader, name: str, landed: DataFrame) -> StreamJob:
     version = ["run_no", *([cursor.field] if cursor else []), "fetch_seq"]
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
-        quarantine = partial(loader.quarantine, transaction, name, batch)
-        merge = partial(loader.store_unless_older, transaction, name, usable_records(loader.source, name, batch), version)
-        concurrently(loader.dataset.spark, [quarantine, merge])
+        with cached(records.check_resource(loader.source, name, batch)) as checked:
+            loader.store_unless_older(transaction, name, records.usable(loader.source, name, checked), version)
+            transaction.append(QUARANTINE, records.rejected(loader.source, name, checked))
 
     return StreamJob(f"merge_{name}", landed, loader.dataset, apply)
 
@@ -62,13 +63,13 @@ def land_stream(dataset: Dataset, responses: DataFrame) -> StreamJob:
         new_ids = append_unseen(transaction, "_seen_responses", batch.select("response_id").distinct(), ["response_id"])
         new = batch.dropDuplicates(["response_id"]).join(new_ids, "response_id", "left_semi")
         elements = materialize(split_responses(new), partition_by=["resource_name"])
-        records = elements.where("pos IS NOT NULL").drop("is_good", "bad_body")
+        landed = elements.where("pos IS NOT NULL").drop("is_good", "bad_body")
         tables = {
-            LANDING_PREFIX + row.resource_name: records.where(F.col("resource_name") == row.resource_name)
+            LANDING_PREFIX + row.resource_name: landed.where(F.col("resource_name") == row.resource_name)
             for row in elements.select("resource_name").distinct().collect()
         }
         tables[BAD_RESPONSES] = elements.where("NOT is_good").withColumnRenamed("bad_body", "body").select(batch.columns)
-        concurrently(dataset.spark, [partial(transaction.append, table, rows) for table, rows in tables.items()])
+        transaction.append_all(tables)
 
     return StreamJob("land_responses", responses, dataset, apply)
 

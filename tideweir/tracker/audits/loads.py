@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tideweir.operators.joins import lookup
 from tideweir.operators.merge import latest_per_key
-from tideweir.plans.loader import usable_records
+from tideweir.operators.projections import stack
+from tideweir.plans.records import usable_records
 from tideweir.tracker.fetching.cursors import offered_with_cursor
 from tideweir.tracker.source import RUN_DATE, THREADS
-from tideweir.tracker.tables import Tables, stack
+from tideweir.tracker.tables import Tables
 
 
 def load_summary(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:

@@ -7,8 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideweir.operators.projections import stack
 from tideweir.operators.quality import check_reference, check_rows, check_unique, profile_columns
-from tideweir.tracker.tables import Tables, stack
+from tideweir.tracker.tables import Tables
 
 
 def dataset_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tideweir.operators import cursors
 from tideweir.operators.joins import lookup
-from tideweir.operators.normalize import with_fields
-from tideweir.plans.loader import usable_records
+from tideweir.operators.parsing import with_fields
+from tideweir.plans.records import usable_records
 from tideweir.session import materialize
 from tideweir.tracker.source import ISSUE_CURSOR, RUN_DATE, THREADS
 from tideweir.tracker.tables import Tables

@@ -20,9 +20,9 @@ def render_requests(spark: SparkSession, data_dir: str, *, run_date: date = RUN_
     """The URL of each repository's issue listing, from its cursor on, and of each open issue's comments."""
     tables = Tables(spark, data_dir)
     repositories = tables["repositories"]
-    open_issues = param_filter(tables["issues"], **THREADS["issues"].where)
+    open_issues = param_filter(tables["issues"], **THREADS["issues"].where).withColumnRenamed("number", "issue_number")
     issue_requests = plan_requests(THREADS, "issues", repositories, run_date, saved_cursors=tables["saved_cursors"])
-    return issue_requests.union(plan_requests(THREADS, "issue_comments", repositories, run_date, parents=open_issues))
+    return issue_requests.union(plan_requests(THREADS, "issue_comments", repositories, run_date, called_for=open_issues))
 
 
 def request_usage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideweir.operators.cursors import with_start_value
+from tideweir.operators.projections import stack
 from tideweir.plans.api_load import load_responses
 from tideweir.plans.flow import Flow
 from tideweir.plans.loader import Loader
@@ -18,8 +19,8 @@ from tideweir.session import fresh_folder
 from tideweir.sources.spec import Source
 from tideweir.storage.dataset import DEFAULT_DATASET, Dataset
 from tideweir.storage.object_store import ObjectStore
-from tideweir.tracker.source import ISSUE_CURSOR, ISSUES, PULLS, RUN_DATE, THREAD_SNAPSHOT, THREADS
-from tideweir.tracker.tables import STORED_TABLES, Tables, stack
+from tideweir.tracker.source import ISSUES, ISSUE_CURSOR, PULLS, RUN_DATE, THREADS, THREAD_SNAPSHOT
+from tideweir.tracker.tables import STORED_TABLES, Tables
 
 # New repositories may come from hosts whose ids overlap, so an id counts within its own listing.
 NEW_REPOSITORIES = THREAD_SNAPSHOT.changed("issues", key=("repo_id", "id")).changed(

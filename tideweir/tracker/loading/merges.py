@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tideweir.operators import merge
 from tideweir.operators.joins import lookup
-from tideweir.operators.normalize import flatten_structs, json_to_rows, unnest_arrays, with_fields
-from tideweir.operators.projections import literal_select
+from tideweir.operators.normalize import flatten_structs, json_to_rows, unnest_arrays
+from tideweir.operators.parsing import with_fields
+from tideweir.operators.projections import literal_select, stack
 from tideweir.plans.loader import Loader
 from tideweir.session import cached, materialize
-from tideweir.tracker.source import COMMENT_FIELDS, ISSUE_FIELDS, ISSUE_LISTS, ISSUES, RUN_DATE
-from tideweir.tracker.tables import Tables, stack
+from tideweir.tracker.source import COMMENT_FIELDS, ISSUES, ISSUE_FIELDS, ISSUE_LISTS, RUN_DATE
+from tideweir.tracker.tables import Tables
 
 _NEWEST = ["updated_at", "fetch_seq"]
 

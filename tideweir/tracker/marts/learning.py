@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tideweir.functions.text import ascii_key
 from tideweir.functions.times import utc
-from tideweir.session import materialize
+from tideweir.session import fresh_folder, materialize
 from tideweir.tracker.tables import Tables
 
 KINDS = ("bug", "enhancement", "question", "documentation")
@@ -60,6 +60,7 @@ def predict_issue_closure(
     learn_before: datetime = datetime(2024, 3, 1),
     start: datetime = datetime(2024, 4, 1),
     end: datetime = datetime(2024, 6, 1),
+    location: str | None = None,
 ) -> DataFrame:
     """The probability that each issue created from ``start`` to before ``end`` is closed within 30 days.
 
@@ -79,7 +80,10 @@ def predict_issue_closure(
         traits = ("repo_id", "user__id", "user__type", "author_association", "pull_request__url IS NULL")
         tokens = F.concat(_words(), F.array(*(F.expr(f"concat_ws('=', '{trait}', string({trait}))") for trait in traits)))
         regression = LogisticRegression(regParam=_PRIOR_PRECISION / n_earlier, standardization=False, maxIter=30, tol=1e-4)
-        new = regression.fit(_with_features(earlier, tokens)).transform(_with_features(new, tokens))
+        # The stored model is the one that scores: a freshly fitted one drags its session along to the executors.
+        location = location or fresh_folder(spark, "closure-model")
+        regression.fit(_with_features(earlier, tokens)).save(location)
+        new = LogisticRegressionModel.load(location).transform(_with_features(new, tokens))
         probability = vector_to_array("probability")[1]
     return new.select("id", "closed_in_30_days", probability.alias("probability"))
 

@@ -12,8 +12,8 @@ from tideweir.operators.merge import latest_per_key, matching
 from tideweir.operators.normalize import flatten_structs, json_to_rows
 from tideweir.operators.projections import literal_select
 from tideweir.operators.summaries import Summary
-from tideweir.plans.loader import run_numbers
 from tideweir.plans.models import query, read_models, run_models
+from tideweir.plans.records import run_numbers
 from tideweir.tracker.source import ISSUE_FIELDS
 from tideweir.tracker.tables import STORED_TABLES, Tables
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideweir.operators.projections import stack
 from tideweir.operators.validation import gate_batches
-from tideweir.plans.loader import check_resource
+from tideweir.plans.records import check_resource
 from tideweir.session import fresh_folder
 from tideweir.tracker.source import TRACKER
-from tideweir.tracker.tables import Tables, stack
+from tideweir.tracker.tables import Tables
 
 
 def validate_records(spark: SparkSession, data_dir: str, *, location: str | None = None) -> DataFrame:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tideweir.functions.json import JsonValue
-from tideweir.operators.inference import profile_fields, schema_drift
-from tideweir.operators.normalize import parse_objects
+from tideweir.operators.parsing import with_variant
+from tideweir.operators.profiling import profile_fields, schema_drift
 from tideweir.plans.loader import Loader
 from tideweir.tracker.source import PULLS, RUN_DATE
 from tideweir.tracker.tables import Tables
@@ -17,7 +18,7 @@ def infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field path of every resource, each JSON type seen there, how often, and in which runs."""
     landed = Tables(spark, data_dir).all_landed().select("resource_name", "run_no", "fetch_seq", "payload").distinct()
     return (
-        profile_fields(parse_objects(landed), "record", by=["resource_name", "run_no"])
+        profile_fields(with_variant(landed), by=["resource_name", "run_no"])
         .groupBy("resource_name", "field_path", "json_type")
         .agg(F.sum("n_values").alias("n_values"), F.min("run_no").alias("first_run"), F.max("run_no").alias("last_run"))
     )
@@ -25,9 +26,9 @@ def infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-level fields that appear, vanish or change type from one run to the next."""
-    records = parse_objects(Tables(spark, data_dir).all_landed())
-    keyed = records.where(f"{JsonValue('record')['id'].json_type()} = 'integer'")
-    return schema_drift(keyed, "record", by=["resource_name"])
+    records = with_variant(Tables(spark, data_dir).all_landed())
+    keyed = records.where(f"{JsonValue('record')['id'].read(T.LongType())} IS NOT NULL")
+    return schema_drift(keyed, by=["resource_name"])
 
 
 def evolve_schema(spark: SparkSession, data_dir: str, *, location: str | None = None) -> DataFrame:

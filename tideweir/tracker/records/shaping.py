@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from tideweir.operators import normalize
 from tideweir.operators.merge import latest_per_key
+from tideweir.operators.parsing import only_objects
+from tideweir.operators.projections import stack
 from tideweir.operators.quality import count_filled
-from tideweir.plans.loader import usable_records
-from tideweir.session import cached, concurrently
+from tideweir.plans.records import usable_records
+from tideweir.session import concurrently
 from tideweir.storage.dataset import Transaction
 from tideweir.tracker.source import PULLS
-from tideweir.tracker.tables import Tables, stack
+from tideweir.tracker.tables import Tables
 
 
 def json_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +53,7 @@ def unnest_arrays(spark: SparkSession, data_dir: str, *, location: str | None =
         requested_teams array<struct<id: bigint, slug: string, members: array<struct<id: bigint, login: string>>>>"""
     usable = usable_records(PULLS, "pulls", tables["pull_payloads"].select("fetch_seq", "payload"))
     latest = latest_per_key(usable, ["id"], ["fetch_seq"]).select("payload")
-    with cached(normalize.parse_objects(latest)) as records, dataset.transaction() as transaction:
-        family = normalize.normalize(records, "pulls", ["id"], declared)
+    with normalize.normalized(latest, "pulls", ["id"], declared) as family, dataset.transaction() as transaction:
         transaction.replace_all({name: rows for name, rows in family.items() if name != "pulls"})
 
     def items(table: str, name_column: str, *positions: str) -> tuple[str, DataFrame]:
@@ -82,7 +83,6 @@ def normalize_any_resource(spark: SparkSession, data_dir: str, *, location: str
 
 
 def _store_deliveries(transaction: Transaction, name: str, landed: DataFrame) -> list[str]:
-    with cached(normalize.parse_objects(landed.distinct())) as records:
-        family = normalize.normalize(records, name, ["fetch_seq"])
+    with normalize.normalized(only_objects(landed.distinct()), name, ["fetch_seq"]) as family:
         transaction.replace_all(family)
     return list(family)

@@ -8,13 +8,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tideweir.operators.normalize import json_to_rows
+from tideweir.operators.projections import stack
 from tideweir.plans.loader import cursor_table
 from tideweir.session import concurrently, configure, fresh_folder
 from tideweir.storage.dataset import DEFAULT_DATASET, Dataset
@@ -104,9 +103,3 @@ def versions(landed: DataFrame, fields: str = "") -> DataFrame:
     """The records with an integer ``id`` and a readable ``updated_at``, with further typed ``fields``."""
     schema = ", ".join(filter(None, ["id bigint, updated_at timestamp_ntz", fields]))
     return json_to_rows(landed, schema).where("id IS NOT NULL AND updated_at IS NOT NULL")
-
-
-def stack(frames: Mapping[str, DataFrame], name_column: str) -> DataFrame:
-    """All rows of the DataFrames, with the name of each one in a first column."""
-    named = (rows.select(F.lit(name).alias(name_column), "*") for name, rows in frames.items())
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
