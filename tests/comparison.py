@@ -34,6 +34,11 @@ def connect(data_dir: str):
     return connection
 
 
+def fetch(sql: str, data_dir: str) -> list[tuple]:
+    with connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Rows in an order that neither nulls nor the last bits of a float can upset."""
     return sorted(map(tuple, rows), key=lambda row: repr([value for value in row if not isinstance(value, float)]))
@@ -44,14 +49,12 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 
 def assert_equals_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    with connect(data_dir) as connection:
-        columns = [(name, SPARK_TYPES.get(kind, kind)) for name, kind, *_ in connection.sql(f"DESCRIBE {sql}").fetchall()]
-        expected = in_order(connection.sql(sql).fetchall())
-    assert result.dtypes == columns
-    actual = rows_of(result)
-    for found, wanted in zip(actual, expected):
-        assert found == tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in wanted)
-    assert len(actual) == len(expected)
+    assert result.dtypes == [(name, SPARK_TYPES[kind]) for name, kind, *_ in fetch(f"DESCRIBE {sql}", data_dir)]
+    actual, expected = rows_of(result), in_order(fetch(sql, data_dir))
+    for found, row in zip(actual, expected):
+        wanted = tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in row)
+        assert found == wanted, data_dir
+    assert len(actual) == len(expected), data_dir
 
 
 def assert_job_equals_sql(job: Callable[[SparkSession, str], DataFrame], spark: SparkSession, data_dir: str) -> None:

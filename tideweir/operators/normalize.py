@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from tideweir.functions.json import JsonValue, TypedValue, json_type_sql, struct_sql, value_of
 from tideweir.functions.text import quoted
-from tideweir.operators.evolution import SchemaConflict, require_distinct_names
+from tideweir.operators.evolution import SchemaConflict, evolve_schema, require_distinct_names
 from tideweir.operators.inference import Shape, infer_shape, mark_times, parse_by_shape
 from tideweir.operators.parsing import only_objects, with_fields
 from tideweir.operators.projections import as_schema
@@ -141,21 +141,28 @@ def unnest_arrays(rows: DataFrame, table: str, key: Sequence[str]) -> dict[str,
     and one position per level: ``_pos``, ``_pos_2`` and so on. A null element keeps its row, and
     elements that are no objects go in a column ``value``. No row is shuffled.
     """
-    tables = list(_split(flatten_structs(rows), table, {name: parent_column(name) for name in key}, level=1))
-    require_distinct_names(name for name, _ in tables)
-    return dict(tables)
-
-
-def _split(flat: DataFrame, table: str, inherited: Mapping[str, str], level: int) -> Iterator[tuple[str, DataFrame]]:
+    found = list(_split(flatten_structs(rows), table, {name: parent_column(name) for name in key}, depth=0))
+    require_distinct_names(name + _ARRAY_MARK * depth for name, depth, _ in found)
+    # Where "a" is an object in some records and an array in others, a.b[] and a[].b[] share a table.
+    # The number of positions tells their rows apart.
+    tables: dict[str, DataFrame] = {}
+    for name, _, flat in found:
+        tables[name] = evolve_schema(tables[name], flat) if name in tables else flat
+    return tables
+
+
+def _split(
+    flat: DataFrame, table: str, inherited: Mapping[str, str], depth: int
+) -> Iterator[tuple[str, int, DataFrame]]:
     arrays = [field for field in flat.schema if isinstance(field.dataType, T.ArrayType)]
-    yield table, flat.drop(*(field.name for field in arrays))
-    address = [*inherited.values(), "_pos" if level == 1 else f"_pos_{level}"]
+    yield table, depth, flat.drop(*(field.name for field in arrays))
+    address = [*inherited.values(), f"_pos_{depth + 1}" if depth else "_pos"]
     for field in arrays:
         elements = flat.select(*map(quoted, inherited), F.posexplode(quoted(field.name))).toDF(*address, "value")
         if isinstance(field.dataType.elementType, T.StructType):
             elements = elements.select(*map(quoted, address), "value.*")
         child = f"{table}{SEPARATOR}{field.name.removesuffix(_ARRAY_MARK)}"
-        yield from _split(flatten_structs(elements), child, {name: name for name in address}, level + 1)
+        yield from _split(flatten_structs(elements), child, {name: name for name in address}, depth + 1)
 
 
 @contextmanager

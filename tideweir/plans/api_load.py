@@ -39,8 +39,7 @@ def load_from_api(loader: Loader, scopes: DataFrame, client: Client) -> int:
 
     ``scopes`` has one row per scope, with its ``base_url``.
     """
-    source, logs = loader.source, []
-    run_no = (loader.dataset.progress(source.name) or 0) + 1
+    source, run_no, logs = loader.source, loader.next_run_no, []
 
     def fetch(name: str, called_for: DataFrame | None) -> Listings:
         requests = plan_requests(source, name, scopes, loader.run_date, loader.saved_cursors(name), called_for)

@@ -31,9 +31,9 @@ class Flow:
     store: ObjectStore | None = None
     replace_exports: bool = False
 
-    def from_landed(self, landed: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Start from records that were landed earlier, with their ``run_no``."""
-        self.loader.load_runs(landed)
+    def from_landed(self, run_no: int, landed: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Start from one run's landed records."""
+        self.loader.load(run_no, landed)
         return self._publish()
 
     def from_api(self, scopes: DataFrame, client: Client) -> dict[str, DataFrame]:

@@ -56,6 +56,10 @@ class Loader:
     run_date: date
     on_written: Callable[[int, str], None] | None = None
 
+    @property
+    def next_run_no(self) -> int:
+        return (self.dataset.progress(self.source.name) or 0) + 1
+
     def load_runs(self, landed: Mapping[str, DataFrame]) -> None:
         """Load every ``run_no`` in the landed records that the dataset doesn't have yet, oldest first."""
         for run_no in records.run_numbers(*landed.values()):

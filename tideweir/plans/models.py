@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import re
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from importlib.resources.abc import Traversable
 from typing import Literal
@@ -68,14 +69,19 @@ def _session_for(dataset: Dataset) -> SparkSession:
     session = dataset.spark.newSession()
     for name, value in dataset.spark.conf.getAll.items() - session.conf.getAll.items():
         session.conf.set(name, value)
-    for table in dataset.tables:
+    for table in dataset:
         dataset.read(table, session).createOrReplaceTempView(quoted(table))
-    for name, sql in dataset.views.items():
-        try:
-            _create_view(session, name, sql)
-        except AnalysisException as error:
-            # A view that a later change has broken must not keep its own repair from running.
-            logger.warning("view %s no longer resolves: %s", name, error.getCondition())
+    # Views may read each other in any order. One that a later change has broken is left out, so
+    # that it cannot keep its own repair from running.
+    pending, n_before = dataset.views, None
+    while len(pending) != n_before:
+        n_before = len(pending)
+        for name in list(pending):
+            with suppress(AnalysisException):
+                _create_view(session, name, pending[name])
+                del pending[name]
+    if pending:
+        logger.warning("these views no longer resolve: %s", ", ".join(pending))
     return session
 
 

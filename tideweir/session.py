@@ -42,6 +42,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # Every run of a load compiles the same few hundred classes; the default keeps 100.
+            "spark.sql.codegen.cache.maxEntries": "4000",
             **(settings or {}),
         }
     )

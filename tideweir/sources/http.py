@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import gzip
 import http.client
+import json
 import math
 import re
 import time
@@ -21,6 +22,8 @@ from urllib.parse import parse_qs, urljoin, urlsplit
 # Takes a URL and request headers; returns status, response headers and body, or raises OSError.
 Transport = Callable[[str, Mapping[str, str]], tuple[int, Mapping[str, str], str]]
 
+DEFAULT_CONNECTIONS = 8
+
 _REDIRECTS = (301, 302, 307, 308)
 _TRANSIENT = (None, 408, 429, 500, 502, 503, 504)
 _LINK = re.compile(r'<([^>]*)>[^<]*?\brel="?([^",;]+)')
@@ -44,7 +47,7 @@ class Client:
 
     token: str | Mapping[str, str] | None = field(default=None, repr=False)
     transport: Transport | None = None
-    max_connections: int = 8
+    max_connections: int = DEFAULT_CONNECTIONS
     requests_per_second: float | None = None
     max_attempts: int = 5
     backoff_seconds: float = 1.0
@@ -124,7 +127,7 @@ class Fetcher:
             attempt, headers = self._send(url, authorize=_origin(url) == home)
             yield attempt
             status, wait = attempt["http_status"], attempt["retry_after"]
-            is_cut_off = status == 200 and not attempt["body"].rstrip().endswith("]")
+            is_cut_off = status == 200 and not _is_json(attempt["body"])
             if status in _REDIRECTS and "location" in headers:
                 url = urljoin(url, headers["location"])
             elif not (status in _TRANSIENT or is_cut_off or (status == 403 and wait is not None)):
@@ -186,6 +189,14 @@ def _log_row(
     }
 
 
+def _is_json(body: str) -> bool:
+    try:
+        json.loads(body)
+    except ValueError:
+        return False
+    return True
+
+
 def _origin(url: str) -> tuple[str, str]:
     parts = urlsplit(url)
     return parts.scheme, parts.netloc.lower()

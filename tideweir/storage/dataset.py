@@ -122,24 +122,32 @@ class Dataset:
     def __init__(self, spark: SparkSession, location: str, name: str = DEFAULT_DATASET):
         self.spark = configure(spark)
         self.name = name
-        self.folder = f"{location.rstrip('/')}/{name}"
-        self._commits = Folder(spark, f"{self.folder}/_commits")
+        self._commits = Folder(spark, f"{location}/{name}/_commits")
+        self.folder = self._commits.parent_uri
         self.version = self._newest_version()
         self._state = State.from_json(self._commits.read(_commit_file(self.version))) if self.version else State()
 
     def __contains__(self, table: str) -> bool:
         return table in self._state.tables
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(sorted(self._state.tables))
+
     @property
     def tables(self) -> list[str]:
         """The data tables. The load's own tables, whose names start with ``_``, are left out."""
-        return sorted(name for name in self._state.tables if not name.startswith("_"))
+        return [name for name in self if not name.startswith("_")]
 
     @property
     def views(self) -> dict[str, str]:
         """The SQL of each view, in the order of definition."""
         return dict(self._state.views)
 
+    @property
+    def folders_in_use(self) -> list[str]:
+        """What this commit reads. The library deletes no data; any other part folder may be expired."""
+        return sorted({step.part.path for table in self._state.tables.values() for step in table.steps})
+
     def schema(self, table: str) -> T.StructType:
         return self._state.tables[table].schema
 

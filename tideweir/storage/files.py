@@ -15,6 +15,11 @@ class Folder:
         self._folder = self._path(uri)
         self._file_system = self._folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def parent_uri(self) -> str:
+        """The folder above, with its scheme and absolute path."""
+        return self._file_system.makeQualified(self._folder).getParent().toString()
+
     def has(self, name: str) -> bool:
         return self._file_system.exists(self._path(self._folder, name))
 

@@ -31,9 +31,12 @@ _READER_CALL = re.compile(rf"\b({'|'.join(_READERS)})\(([\w.]+, '[^']*')\)")
 def expected_sql(job: Callable) -> str | None:
     """One self-contained query for the rows that ``job`` must return, or ``None`` if it has no fixed result."""
     file = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
-    if not file.exists():
-        return None
-    sql, views = f"SELECT * FROM (\n{file.read_text(encoding='utf-8')})", []
+    return complete_sql(file.read_text(encoding="utf-8")) if file.exists() else None
+
+
+def complete_sql(query: str) -> str:
+    """Put the views that ``query`` needs in front of it, and write out its ``json_*`` readers."""
+    sql, views = f"SELECT * FROM (\n{query}\n)", []
     for view in sorted(_VIEWS.glob("*.sql"), reverse=True):
         name = view.stem.partition("_")[2]
         if any(re.search(rf"\b{name}\b", text) for text in (sql, *views)):

@@ -145,6 +145,7 @@ def load_model_export(
     run_date: date = RUN_DATE,
     location: str | None = None,
     export_location: str | None = None,
+    replace_export: bool = False,
 ) -> DataFrame:
     """Load all landed records as one first run, model each repository's activity, and export it verified."""
     tables = Tables(spark, data_dir)
@@ -153,11 +154,9 @@ def load_model_export(
         read_models(files(__package__) / "activity_models"),
         export_location or fresh_folder(spark, "export"),
         ObjectStore.from_environment(),
-        replace_exports=True,
+        replace_export,
     )
-    landed = tables.landed("issues", "issue_comments")
-    exports = flow.from_landed({name: records.withColumn("run_no", F.lit(1)) for name, records in landed.items()})
-    return exports["repository_activity"]
+    return flow.from_landed(1, tables.landed("issues", "issue_comments"))["repository_activity"]
 
 
 def _with_loaded_run(dataset: Dataset, table: str, columns: str) -> DataFrame:

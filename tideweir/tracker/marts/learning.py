@@ -1,11 +1,12 @@
-"""Triage aids that learn from earlier issues. Features are hashed, so a model's size is fixed whatever the data."""
+"""Triage aids that learn from earlier issues. A model's size is fixed, however many issues there are."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +39,7 @@ def suggest_issue_label(
         .groupBy("id")
         .agg(F.expr("if(min(kind) = max(kind), min(kind), NULL) AS known_kind"))
     )
-    issues = tables["issues"].join(known_kinds, "id", "left")
+    issues = tables["issues"].withColumn("tokens", _tokens("pull_request__url IS NULL")).join(known_kinds, "id", "left")
     earlier = issues.where((F.col("created_at") < utc(learn_before)) & F.isnotnull("known_kind"))
     new = issues.where(F.col("created_at") >= utc(learn_before))
 
@@ -47,7 +48,9 @@ def suggest_issue_label(
         suggestion, confidence = F.lit([*seen_kinds, *KINDS][0]), F.lit(1 / len(KINDS))
     else:
         examples = earlier.withColumn("label", F.array_position(F.lit(seen_kinds), F.col("known_kind")) - 1)
-        new = NaiveBayes().fit(_with_features(examples, _words())).transform(_with_features(new, _words()))
+        # Hashed words won't do here: smoothing over their empty buckets favours the commonest kind.
+        vocabulary = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_N_FEATURES, binary=True)
+        new = Pipeline(stages=[vocabulary, NaiveBayes()]).fit(examples).transform(new)
         suggestion = F.lit(seen_kinds)[F.col("prediction").cast("int")]
         confidence = F.array_max(vector_to_array("probability"))
     return new.select("id", "known_kind", suggestion.alias("suggested_kind"), confidence.alias("confidence"))
@@ -69,7 +72,9 @@ def predict_issue_closure(
     ``learn_before``, so that every outcome learnt from was known by then.
     """
     is_closed = F.expr("(closed_at BETWEEN created_at AND created_at + INTERVAL 30 DAYS) IS TRUE")
-    issues = Tables(spark, data_dir)["issues"].withColumn("closed_in_30_days", is_closed)
+    tokens = _tokens("repo_id", "user__id", "user__type", "author_association", "pull_request__url IS NULL")
+    issues = Tables(spark, data_dir)["issues"].withColumns({"closed_in_30_days": is_closed, "tokens": tokens})
+    issues = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_N_FEATURES, binary=True).transform(issues)
     earlier = issues.where(F.col("created_at") < utc(learn_before)).withColumn("label", is_closed.cast("double"))
     new = issues.where((F.col("created_at") >= utc(start)) & (F.col("created_at") < utc(end)))
 
@@ -77,22 +82,16 @@ def predict_issue_closure(
     if n_closed in (0, n_earlier):
         probability = F.lit((n_closed + 1) / (n_earlier + 2))
     else:
-        traits = ("repo_id", "user__id", "user__type", "author_association", "pull_request__url IS NULL")
-        tokens = F.concat(_words(), F.array(*(F.expr(f"concat_ws('=', '{trait}', string({trait}))") for trait in traits)))
         regression = LogisticRegression(regParam=_PRIOR_PRECISION / n_earlier, standardization=False, maxIter=30, tol=1e-4)
         # The stored model is the one that scores: a freshly fitted one drags its session along to the executors.
         location = location or fresh_folder(spark, "closure-model")
-        regression.fit(_with_features(earlier, tokens)).save(location)
-        new = LogisticRegressionModel.load(location).transform(_with_features(new, tokens))
+        regression.fit(earlier).save(location)
+        new = LogisticRegressionModel.load(location).transform(new)
         probability = vector_to_array("probability")[1]
     return new.select("id", "closed_in_30_days", probability.alias("probability"))
 
 
-def _words() -> Column:
-    """All words of an issue's title and body, in any script."""
-    return F.regexp_extract_all(F.lower(F.concat_ws(" ", "title", "body")), F.lit(r"[\p{L}\p{N}]+"), 0)
-
-
-def _with_features(issues: DataFrame, tokens: Column) -> DataFrame:
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_N_FEATURES, binary=True)
-    return hashing.transform(issues.withColumn("tokens", tokens))
+def _tokens(*traits: str) -> Column:
+    """All words of an issue's title and body, in any script, and one token for each SQL expression in ``traits``."""
+    words = F.regexp_extract_all(F.lower(F.concat_ws(" ", "title", "body")), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.concat(words, F.array(*(F.expr(f"concat_ws('=', '{trait}', string({trait}))") for trait in traits)))
