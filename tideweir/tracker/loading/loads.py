@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from tideweir.operators.cursors import with_start_value
 from tideweir.operators.projections import stack
-from tideweir.plans.api_load import load_responses
+from tideweir.plans.api_load import load_from_api, load_responses
 from tideweir.plans.flow import Flow
 from tideweir.plans.loader import Loader
 from tideweir.plans.models import read_models
 from tideweir.session import fresh_folder
+from tideweir.sources.http import Client
 from tideweir.sources.spec import Source
 from tideweir.storage.dataset import DEFAULT_DATASET, Dataset
 from tideweir.storage.object_store import ObjectStore
@@ -84,6 +85,19 @@ def load_dataset(
     return _with_loaded_run(dataset, "issue_comments", columns)
 
 
+def load_live(
+    spark: SparkSession, data_dir: str, *, client: Client, run_date: date = RUN_DATE, location: str | None = None
+) -> DataFrame:
+    """Fetch every repository's changed open issues and their comments from the API, and load them as one run.
+
+    Returns each repository's cursor and row counts afterwards.
+    """
+    tables = Tables(spark, data_dir)
+    loader = Loader(THREADS, tables.dataset(location, "saved_cursors"), run_date)
+    load_from_api(loader, tables["repositories"], client)
+    return repository_totals(loader, tables["repositories"])
+
+
 class PlannedStop(Exception):
     """Ends a load on purpose, between two of its writes."""
 
