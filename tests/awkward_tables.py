@@ -34,9 +34,26 @@ TIMES = [
 ]
 TEXTS = ["fix it", "Fix it", " fix it ", "", "12", "true", "null", "[draft] x", '{"a":1}', "ü😀\n\"\\", "long " * 30]
 LABELS = ["bug", "Bug ", "question", "ÄRGER", "ärger", "a,b", "🔥", "\uffee", " ", "\tbug"]
-BODIES = ["see #{}", "#{} #{}", "#{}#{}", "a#{}", "#{}x", "é#{}é", "#00{}", "#{}_", "Duplicate of #{}", "DUPLICATE OF #{}."]
+BODIES = [
+    "see #{}",
+    "#{} #{}",
+    "#{}#{}",
+    "a#{}",
+    "#{}x",
+    "é#{}é",
+    "#00{}",
+    "#{}_",
+    "Duplicate of #{}",
+    "DUPLICATE OF #{}.",
+]
 MISFITS = [None, 7, -0.5, 5.0, 2**70, "7", "", True, [], {}, [1, "a", None], {"id": 1, "login": {"x": [[2]]}}]
-BAD_TIMES = ["2024-02-30T00:00:00Z", "2024-07-08", "2024-07-08T06:00:00", "2024-07-08 06:00:00Z", "2024-07-08T24:00:00Z"]
+BAD_TIMES = [
+    "2024-02-30T00:00:00Z",
+    "2024-07-08",
+    "2024-07-08T06:00:00",
+    "2024-07-08 06:00:00Z",
+    "2024-07-08T24:00:00Z",
+]
 ODD_FIELDS = ["Title", "ID", "repo_id", "payload", "a.b", "a b", "it's", 'say "x"', "`", "${env:HOME}", "deep"]
 SPOILED = [None, "", " ", "null", "[]", "7", '"text"', "<html>", '{"message":"no"}', "{'id':1}", '[{"id":1}]']
 
@@ -63,7 +80,12 @@ class AwkwardTables:
         return {
             "repositories": [self.repository(repo) for repo in [*REPOS[1:], BIG + 99]],
             "saved_cursors": [
-                {"save_id": n, "repo_id": self.pick(REPOS[:4]), "cursor_at": self.maybe(TIMES[:15]), "saved_at": TIMES[n]}
+                {
+                    "save_id": n,
+                    "repo_id": self.pick(REPOS[:4]),
+                    "cursor_at": self.maybe(TIMES[:15]),
+                    "saved_at": TIMES[n],
+                }
                 for n in range(6)
             ],
             "api_pages": self.with_copies(self.responses()),
@@ -225,7 +247,12 @@ class AwkwardTables:
         return self.with_copies(rows)
 
     def responses(self) -> list[dict]:
-        listings = [("issues", None), ("issues", 1), ("issue_comments", None), *(("issue_comments", n) for n in range(1, 5))]
+        listings = [
+            ("issues", None),
+            ("issues", 1),
+            ("issue_comments", None),
+            *(("issue_comments", n) for n in range(1, 5)),
+        ]
         rows = []
         for repo, (resource, number) in ((BIG + n, listing) for n in range(16) for listing in listings):
             n_pages = self.pick([1, 1, 2, 3])

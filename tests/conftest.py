@@ -24,8 +24,9 @@ cloudpickle.register_pickle_by_value(fake_api)
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
+    """A local session that, like a cluster, runs a failed task again."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",

@@ -47,7 +47,9 @@ def test_only_rfc_3339_is_read_whatever_the_session_zone(spark, set_conf, zone):
     assert rows["last week"].since_text is None
 
 
-@given(st.lists(st.tuples(st.datetimes(datetime(1900, 1, 1), datetime(2200, 1, 1)), st.integers(-1439, 1439)), min_size=20))
+@given(
+    st.lists(st.tuples(st.datetimes(datetime(1900, 1, 1), datetime(2200, 1, 1)), st.integers(-1439, 1439)), min_size=20)
+)
 def test_an_instant_survives_being_written_with_any_offset(spark, moments):
     texts = {
         moment.replace(tzinfo=timezone.utc).astimezone(timezone(timedelta(minutes=offset))).isoformat(): moment

@@ -26,7 +26,13 @@ LANDED_SCHEMA = "shop_id bigint, order_no bigint, fetch_seq bigint, payload stri
 
 def order(order_id: int, day: int, **fields) -> dict:
     """An open order changed on a day of January 2024; the lookback from ``RUN_DATE`` reaches day 2."""
-    return {"id": order_id, "number": order_id * 10, "state": "open", "changed_at": f"2024-01-{day:02}T00:00:00Z", **fields}
+    return {
+        "id": order_id,
+        "number": order_id * 10,
+        "state": "open",
+        "changed_at": f"2024-01-{day:02}T00:00:00Z",
+        **fields,
+    }
 
 
 def landed(spark: SparkSession, *records, shop_id: int = 1, order_no: int | None = None) -> DataFrame:

@@ -11,9 +11,18 @@ LONG = "x" * 5000
 
 
 def test_each_copy_counts_and_null_equals_only_null(spark):
-    expected = spark.createDataFrame([(None, "a"), (None, "a"), ("", None), (LONG + "1", None), (LONG, "")], "a string, b string")
-    actual = spark.createDataFrame([("a", None), (None, None), (None, LONG + "2"), ("", LONG), ("", LONG)], "b string, a string")
-    assert compare_bags(expected, actual).first().asDict() == {"n_expected": 5, "n_actual": 5, "n_missing": 3, "n_extra": 3}
+    expected = spark.createDataFrame(
+        [(None, "a"), (None, "a"), ("", None), (LONG + "1", None), (LONG, "")], "a string, b string"
+    )
+    actual = spark.createDataFrame(
+        [("a", None), (None, None), (None, LONG + "2"), ("", LONG), ("", LONG)], "b string, a string"
+    )
+    assert compare_bags(expected, actual).first().asDict() == {
+        "n_expected": 5,
+        "n_actual": 5,
+        "n_missing": 3,
+        "n_extra": 3,
+    }
 
 
 def test_maps_and_variants_compare_by_content(spark):

@@ -68,7 +68,9 @@ def test_a_new_key_type_nested_data_or_a_name_in_another_case_is_refused(spark,
 
 
 def test_a_widened_table_can_be_read_under_its_old_schema(spark):
-    rows = spark.createDataFrame([(1.0, "7", "2024-01-01T00:00:00Z"), (1.5, "x", "soon")], "a double, b string, c string")
+    rows = spark.createDataFrame(
+        [(1.0, "7", "2024-01-01T00:00:00Z"), (1.5, "x", "soon")], "a double, b string, c string"
+    )
     assert rows_of(select_as(rows, "a bigint, b bigint, c timestamp_ntz, d boolean")) == [
         (1, 7, datetime(2024, 1, 1), None),
         (None, None, None, None),
@@ -85,4 +87,7 @@ def test_a_refresh_gives_only_the_touched_groups_and_keeps_an_emptied_one(spark)
     summary = Summary(["text"], {"n": "1", "days": "day"})
     rows = spark.createDataFrame([(1, 1, "emptied"), (2, 2, "grown"), (3, 3, "untouched")], SCHEMA)
     moved = spark.createDataFrame([(1, None, "grown")], SCHEMA)
-    assert rows_of(summary.refresh(summary.build(rows), rows.where("id = 1"), moved)) == [("emptied", 0, 0), ("grown", 2, 2)]
+    assert rows_of(summary.refresh(summary.build(rows), rows.where("id = 1"), moved)) == [
+        ("emptied", 0, 0),
+        ("grown", 2, 2),
+    ]

@@ -25,14 +25,19 @@ RECORDS = st.lists(st.dictionaries(NAMES, VALUES, min_size=1), min_size=4, max_s
 
 
 def landed(spark, records):
-    return spark.createDataFrame([(n, json.dumps(record)) for n, record in enumerate(records)], "n bigint, payload string")
+    return spark.createDataFrame(
+        [(n, json.dumps(record)) for n, record in enumerate(records)], "n bigint, payload string"
+    )
 
 
 def tables_of(spark, records, declared=""):
     """Each table as a list of dictionaries without their nulls."""
     with normalized(landed(spark, records), "t", ["n"], declared) as tables:
         return {
-            name: [{column: value for column, value in zip(rows.columns, row) if value is not None} for row in rows_of(rows)]
+            name: [
+                {column: value for column, value in zip(rows.columns, row) if value is not None}
+                for row in rows_of(rows)
+            ]
             for name, rows in tables.items()
         }
 
@@ -48,7 +53,12 @@ def walk(value, path=()):
 @given(RECORDS)
 def test_every_scalar_is_stored_once_at_its_own_address(spark, records):
     expected = Counter(
-        (n, "__".join(["t", *(s for s in path if isinstance(s, str))]), *(s for s in path if isinstance(s, int)), str(value))
+        (
+            n,
+            "__".join(["t", *(s for s in path if isinstance(s, str))]),
+            *(s for s in path if isinstance(s, int)),
+            str(value),
+        )
         for n, record in enumerate(records)
         for path, value in walk(record)
         if isinstance(value, int | str)
@@ -58,7 +68,9 @@ def test_every_scalar_is_stored_once_at_its_own_address(spark, records):
         for row in rows:
             n = row.pop("n" if table == "t" else "_parent_n")
             positions = [row.pop(column) for column in sorted(row) if column.startswith("_pos")]
-            stored.update((n, f"{table}__{column}".replace("__value", ""), *positions, str(row[column])) for column in row)
+            stored.update(
+                (n, f"{table}__{column}".replace("__value", ""), *positions, str(row[column])) for column in row
+            )
     assert stored == expected
 
 
@@ -100,8 +112,16 @@ def test_arrays_become_child_tables_with_one_position_per_level(spark):
     }
 
 
+def test_depth_has_no_limit(spark):
+    record = 7
+    for _ in range(40):
+        record = {"a": record}
+    assert tables_of(spark, [record]) == {"t": [{"n": 0, "__".join("a" * 40): 7}]}
+    assert profile_fields(with_variant(landed(spark, [record]))).count() == 40
+
+
 def test_field_names_keep_their_characters(spark):
-    names = ["+1", "-1", "a.b", "a b", "it's", 'say "x"', "`", "\\", "${system:user.home}", "OBJECT<", "😀"]
+    names = ["+1", "-1", "a.b", "a b", "it's", 'say "x"', "`", "\\", "${system:user.home}", "OBJECT<", "😀", ""]
     fields = {name: n for n, name in enumerate(names)}
     [row, _] = tables_of(spark, [{**fields, "typed": fields, "mixed": fields}, {"mixed": 1}])["t"]
     assert row == {"n": 0, **{prefix + name: n for name, n in fields.items() for prefix in ("", "typed__", "mixed__")}}

@@ -42,7 +42,9 @@ def test_each_field_is_read_only_as_its_own_type(spark, records):
     for record, row in zip(records, rows, strict=True):
         inner, items = of_type(dict, record.get("o")), of_type(list, record.get("a"))
         assert row.is_object
-        assert (row.n, row.s, row.b) == (integer(record.get("n")), of_type(str, record.get("s")), of_type(bool, record.get("b")))
+        assert (row.n, row.s, row.b) == (
+            integer(record.get("n")), of_type(str, record.get("s")), of_type(bool, record.get("b"))
+        )
         assert row.o == (None if inner is None else (integer(inner.get("n")), of_type(str, inner.get("s"))))
         assert row.a == (None if items is None else [integer(item) for item in items])
 
@@ -55,12 +57,22 @@ def test_each_record_gets_the_first_reason_that_applies(spark):
             '{"id":1,"x":[1,}',
         ],
         "not_object": ["null", "[]", "7", '"x"', '[{"id":1}]', '"{\\"id\\":1}"'],
-        "bad_key": ["{}", '{"id":null}', '{"id":"1"}', '{"id":1.0}', '{"id":1e2}', '{"ID":1}', '{"id":9223372036854775808}'],
+        "bad_key": [
+            "{}",
+            '{"id":null}',
+            '{"id":"1"}',
+            '{"id":1.0}',
+            '{"id":1e2}',
+            '{"ID":1}',
+            '{"id":9223372036854775808}',
+        ],
         "bad_cursor": ['{"id":1}', '{"id":1,"at":20240101}', '{"id":1,"user":{"at":"2024-01-01T00:00:00Z"}}'],
         None: [' {"at":"2024-01-01T00:00:00Z","\\u0069d":-0}\n', '{"id":1,"id":2,"at":"2024-01-01T00:00:00Z"}'],
     }
     expected = {payload: reason for reason, payloads in reasons.items() for payload in payloads}
-    checked = check_records(landed(spark, expected), "id bigint, at timestamp_ntz", {"id": "bad_key", "at": "bad_cursor"})
+    checked = check_records(
+        landed(spark, expected), "id bigint, at timestamp_ntz", {"id": "bad_key", "at": "bad_cursor"}
+    )
     assert {row.payload: row.reason for row in checked.collect()} == expected
 
 
@@ -74,7 +86,14 @@ def test_filters_do_not_multiply_the_parsing(spark):
 
 
 def test_a_bad_batch_holds_back_the_later_ones_of_its_scope(spark):
-    rows = [(1, 1, 1, None), (1, 2, 2, "bad_key"), (1, 2, 2, "bad_key"), (1, 2, 3, None), (1, 3, 4, None), (2, 3, 5, None)]
+    rows = [
+        (1, 1, 1, None),
+        (1, 2, 2, "bad_key"),
+        (1, 2, 2, "bad_key"),
+        (1, 2, 3, None),
+        (1, 3, 4, None),
+        (2, 3, 5, None),
+    ]
     checked = spark.createDataFrame(rows, "scope int, run_no int, fetch_seq int, reason string")
     assert rows_of(gate_batches(checked, ["scope"])) == [
         (1, 1, 1, 0, None, "passed"),

@@ -56,7 +56,9 @@ def test_an_event_gets_the_last_version_at_or_before_it(spark, events, changes):
 
 @given(st.lists(st.tuples(KEYS, st.sampled_from([0, 7, 7]) | st.integers(-(10**6), 10**6)), min_size=30))
 def test_percentiles_are_exact(spark, values):
-    found = exact_percentiles(spark.createDataFrame(values, "key int, value bigint"), ["key"], "value", {"a": 50, "b": 90})
+    found = exact_percentiles(
+        spark.createDataFrame(values, "key int, value bigint"), ["key"], "value", {"a": 50, "b": 90}
+    )
     for key, n_values, mean, *percentiles in found.collect():
         own = sorted(value for own_key, value in values if own_key == key)
         assert (n_values, mean) == (len(own), pytest.approx(sum(own) / len(own)))

@@ -26,11 +26,13 @@ def test_a_scope_with_a_gap_is_left_out_whole_and_caught_up_by_the_next_run(data
     api = FakeApi(collections, tmp_path / "log", broken=["orders/40/notes"])
     client = Client(TOKEN, api, max_connections=2, max_attempts=1)
     model = Model("note_counts", "SELECT _orders_id, count(*) AS n FROM notes GROUP BY ALL", "table")
-    flow = Flow(Loader(SHOP, dataset, RUN_DATE), [model], str(tmp_path / "exports"), replace_exports=True)
+    flow = Flow(Loader(SHOP, dataset, RUN_DATE), [model], str(tmp_path / "exports"))
 
     assert rows_of(flow.from_api(shops, client)["note_counts"]) == [(1, 250)]
     assert rows_of(dataset.read("orders"), "id") == [(1,)]
-    assert rows_of(dataset.read(UNLOADED), "shop_id", "order_no", "outcome", "resume_page") == [(2, 40, "failed_page", 1)]
+    assert rows_of(dataset.read(UNLOADED), "shop_id", "order_no", "outcome", "resume_page") == [
+        (2, 40, "failed_page", 1)
+    ]
 
     api.broken.clear()
     n_earlier = len(api.requests())

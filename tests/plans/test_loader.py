@@ -56,7 +56,9 @@ def test_an_emptied_or_absent_array_is_cleared_at_every_depth(dataset):
 
 
 def test_children_need_a_fetched_parent_and_bad_records_are_quarantined(spark, dataset):
-    orders = landed(spark, order(1, 2), order(2, 1), '{"id":3', order(4, 2, number=None), order(5, 2, changed_at="soon"))
+    orders = landed(
+        spark, order(1, 2), order(2, 1), '{"id":3', order(4, 2, number=None), order(5, 2, changed_at="soon")
+    )
     notes = landed(spark, {"id": 7}, {"id": "8"}, order_no=10).union(landed(spark, {"id": 9}, order_no=20))
     Loader(SHOP, dataset, RUN_DATE).load(1, {"orders": orders.union(orders), "notes": notes})
     assert rows_of(dataset.read("notes"), "id", "_orders_id") == [(7, 1)]
@@ -129,7 +131,9 @@ def test_text_keys_and_grandchildren(spark, dataset):
         "boards": ([(1, "core", 5), (1, "gone", 6)], "shop_id bigint, team string, id bigint"),
         "cards": ([(1, 5, 50), (1, 6, 60)], "shop_id bigint, board bigint, id bigint"),
     }
-    run = {name: land_rows(spark.createDataFrame(*table), source.listing_columns(name)) for name, table in tables.items()}
+    run = {
+        name: land_rows(spark.createDataFrame(*table), source.listing_columns(name)) for name, table in tables.items()
+    }
     Loader(source, dataset, RUN_DATE).load(1, run)
     assert rows_of(dataset.read("teams"), "shop_id", "slug", "at") == tables["teams"][0]
     assert rows_of(dataset.read("boards"), "id", "_teams_slug") == [(5, "core")]
@@ -138,8 +142,12 @@ def test_text_keys_and_grandchildren(spark, dataset):
 
 def test_a_backfill_neither_goes_back_in_time_nor_moves_the_cursor(spark, dataset):
     loader = load_orders(dataset, order(1, 9, tags=["new"]), order(2, 3))
-    period = landed(spark, order(1, 5, tags=["old"]), order(2, 3, tags=["found"]), order(3, 19), order(4, 20), order(5, 2))
-    actions = loader.backfill("orders", period.selectExpr("*", "0 AS run_no"), datetime(2024, 1, 3), datetime(2024, 1, 20))
+    period = landed(
+        spark, order(1, 5, tags=["old"]), order(2, 3, tags=["found"]), order(3, 19), order(4, 20), order(5, 2)
+    )
+    actions = loader.backfill(
+        "orders", period.selectExpr("*", "0 AS run_no"), datetime(2024, 1, 3), datetime(2024, 1, 20)
+    )
     assert rows_of(actions) == [(1, "skipped"), (2, "replaced"), (3, "inserted")]
     assert rows_of(dataset.read("orders__tags")) == [(1, 0, "new"), (2, 0, "found")]
     assert cursor_days(loader) == {1: 9}

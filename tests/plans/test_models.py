@@ -24,7 +24,9 @@ def test_views_follow_the_raw_tables_and_tables_wait_for_the_next_run(spark, dat
 def test_a_view_can_be_redefined_under_the_views_that_read_it(spark, dataset):
     dataset.replace("raw", spark.range(5))
     run_models(dataset, [EVEN, Model("largest", "SELECT max(id) AS id FROM even")])
-    run_models(dataset, [Model("small", "SELECT id FROM raw WHERE id < 4"), Model("even", EVEN.sql.replace("raw", "small"))])
+    run_models(
+        dataset, [Model("small", "SELECT id FROM raw WHERE id < 4"), Model("even", EVEN.sql.replace("raw", "small"))]
+    )
     assert rows_of(query(dataset, "SELECT * FROM largest")) == [(2,)]
 
 
@@ -32,6 +34,8 @@ def test_a_failing_model_leaves_all_as_they_were(spark, dataset):
     dataset.replace("raw", spark.range(5))
     with pytest.raises(AnalysisException):
         run_models(dataset, [EVEN, TOTAL, Model("broken", "SELECT nothing FROM total")])
+    with pytest.raises(ValueError, match="raw table"):
+        run_models(dataset, [Model("RAW", "SELECT 1 AS id", "table")])
     assert (dataset.tables, dataset.views) == (["raw"], {})
 
 

@@ -61,12 +61,30 @@ def test_a_second_writer_cannot_overwrite_a_commit(spark, dataset, tmp_path):
     assert rows_of(Dataset(spark, str(tmp_path)).read("t")) == [(1, 1)]
 
 
-def test_a_table_is_compacted_once_it_has_many_steps(dataset, monkeypatch):
-    monkeypatch.setattr(dataset_module, "COMPACT_AFTER", 2)
-    for step in range(3):
-        merge(dataset, [(0, step), (step + 1, step)])
+def test_small_steps_are_folded_without_rewriting_a_large_part(spark, dataset, monkeypatch):
+    monkeypatch.setattr(dataset_module, "FOLD_AFTER", 5)
+    large = merge(dataset, [(n, -1) for n in range(100)])
+    merge(dataset, [(0, 1), (1, 1), (100, 1)])
+    with dataset.transaction() as transaction:
+        transaction.delete("t", spark.range(1, 4))
+    merge(dataset, [(0, 2), (3, 2)])
+    expected = in_order([(0, 2), (3, 2), (100, 1), *((n, -1) for n in range(4, 100))])
+    assert len(dataset.folders_in_use) == 3 and large.path in dataset.folders_in_use
+    assert rows_of(dataset.read("t")) == expected
+
+    with dataset.transaction() as transaction:
+        transaction.compact("t")
     [folder] = dataset.folders_in_use
-    assert rows_of(dataset.spark.read.parquet(folder)) == rows_of(dataset.read("t")) == [(0, 2), (1, 0), (2, 1), (3, 2)]
+    assert rows_of(spark.read.parquet(folder)) == expected
+
+
+def test_appends_do_not_pile_up(spark, dataset, monkeypatch):
+    monkeypatch.setattr(dataset_module, "FOLD_AFTER", 3)
+    for n in range(7):
+        with dataset.transaction() as transaction:
+            transaction.append("log", spark.range(n, n + 1, 1, 1))
+        assert len(dataset.folders_in_use) < 3
+    assert rows_of(dataset.read("log")) == [(n,) for n in range(7)]
 
 
 def test_the_newest_commit_is_found(spark, dataset, tmp_path):

@@ -31,14 +31,24 @@ def test_a_table_can_be_replaced_from_itself_and_outlives_a_failed_write(spark,
     assert all(str(tmp_path) in file for file in second.inputFiles())
 
 
-def test_an_export_is_replaced_only_on_request(spark, tmp_path):
+def test_a_managed_table_is_set_aside_rather_than_dropped_with_its_files(spark, tmp_path):
+    spark.sql(f"CREATE SCHEMA owned LOCATION '{tmp_path}'")
+    spark.range(5).write.saveAsTable("owned.work")
+    assert replace_table(spark.range(1), "owned", "work").count() == 1
+    [earlier] = spark.catalog.listTables("owned", "work_replaced_*")
+    assert spark.table(f"owned.{earlier.name}").count() == 5
+
+
+def test_an_export_outlives_a_failed_write_and_is_kept_when_replaced(spark, tmp_path):
     uri = f"{tmp_path}/t.parquet"
     exports.export_parquet(spark.range(5), uri)
-    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
-        exports.export_parquet(spark.range(1), uri)
+    with pytest.raises(Exception, match="planned"):
+        exports.export_parquet(spark.range(1).selectExpr("bigint(raise_error('planned')) AS id"), uri)
     with pytest.raises(ValueError):
-        exports.export_parquet(spark.range(1), str(tmp_path), replace=True)
-    assert rows_of(exports.export_verified(spark.range(1), uri, replace=True)) == [(0,)]
+        exports.export_parquet(spark.range(1), str(tmp_path))
+    exports.export_parquet(spark.read.parquet(uri).where("id = 4"), uri)
+    assert rows_of(exports.parquet_glob_scan(spark, f"{tmp_path}/*.parquet")) == [(4,)]
+    assert spark.read.parquet(f"{tmp_path}/_replaced/*/t.parquet").count() == 5
 
 
 def test_a_verified_export_fails_if_a_row_is_lost(spark, tmp_path, monkeypatch):
@@ -49,8 +59,9 @@ def test_a_verified_export_fails_if_a_row_is_lost(spark, tmp_path, monkeypatch):
 
 def test_exporting_a_run_again_leaves_the_other_runs_alone(spark, tmp_path):
     uri, schema = f"{tmp_path}/changes.parquet", "run_no int, text string"
-    exports.export_partitions(spark.createDataFrame([(1, "a"), (2, "b"), (2, "c")], schema), uri, "run_no")
-    again = exports.export_partitions(spark.createDataFrame([(2, "d")], schema), uri, "run_no", replace=True)
+    first = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (3, "withdrawn")], schema)
+    exports.export_partitions(first, uri, "run_no", [1, 2, 3])
+    again = exports.export_partitions(spark.createDataFrame([(1, "x"), (2, "d")], schema), uri, "run_no", [2, 3])
     assert rows_of(again) == [(1, "a"), (2, "d")]
 
 

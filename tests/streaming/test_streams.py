@@ -71,7 +71,9 @@ def test_a_version_is_passed_on_once_however_its_time_is_written(deliver):
 def test_a_comment_finds_its_parent_whichever_comes_first(deliver):
     deliver(streams.attach_parent, comment_payloads=[payload(1), payload(2, run_no=2)], issue_payloads=[])
     deliver(streams.attach_parent, comment_payloads=[payload(3)], issue_payloads=[payload(1, id=70)])
-    dataset = deliver(streams.attach_parent, comment_payloads=[payload(1), payload(4)], issue_payloads=[payload(2, id=70)])
+    dataset = deliver(
+        streams.attach_parent, comment_payloads=[payload(1), payload(4)], issue_payloads=[payload(2, id=70)]
+    )
     assert rows_of(dataset.read("attached_comments"), "fetch_seq", "_issues_id") == [(1, 70), (3, 70), (4, 70)]
 
 

@@ -1,12 +1,14 @@
 from __future__ import annotations
 
+from datetime import datetime
 from functools import partial
 from pathlib import Path
 
 import pytest
 
+from tests.awkward_tables import write_table
 from tests.fake_api import TOKEN, FakeApi
-from tideweir import Client, cli
+from tideweir import Client, Dataset, cli
 
 SOURCE = str(Path(__file__).parents[1] / "examples" / "tracker.toml")
 BASE = "https://api.example/repos/a/b"
@@ -15,7 +17,9 @@ BASE = "https://api.example/repos/a/b"
 @pytest.fixture
 def api(spark, tmp_path, monkeypatch):
     issue = {"id": 1, "number": 5, "state": "open", "updated_at": "2024-07-01T00:00:00Z", "labels": [{"name": "bug"}]}
-    api = FakeApi({f"{BASE}/issues": [issue], f"{BASE}/issues/5/comments": [{"id": 2, "body": "hello"}]}, tmp_path / "log")
+    api = FakeApi(
+        {f"{BASE}/issues": [issue], f"{BASE}/issues/5/comments": [{"id": 2, "body": "hello"}]}, tmp_path / "log"
+    )
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     monkeypatch.setattr(cli, "Client", partial(Client, transport=api))
     return api
@@ -47,3 +51,17 @@ def test_a_load_without_access_says_so_in_its_exit_code(api, tmp_path, monkeypat
 def test_a_job_can_be_run_by_name(api, spark, awkward_dir, tmp_path):
     assert cli.main(["job", "audits.stored.dataset_checks", awkward_dir, "--output", f"{tmp_path}/out"]) == 0
     assert spark.read.parquet(f"{tmp_path}/out").count() == 9
+
+
+def test_a_stream_can_be_run_by_name(api, spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    write_table(
+        tmp_path / "landing" / "1.parquet", "issue_comments", [{"repo_id": 1, "created_at": datetime(2024, 1, 1)}]
+    )
+    assert cli.main(["stream", str(tmp_path), "count_daily_comments", f"{tmp_path}/landing"]) == 0
+    assert Dataset(spark, str(tmp_path)).read("daily_comments").count() == 1
+
+
+def test_a_mistyped_location_is_reported(api, tmp_path):
+    with pytest.raises(SystemExit, match="nothing has been loaded"):
+        cli.main(["export", str(tmp_path), "--to", f"{tmp_path}/out"])

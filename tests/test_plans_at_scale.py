@@ -90,4 +90,6 @@ def test_rankings_keep_only_each_tasks_best_rows(spark, awkward_dir):
     ],
 )
 def test_no_job_pairs_all_rows_or_leaves_the_jvm(spark, awkward_dir, job):
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan_of(job(spark, awkward_dir)))
+    assert not re.search(
+        "CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan_of(job(spark, awkward_dir))
+    )

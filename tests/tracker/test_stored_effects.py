@@ -94,9 +94,12 @@ def test_only_passed_batches_are_written_for_loading(spark, data_root, tmp_path)
 def test_normalizing_without_a_schema_stores_every_scalar(run, expected):
     catalog, _ = run(shaping.normalize_any_resource)
     own_columns = "^(_parent_fetch_seq|_pos.*|fetch_seq|run_no|repo_id|issue_number|fetched_at)$"
-    stored = catalog.where(~catalog.column_name.rlike(own_columns)).selectExpr("split(table_name, '__')[0] AS r", "n_filled")
+    stored = catalog.where(~catalog.column_name.rlike(own_columns)).selectExpr(
+        "split(table_name, '__')[0] AS r", "n_filled"
+    )
     assert rows_of(stored.groupBy("r").sum()) == expected(
-        "SELECT resource_name, count(*) FROM json_values WHERE json_type NOT IN ('object', 'array', 'null') GROUP BY ALL"
+        """SELECT resource_name, count(*) FROM json_values
+           WHERE json_type NOT IN ('object', 'array', 'null') GROUP BY ALL"""
     )
 
 

@@ -22,6 +22,7 @@ from tideweir.sources.spec import Source
 from tideweir.storage.dataset import DEFAULT_DATASET, Dataset
 from tideweir.storage.exports import audit_exports, export_tables
 from tideweir.storage.object_store import ObjectStore
+from tideweir.tracker import streams
 
 TOKEN_VARIABLE = "TIDEWEIR_TOKEN"
 
@@ -58,15 +59,15 @@ def _load(spark: SparkSession, args: Namespace) -> bool:
 
 
 def _models(spark: SparkSession, args: Namespace) -> bool:
-    run_models(Dataset(spark, args.location, args.dataset), read_models(args.folder))
+    run_models(_existing_dataset(spark, args), read_models(args.folder))
     return True
 
 
 def _export(spark: SparkSession, args: Namespace) -> bool:
-    dataset = Dataset(spark, args.location, args.dataset)
+    dataset = _existing_dataset(spark, args)
     tables = {name: dataset.read(name) for name in args.table or dataset.tables}
     store = ObjectStore.from_environment(use_tls=args.tls, path_style=args.path_style)
-    export_tables(tables, args.to, dataset.name, store, replace=args.replace)
+    export_tables(tables, args.to, dataset.name, store)
     audits = audit_exports(tables, args.to, dataset.name, store).collect()
     for audit in audits:
         print(f"{audit.table_name}: {audit.n_rows} rows, {audit.n_missing} missing, {audit.n_extra} extra")
@@ -74,7 +75,7 @@ def _export(spark: SparkSession, args: Namespace) -> bool:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> bool:
-    dataset = Dataset(spark, args.location, args.dataset)
+    dataset = _existing_dataset(spark, args)
     with dataset.transaction() as transaction:
         for table in args.table or dataset.tables:
             print(f"{table}: {transaction.compact(table).path}")
@@ -82,7 +83,7 @@ def _compact(spark: SparkSession, args: Namespace) -> bool:
 
 
 def _show(spark: SparkSession, args: Namespace) -> bool:
-    dataset = Dataset(spark, args.location, args.dataset)
+    dataset = _existing_dataset(spark, args)
     if args.sql:
         _print(query(dataset, args.sql))
         return True
@@ -102,6 +103,22 @@ def _job(spark: SparkSession, args: Namespace) -> bool:
     return True
 
 
+def _stream(spark: SparkSession, args: Namespace) -> bool:
+    job = getattr(streams, args.name)(Dataset(spark, args.location, args.dataset), *args.folders)
+    if args.every:
+        job.start(processingTime=args.every).awaitTermination()
+    else:
+        job.catch_up()
+    return True
+
+
+def _existing_dataset(spark: SparkSession, args: Namespace) -> Dataset:
+    dataset = Dataset(spark, args.location, args.dataset)
+    if not dataset.tables:
+        raise SystemExit(f"nothing has been loaded into {dataset.folder}")
+    return dataset
+
+
 def _print(rows: DataFrame) -> None:
     rows.show(_ROWS_SHOWN, truncate=60)
 
@@ -133,7 +150,6 @@ def _parser() -> ArgumentParser:
     export.set_defaults(command=_export)
     export.add_argument("--to", required=True, help="a folder or an s3:// location")
     export.add_argument("--table", action="append", help="may be repeated; all tables if not given")
-    export.add_argument("--replace", action="store_true", help="take the place of earlier exports")
     export.add_argument("--tls", action=BooleanOptionalAction)
     export.add_argument("--path-style", action=BooleanOptionalAction)
 
@@ -150,4 +166,10 @@ def _parser() -> ArgumentParser:
     job.add_argument("name", help="such as marts.issues.weekly_backlog")
     job.add_argument("data_dir", help="the folder of the input tables")
     job.add_argument("--output", help="write the result to this new folder instead of printing it")
+
+    stream = commands.add_parser("stream", parents=[on_dataset], help="run one of the issue tracker's streaming jobs")
+    stream.set_defaults(command=_stream)
+    stream.add_argument("name", help="such as merge_issues")
+    stream.add_argument("folders", nargs="+", help="where the job's input files land")
+    stream.add_argument("--every", help='keep running at an interval such as "5 minutes" instead of stopping')
     return parser

@@ -34,6 +34,8 @@ _JSON_TYPES = {
     "DO": "decimal",
 }
 
+_NO_STRING = r"(?s)\A(?:true|false|[-+.\deE]+|\[.*\]|\{.*\})\z"
+
 _STRICT_OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
 )
@@ -111,7 +113,7 @@ def strict_read_sql(value: TypedValue | JsonValue, original: JsonValue, wanted:
         members = [(f.name, strict_read_sql(value[f.name], original[f.name], f.dataType)) for f in wanted]
         return f"CASE WHEN {value.sql} IS NOT NULL THEN {struct_sql(members)} END"
     if isinstance(wanted, T.StringType):
-        is_doubtful = f"contains('-0123456789[{{', substr({value.sql}, 1, 1)) OR {value.sql} IN ('true', 'false')"
+        is_doubtful = f"contains('-0123456789[{{tf', substr({value.sql}, 1, 1)) AND {value.sql} RLIKE r'{_NO_STRING}'"
         return f"if({is_doubtful}, {original.read(wanted)}, {value.sql})"
     return value.read(wanted)
 

@@ -1,6 +1,6 @@
 """Graph algorithms on a table of edges (``src``, ``dst``).
 
-Each iteration is a few joins and aggregations whose result is written to the shared folder. No
+An iteration is a few joins and aggregations, and lineage is cut in the shared folder. No
 node's neighbours are ever gathered in one place, so a hub with a third of all edges is only a hot
 join key.
 """
@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from tideweir.operators.joins import lookup
 from tideweir.session import materialize, materialize_measured
 
+# The steps between two checkpoints form one query, and so share one shuffle of the edges.
+STEPS_PER_CHECKPOINT = 7
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for every node that isn't itself the smallest.
@@ -41,7 +44,9 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     smallest = links.groupBy("high").agg(F.min("low").alias("smallest"))
     return (
-        lookup(links, smallest, "high").selectExpr("if(low = smallest, high, low) AS high", "smallest AS low").distinct()
+        lookup(links, smallest, "high").selectExpr(
+            "if(low = smallest, high, low) AS high", "smallest AS low"
+        ).distinct()
     )
 
 
@@ -56,7 +61,9 @@ def follow_chains(pointers: DataFrame) -> DataFrame:
     while True:
         reached, measured = materialize_measured(reached, n_open=F.expr("count_if(NOT is_done)"))
         if measured["n_open"] in (0, n_open_before):
-            return reached.selectExpr("src", "dst", "if(is_done, root, NULL) AS root", "if(is_done, n_hops, NULL) AS n_hops")
+            return reached.selectExpr(
+                "src", "dst", "if(is_done, root, NULL) AS root", "if(is_done, n_hops, NULL) AS n_hops"
+            )
         n_open_before = measured["n_open"]
         onward = reached.selectExpr("src AS root", "struct(root, n_hops, is_done) AS onward")
         reached = reached.join(onward, "root", "left").selectExpr(
@@ -71,24 +78,41 @@ def follow_chains(pointers: DataFrame) -> DataFrame:
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank: ``node``, ``in_degree`` and ``score``, from distinct edges with a ``weight``.
 
-    A node without outgoing edges passes its score to all nodes alike. Whatever the edges don't carry
-    is thus spread evenly, and its amount is observed while each iteration is written.
+    The score that no edge carries is spread over all nodes alike. Here an extra node, the pool,
+    gathers and spreads it. An iteration is then one join and one sum, and needs no global total.
     """
     edges = materialize(edges)
-    out_weights = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
-    shares = materialize(lookup(edges, out_weights, "src").selectExpr("src", "dst", "weight / out_weight AS share"))
-    ends = edges.selectExpr("stack(2, src, 0, dst, 1) AS (node, arrives)")
-    nodes, measured = materialize_measured(
-        ends.groupBy("node").agg(F.sum("arrives").alias("in_degree")), n_nodes=F.expr("count(*)")
+    ends = edges.selectExpr("stack(2, src, weight, dst, NULL) AS (node, weight)")
+    nodes, graph = materialize_measured(
+        ends.groupBy("node").agg(F.expr("count_if(weight IS NULL) AS in_degree"), F.sum("weight").alias("out_weight")),
+        n_nodes=F.expr("greatest(count(*), 1)"),
+        pool=F.expr("coalesce(try_subtract(min(node), 1), max(node) + 1, 0)"),
+    )
+    flows = materialize(_flows(edges, nodes, damping, **graph))
+    scores = edges.sparkSession.range(1).select(F.lit(graph["pool"]).cast("bigint"), F.lit(1 / graph["n_nodes"]))
+    # The first step only takes the starting scores from the pool to the nodes.
+    for n_steps_left in reversed(range(iterations + 1)):
+        sent = lookup(flows, scores.toDF("src", "score").hint("shuffle_hash"), "src")
+        scores = sent.groupBy(F.col("dst").alias("node")).agg(F.expr("sum(score * share) AS score"))
+        if n_steps_left % STEPS_PER_CHECKPOINT == 0:
+            scores = materialize(scores)
+    return nodes.join(scores, "node").select("node", "in_degree", "score")
+
+
+def _flows(edges: DataFrame, nodes: DataFrame, damping: float, pool: int, n_nodes: int) -> DataFrame:
+    """The ``share`` of its score that each node or the pool passes to each other one in an iteration.
+
+    The pool holds the amount that every node gets from it next. So whatever reaches a node also adds
+    to the pool the part that this node's own edges will not carry on.
+    """
+    along_edges = edges.join(nodes.withColumnRenamed("node", "src"), "src").select(
+        "src", "dst", (damping * F.col("weight") / F.col("out_weight")).alias("share")
+    )
+    to_nodes = along_edges.union(nodes.select(F.lit(pool), "node", F.lit(1.0)))
+    leak = F.when(F.isnotnull("out_weight"), 1 - damping).otherwise(1.0) / n_nodes
+    to_pool = (
+        to_nodes.join(nodes.withColumnRenamed("node", "dst"), "dst")
+        .groupBy("src")
+        .agg(F.lit(pool).alias("dst"), F.sum(F.col("share") * leak).alias("share"))
     )
-    n_nodes = max(measured["n_nodes"], 1)
-
-    received, even_share = nodes.selectExpr("node", "0D AS received"), 1 / n_nodes
-    for _ in range(iterations):
-        score = F.coalesce("received", F.lit(0.0)) + even_share
-        sent = shares.join(received.toDF("src", "received"), "src", "left")
-        arriving = sent.groupBy(F.col("dst").alias("node")).agg((damping * F.sum(score * F.col("share"))).alias("received"))
-        received, measured = materialize_measured(arriving, carried=F.sum("received"))
-        even_share = (1 - (measured["carried"] or 0)) / n_nodes
-    score = F.coalesce("received", F.lit(0.0)) + even_share
-    return nodes.join(received, "node", "left").select("node", "in_degree", score.alias("score"))
+    return to_nodes.union(to_pool)

@@ -130,7 +130,9 @@ def _merged_type(objects: DataFrame) -> T.DataType:
     # Otherwise the tasks of this job would merge {"a": 1} and {"A": 2} into one field.
     context.setLocalProperty(setting, "true")
     try:
-        [(merged,)] = objects.selectExpr(f"schema_of_variant_agg({from_json_sql('payload', T.VariantType())})").collect()
+        [(merged,)] = objects.selectExpr(
+            f"schema_of_variant_agg({from_json_sql('payload', T.VariantType())})"
+        ).collect()
     finally:
         context.setLocalProperty(setting, before)
     return T.DataType.fromDDL(re.sub(r"(`[^`]*`)|OBJECT<", lambda match: match[1] or "STRUCT<", merged))

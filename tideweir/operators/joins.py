@@ -16,10 +16,10 @@ def lookup(rows: DataFrame, summary: DataFrame, on: str | list[str] | Column, ho
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle. A
     summary is already partitioned by the key, gets no shuffle of its own, and would so pin all
-    rows of a hot key to one task. Rebalancing it brings that shuffle back. Nothing is broadcast
-    unless Spark finds it below the session's size limit.
+    rows of a hot key to one task. Passing it through a generator hides its partitioning, which
+    brings that shuffle back. Nothing is broadcast unless Spark finds it below the session's limit.
     """
-    return rows.join(summary.hint("rebalance"), on, how)
+    return rows.join(summary.selectExpr("inline(array(struct(*)))"), on, how)
 
 
 def parent_fields(parents: DataFrame, parent_name: str, link: Mapping[str, str], include: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideweir.functions.json import JsonValue, json_type_sql
-from tideweir.session import materialize, materialize_measured
+from tideweir.session import checkpoint, materialize, materialize_measured
 
 # One scan descends this many levels. Deeper records are rare and cost a further scan.
 LEVELS_PER_SCAN = 5
@@ -44,7 +44,8 @@ def count_leaves(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         scans.append(counts.drop("depth"))
         if not measured["goes_deeper"]:
             return reduce(DataFrame.union, scans)
-        values = leaves.where(f"depth = {LEVELS_PER_SCAN}").selectExpr(*by, f"{path} AS prefix", "leaf AS value")
+        cut_off = leaves.where(f"depth = {LEVELS_PER_SCAN}")
+        values = checkpoint(cut_off.selectExpr(*by, f"{path} AS prefix", "leaf AS value"))
 
 
 def _descend(values: DataFrame, by: Sequence[str]) -> DataFrame:

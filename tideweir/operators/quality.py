@@ -15,7 +15,9 @@ from tideweir.operators.compare import comparable
 def check_rows(rows: DataFrame, failures: Mapping[str, str]) -> DataFrame:
     """``check_name``, ``n_rows`` and ``n_failed`` for each named SQL predicate, all from one scan."""
     results = ", ".join(f"struct({sql_string(name)}, count(*), count_if({fails}))" for name, fails in failures.items())
-    return rows.selectExpr(f"array({results}) AS results").selectExpr("inline(results) AS (check_name, n_rows, n_failed)")
+    return rows.selectExpr(f"array({results}) AS results").selectExpr(
+        "inline(results) AS (check_name, n_rows, n_failed)"
+    )
 
 
 def check_unique(name: str, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -79,5 +81,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     return (
         listed.join(profiles, "column_no", "left")
         .fillna(0, ["n_rows", "n_null", "n_distinct", "n_empty"])
-        .selectExpr("column_name", "n_rows", "n_null", "n_distinct", "if(is_text, n_empty, NULL) AS n_empty", "max_length")
+        .selectExpr(
+            "column_name", "n_rows", "n_null", "n_distinct", "if(is_text, n_empty, NULL) AS n_empty", "max_length"
+        )
     )

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 
 def merge_sessions(spans: DataFrame, key: Sequence[str], gap: timedelta) -> DataFrame:
-    """Join each key's spans (``starts_at`` to ``ends_at``) that are at most ``gap`` apart, and add up their other columns.
+    """Join each key's spans that are at most ``gap`` apart, and add up their other columns.
 
-    An event is a span of no length, and a session is a span again, so new events can be merged into
-    stored sessions. Spans that start within one ``gap`` of the clock always belong together and are
-    added up first: the window sees at most one row per key and gap, however busy the key is.
+    A span runs from ``starts_at`` to ``ends_at``. An event is a span of no length, and a session is a
+    span again, so new events can be merged into stored sessions.
+
+    Spans that start within one ``gap`` of the clock always belong together and are added up first:
+    the window sees at most one row per key and gap, however busy the key is.
     """
     sums = [F.sum(name).alias(name) for name in spans.columns if name not in (*key, "starts_at", "ends_at")]
     extent = [F.min("starts_at").alias("starts_at"), F.max("ends_at").alias("ends_at"), *sums]

@@ -22,14 +22,13 @@ class Flow:
     """Loads, runs the models, and exports every table model to ``<export_location>/<dataset>/<name>.parquet``.
 
     Both entry points return each export as read back, and raise ``ExportMismatch`` if one differs
-    from its model. ``replace_exports`` lets a later run take the place of the earlier exports.
+    from its model.
     """
 
     loader: Loader
     models: Sequence[Model]
     export_location: str
     store: ObjectStore | None = None
-    replace_exports: bool = False
 
     def from_landed(self, run_no: int, landed: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Start from one run's landed records."""
@@ -49,4 +48,4 @@ class Flow:
     def _export(self, table: str) -> DataFrame:
         dataset = self.loader.dataset
         uri = export_path(self.export_location, dataset.name, table)
-        return export_verified(dataset.read(table), uri, self.store, replace=self.replace_exports)
+        return export_verified(dataset.read(table), uri, self.store)

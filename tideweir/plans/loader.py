@@ -115,7 +115,9 @@ class Loader:
         They are stored so that Spark knows their size, and need not shuffle the children if they are few.
         """
         parent = self.source[name].parent
-        return parent and materialize(records.child_listings(self.source, name, fetched[parent.resource].drop("payload")))
+        return parent and materialize(
+            records.child_listings(self.source, name, fetched[parent.resource].drop("payload"))
+        )
 
     def select(self, name: str, checked: DataFrame, listings: DataFrame | None) -> DataFrame:
         """The records that a run takes: usable, not behind the cursor, and on one of the ``listings`` if given."""

@@ -48,12 +48,15 @@ def read_models(folder: Traversable) -> list[Model]:
 
 def run_models(dataset: Dataset, models: Sequence[Model]) -> None:
     """Run the models in order, replacing their earlier versions. If one fails, none is changed."""
+    if taken := {model.name.lower() for model in models} & {table.lower() for table in dataset.raw_tables}:
+        raise ValueError(f"a model cannot take the name of a raw table: {', '.join(sorted(taken))}")
     session = _session_for(dataset)
     with dataset.transaction() as transaction:
         for model in models:
+            transaction.define_model(model.name, model.sql)
             if model.kept_as == "view":
                 _create_view(session, model.name, model.sql)
-                transaction.define_view(model.name, model.sql)
+                transaction.drop(model.name)
             else:
                 stored = transaction.replace(model.name, session.sql(model.sql))
                 stored.read(session).createOrReplaceTempView(quoted(model.name))

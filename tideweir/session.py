@@ -108,6 +108,14 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return rows.sparkSession.read.schema(rows.schema).parquet(path), measured
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, in Spark's own row format, which keeps every VARIANT exactly as it is."""
+    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. The lineage stays, so lost partitions are computed again."""

@@ -20,10 +20,15 @@ def replace_table(rows: DataFrame, namespace: str, name: str, location: str | No
     placed = f" LOCATION {sql_string(location)}" if location else ""
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(namespace)}{placed}")
 
-    version = f"{name}_{uuid.uuid4().hex}"
-    table, staged = f"{quoted(namespace)}.{quoted(name)}", f"{quoted(namespace)}.{quoted(version)}"
+    version = uuid.uuid4().hex
+    table, staged, set_aside = (
+        f"{quoted(namespace)}.{quoted(name + suffix)}" for suffix in ("", f"_{version}", f"_replaced_{version}")
+    )
     # A relative path lies in the namespace's folder, and makes the table external: renaming moves no data.
-    rows.write.format("parquet").option("path", version).saveAsTable(staged)
+    rows.write.format("parquet").option("path", f"{name}_{version}").saveAsTable(staged)
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "MANAGED":
+        # Dropping a managed table would delete its files.
+        spark.sql(f"ALTER TABLE {table} RENAME TO {set_aside}")
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(f"ALTER TABLE {staged} RENAME TO {table}")
     return spark.table(table)

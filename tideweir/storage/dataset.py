@@ -10,6 +10,7 @@ that stops halfway was never visible. A dataset has one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -29,10 +30,16 @@ from tideweir.operators.projections import select_as
 from tideweir.session import concurrently, configure, write_measured
 from tideweir.storage.files import Folder
 
+logger = logging.getLogger(__name__)
+
 DEFAULT_DATASET = "rest_api_data"
 
-# A table is rewritten as one folder once it has this many removal steps, which keeps reads cheap.
-COMPACT_AFTER = 16
+# Once a table ends in this many small steps, they are folded together, which keeps reads cheap.
+FOLD_AFTER = 32
+
+# A part is left out of a fold while it has this many times the rows of all later steps. Each row
+# is thus rewritten only a logarithmic number of times.
+_TIER_RATIO = 4
 
 
 @dataclass(frozen=True)
@@ -62,26 +69,46 @@ class Table:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The added rows that no later step removes."""
-        added, removed = [], {}
-        # Neighbouring steps of one form, such as a year of appends, become a single scan.
-        runs = groupby(self.steps, key=lambda step: (step.part.schema, step.removes))
-        for step_no, ((schema, removes), steps) in enumerate(runs):
-            rows = spark.read.schema(schema).parquet(*(step.part.path for step in steps))
-            if removes:
-                keys = [f"{quoted(column)} AS _removed_{n}" for n, column in enumerate(removes.values())]
-                removed.setdefault(tuple(removes), []).append(rows.selectExpr(*keys, f"{step_no} AS _removed_by"))
-            else:
-                rows = rows if schema == self.schema else widen_to(rows, self.schema)
-                added.append(rows.selectExpr("*", f"{step_no} AS _added_by"))
+        added = [
+            (rows if rows.schema == self.schema else widen_to(rows, self.schema)).selectExpr("*", f"{n} AS _added_by")
+            for n, rows, _ in self._scans(spark, removing=False)
+        ]
         if not added:
             return spark.range(0).select().to(self.schema)
         rows = reduce(DataFrame.union, added)
-        for columns, keys in removed.items():
-            same_key = [f"{quoted(column)} = _removed_{n}" for n, column in enumerate(columns)]
-            superseded = F.expr(" AND ".join([*same_key, "_added_by < _removed_by"]))
-            rows = rows.join(reduce(DataFrame.union, keys), superseded, "left_anti")
+        for columns, keys in self.removed_keys(spark).items():
+            same_key = [f"added.{quoted(column)} = removed.{quoted(column)}" for column in columns]
+            is_superseded = F.expr(" AND ".join([*same_key, "_added_by < _removed_by"]))
+            rows = rows.alias("added").join(keys.alias("removed"), is_superseded, "left_anti")
         return rows.drop("_added_by")
 
+    def removed_keys(self, spark: SparkSession) -> dict[tuple[str, ...], DataFrame]:
+        """The keys that the steps remove, per set of key columns, each with the step as ``_removed_by``."""
+        removed: dict[tuple[str, ...], list[DataFrame]] = {}
+        for n, rows, removes in self._scans(spark, removing=True):
+            keys = [f"{quoted(part_column)} AS {quoted(column)}" for column, part_column in removes.items()]
+            removed.setdefault(tuple(removes), []).append(rows.selectExpr(*keys, f"{n} AS _removed_by"))
+        return {columns: reduce(DataFrame.union, keys) for columns, keys in removed.items()}
+
+    def n_settled_steps(self) -> int:
+        """How many of the first steps are too large to be worth rewriting. Adopted files always are."""
+        n_settled = 0
+        for n_steps, step in enumerate(self.steps, start=1):
+            if step.removes:
+                continue
+            n_later_rows = sum(later.part.n_rows or 0 for later in self.steps[n_steps:])
+            if step.part.n_rows is not None and step.part.n_rows < _TIER_RATIO * n_later_rows:
+                break
+            n_settled = n_steps
+        return n_settled
+
+    def _scans(self, spark: SparkSession, removing: bool) -> Iterator[tuple[int, DataFrame, Mapping[str, str]]]:
+        """The adding or the removing steps, numbered. Neighbours of one form, such as appends, share a scan."""
+        neighbours = groupby(self.steps, key=lambda step: (step.part.schema, step.removes))
+        for n, ((schema, removes), steps) in enumerate(neighbours):
+            if bool(removes) == removing:
+                yield n, spark.read.schema(schema).parquet(*(step.part.path for step in steps)), removes
+
 
 @dataclass
 class State:
@@ -92,13 +119,13 @@ class State:
     """
 
     tables: dict[str, Table] = field(default_factory=dict)
-    views: dict[str, str] = field(default_factory=dict)
+    models: dict[str, str] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
     writer: str | None = None
     rows_added: dict[str, int] = field(default_factory=dict)
 
     def successor(self) -> State:
-        return State(dict(self.tables), dict(self.views), dict(self.progress))
+        return State(dict(self.tables), dict(self.models), dict(self.progress))
 
     def to_json(self) -> str:
         return json.dumps(self, default=lambda item: item.jsonValue() if isinstance(item, T.DataType) else vars(item))
@@ -113,7 +140,7 @@ class State:
             name: Table(T.StructType.fromJson(table["schema"]), tuple(step(**entry) for entry in table["steps"]))
             for name, table in saved["tables"].items()
         }
-        return cls(tables, saved["views"], saved["progress"])
+        return cls(tables, saved["models"], saved["progress"])
 
 
 class Dataset:
@@ -122,10 +149,10 @@ class Dataset:
     def __init__(self, spark: SparkSession, location: str, name: str = DEFAULT_DATASET):
         self.spark = configure(spark)
         self.name = name
-        self._commits = Folder(spark, f"{location}/{name}/_commits")
-        self.folder = self._commits.parent_uri
+        self._files = Folder(spark, f"{location}/{name}")
+        self.folder = self._files.uri
         self.version = self._newest_version()
-        self._state = State.from_json(self._commits.read(_commit_file(self.version))) if self.version else State()
+        self._state = State.from_json(self._files.read(_commit_file(self.version))) if self.version else State()
 
     def __contains__(self, table: str) -> bool:
         return table in self._state.tables
@@ -140,8 +167,13 @@ class Dataset:
 
     @property
     def views(self) -> dict[str, str]:
-        """The SQL of each view, in the order of definition."""
-        return dict(self._state.views)
+        """The SQL of each model that is kept as a view."""
+        return {name: sql for name, sql in self._state.models.items() if name not in self}
+
+    @property
+    def raw_tables(self) -> list[str]:
+        """The data tables that no model has made."""
+        return [name for name in self.tables if name not in self._state.models]
 
     @property
     def folders_in_use(self) -> list[str]:
@@ -187,26 +219,27 @@ class Dataset:
         """Collect changes to any tables, and commit them together unless the block raises."""
         transaction = Transaction(self, self._state.successor())
         yield transaction
-        tables = transaction.state.tables
-        due = [name for name in tables if sum(bool(step.removes) for step in tables[name].steps) >= COMPACT_AFTER]
-        concurrently(self.spark, [partial(transaction.compact, name) for name in due])
-        self._commits.publish(_commit_file(self.version + 1), transaction.state.to_json())
+        for name, table in list(transaction.state.tables.items()):
+            if len(table.steps) - table.n_settled_steps() >= FOLD_AFTER:
+                transaction.compact(name, table.n_settled_steps())
+        self._files.publish(_commit_file(self.version + 1), transaction.state.to_json())
         self.version, self._state = self.version + 1, transaction.state
+        logger.info("%s: commit %d added the rows %s", self.name, self.version, self._state.rows_added)
 
     def _newest_version(self) -> int:
         """Commits are numbered without gaps, so a binary search finds the last without listing them."""
         stride = 1
-        while self._commits.has(_commit_file(stride)):
+        while self._files.has(_commit_file(stride)):
             stride *= 2
         version = stride = stride // 2
         while stride := stride // 2:
-            if self._commits.has(_commit_file(version + stride)):
+            if self._files.has(_commit_file(version + stride)):
                 version += stride
         return version
 
 
 def _commit_file(version: int) -> str:
-    return f"{version:010d}.json"
+    return f"_commits/{version:010d}.json"
 
 
 class Transaction:
@@ -283,20 +316,25 @@ class Transaction:
         """Create or replace several tables at the same time."""
         concurrently(self.dataset.spark, [partial(self.replace, table, rows) for table, rows in tables.items()])
 
-    def compact(self, table: str) -> Part:
-        """Rewrite the table as one plain Parquet folder with the same rows."""
-        part = self.write(table, self.read(table))
-        self.state.tables[table] = Table(part.schema, (Step(part),))
+    def compact(self, table: str, n_steps_kept: int = 0) -> Part:
+        """Fold the table's later steps together; by default all, which leaves one plain Parquet folder."""
+        spark, stored = self.dataset.spark, self.state.tables[table]
+        kept, folded = stored.steps[:n_steps_kept], Table(stored.schema, stored.steps[n_steps_kept:])
+        removals = [
+            Step(self.write(table, keys.drop("_removed_by").distinct()), {column: column for column in columns})
+            for columns, keys in (folded.removed_keys(spark) if kept else {}).items()
+        ]
+        part = self.write(table, folded.read(spark))
+        self.state.tables[table] = Table(stored.schema, (*kept, *removals, Step(part)))
         return part
 
-    def drop(self, name: str) -> None:
-        """Forget a table or view. Its files stay, for readers of earlier commits."""
-        self.state.tables.pop(name, None)
-        self.state.views.pop(name, None)
+    def drop(self, table: str) -> None:
+        """Forget a table. Its files stay, for readers of earlier commits."""
+        self.state.tables.pop(table, None)
 
-    def define_view(self, name: str, sql: str) -> None:
-        self.drop(name)
-        self.state.views[name] = sql
+    def define_model(self, name: str, sql: str) -> None:
+        """Note the SQL behind a name. A model without a table of its name is a view."""
+        self.state.models[name] = sql
 
     def record_progress(self, writer: str, position: int) -> None:
         self.state.writer = writer

@@ -1,17 +1,24 @@
-"""Parquet exports for consumers, and the proof that an export is complete."""
+"""Parquet exports for consumers, and the proof that an export is complete.
+
+An earlier export stays in place until its successor has been written in full. It is then moved to
+``_replaced`` beside it, not deleted, so neither a failed job nor a mistyped location costs any data.
+"""
 
 from __future__ import annotations
 
+import posixpath
 import re
+import uuid
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tideweir.functions.text import quoted
 from tideweir.operators.compare import compare_bags
 from tideweir.session import concurrently
+from tideweir.storage.files import Folder
 from tideweir.storage.object_store import ObjectStore, resolve
 
 
@@ -25,30 +32,41 @@ def export_path(location: str, dataset: str, table: str) -> str:
     return f"{location.rstrip('/')}/{dataset}/{safe_name}.parquet"
 
 
-def export_parquet(rows: DataFrame, uri: str, store: ObjectStore | None = None, *, replace: bool = False) -> None:
-    """Write ``rows`` as a folder of Parquet files, one per task.
-
-    An earlier export at ``uri`` is an error unless ``replace`` is set. Only a folder named
-    ``*.parquet`` can be an export, so a mistyped location never takes other data with it.
-    """
-    if not uri.rstrip("/").endswith(".parquet"):
-        raise ValueError(f"an export's name must end in .parquet: {uri}")
-    path, options = resolve(uri, store)
-    rows.write.options(**options).mode("overwrite" if replace else "errorifexists").parquet(path)
+def export_parquet(rows: DataFrame, uri: str, store: ObjectStore | None = None) -> None:
+    """Write ``rows`` as a folder of Parquet files, one per task, in the place of any earlier export."""
+    _publish(rows.sparkSession, rows.write, uri, store, pieces=[""])
 
 
 def export_partitions(
-    rows: DataFrame, uri: str, column: str, store: ObjectStore | None = None, *, replace: bool = False
+    rows: DataFrame, uri: str, column: str, values: Sequence[int], store: ObjectStore | None = None
 ) -> DataFrame:
-    """Write one folder per value of ``column``, and return the whole export as read back.
+    """Export one folder for each of the ``values`` of an integer column, and return the whole export as read back.
 
-    With ``replace`` the export may exist: the folders of the values in ``rows`` are replaced, and
-    all others stay.
+    The folders of other values stay. That of a value without rows gives way to nothing.
     """
+    writer = rows.where(F.col(column).isin(list(values))).write.partitionBy(column)
+    _publish(rows.sparkSession, writer, uri, store, pieces=[f"/{column}={value:d}" for value in values])
     path, options = resolve(uri, store)
-    writer = rows.write.options(partitionOverwriteMode="dynamic", **options).partitionBy(column)
-    writer.mode("overwrite" if replace else "errorifexists").parquet(path)
-    return rows.sparkSession.read.options(**options).schema(rows.schema).parquet(path).select(*map(quoted, rows.columns))
+    exported = rows.sparkSession.read.options(**options).schema(rows.schema).parquet(path)
+    return exported.select(*map(quoted, rows.columns))
+
+
+def _publish(
+    spark: SparkSession, writer: DataFrameWriter, uri: str, store: ObjectStore | None, pieces: Sequence[str]
+) -> None:
+    """Write a new export in place, or write beside an earlier one and then swap the ``pieces`` of its path."""
+    path, options = resolve(uri, store)
+    location, name = posixpath.split(path.rstrip("/"))
+    if not name.endswith(".parquet"):
+        raise ValueError(f"an export's name must end in .parquet: {uri}")
+    folder, swap = Folder(spark, location or ".", options), f"{uuid.uuid4().hex}/{name}"
+    is_new = not folder.has(name)
+    writer.options(**options).parquet(path if is_new else f"{folder.uri}/_staged/{swap}")
+    for piece in () if is_new else pieces:
+        if folder.has(name + piece):
+            folder.move(name + piece, f"_replaced/{swap}{piece}")
+        if folder.has(f"_staged/{swap}{piece}"):
+            folder.move(f"_staged/{swap}{piece}", name + piece)
 
 
 def parquet_glob_scan(
@@ -75,9 +93,9 @@ def verify_round_trip(
     return compare_bags(expected, exported, by).withColumnRenamed("n_actual", "n_exported")
 
 
-def export_verified(rows: DataFrame, uri: str, store: ObjectStore | None = None, *, replace: bool = False) -> DataFrame:
+def export_verified(rows: DataFrame, uri: str, store: ObjectStore | None = None) -> DataFrame:
     """Export ``rows`` and return them as read back; raises :class:`ExportMismatch` if the two differ."""
-    export_parquet(rows, uri, store, replace=replace)
+    export_parquet(rows, uri, store)
     counts = verify_round_trip(rows, uri, store).first()
     if counts.n_missing or counts.n_extra:
         raise ExportMismatch(f"{uri} lacks {counts.n_missing} rows and has {counts.n_extra} extra rows")
@@ -85,16 +103,11 @@ def export_verified(rows: DataFrame, uri: str, store: ObjectStore | None = None,
 
 
 def export_tables(
-    tables: Mapping[str, DataFrame],
-    location: str,
-    dataset: str,
-    store: ObjectStore | None = None,
-    *,
-    replace: bool = False,
+    tables: Mapping[str, DataFrame], location: str, dataset: str, store: ObjectStore | None = None
 ) -> None:
     """Export each table to its own folder under ``<location>/<dataset>``; other exports there stay."""
     exports = [
-        partial(export_parquet, rows, export_path(location, dataset, name), store, replace=replace)
+        partial(export_parquet, rows, export_path(location, dataset, name), store)
         for name, rows in tables.items()
     ]
     concurrently(next(iter(tables.values())).sparkSession, exports)

@@ -1,43 +1,51 @@
-"""Small metadata files on any file system that Spark can write to."""
+"""The few file operations that are no Spark jobs, on any file system that Spark can write to."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder reached through the session's Hadoop configuration."""
+    """A folder reached through the session's Hadoop configuration and any further ``options``."""
 
-    def __init__(self, spark: SparkSession, uri: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._folder = self._path(uri)
-        self._file_system = self._folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-
-    @property
-    def parent_uri(self) -> str:
-        """The folder above, with its scheme and absolute path."""
-        return self._file_system.makeQualified(self._folder).getParent().toString()
+    def __init__(self, spark: SparkSession, uri: str, options: Mapping[str, str] | None = None):
+        configuration = spark._jsparkSession.sessionState().newHadoopConf()
+        for name, value in (options or {}).items():
+            configuration.set(name, value)
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._file_system = self._new_path(uri).getFileSystem(configuration)
+        self.uri: str = self._file_system.makeQualified(self._new_path(uri)).toString().rstrip("/")
 
     def has(self, name: str) -> bool:
-        return self._file_system.exists(self._path(self._folder, name))
+        return self._file_system.exists(self._path(name))
 
     def read(self, name: str) -> str:
-        stream = self._file_system.open(self._path(self._folder, name))
+        stream = self._file_system.open(self._path(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder. Nothing is ever overwritten."""
+        if self.has(new_name):
+            raise FileExistsError(f"{self.uri}/{new_name}")
+        self._file_system.mkdirs(self._path(new_name).getParent())
+        if not self._file_system.rename(self._path(name), self._path(new_name)):
+            raise OSError(f"could not move {name} to {new_name} in {self.uri}")
+
     def publish(self, name: str, text: str) -> None:
         """Create a file that readers see either whole or not at all; it must not exist yet."""
-        draft = self._path(self._folder, f".{name}.{uuid.uuid4().hex}")
-        stream = self._file_system.create(draft, False)
+        draft = f"_staged/{uuid.uuid4().hex}"
+        stream = self._file_system.create(self._path(draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.has(name) or not self._file_system.rename(draft, self._path(self._folder, name)):
-            self._file_system.delete(draft, False)
-            raise FileExistsError(f"{self._folder.toString()}/{name}")
+        self.move(draft, name)
+
+    def _path(self, name: str):
+        return self._new_path(f"{self.uri}/{name}")

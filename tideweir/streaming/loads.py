@@ -62,14 +62,13 @@ def land_stream(dataset: Dataset, responses: DataFrame) -> StreamJob:
     def apply(transaction: Transaction, batch: DataFrame) -> None:
         new_ids = append_unseen(transaction, "_seen_responses", batch.select("response_id").distinct(), ["response_id"])
         new = batch.dropDuplicates(["response_id"]).join(new_ids, "response_id", "left_semi")
-        elements = materialize(split_responses(new), partition_by=["resource_name"])
+        routed = split_responses(new).withColumn("_table", F.concat(F.lit(LANDING_PREFIX), "resource_name"))
+        elements = materialize(routed, partition_by=["_table"])
         landed = elements.where("pos IS NOT NULL").drop("is_good", "bad_body")
-        tables = {
-            LANDING_PREFIX + row.resource_name: landed.where(F.col("resource_name") == row.resource_name)
-            for row in elements.select("resource_name").distinct().collect()
-        }
-        tables[BAD_RESPONSES] = elements.where("NOT is_good").withColumnRenamed("bad_body", "body").select(batch.columns)
-        transaction.append_all(tables)
+        names = [name for (name,) in elements.select("_table").distinct().collect()]
+        tables = {name: landed.where(F.col("_table") == name).drop("_table") for name in names}
+        bad = elements.where("NOT is_good").withColumnRenamed("bad_body", "body").select(batch.columns)
+        transaction.append_all({**tables, BAD_RESPONSES: bad})
 
     return StreamJob("land_responses", responses, dataset, apply)
 

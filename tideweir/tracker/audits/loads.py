@@ -24,7 +24,8 @@ def load_summary(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DAT
     comments = usable_records(THREADS, "issue_comments", tables["comment_payloads"])
     fetched = {"issues": issues, "issue_comments": lookup(comments, parents, parents.columns, "left_semi")}
     sightings = {
-        table: rows.select("id", "run_no").union(tables[table].selectExpr("id", "NULL")) for table, rows in fetched.items()
+        table: rows.select("id", "run_no").union(tables[table].selectExpr("id", "NULL"))
+        for table, rows in fetched.items()
     }
     counts = (
         stack(sightings, "table_name")
@@ -48,7 +49,11 @@ def missed_late_records(spark: SparkSession, data_dir: str, *, run_date: date =
     tables = Tables(spark, data_dir)
     records = offered_with_cursor(tables, run_date)
     loaded = records.where("updated_at >= start_value").select("id", "updated_at")
-    known = loaded.union(tables["issues"].select(loaded.columns)).groupBy("id").agg(F.max("updated_at").alias("known_until"))
+    known = (
+        loaded.union(tables["issues"].select(loaded.columns))
+        .groupBy("id")
+        .agg(F.max("updated_at").alias("known_until"))
+    )
     return lookup(records.where("updated_at < start_value").distinct(), known, "id", "left").selectExpr(
         "fetch_seq",
         "run_no",
@@ -65,6 +70,12 @@ def stale_open_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     versions = tables.issue_versions("state string, closed_at timestamp_ntz, state_reason string")
     newest = latest_per_key(versions.drop("run_no", "repo_id", "fetched_at"), ["id"], ["updated_at", "fetch_seq"])
-    closed = newest.where("state = 'closed'").selectExpr("id", "updated_at AS source_updated_at", "closed_at", "state_reason")
-    stored = tables["issues"].where("state = 'open'").selectExpr("id", "repo_id", "number", "updated_at AS stored_updated_at")
+    closed = newest.where("state = 'closed'").selectExpr(
+        "id", "updated_at AS source_updated_at", "closed_at", "state_reason"
+    )
+    stored = (
+        tables["issues"]
+        .where("state = 'open'")
+        .selectExpr("id", "repo_id", "number", "updated_at AS stored_updated_at")
+    )
     return stored.join(closed, "id").where("source_updated_at >= stored_updated_at")

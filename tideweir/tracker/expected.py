@@ -13,17 +13,18 @@ from pathlib import Path
 
 _VIEWS = Path(__file__).with_name("expected_views")
 
-_TEXT = "json_extract_string({place})"
-_TIME = r"^(\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?)(Z|[+-]([01]\d|2[0-3]):[0-5]\d)$"
+_RFC_3339 = r"^(\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?)(Z|[+-]([01]\d|2[0-3]):[0-5]\d)$"
+
+# Each reader takes a document and a path, and gives null for a value of any other type.
 _READERS = {
-    "json_integer": f"CASE WHEN json_type({{place}}) IN ('BIGINT', 'UBIGINT') THEN try_cast({_TEXT} AS BIGINT) END",
-    "json_number": f"CASE WHEN json_type({{place}}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN try_cast({_TEXT} AS DOUBLE) END",
-    "json_boolean": f"CASE WHEN json_type({{place}}) = 'BOOLEAN' THEN {_TEXT} = 'true' END",
-    "json_text": f"CASE WHEN json_type({{place}}) = 'VARCHAR' THEN {_TEXT} END",
-    "json_list": "CASE WHEN json_type({place}) = 'ARRAY' THEN json_extract(json_extract({place}), '$[*]') END",
-    "json_time": f"""(try_cast(regexp_extract({_TEXT}, '{_TIME}', 1) AS TIMESTAMP) - to_minutes(coalesce(
-        60 * try_cast(regexp_extract({_TEXT}, '([+-]..):..$', 1) AS INTEGER)
-        + try_cast(regexp_replace({_TEXT}, '.*([+-])..:(..)$', '\\1\\2') AS INTEGER), 0)))""",
+    "json_integer": "CASE WHEN {kind} IN ('BIGINT', 'UBIGINT') THEN try_cast({text} AS BIGINT) END",
+    "json_number": "CASE WHEN {kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN try_cast({text} AS DOUBLE) END",
+    "json_boolean": "CASE WHEN {kind} = 'BOOLEAN' THEN {text} = 'true' END",
+    "json_text": "CASE WHEN {kind} = 'VARCHAR' THEN {text} END",
+    "json_list": "CASE WHEN {kind} = 'ARRAY' THEN json_extract({text}, '$[*]') END",
+    "json_time": r"""(try_cast(regexp_extract({text}, '{rfc_3339}', 1) AS TIMESTAMP) - to_minutes(coalesce(
+        60 * try_cast(regexp_extract({text}, '([+-]..):..$', 1) AS INTEGER)
+        + try_cast(regexp_replace({text}, '.*([+-])..:(..)$', '\1\2') AS INTEGER), 0)))""",
 }
 _READER_CALL = re.compile(rf"\b({'|'.join(_READERS)})\(([\w.]+, '[^']*')\)")
 
@@ -42,4 +43,9 @@ def complete_sql(query: str) -> str:
         if any(re.search(rf"\b{name}\b", text) for text in (sql, *views)):
             views.insert(0, f"{name} AS MATERIALIZED (\n{view.read_text(encoding='utf-8')})")
     sql = "WITH " + ",\n".join(views) + "\n" + sql if views else sql
-    return _READER_CALL.sub(lambda call: _READERS[call[1]].format(place=call[2]), sql)
+    return _READER_CALL.sub(_written_out, sql)
+
+
+def _written_out(call: re.Match) -> str:
+    reader, place = call.groups()
+    return _READERS[reader].format(kind=f"json_type({place})", text=f"json_extract_string({place})", rfc_3339=_RFC_3339)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,7 @@ from tideweir.operators.filters import param_filter
 from tideweir.operators.history import change_feed
 from tideweir.operators.merge import latest_per_key
 from tideweir.operators.projections import literal_select
+from tideweir.plans.records import run_numbers
 from tideweir.session import cached, fresh_folder
 from tideweir.storage import catalog, exports
 from tideweir.storage.dataset import DEFAULT_DATASET
@@ -17,7 +19,9 @@ from tideweir.storage.object_store import ObjectStore
 from tideweir.tracker.tables import STORED_TABLES, Tables
 
 
-def export_parquet(spark: SparkSession, data_dir: str, *, table: str = "issues", location: str | None = None) -> DataFrame:
+def export_parquet(
+    spark: SparkSession, data_dir: str, *, table: str = "issues", location: str | None = None
+) -> DataFrame:
     """Export one table, and return its rows as read back."""
     uri = exports.export_path(location or fresh_folder(spark, "export"), DEFAULT_DATASET, table)
     store = ObjectStore.from_environment()
@@ -30,7 +34,7 @@ def export_dataset(spark: SparkSession, data_dir: str, *, location: str | None =
     stored = Tables(spark, data_dir).stored(*STORED_TABLES)
     location, store = location or fresh_folder(spark, "export"), ObjectStore.from_environment()
     exports.export_tables(stored, location, DEFAULT_DATASET, store)
-    exports.export_tables({"issues": stored["issues"]}, location, DEFAULT_DATASET, store, replace=True)
+    exports.export_tables({"issues": stored["issues"]}, location, DEFAULT_DATASET, store)
     return exports.audit_exports(stored, location, DEFAULT_DATASET, store)
 
 
@@ -47,16 +51,22 @@ def object_store_export(
     return exports.audit_exports(stored, location, DEFAULT_DATASET, store)
 
 
-def export_changes(spark: SparkSession, data_dir: str, *, location: str | None = None, replace: bool = False) -> DataFrame:
-    """Export each run's new and changed issues to a folder of its own, so consumers can keep a copy current."""
+def export_changes(
+    spark: SparkSession, data_dir: str, *, runs: Sequence[int] | None = None, location: str | None = None
+) -> DataFrame:
+    """Export each run's new and changed issues to a folder of its own, so consumers can keep a copy current.
+
+    With ``runs`` only their folders are written again.
+    """
     tables = Tables(spark, data_dir)
+    runs = runs or run_numbers(tables["issue_payloads"])
     columns = ["repo_id", "state", "title", "updated_at"]
     versions = tables.issue_versions("state string, title string").select("run_no", "id", "fetch_seq", *columns)
     uri = exports.export_path(location or fresh_folder(spark, "export"), DEFAULT_DATASET, "issue_changes")
     with cached(latest_per_key(versions, ["run_no", "id"], ["updated_at", "fetch_seq"])) as candidates:
         changes = change_feed(candidates, tables["issues"], ["id"], "updated_at")
         changes = changes.select("run_no", "id", "change_type", *columns)
-        return exports.export_partitions(changes, uri, "run_no", ObjectStore.from_environment(), replace=replace)
+        return exports.export_partitions(changes, uri, "run_no", runs, ObjectStore.from_environment())
 
 
 def replace_table(spark: SparkSession, data_dir: str, *, namespace: str | None = None) -> DataFrame:

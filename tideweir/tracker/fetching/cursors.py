@@ -27,7 +27,11 @@ def cursor_high_water(spark: SparkSession, data_dir: str, *, run_date: date = RU
     tables = Tables(spark, data_dir)
     records = _offered_issues(tables)
     all_runs = tables["issue_payloads"].select("run_no").distinct().agg(F.collect_list("run_no")).scalar()
-    visits = tables["repositories"].select("repo_id", all_runs.alias("runs")).selectExpr("repo_id", "explode(runs) AS run_no")
+    visits = (
+        tables["repositories"]
+        .select("repo_id", all_runs.alias("runs"))
+        .selectExpr("repo_id", "explode(runs) AS run_no")
+    )
     course = _course(tables, records.unionByName(visits, allowMissingColumns=True), run_date)
     course = materialize(course.join(tables["repositories"], "repo_id", "left_semi"))
     on_boundary = (

@@ -22,7 +22,9 @@ def render_requests(spark: SparkSession, data_dir: str, *, run_date: date = RUN_
     repositories = tables["repositories"]
     open_issues = param_filter(tables["issues"], **THREADS["issues"].where).withColumnRenamed("number", "issue_number")
     issue_requests = plan_requests(THREADS, "issues", repositories, run_date, saved_cursors=tables["saved_cursors"])
-    return issue_requests.union(plan_requests(THREADS, "issue_comments", repositories, run_date, called_for=open_issues))
+    return issue_requests.union(
+        plan_requests(THREADS, "issue_comments", repositories, run_date, called_for=open_issues)
+    )
 
 
 def request_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +34,12 @@ def request_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     columns = ["response_id", "repo_id", "url", "requested_at", "elapsed_ms", "http_status", "retry_after"]
     allowed_at = "timestampadd(SECOND, retry_after, timestampadd(MILLISECOND, elapsed_ms, requested_at))"
-    requests = Tables(spark, data_dir)["api_pages"].select(columns).distinct().withColumn("allowed_at", F.expr(allowed_at))
+    requests = (
+        Tables(spark, data_dir)["api_pages"]
+        .select(columns)
+        .distinct()
+        .withColumn("allowed_at", F.expr(allowed_at))
+    )
     tries = Timeline(["repo_id", "url"], ["response_id"], slice_by=F.shiftright("response_id", 16))
     return (
         tries.with_previous(requests, "allowed_at")

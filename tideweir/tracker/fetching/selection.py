@@ -36,13 +36,17 @@ def since_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed issue records, of any state, at or after the cursor of a repository that has saved one."""
     tables = Tables(spark, data_dir)
     cursors = cursor_high_water(tables["saved_cursors"], "repo_id", "cursor_at")
-    changed = filters.since_filter(lookup(tables.issue_versions(), cursors, "repo_id"), "updated_at", F.col("cursor_at"))
+    changed = filters.since_filter(
+        lookup(tables.issue_versions(), cursors, "repo_id"), "updated_at", F.col("cursor_at")
+    )
     return changed.select("fetch_seq", "repo_id", "id", "updated_at", "cursor_at").distinct()
 
 
 def lookback_filter(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, days: int = 30) -> DataFrame:
     """The stored issues that a first load on ``run_date`` would reach."""
-    return filters.lookback_filter(Tables(spark, data_dir)["issues"], "updated_at", run_date, days).select(_ISSUE_COLUMNS)
+    return filters.lookback_filter(Tables(spark, data_dir)["issues"], "updated_at", run_date, days).select(
+        _ISSUE_COLUMNS
+    )
 
 
 def include_from_parent(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -159,7 +159,6 @@ def load_model_export(
     run_date: date = RUN_DATE,
     location: str | None = None,
     export_location: str | None = None,
-    replace_export: bool = False,
 ) -> DataFrame:
     """Load all landed records as one first run, model each repository's activity, and export it verified."""
     tables = Tables(spark, data_dir)
@@ -168,7 +167,6 @@ def load_model_export(
         read_models(files(__package__) / "activity_models"),
         export_location or fresh_folder(spark, "export"),
         ObjectStore.from_environment(),
-        replace_export,
     )
     return flow.from_landed(1, tables.landed("issues", "issue_comments"))["repository_activity"]
 
@@ -180,6 +178,8 @@ def _with_loaded_run(dataset: Dataset, table: str, columns: str) -> DataFrame:
 def _with_counts(rows: DataFrame, dataset: Dataset, link: str, counted: dict[str, str]) -> DataFrame:
     """Add, under each name in ``counted``, how many rows of its table have the row's first column as ``link``."""
     key = rows.columns[0]
-    links = stack({name: dataset.read_as(table, f"{link} bigint").toDF(key) for name, table in counted.items()}, "counter")
+    links = stack(
+        {name: dataset.read_as(table, f"{link} bigint").toDF(key) for name, table in counted.items()}, "counter"
+    )
     counts = links.groupBy(key).agg(*(F.count_if(F.col("counter") == name).alias(name) for name in counted))
     return rows.join(counts, key, "left").fillna(0, list(counted))

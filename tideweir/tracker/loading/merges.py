@@ -88,7 +88,12 @@ def merge_comments_with_deletes(spark: SparkSession, data_dir: str, *, location:
 
     columns = ["id", "_issues_id", "body"]
     actions = merge.plan_merge(before, merged.read(spark).select("id"), ["id"])
-    remaining = dataset.read("issue_comments").select(columns).join(actions, "id", "left").fillna({"merge_action": "kept"})
+    remaining = (
+        dataset.read("issue_comments")
+        .select(columns)
+        .join(actions, "id", "left")
+        .fillna({"merge_action": "kept"})
+    )
     removed = merge.matching(before.select(columns), deleted.read(spark), ["id"])
     return remaining.union(literal_select(removed, merge_action="deleted"))
 

@@ -35,9 +35,15 @@ def approx_active_users(spark: SparkSession, data_dir: str, *, location: str | N
         tables.dataset(location)
         .replace("commenter_sketches", monthly)
         .cube("repo_id", "month")
-        .agg(F.sum("n_comments").alias("n_comments"), F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users"))
+        .agg(
+            F.sum("n_comments").alias("n_comments"),
+            F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users"),
+        )
         .selectExpr(
-            "coalesce(string(repo_id), 'all') AS repo_key", "coalesce(month, 'all') AS month_key", "n_comments", "approx_users"
+            "coalesce(string(repo_id), 'all') AS repo_key",
+            "coalesce(month, 'all') AS month_key",
+            "n_comments",
+            "approx_users",
         )
     )
 

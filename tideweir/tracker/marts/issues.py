@@ -116,7 +116,9 @@ def time_to_close(spark: SparkSession, data_dir: str) -> DataFrame:
         F.isnotnull("pull_request__url").alias("is_pull_request"),
         seconds_between("created_at", "closed_at").alias("seconds"),
     )
-    summary = exact_percentiles(durations, ["repo_id", "is_pull_request"], "seconds", {"p50_seconds": 50, "p90_seconds": 90})
+    summary = exact_percentiles(
+        durations, ["repo_id", "is_pull_request"], "seconds", {"p50_seconds": 50, "p90_seconds": 90}
+    )
     return summary.withColumnsRenamed({"n_values": "n_closed", "mean": "mean_seconds"})
 
 
@@ -148,7 +150,11 @@ def label_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     set, never per issue, and each of them is a row of the result.
     """
     labels = Tables(spark, data_dir)["issues__labels"].select("_parent_id", ascii_key("name").alias("label"))
-    per_issue = labels.where("label != ''").groupBy("_parent_id").agg(F.expr("sort_array(collect_set(label)) AS labels"))
+    per_issue = (
+        labels.where("label != ''")
+        .groupBy("_parent_id")
+        .agg(F.expr("sort_array(collect_set(label)) AS labels"))
+    )
     sets = materialize(per_issue.groupBy("labels").count())
     singles = sets.selectExpr("explode(labels) AS label", "count").groupBy("label").agg(F.sum("count"))
     pairs = (

@@ -82,7 +82,9 @@ def predict_issue_closure(
     if n_closed in (0, n_earlier):
         probability = F.lit((n_closed + 1) / (n_earlier + 2))
     else:
-        regression = LogisticRegression(regParam=_PRIOR_PRECISION / n_earlier, standardization=False, maxIter=30, tol=1e-4)
+        regression = LogisticRegression(
+            regParam=_PRIOR_PRECISION / n_earlier, standardization=False, maxIter=30, tol=1e-4
+        )
         # The stored model is the one that scores: a freshly fitted one drags its session along to the executors.
         location = location or fresh_folder(spark, "closure-model")
         regression.fit(earlier).save(location)

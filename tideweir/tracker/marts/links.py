@@ -31,7 +31,9 @@ def linked_issue_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each issue's group: all issues that any chain of mentions connects it with, named by their smallest id."""
     members = connected_components(issue_references(spark, data_dir).selectExpr("source_id AS src", "target_id AS dst"))
     sizes = members.groupBy(F.col("component").alias("group_id")).agg(F.expr("count(*) + 1 AS group_size"))
-    linked = lookup(members.toDF("id", "group_id"), sizes, "group_id").unionByName(sizes.selectExpr("*", "group_id AS id"))
+    linked = lookup(members.toDF("id", "group_id"), sizes, "group_id").unionByName(
+        sizes.selectExpr("*", "group_id AS id")
+    )
     return (
         Tables(spark, data_dir)["issues"]
         .join(linked, "id", "left")
@@ -56,7 +58,9 @@ def duplicate_roots(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.col("source_id").alias("src"))
         .agg(F.expr("max(struct(comment_id, target_id)).target_id AS dst"))
     )
-    return follow_chains(pointers).selectExpr("src AS id", "dst AS duplicate_of", "root AS root_id", "int(n_hops) AS n_hops")
+    return follow_chains(pointers).selectExpr(
+        "src AS id", "dst AS duplicate_of", "root AS root_id", "int(n_hops) AS n_hops"
+    )
 
 
 def contributor_rank(spark: SparkSession, data_dir: str, *, iterations: int = 20) -> DataFrame:
@@ -64,7 +68,12 @@ def contributor_rank(spark: SparkSession, data_dir: str, *, iterations: int = 20
     tables = Tables(spark, data_dir)
     authors = tables["issues"].where(IS_HUMAN).selectExpr("id AS _issues_id", "user__id AS src")
     replies = tables["issue_comments"].where(IS_HUMAN).selectExpr("_issues_id", "user__id AS dst")
-    edges = replies.join(authors, "_issues_id").where("src != dst").groupBy("src", "dst").agg(F.expr("count(*) AS weight"))
+    edges = (
+        replies.join(authors, "_issues_id")
+        .where("src != dst")
+        .groupBy("src", "dst")
+        .agg(F.expr("count(*) AS weight"))
+    )
     return page_rank(edges, iterations).toDF("user_id", "n_helped", "score")
 
 

@@ -96,7 +96,9 @@ def rolling_active_users(spark: SparkSession, data_dir: str, *, periods: tuple[i
     and both windows see one row per day.
     """
     posts = Tables(spark, data_dir).posts().selectExpr("user__id", "cast(created_at AS date) AS day").dropna()
-    active_days = posts.distinct().withColumn("next_day", F.lead("day").over(Window.partitionBy("user__id").orderBy("day")))
+    active_days = posts.distinct().withColumn(
+        "next_day", F.lead("day").over(Window.partitionBy("user__id").orderBy("day"))
+    )
     exits = ", ".join(f"least(next_day, day + {days}), {days}" for days in periods)
     steps = (
         active_days.selectExpr(f"stack({len(periods) + 1}, day, 0, {exits}) AS (day, leaves)")
@@ -109,7 +111,9 @@ def rolling_active_users(spark: SparkSession, data_dir: str, *, periods: tuple[i
     calendar = Window.orderBy("day")
     whole_calendar = calendar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     counts = {f"n_users_{days}d": F.sum(f"step_{days}").over(calendar) for days in periods}
-    holds_until = F.least(F.lead("day").over(calendar) - 1, F.expr("max(if(has_posts, day, NULL))").over(whole_calendar))
+    holds_until = F.least(
+        F.lead("day").over(calendar) - 1, F.expr("max(if(has_posts, day, NULL))").over(whole_calendar)
+    )
     return (
         steps.withColumns({**counts, "holds_until": holds_until})
         .where("day <= holds_until")

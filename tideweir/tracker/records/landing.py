@@ -22,7 +22,9 @@ def validate_records(spark: SparkSession, data_dir: str, *, location: str | None
         name: check_resource(TRACKER, name, landed.distinct()).select(*landed.columns, "reason")
         for name, landed in Tables(spark, data_dir).landed().items()
     }
-    records = stack(checked, "resource_name").selectExpr("*", "if(reason IS NULL, 'accepted', 'quarantined') AS verdict")
+    records = stack(checked, "resource_name").selectExpr(
+        "*", "if(reason IS NULL, 'accepted', 'quarantined') AS verdict"
+    )
     location = location or fresh_folder(spark, "validated")
     records.write.partitionBy("verdict", "resource_name").parquet(location)
     quarantined = spark.read.schema(records.schema).parquet(location).where("verdict = 'quarantined'")
@@ -37,7 +39,9 @@ def strict_load_gate(spark: SparkSession, data_dir: str, *, location: str | None
     tables = Tables(spark, data_dir)
     landed, dataset = tables["issue_payloads"], tables.dataset(location)
     with dataset.transaction() as transaction:
-        verdicts = transaction.replace("batch_verdicts", gate_batches(check_resource(TRACKER, "issues", landed), ["repo_id"]))
+        verdicts = transaction.replace(
+            "batch_verdicts", gate_batches(check_resource(TRACKER, "issues", landed), ["repo_id"])
+        )
         passed = verdicts.read(spark).where("verdict = 'passed'")
         transaction.replace("passed_issue_payloads", landed.join(passed, ["repo_id", "run_no"], "left_semi").distinct())
     return dataset.read("batch_verdicts")

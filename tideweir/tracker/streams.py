@@ -10,11 +10,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from tideweir.operators.normalize import json_to_rows
+from tideweir.operators.parsing import with_fields
+from tideweir.operators.projections import union_all
 from tideweir.operators.summaries import Summary
 from tideweir.plans.loader import Loader
 from tideweir.storage.dataset import Dataset
 from tideweir.streaming.aggregates import history_stream, session_stream, summary_stream
-from tideweir.streaming.loads import dedup_stream, join_streams, land_stream, merge_stream
+from tideweir.streaming.loads import LANDING_PREFIX, dedup_stream, join_streams, land_stream, merge_stream
 from tideweir.streaming.runner import StreamJob, read_landed
 from tideweir.tracker.marts.history import count_state_changes
 from tideweir.tracker.source import ISSUES, RUN_DATE
@@ -36,11 +38,27 @@ def merge_issues(dataset: Dataset, issue_payloads: str) -> StreamJob:
     return merge_stream(Loader(ISSUES, dataset, RUN_DATE), "issues", _stream(dataset, "issue_payloads", issue_payloads))
 
 
+def merged_issues(dataset: Dataset) -> DataFrame:
+    """The stored issues, each with the ``fetch_seq`` of the record that last replaced it, if any did."""
+    columns = "id bigint, repo_id bigint, number bigint, state string, title string, updated_at timestamp_ntz"
+    return dataset.read_as("issues", f"{columns}, _fetch_seq bigint").withColumnRenamed("_fetch_seq", "fetch_seq")
+
+
 def land_pages(dataset: Dataset, api_pages: str) -> StreamJob:
     """Split API responses into single records, with one landing table per resource."""
     return land_stream(dataset, _stream(dataset, "api_pages", api_pages))
 
 
+def landed_records(dataset: Dataset) -> DataFrame:
+    """An index of all landing tables: where each record came from, with its ``id`` and ``updated_at``."""
+    columns = """
+        response_id bigint, pos int, repo_id bigint, resource_name string, issue_number bigint, page_no int,
+        payload string"""
+    tables = {f"{LANDING_PREFIX}issues", *(table for table in dataset.tables if table.startswith(LANDING_PREFIX))}
+    landed = union_all(dataset.read_as(table, columns) for table in sorted(tables))
+    return with_fields(landed, "id bigint, updated_at timestamp_ntz").drop("payload", "is_object")
+
+
 def dedup_comments(dataset: Dataset, comment_payloads: str) -> StreamJob:
     """Append each version of a comment to ``comment_versions`` once, although every run delivers it again."""
     deliveries = versions(_stream(dataset, "comment_payloads", comment_payloads), "body string")
@@ -54,7 +72,9 @@ def attach_parent(dataset: Dataset, comment_payloads: str, issue_payloads: str)
     comments = json_to_rows(_stream(dataset, "comment_payloads", comment_payloads), "id bigint")
     issues = json_to_rows(_stream(dataset, "issue_payloads", issue_payloads), "id bigint, number bigint")
     parents = issues.selectExpr("run_no", "repo_id", "number AS issue_number", "id AS _issues_id").dropna()
-    return join_streams(dataset, "attached_comments", comments.select(*thread, "fetch_seq", "id").dropna(), parents, thread)
+    return join_streams(
+        dataset, "attached_comments", comments.select(*thread, "fetch_seq", "id").dropna(), parents, thread
+    )
 
 
 def count_daily_comments(dataset: Dataset, issue_comments: str) -> StreamJob:
@@ -84,5 +104,10 @@ def group_bursts(dataset: Dataset, issue_comments: str, quiet: timedelta = timed
     return session_stream(dataset, "discussion_bursts", spans, ["issue_id"], quiet)
 
 
+def bursts(dataset: Dataset) -> DataFrame:
+    """The stored bursts, each from its first comment to its last."""
+    return dataset.read("discussion_bursts").withColumnsRenamed({"starts_at": "burst_start", "ends_at": "burst_end"})
+
+
 def _stream(dataset: Dataset, table: str, folder: str) -> DataFrame:
     return read_landed(dataset.spark, folder, SCHEMAS[table])
