@@ -103,7 +103,7 @@ def test_nested_data_in_a_scalar_column_is_refused_unless_allowed(dataset, neste
     with pytest.raises(SchemaConflict, match="orders__extra"):
         load_orders(dataset, order(2, 3, extra=nested))
     assert dataset.progress("shop") == 1
-    load_orders(dataset, order(2, 3, extra=nested), source=ORDERS.changed("orders", mixed_forms=True))
+    load_orders(dataset, order(2, 3, extra=nested), source=ORDERS.changed("orders", allow_reshaping=True))
     assert rows_of(dataset.read("orders"), "id", "extra") == [(1, 1), (2, None)]
 
 

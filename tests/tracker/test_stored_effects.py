@@ -73,9 +73,17 @@ def test_deleted_comments_are_not_stored(run):
     assert rows_of(dataset.read("issue_comments"), "id") == rows_of(actions.where("merge_action != 'deleted'"), "id")
 
 
+def test_a_merge_fills_the_columns_that_an_earlier_load_inferred_and_can_be_repeated(run):
+    run(merges.backfill_reload)
+    _, dataset = run(merges.merge_upsert)
+    merged = dataset.read("issues")
+    assert not merged.where("state = 'closed' AND milestone__creator__login IS NOT NULL").isEmpty()
+    assert rows_of(run(merges.merge_upsert)[1].read("issues")) == rows_of(merged)
+
+
 def test_the_refreshed_model_equals_a_full_rebuild(run):
     _, dataset = run(incremental_model_refresh)
-    rebuilt = REPOSITORY_SUMMARY.build(dataset.read("issues"))
+    rebuilt = REPOSITORY_SUMMARY.build(dataset.read("_summarized_issues"))
     assert rows_of(dataset.read("repository_summary").where("n_issues > 0"), *rebuilt.columns) == rows_of(rebuilt)
 
 

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -114,6 +115,23 @@ def flatten_structs(rows: DataFrame, sep: str = SEPARATOR) -> DataFrame:
     return rows.select(*(".".join(map(quoted, path)) for path in paths)).toDF(*names)
 
 
+def record_schema(table: T.StructType, own_columns: Sequence[str] = ()) -> T.StructType:
+    """The nested fields that flatten to a stored table's columns, for filling that table without inference.
+
+    ``own_columns``, and those that start with ``_``, come from no field.
+    """
+    shape = Shape()
+    for column in table:
+        if column.name not in own_columns and not column.name.startswith("_"):
+            reduce(Shape.below, column.name.split(SEPARATOR), shape).declared = column.dataType
+
+    def type_of(place: Shape) -> T.DataType:
+        members = [T.StructField(name, type_of(below)) for name, below in place.fields.items()]
+        return T.StructType(members) if members or not place.declared else place.declared
+
+    return type_of(shape)
+
+
 def require_distinct_paths(landed: DataFrame) -> None:
     """Raise :class:`SchemaConflict` if any two field paths of the payloads would flatten to one column name."""
     objects = only_objects(landed)
@@ -183,11 +201,18 @@ def normalized(
         yield unnest_arrays(_apply_shape(parsed, shape), table, key)
 
 
-def require_one_form(columns_by_table: Mapping[str, Sequence[str]]) -> None:
-    """Refuse a family of tables in which one field is both a scalar column and nested data."""
+def require_scalars_stay_scalar(stored: Mapping[str, Sequence[str]], batch: Mapping[str, Sequence[str]]) -> None:
+    """Refuse a batch that has nested data in a field that is stored only as a scalar column.
+
+    Both sides give the columns of a root table and of its child tables.
+    """
+    stored_scalars, stored_nested = _scalar_and_nested_paths(stored)
+    _, batch_nested = _scalar_and_nested_paths(batch)
+    if reshaped := (stored_scalars - stored_nested) & batch_nested:
+        raise SchemaConflict(f"nested data for scalar columns: {', '.join(sorted(reshaped))}")
+
+
+def _scalar_and_nested_paths(columns_by_table: Mapping[str, Sequence[str]]) -> tuple[set[str], set[str]]:
     scalars = {f"{table}{SEPARATOR}{column}" for table, columns in columns_by_table.items() for column in columns}
-    for path in sorted(scalars):
-        steps = path.split(SEPARATOR)
-        for n_steps in range(2, len(steps)):
-            if (above := SEPARATOR.join(steps[:n_steps])) in scalars:
-                raise SchemaConflict(f"{above} would hold both scalar and nested data")
+    paths = [scalar.split(SEPARATOR) for scalar in scalars]
+    return scalars, {SEPARATOR.join(path[:n_steps]) for path in paths for n_steps in range(1, len(path))}

@@ -23,7 +23,7 @@ from tideweir.operators.cursors import cursor_high_water, with_start_value
 from tideweir.operators.evolution import common_schema
 from tideweir.operators.filters import since_filter
 from tideweir.operators.merge import latest_per_key, plan_merge
-from tideweir.operators.normalize import SEPARATOR, normalized, parent_column, require_one_form
+from tideweir.operators.normalize import SEPARATOR, normalized, parent_column, require_scalars_stay_scalar
 from tideweir.operators.projections import as_schema, literal_select, union_all
 from tideweir.plans import records
 from tideweir.session import cached, concurrently, materialize
@@ -135,8 +135,9 @@ class Loader:
         row_key = [*resource.key, *(LINEAGE.values() if resource.write_mode == "append" else ())]
         declared = common_schema(self.source.control_fields(name), as_schema(resource.columns))
         with normalized(own, name, row_key, declared) as tables:
-            if not resource.mixed_forms:
-                self._require_one_form(name, tables)
+            if not resource.allow_reshaping:
+                stored = {table: self.dataset.schema(table).names for table in self._stored_family(name)}
+                require_scalars_stay_scalar(stored, {table: rows.columns for table, rows in tables.items()})
             self._apply(transaction, name, transaction.write_all(tables))
 
     def store_unless_older(
@@ -169,10 +170,6 @@ class Loader:
     def _stored_family(self, name: str) -> list[str]:
         return [table for table in self.dataset.tables if table == name or table.startswith(name + SEPARATOR)]
 
-    def _require_one_form(self, name: str, tables: Mapping[str, DataFrame]) -> None:
-        columns = {table: self.dataset.schema(table).names for table in self._stored_family(name)}
-        require_one_form(columns | {table: columns.get(table, []) + rows.columns for table, rows in tables.items()})
-
     def _apply(self, transaction: Transaction, name: str, parts: Mapping[str, Part]) -> None:
         """Child rows give way by the keys of the root batch, so an array that is now empty or absent is cleared."""
         resource = self.source[name]

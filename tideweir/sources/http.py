@@ -38,6 +38,7 @@ class Client:
             host to token serves several hosts. Tokens never reach a URL or a column.
         transport: Replaces the built-in HTTP connection; it must be picklable.
         max_connections: The number of tasks that fetch at the same time.
+        requests_per_task: About how many requests a task is given, and so repeats if it is lost.
         requests_per_second: The limit per host over all tasks, if any.
         max_attempts: The tries per page before it is recorded as failed.
         backoff_seconds: The first wait between tries where the server names none; it doubles.
@@ -48,6 +49,7 @@ class Client:
     token: str | Mapping[str, str] | None = field(default=None, repr=False)
     transport: Transport | None = None
     max_connections: int = DEFAULT_CONNECTIONS
+    requests_per_task: int = 10_000
     requests_per_second: float | None = None
     max_attempts: int = 5
     backoff_seconds: float = 1.0

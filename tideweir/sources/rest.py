@@ -20,7 +20,7 @@ from tideweir.functions.urls import placeholders, request_url
 from tideweir.operators.cursors import with_start_value
 from tideweir.operators.joins import lookup
 from tideweir.operators.projections import as_schema
-from tideweir.session import configure, materialize, materialize_measured
+from tideweir.session import configure, fresh_folder, materialize_measured, write_measured
 from tideweir.sources import http
 from tideweir.sources.http import Client, Fetcher, KeepAliveTransport
 from tideweir.sources.pages import land_pages, walk_listings
@@ -86,29 +86,43 @@ def fetch_listings(requests: DataFrame, client: Client) -> DataFrame:
     Where a first page names the last one, the remaining pages are spread over all connections, so
     one huge listing is no slower than many small ones. Otherwise next links leave no choice but
     to follow them in one task, which streams its pages out. Responses are written to the shared
-    folder as they arrive: reading the log again, or losing an executor later, repeats no request.
+    folder as they arrive, so reading the log again repeats no request.
     """
     listing = [name for name in requests.columns if name != "url"]
     first_pages = requests.selectExpr(*listing, "url", "1 AS page_no", "true AS follow")
-    log, measured = materialize_measured(
-        _send(first_pages, listing, client, first_id=0),
-        n_spread=F.count("last_page"),
-        last_id=F.max("response_id"),
+    log, next_id = _send_in_waves(first_pages, listing, client, next_id=0)
+
+    page_number = rf"(?<=[?&]{re.escape(client.page_param)}=)2(?=&|$)"
+    other_pages = (
+        log.where("last_page IS NOT NULL")
+        .selectExpr(*listing, "second_url", "last_page", "explode(sequence(2, last_page)) AS page_no")
+        .withColumn("url", F.regexp_replace("second_url", F.lit(page_number), F.col("page_no").cast("string")))
+        # The listing may have grown meanwhile, so the last page's next link is followed.
+        .selectExpr(*listing, "url", "page_no", "page_no = last_page AS follow")
     )
-    if measured["n_spread"]:
-        page_number = rf"(?<=[?&]{re.escape(client.page_param)}=)2(?=&|$)"
-        other_pages = (
-            log.where("last_page IS NOT NULL")
-            .selectExpr(*listing, "second_url", "last_page", "explode(sequence(2, last_page)) AS page_no")
-            .withColumn("url", F.regexp_replace("second_url", F.lit(page_number), F.col("page_no").cast("string")))
-            # The listing may have grown meanwhile, so the last page's next link is followed.
-            .selectExpr(*listing, "url", "page_no", "page_no = last_page AS follow")
-        )
-        log = log.union(materialize(_send(other_pages, listing, client, first_id=measured["last_id"] + 1)))
+    if not other_pages.isEmpty():
+        log = log.union(_send_in_waves(other_pages, listing, client, next_id)[0])
     return log.drop("last_page", "second_url")
 
 
-def _send(requests: DataFrame, listing: Sequence[str], client: Client, first_id: int) -> DataFrame:
+def _send_in_waves(requests: DataFrame, listing: Sequence[str], client: Client, next_id: int) -> tuple[DataFrame, int]:
+    """Store the responses wave by wave, so that a lost executor costs only its part of one wave.
+
+    Returns the log and the next free ``response_id``.
+    """
+    spark = requests.sparkSession
+    requests, planned = materialize_measured(requests, n_requests=F.expr("count(*)"))
+    n_waves = planned["n_requests"] // (client.max_connections * client.requests_per_task) + 1
+    folder = fresh_folder(spark, "responses")
+    for wave in range(n_waves):
+        attempts = _send(requests.where(F.pmod(F.xxhash64("url"), n_waves) == wave), listing, client)
+        attempts = attempts.withColumn("response_id", F.monotonically_increasing_id() + next_id)
+        sent = write_measured(attempts, f"{folder}/{wave}", next_id=F.max("response_id") + 1)
+        next_id = sent["next_id"] or next_id
+    return spark.read.schema(attempts.schema).parquet(f"{folder}/*"), next_id
+
+
+def _send(requests: DataFrame, listing: Sequence[str], client: Client) -> DataFrame:
     kept = [T.StructField(name, requests.schema[name].dataType) for name in listing]
     schema = T.StructType([*kept, *as_schema(_ATTEMPT_COLUMNS)])
     arrow_schema = to_arrow_schema(schema)
@@ -127,8 +141,7 @@ def _send(requests: DataFrame, listing: Sequence[str], client: Client, first_id:
             if rows:
                 yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    attempts = requests.repartition(client.max_connections, "url").mapInArrow(fetch, schema)
-    return attempts.withColumn("response_id", F.monotonically_increasing_id() + first_id)
+    return requests.repartition(client.max_connections, "url").mapInArrow(fetch, schema)
 
 
 def scan_listings(requests: DataFrame, client: Client) -> DataFrame:

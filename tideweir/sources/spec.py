@@ -68,8 +68,8 @@ class Resource:
             Those that the source's dependent resources link to count without being listed.
         columns: DDL that fixes the types of some fields. All others are inferred. Key, link and
             included fields are integers unless declared here.
-        mixed_forms: Whether a field may be scalar in some records and nested in others. If so, each
-            form gets columns of its own; if not, such a batch is refused.
+        allow_reshaping: Whether a field that is stored as a scalar may later bring nested data. If so,
+            that data gets columns of its own; if not, the batch is refused.
     """
 
     name: str
@@ -82,7 +82,7 @@ class Resource:
     parent: Parent | None = None
     path_fields: Sequence[str] = ()
     columns: str = ""
-    mixed_forms: bool | None = None
+    allow_reshaping: bool | None = None
 
 
 @dataclass(frozen=True)
@@ -100,7 +100,7 @@ class Source:
     params: Mapping[str, Any] = field(default_factory=lambda: {"per_page": 100})
     key: Sequence[str] = ("id",)
     write_mode: WriteMode = "merge"
-    mixed_forms: bool = False
+    allow_reshaping: bool = False
 
     def __post_init__(self) -> None:
         resolved: dict[str, Resource] = {}
@@ -182,7 +182,7 @@ class Source:
             params={**self.params, **resource.params},
             key=(key,) if isinstance(key, str) else tuple(key),
             write_mode=resource.write_mode or self.write_mode,
-            mixed_forms=self.mixed_forms if resource.mixed_forms is None else resource.mixed_forms,
+            allow_reshaping=self.allow_reshaping if resource.allow_reshaping is None else resource.allow_reshaping,
         )
 
 

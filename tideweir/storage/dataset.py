@@ -209,7 +209,7 @@ class Dataset:
     def load_report(self) -> DataFrame:
         """The rows that each committed run wrote to each table: ``writer``, ``run_no``, ``table_name``, ``n_rows``."""
         columns = "writer string, progress map<string, bigint>, rows_added map<string, bigint>"
-        commits = self.spark.read.schema(columns).json([f"{self.folder}/_commits"] if self.version else [])
+        commits = self.spark.read.schema(columns).json([f"{self.folder}/_commits/*.json"] if self.version else [])
         return commits.where("writer IS NOT NULL").selectExpr(
             "writer", "progress[writer] AS run_no", "explode(rows_added) AS (table_name, n_rows)"
         )

@@ -1,4 +1,5 @@
-SELECT 'issue_created_filled' AS check_name, count(*) AS n_rows, count(*) FILTER (created_at IS NULL) AS n_failed FROM issues
+SELECT 'issue_created_filled' AS check_name, count(*) AS n_rows, count(*) FILTER (created_at IS NULL) AS n_failed
+FROM issues
 UNION ALL
 SELECT 'issue_state_accepted', count(*), count(*) FILTER (coalesce(state, '') NOT IN ('open', 'closed')) FROM issues
 UNION ALL
@@ -21,4 +22,5 @@ SELECT 'label_once_per_issue', count(*), count(*) FILTER (EXISTS (
            WHERE other._pos < own._pos AND other._parent_id = own._parent_id AND other.id = own.id))
 FROM issues__labels AS own
 UNION ALL
-SELECT 'assignee_has_issue', count(*), count(*) FILTER (_parent_id NOT IN (SELECT id FROM issues)) FROM issues__assignees
+SELECT 'assignee_has_issue', count(*), count(*) FILTER (_parent_id NOT IN (SELECT id FROM issues))
+FROM issues__assignees

@@ -4,7 +4,8 @@ WITH RECURSIVE walk AS (
     FROM all_records WHERE doc IS NOT NULL
     UNION ALL
     SELECT resource_name, run_no, record_id, depth + 1,
-           field_path || CASE WHEN json_type(item) = 'ARRAY' THEN '[]' WHEN depth = 0 THEN key ELSE '.' || key END, value
+           field_path || CASE WHEN json_type(item) = 'ARRAY' THEN '[]' WHEN depth = 0 THEN key ELSE '.' || key END,
+               value
     FROM (SELECT * FROM walk WHERE json_type(item) IN ('OBJECT', 'ARRAY')), json_each(item)
 )
 SELECT resource_name, run_no, record_id, depth, field_path,

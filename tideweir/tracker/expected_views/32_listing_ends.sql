@@ -8,5 +8,6 @@ WITH RECURSIVE walk AS (
 ),
 ends AS (SELECT listing, repo_id, resource_name, issue_number, max(page_no) AS last_page FROM walk GROUP BY ALL)
 SELECT ends.*,
-       CASE WHEN page.listing IS NULL THEN 'missing_page' WHEN items IS NULL THEN 'failed_page' ELSE 'complete' END AS outcome
+       CASE WHEN page.listing IS NULL THEN 'missing_page' WHEN items IS NULL THEN 'failed_page'
+           ELSE 'complete' END AS outcome
 FROM ends LEFT JOIN newest_pages AS page ON page.listing = ends.listing AND page.page_no = ends.last_page

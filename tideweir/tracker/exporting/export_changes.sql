@@ -4,7 +4,8 @@ WITH candidates AS (
 ),
 compared AS (
     SELECT *, greatest((SELECT max(updated_at) FROM issues WHERE id = own.id),
-                       (SELECT max(updated_at) FROM candidates WHERE id = own.id AND run_no < own.run_no)) AS known_until
+                       (SELECT max(updated_at)
+                           FROM candidates WHERE id = own.id AND run_no < own.run_no)) AS known_until
     FROM candidates AS own
 )
 SELECT run_no, id, CASE WHEN known_until IS NULL THEN 'insert' ELSE 'update' END AS change_type,

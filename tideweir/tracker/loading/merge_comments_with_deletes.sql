@@ -11,7 +11,8 @@ merged AS (
     WHERE id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetch_seq DESC, _issues_id DESC) = 1
 )
-SELECT *, CASE WHEN id IN (SELECT id FROM issue_comments) THEN 'replaced' ELSE 'inserted' END AS merge_action FROM merged
+SELECT *, CASE WHEN id IN (SELECT id FROM issue_comments) THEN 'replaced' ELSE 'inserted' END AS merge_action
+FROM merged
 UNION ALL
 SELECT id, _issues_id, body, CASE WHEN _issues_id IN (FROM sound) THEN 'deleted' ELSE 'kept' END
 FROM issue_comments ANTI JOIN merged USING (id)

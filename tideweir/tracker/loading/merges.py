@@ -1,4 +1,7 @@
-"""Merges beside the weekly load: of every state, of child tables, with deletes, and of a past period."""
+"""Merges beside the weekly load: of every state, of child tables, with deletes, and of a past period.
+
+Only the backfill infers a schema. The others fill the columns that their tables already have.
+"""
 
 from __future__ import annotations
 
@@ -6,18 +9,20 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tideweir.operators import merge
-from tideweir.operators.joins import lookup
-from tideweir.operators.normalize import flatten_structs, json_to_rows, unnest_arrays
+from tideweir.operators.normalize import flatten_structs, json_to_rows, record_schema, unnest_arrays
 from tideweir.operators.parsing import with_fields
 from tideweir.operators.projections import literal_select, stack
 from tideweir.plans.loader import Loader
 from tideweir.session import cached, materialize
-from tideweir.tracker.source import COMMENT_FIELDS, ISSUES, ISSUE_FIELDS, ISSUE_LISTS, RUN_DATE
+from tideweir.storage.dataset import Part
+from tideweir.tracker.source import ISSUES, RUN_DATE
 from tideweir.tracker.tables import Tables
 
 _NEWEST = ["updated_at", "fetch_seq"]
+_THREAD = ["repo_id", "issue_number"]
 
 
 def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,14 +36,13 @@ def merge_upsert(spark: SparkSession, data_dir: str, *, location: str | None = N
     """Merge the newest landed version of each issue, open or closed; return all issues with ``merge_action``."""
     tables = Tables(spark, data_dir)
     dataset = tables.dataset(location, "issues")
-    before = dataset.read("issues")
-    records = json_to_rows(tables["issue_payloads"].select("repo_id", "fetch_seq", "payload"), ISSUE_FIELDS)
-    usable = flatten_structs(records).dropna(subset=["id", "number", "updated_at"])
+    before, landed = dataset.read("issues"), tables["issue_payloads"].select("repo_id", "fetch_seq", "payload")
+    records = flatten_structs(json_to_rows(landed, record_schema(before.schema, landed.columns)))
+    winners = merge.latest_per_key(records.dropna(subset=["id", "number", "updated_at"]), ["id"], _NEWEST)
     with dataset.transaction() as transaction:
-        batch = transaction.merge("issues", merge.latest_per_key(usable, ["id"], _NEWEST).drop("fetch_seq"), ["id"])
-    actions = merge.plan_merge(before, batch.read(spark).select("id"), ["id"])
+        merged = transaction.merge("issues", winners.drop("fetch_seq"), ["id"])
     columns = ["id", "repo_id", "number", "state", "title", "milestone__title", "updated_at", "closed_at"]
-    return dataset.read("issues").select(columns).join(actions, "id", "left").fillna({"merge_action": "kept"})
+    return _with_merge_action(dataset.read("issues").select(columns), before, merged)
 
 
 def merge_child_tables(spark: SparkSession, data_dir: str, *, location: str | None = None) -> DataFrame:
@@ -46,8 +50,12 @@ def merge_child_tables(spark: SparkSession, data_dir: str, *, location: str | No
     tables = Tables(spark, data_dir)
     item_names = {"issues__labels": "name", "issues__assignees": "login"}
     dataset = tables.dataset(location, *item_names)
-    versions = tables.issue_versions(ISSUE_LISTS).select("id", *_NEWEST, "labels", "assignees")
-    with cached(merge.latest_per_key(versions, ["id"], _NEWEST)) as batch, dataset.transaction() as transaction:
+    lists = T.StructType()
+    for table in item_names:
+        lists.add(table.removeprefix("issues__"), T.ArrayType(record_schema(dataset.schema(table))))
+    versions = with_fields(tables["issue_payloads"], "id bigint, updated_at timestamp_ntz")
+    winners = merge.latest_per_key(versions.select("id", *_NEWEST, "payload").dropna(), ["id"], _NEWEST)
+    with cached(json_to_rows(winners, lists)) as batch, dataset.transaction() as transaction:
         parts = transaction.write_all(unnest_arrays(batch, "issues", ["id"]))
         for table in item_names:
             transaction.remove(table, parts["issues"], on={"_parent_id": "id"})
@@ -67,33 +75,22 @@ def merge_comments_with_deletes(spark: SparkSession, data_dir: str, *, location:
     """
     tables = Tables(spark, data_dir)
     dataset = tables.dataset(location, "issue_comments")
-    before, landed = dataset.read("issue_comments"), tables["comment_payloads"].drop("fetched_at")
-    thread = ["repo_id", "issue_number"]
+    before = dataset.read("issue_comments")
     issues = tables["issues"].selectExpr("repo_id", "number AS issue_number", "id AS _issues_id")
-    latest_lists = (
-        landed.groupBy(*thread)
-        .agg(F.max("run_no").alias("run_no"))
-        .join(issues.groupBy(*thread).agg(F.max("_issues_id").alias("_issues_id")), thread)
-    )
-    listed = with_fields(lookup(landed, latest_lists, [*thread, "run_no"]), COMMENT_FIELDS)
-    listed = materialize(flatten_structs(listed.drop("payload", "is_object", "run_no")))
-    sound_lists = listed.groupBy(*thread).agg(F.expr("bool_and(id IS NOT NULL) AS is_sound")).where("is_sound")
-
+    landed = _latest_lists(tables["comment_payloads"], issues)
+    records = with_fields(landed, record_schema(before.schema, landed.columns)).drop("payload", "is_object")
+    listed = materialize(flatten_structs(records))
+
+    winners = merge.latest_per_key(listed.where("id IS NOT NULL"), ["id"], ["fetch_seq"])
+    sound_lists = listed.groupBy(_THREAD).agg(F.expr("bool_and(id IS NOT NULL) AS is_sound")).where("is_sound")
+    covered = before.join(issues.join(sound_lists, _THREAD), "_issues_id", "left_semi")
+    gone = covered.select("id").join(listed.select("id").distinct(), "id", "left_anti")
     with dataset.transaction() as transaction:
-        winners = merge.latest_per_key(listed.where("id IS NOT NULL"), ["id"], ["fetch_seq"])
-        gone = before.join(issues.join(sound_lists, thread), "_issues_id", "left_semi").select("id")
-        gone = gone.join(listed.select("id").distinct(), "id", "left_anti")
         merged = transaction.merge("issue_comments", winners.drop("fetch_seq", "issue_number"), ["id"])
         deleted = transaction.delete("issue_comments", gone)
 
     columns = ["id", "_issues_id", "body"]
-    actions = merge.plan_merge(before, merged.read(spark).select("id"), ["id"])
-    remaining = (
-        dataset.read("issue_comments")
-        .select(columns)
-        .join(actions, "id", "left")
-        .fillna({"merge_action": "kept"})
-    )
+    remaining = _with_merge_action(dataset.read("issue_comments").select(columns), before, merged)
     removed = merge.matching(before.select(columns), deleted.read(spark), ["id"])
     return remaining.union(literal_select(removed, merge_action="deleted"))
 
@@ -114,3 +111,17 @@ def backfill_reload(
     dataset = tables.dataset(location, "issues")
     actions = Loader(ISSUES, dataset, RUN_DATE).backfill("issues", tables["issue_payloads"], start, end)
     return dataset.read("issues").select("id", "repo_id", "state", "title", "updated_at").join(actions, "id")
+
+
+def _latest_lists(comments: DataFrame, issues: DataFrame) -> DataFrame:
+    """The landed comments of each issue from the last run that has any, with that issue's id."""
+    last_runs = comments.groupBy(_THREAD).agg(F.max("run_no").alias("run_no"))
+    parents = issues.groupBy(_THREAD).agg(F.max("_issues_id").alias("_issues_id"))
+    wanted = materialize(last_runs.join(parents, _THREAD))
+    return comments.join(wanted, [*_THREAD, "run_no"]).select(*_THREAD, "_issues_id", "fetch_seq", "payload")
+
+
+def _with_merge_action(after: DataFrame, before: DataFrame, merged: Part) -> DataFrame:
+    """Tell the inserted, replaced and kept rows apart. Once stored, few actions are joined without a shuffle."""
+    actions = materialize(merge.plan_merge(before, merged.read(after.sparkSession).select("id"), ["id"]))
+    return after.join(actions, "id", "left").fillna({"merge_action": "kept"})

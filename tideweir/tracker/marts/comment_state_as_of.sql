@@ -11,4 +11,5 @@ known AS (
 SELECT written.*, known.id AS issue_id, state AS issue_state, updated_at AS version_at
 FROM written
 LEFT JOIN known ON known.repo_id = written.repo_id AND number = issue_number AND updated_at <= created_at
-QUALIFY row_number() OVER (PARTITION BY written.id ORDER BY updated_at DESC, fetch_seq DESC NULLS LAST, known.id DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY written.id
+    ORDER BY updated_at DESC, fetch_seq DESC NULLS LAST, known.id DESC) = 1

@@ -1,5 +1,6 @@
 WITH RECURSIVE edges AS MATERIALIZED (
-    SELECT issue.user__id AS src, reply.user__id AS dst, count(*) / sum(count(*)) OVER (PARTITION BY issue.user__id) AS part
+    SELECT issue.user__id AS src, reply.user__id AS dst,
+           count(*) / sum(count(*)) OVER (PARTITION BY issue.user__id) AS part
     FROM issue_comments AS reply JOIN issues AS issue ON issue.id = reply._issues_id
     WHERE issue.user__id != reply.user__id
       AND issue.user__type IS DISTINCT FROM 'Bot' AND reply.user__type IS DISTINCT FROM 'Bot'
@@ -15,7 +16,8 @@ scores AS (
     SELECT iteration + 1, user_id, n, is_dangling,
            0.15 / n + 0.85 * (coalesce(received, 0) + sum(CASE WHEN is_dangling THEN score ELSE 0 END) OVER () / n)
     FROM scores
-    LEFT JOIN (SELECT dst, sum(score * part) AS received FROM scores JOIN edges ON src = user_id GROUP BY dst) ON dst = user_id
+    LEFT JOIN (SELECT dst, sum(score * part) AS received FROM scores JOIN edges ON src = user_id GROUP BY dst)
+        ON dst = user_id
     WHERE iteration < 20
 )
 SELECT user_id, (SELECT count(*) FROM edges WHERE dst = user_id) AS n_helped, score FROM scores WHERE iteration = 20

@@ -4,7 +4,8 @@ WITH RECURSIVE marks AS (
     JOIN issues AS origin ON origin.id = mark._issues_id
     JOIN issues AS target
       ON target.repo_id = origin.repo_id
-     AND target.number = try_cast(regexp_extract(mark.body, '^(?i:duplicate of) #([0-9]{1,18})($|[^A-Za-z0-9_])', 1) AS BIGINT)
+     AND target.number
+         = try_cast(regexp_extract(mark.body, '^(?i:duplicate of) #([0-9]{1,18})($|[^A-Za-z0-9_])', 1) AS BIGINT)
     WHERE origin.id != target.id
     QUALIFY row_number() OVER (PARTITION BY origin.id ORDER BY mark.id DESC, target.id DESC) = 1
 ),

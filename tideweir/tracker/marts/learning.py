@@ -39,7 +39,7 @@ def suggest_issue_label(
         .groupBy("id")
         .agg(F.expr("if(min(kind) = max(kind), min(kind), NULL) AS known_kind"))
     )
-    issues = tables["issues"].withColumn("tokens", _tokens("pull_request__url IS NULL")).join(known_kinds, "id", "left")
+    issues = tables["issues"].withColumn("tokens", _tokens()).join(known_kinds, "id", "left")
     earlier = issues.where((F.col("created_at") < utc(learn_before)) & F.isnotnull("known_kind"))
     new = issues.where(F.col("created_at") >= utc(learn_before))
 
@@ -94,6 +94,10 @@ def predict_issue_closure(
 
 
 def _tokens(*traits: str) -> Column:
-    """All words of an issue's title and body, in any script, and one token for each SQL expression in ``traits``."""
+    """All words of an issue's title and body, in any script, and one token for each SQL expression in ``traits``.
+
+    Every issue also has a start token, so that a vocabulary is never empty.
+    """
     words = F.regexp_extract_all(F.lower(F.concat_ws(" ", "title", "body")), F.lit(r"[\p{L}\p{N}]+"), 0)
-    return F.concat(words, F.array(*(F.expr(f"concat_ws('=', '{trait}', string({trait}))") for trait in traits)))
+    marks = [F.expr(f"concat_ws('=', '{trait}', string({trait}))") for trait in traits]
+    return F.concat(F.array(F.lit("<start>"), *marks), words)

@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideweir.operators.merge import latest_per_key, matching
-from tideweir.operators.normalize import flatten_structs, json_to_rows
+from tideweir.operators.normalize import flatten_structs
 from tideweir.operators.projections import literal_select
 from tideweir.operators.summaries import Summary
 from tideweir.plans.models import query, read_models, run_models
 from tideweir.plans.records import run_numbers
-from tideweir.tracker.source import ISSUE_FIELDS
-from tideweir.tracker.tables import STORED_TABLES, Tables
+from tideweir.tracker.tables import STORED_TABLES, Tables, versions
 
 REPOSITORY_SUMMARY = Summary(
     group_by=["repo_id"],
@@ -45,26 +44,29 @@ def user_defined_models(
 
 
 def incremental_model_refresh(spark: SparkSession, data_dir: str, *, location: str | None = None) -> DataFrame:
-    """Merge each run's issues, and update ``repository_summary`` for just the repositories that the run touched.
+    """Follow each run's issues, and update ``repository_summary`` for just the repositories that it touched.
 
-    Returns every refreshed row with its run. The issues and their summary change in one commit.
+    What each issue adds to the summary is kept beside it, so that it can be taken out again when the
+    issue changes. Both tables move in one commit. Returns every refreshed row with its run.
     """
     tables = Tables(spark, data_dir)
-    dataset, landed = tables.dataset(location, "issues"), tables["issue_payloads"]
-    model, refreshes = "repository_summary", "repository_summary_refreshes"
+    dataset, landed = tables.dataset(location), tables["issue_payloads"]
+    model, counted, refreshes = "repository_summary", "_summarized_issues", "_summary_refreshes"
     if model not in dataset:
-        dataset.replace(model, REPOSITORY_SUMMARY.build(dataset.read("issues")))
+        with dataset.transaction() as transaction:
+            transaction.adopt(counted, tables.path("issues"))
+            transaction.replace(model, REPOSITORY_SUMMARY.build(transaction.read(counted)))
 
     for run_no in run_numbers(landed):
         if dataset.has_reached(model, run_no):
             continue
         records = landed.where(F.col("run_no") == run_no).select("repo_id", "fetch_seq", "payload")
-        versions = flatten_structs(json_to_rows(records, ISSUE_FIELDS)).dropna(subset=["id", "updated_at"])
-        winners = latest_per_key(versions, ["id"], ["updated_at", "fetch_seq"]).drop("fetch_seq")
+        changes = flatten_structs(versions(records, "state string, reactions struct<total_count: bigint>"))
+        winners = latest_per_key(changes, ["id"], ["updated_at", "fetch_seq"]).drop("fetch_seq")
         with dataset.transaction() as transaction:
-            added = transaction.merge("issues", winners, ["id"]).read(spark)
-            removed = matching(dataset.read("issues"), added, ["id"])
-            refreshed = REPOSITORY_SUMMARY.refresh(dataset.read(model), removed, added)
-            transaction.add(refreshes, transaction.merge(model, literal_select(refreshed, run_no=run_no), ["repo_id"]))
+            added = transaction.merge(counted, winners, ["id"]).read(spark)
+            removed = matching(dataset.read(counted), added, ["id"])
+            refreshed = literal_select(REPOSITORY_SUMMARY.refresh(dataset.read(model), removed, added), run_no=run_no)
+            transaction.add(refreshes, transaction.merge(model, refreshed, ["repo_id"]))
             transaction.record_progress(model, run_no)
     return dataset.read_as(refreshes, "run_no int, repo_id bigint, n_issues bigint, n_open bigint, n_reactions bigint")

@@ -3,7 +3,8 @@ WITH active AS (
     FROM posts WHERE user__id IS NOT NULL AND created_at IS NOT NULL
 ),
 calendar AS (
-    SELECT CAST(unnest(generate_series(min(active_on), max(active_on), INTERVAL 1 DAY)) AS DATE) AS activity_date FROM active
+    SELECT CAST(unnest(generate_series(min(active_on), max(active_on), INTERVAL 1 DAY)) AS DATE) AS activity_date
+    FROM active
 )
 SELECT activity_date,
        count(DISTINCT user__id) FILTER (active_on = activity_date) AS n_users_1d,

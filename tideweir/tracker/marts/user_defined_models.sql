@@ -5,7 +5,8 @@ WITH labelled AS (
 )
 SELECT repo_id, label_name, count(*) AS n_open,
        count(*) FILTER (id NOT IN (SELECT _parent_id FROM issues__assignees WHERE id IS NOT NULL)) AS n_unassigned,
-       count(*) FILTER (id NOT IN (SELECT _issues_id FROM issue_comments WHERE author_association = 'MEMBER')) AS n_unanswered,
+       count(*) FILTER (id NOT IN (SELECT _issues_id FROM issue_comments WHERE author_association = 'MEMBER'))
+           AS n_unanswered,
        min(created_at) AS oldest_created_at
 FROM labelled
 GROUP BY repo_id, label_name

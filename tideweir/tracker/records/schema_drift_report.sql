@@ -1,5 +1,6 @@
 WITH signatures AS (
-    SELECT resource_name, run_no, field_path AS field_name, string_agg(DISTINCT json_type, ',' ORDER BY json_type) AS kinds
+    SELECT resource_name, run_no, field_path AS field_name,
+           string_agg(DISTINCT json_type, ',' ORDER BY json_type) AS kinds
     FROM json_values
     WHERE depth = 1 AND record_id IS NOT NULL AND json_type != 'null'
     GROUP BY ALL

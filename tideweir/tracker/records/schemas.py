@@ -35,7 +35,7 @@ def evolve_schema(spark: SparkSession, data_dir: str, *, location: str | None =
     """Append every run of pull requests to one table, and return the columns that drift, as finally stored."""
     tables = Tables(spark, data_dir)
     dataset = tables.dataset(location)
-    pull_log = PULLS.changed("pulls", write_mode="append", mixed_forms=False)
+    pull_log = PULLS.changed("pulls", write_mode="append", allow_reshaping=False)
     Loader(pull_log, dataset, RUN_DATE).load_runs(tables.landed("pulls"))
     columns = """
         _fetch_seq bigint, _run_no int, id bigint, review_score double, build_ref string, mergeable boolean,

@@ -35,7 +35,7 @@ TRACKER = Source(
     params={"per_page": 100},
     key=("id",),
     write_mode="merge",
-    mixed_forms=True,
+    allow_reshaping=True,
     resources=[
         Resource(
             name="issues",
