@@ -116,6 +116,11 @@ def test_the_other_write_modes(dataset, write_mode, ids, n_tags):
     assert dataset.read_as("orders__tags", "value string").count() == n_tags
 
 
+def test_a_text_beyond_the_json_parsers_default_limit_is_loaded_whole(dataset):
+    load_orders(dataset, order(1, 2, text="x" * 21_000_000 + "end"))
+    assert rows_of(dataset.read("orders").selectExpr("length(text)", "right(text, 3)")) == [(21_000_003, "end")]
+
+
 def test_text_keys_and_grandchildren(spark, dataset):
     source = Source(
         "shop",

@@ -34,16 +34,18 @@ _JSON_TYPES = {
     "DO": "decimal",
 }
 
+# Text that from_json may have made from a value that is no string.
 _NO_STRING = r"(?s)\A(?:true|false|[-+.\deE]+|\[.*\]|\{.*\})\z"
 
-_STRICT_OPTIONS = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
-)
+# By default the parser gives up on a string of more than 20 million characters.
+_ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
 
-def from_json_sql(text: str, data_type: T.DataType) -> str:
+def from_json_sql(text: str, data_type: T.DataType, **options: str) -> str:
     """SQL that parses ``text``, which is known to be well-formed."""
-    return f"from_json({text}, {sql_string(data_type.json())})"
+    settings = ", ".join(f"'{name}', '{value}'" for name, value in {**_ANY_LENGTH, **options}.items())
+    return f"from_json({text}, {sql_string(data_type.json())}, map({settings}))"
 
 
 def envelope_sql(text: str, data_type: T.DataType) -> str:
@@ -53,7 +55,7 @@ def envelope_sql(text: str, data_type: T.DataType) -> str:
     """
     envelope = T.StructType().add("items", T.ArrayType(data_type)).add("is_intact", "boolean").add("fault", "string")
     wrapped = f"""concat('{{"items":[', {text}, '],"is_intact":true}}')"""
-    return f"from_json({wrapped}, {sql_string(envelope.json())}, {_STRICT_OPTIONS})"
+    return from_json_sql(wrapped, envelope, **_STRICT)
 
 
 def content_sql(envelope: str, despite_fault: str = "false") -> str:

@@ -125,14 +125,13 @@ def infer_shape(objects: DataFrame, declared: T.StructType) -> Shape:
 
 
 def _merged_type(objects: DataFrame) -> T.DataType:
+    record = from_json_sql("payload", T.VariantType(), mode="FAILFAST")
     context, setting = objects.sparkSession.sparkContext, "spark.sql.caseSensitive"
     before = context.getLocalProperty(setting)
     # Otherwise the tasks of this job would merge {"a": 1} and {"A": 2} into one field.
     context.setLocalProperty(setting, "true")
     try:
-        [(merged,)] = objects.selectExpr(
-            f"schema_of_variant_agg({from_json_sql('payload', T.VariantType())})"
-        ).collect()
+        [(merged,)] = objects.selectExpr(f"schema_of_variant_agg({record})").collect()
     finally:
         context.setLocalProperty(setting, before)
     return T.DataType.fromDDL(re.sub(r"(`[^`]*`)|OBJECT<", lambda match: match[1] or "STRUCT<", merged))
@@ -165,6 +164,7 @@ def mark_times(parsed: DataFrame, shape: Shape) -> None:
     ]
     record = value_of("_record", shape.parse_type())
     checks = [f"bool_or({_has_other_text(record, path)})" for path, _ in candidates]
+    # The count makes this a scan even without candidates, which is what fills a cache of the rows.
     [verdicts] = parsed.selectExpr(*checks, "count(*)").collect()
     for (_, place), has_other_text in zip(candidates, verdicts):
         if not has_other_text:

@@ -10,6 +10,7 @@ from tideweir.functions.json import (
     TypedValue,
     content_sql,
     envelope_sql,
+    from_json_sql,
     is_json_sql,
     strict_parse_type,
     strict_read_sql,
@@ -27,7 +28,7 @@ def with_fields(landed: DataFrame, schema: T.StructType | str) -> DataFrame:
     parsed_as = strict_parse_type(schema)
     parsed = landed.selectExpr("*", f"{envelope_sql('payload', parsed_as)} AS _envelope")
     parsed = parsed.selectExpr("*", f"{content_sql('_envelope', despite_fault=is_json_sql('payload'))} AS _record")
-    record, original = TypedValue("_record", parsed_as), JsonValue("try_parse_json(payload)")
+    record, original = TypedValue("_record", parsed_as), JsonValue(from_json_sql("payload", T.VariantType()))
     fields = [(f.name, strict_read_sql(record[f.name], original[f.name], f.dataType)) for f in schema]
     return with_computed(parsed, [("is_object", "_record IS NOT NULL"), *fields]).drop("_envelope", "_record")
 

@@ -23,6 +23,7 @@ def load_summary(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DAT
     parents = issues.selectExpr("run_no", "repo_id", "number AS issue_number").distinct()
     comments = usable_records(THREADS, "issue_comments", tables["comment_payloads"])
     fetched = {"issues": issues, "issue_comments": lookup(comments, parents, parents.columns, "left_semi")}
+    # A stored row counts as a sighting without a run. An id is seen in at most as many runs as there are.
     sightings = {
         table: rows.select("id", "run_no").union(tables[table].selectExpr("id", "NULL"))
         for table, rows in fetched.items()

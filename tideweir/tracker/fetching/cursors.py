@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tideweir.operators import cursors
 from tideweir.operators.joins import lookup
 from tideweir.operators.parsing import with_fields
-from tideweir.plans.records import usable_records
+from tideweir.plans.records import run_numbers, usable_records
 from tideweir.session import materialize
 from tideweir.tracker.source import ISSUE_CURSOR, RUN_DATE, THREADS
 from tideweir.tracker.tables import Tables
@@ -26,12 +26,9 @@ def cursor_high_water(spark: SparkSession, data_dir: str, *, run_date: date = RU
     """Every repository's cursor before and after each run, and how many issues lay exactly on its start."""
     tables = Tables(spark, data_dir)
     records = _offered_issues(tables)
-    all_runs = tables["issue_payloads"].select("run_no").distinct().agg(F.collect_list("run_no")).scalar()
-    visits = (
-        tables["repositories"]
-        .select("repo_id", all_runs.alias("runs"))
-        .selectExpr("repo_id", "explode(runs) AS run_no")
-    )
+    # Every run visits every repository, also where it finds no record.
+    all_runs = F.lit(run_numbers(tables["issue_payloads"])).cast("array<int>")
+    visits = tables["repositories"].select("repo_id", F.explode(all_runs).alias("run_no"))
     course = _course(tables, records.unionByName(visits, allowMissingColumns=True), run_date)
     course = materialize(course.join(tables["repositories"], "repo_id", "left_semi"))
     on_boundary = (

@@ -114,13 +114,14 @@ def load_restart(
     landed = tables.landed("issues", "issue_comments")
     last_run = landed["issues"].agg(F.max("run_no")).first()[0]
 
-    def stop_in_last_run(run_no: int, resource: str) -> None:
-        if (run_no, resource) == (last_run, "issues"):
-            raise PlannedStop
+    def stop(run_no: int, resource: str) -> None:
+        raise PlannedStop(f"run {run_no} stopped after writing {resource}")
 
+    dataset = tables.dataset(location, "issues", "issue_comments", "saved_cursors")
+    earlier_runs = {name: records.where(F.col("run_no") < last_run) for name, records in landed.items()}
+    Loader(THREADS, dataset, run_date).load_runs(earlier_runs)
     with suppress(PlannedStop):
-        dataset = tables.dataset(location, "issues", "issue_comments", "saved_cursors")
-        Loader(THREADS, dataset, run_date, on_written=stop_in_last_run).load_runs(landed)
+        Loader(THREADS, dataset, run_date, on_written=stop).load_runs(landed)
 
     restarted = Loader(THREADS, Dataset(spark, location), run_date)
     restarted.load_runs(landed)

@@ -20,7 +20,7 @@ KINDS = ("bug", "enhancement", "question", "documentation")
 
 _N_FEATURES = 1 << 16
 
-# The precision of the normal prior on each weight. Against it, more issues give the data more say.
+# The precision of a normal prior on each weight. As a penalty per issue it fades as the issues grow in number.
 _PRIOR_PRECISION = 50.0
 
 
