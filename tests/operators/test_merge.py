@@ -61,6 +61,12 @@ def test_columns_are_added_and_widened_without_losing_values(spark):
     ]
 
 
+def test_a_zoned_timestamp_column_stays_a_timestamp(spark):
+    target = spark.sql("SELECT TIMESTAMP '2024-01-01 02:00:00+02:00' AS at")
+    batch = spark.sql("SELECT TIMESTAMP_NTZ '2024-01-01' AS at")
+    assert rows_of(evolve_schema(target, batch)) == [(datetime(2024, 1, 1),)] * 2
+
+
 @pytest.mark.parametrize("incoming", ["id string", "day struct<a: int>", "day array<int>", "TEXT string"])
 def test_a_new_key_type_nested_data_or_a_name_in_another_case_is_refused(spark, incoming):
     with pytest.raises(SchemaConflict):

@@ -116,6 +116,14 @@ def test_the_other_write_modes(dataset, write_mode, ids, n_tags):
     assert dataset.read_as("orders__tags", "value string").count() == n_tags
 
 
+def test_a_text_column_keeps_its_spelling_when_a_batch_holds_only_times(dataset):
+    time = "2024-01-02T03:00:00+02:00"
+    load_orders(dataset, order(1, 2, text="plain", tags=["plain"], lines=[{"note": "plain"}]))
+    load_orders(dataset, order(1, 3, text=time, tags=[time], lines=[{"note": time}]))
+    for table, column in [("orders", "text"), ("orders__tags", "value"), ("orders__lines", "note")]:
+        assert rows_of(dataset.read(table), column) == [(time,)]
+
+
 def test_a_text_beyond_the_json_parsers_default_limit_is_loaded_whole(dataset):
     load_orders(dataset, order(1, 2, text="x" * 21_000_000 + "end"))
     assert rows_of(dataset.read("orders").selectExpr("length(text)", "right(text, 3)")) == [(21_000_003, "end")]

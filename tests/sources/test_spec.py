@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import pytest
 
-from tideweir import Parent, Resource, Source
+from tideweir import Cursor, Parent, Resource, Source
 
 
 def test_a_resources_own_settings_win_and_parameters_merge():
@@ -21,6 +21,7 @@ def test_a_resources_own_settings_win_and_parameters_merge():
         ["../a"],
         [Resource("a", write_mode="upsert")],
         [Resource("a", path="a/{n}")],
+        [Resource("a", cursor=Cursor()), Resource("b", "{n}", write_mode="replace", parent=Parent("a", {"n": "id"}))],
         [Resource("b", path="a/{n}", parent=Parent("a", {"n": "id"})), "a"],
     ],
 )

@@ -28,8 +28,9 @@ def require_distinct_names(names: Iterable[str]) -> None:
 def common_schema(stored: T.StructType, incoming: T.StructType, key: Sequence[str] = ()) -> T.StructType:
     """The schema that holds both: the stored columns, widened where needed, then the new ones.
 
-    Integer meeting decimal gives double, and any other two scalar types give string. Scalar meeting
-    nested data, or a change to a ``key`` column's type, raises :class:`SchemaConflict`.
+    Integer meeting decimal gives double, two kinds of timestamp give UTC, and any other two scalar
+    types give string. Scalar meeting nested data, or a change to a ``key`` column's type, raises
+    :class:`SchemaConflict`.
     """
     types = {field.name: field.dataType for field in stored}
     for field in incoming:
@@ -59,6 +60,8 @@ def _common_type(name: str, stored: T.DataType, incoming: T.DataType) -> T.DataT
             return T.LongType()
         case T.NumericType(), T.NumericType():
             return T.DoubleType()
+        case T.TimestampType() | T.TimestampNTZType(), T.TimestampType() | T.TimestampNTZType():
+            return T.TimestampNTZType()
         case T.AtomicType(), T.AtomicType():
             return T.StringType()
     raise SchemaConflict(f"column {name} holds {stored.simpleString()} and cannot take {incoming.simpleString()}")

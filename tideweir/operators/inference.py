@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -155,12 +155,14 @@ def parse_by_shape(objects: DataFrame, shape: Shape) -> DataFrame:
     return with_computed(objects, [("_record", from_json_sql("payload", shape.parse_type()))]).drop("payload")
 
 
-def mark_times(parsed: DataFrame, shape: Shape) -> None:
+def mark_times(parsed: DataFrame, shape: Shape, is_known_text: Callable[[Path], bool] = lambda path: False) -> None:
     """Scan the output of :func:`parse_by_shape`, and mark the places at which every string is an RFC 3339 time."""
     candidates = [
         (path, place)
         for path, place in shape.places()
-        if place.kinds - {"object", "array"} == {"string"} and place.declared in (None, T.TimestampNTZType())
+        if place.kinds - {"object", "array"} == {"string"}
+        and place.declared in (None, T.TimestampNTZType())
+        and not is_known_text(path)
     ]
     record = value_of("_record", shape.parse_type())
     checks = [f"bool_or({_has_other_text(record, path)})" for path, _ in candidates]

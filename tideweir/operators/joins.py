@@ -22,6 +22,13 @@ def lookup(rows: DataFrame, summary: DataFrame, on: str | list[str] | Column, ho
     return rows.join(summary.selectExpr("inline(array(struct(*)))"), on, how)
 
 
+def lookup_null_safe(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like :func:`lookup`, with null as a key value like any other."""
+    renamed = {name: f"_summary_{name}" for name in on}
+    same_key = F.expr(" AND ".join(f"{quoted(name)} <=> {quoted(other)}" for name, other in renamed.items()))
+    return lookup(rows, summary.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
 def parent_fields(parents: DataFrame, parent_name: str, link: Mapping[str, str], include: Sequence[str]) -> DataFrame:
     """Each parent's link values and the fields that its children inherit, named as the children have them.
 

@@ -7,6 +7,7 @@ from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import types as T
 from tideweir.functions.json import JsonValue, TypedValue, json_type_sql, struct_sql, value_of
 from tideweir.functions.text import quoted
 from tideweir.operators.evolution import SchemaConflict, evolve_schema, require_distinct_names
-from tideweir.operators.inference import Shape, infer_shape, mark_times, parse_by_shape
+from tideweir.operators.inference import Path, Shape, infer_shape, mark_times, parse_by_shape
 from tideweir.operators.parsing import only_objects, with_fields
 from tideweir.operators.projections import as_schema
 from tideweir.session import cached
@@ -185,34 +186,55 @@ def _split(
 
 @contextmanager
 def normalized(
-    objects: DataFrame, table: str, key: Sequence[str], declared: T.StructType | str = ""
+    objects: DataFrame,
+    table: str,
+    key: Sequence[str],
+    declared: T.StructType | str = "",
+    stored: Mapping[str, T.StructType] | None = None,
 ) -> Iterator[dict[str, DataFrame]]:
     """Turn the JSON objects in ``payload`` into a typed root table and its child tables.
 
     The schema is inferred. ``declared`` fixes the type of some fields and makes sure that they exist;
-    all other fields are kept as well. What the tables share is cached until the block ends, so
-    they should be written inside it.
+    all other fields are kept as well. What is text in the ``stored`` tables is never taken for a time.
+    What the tables share is cached until the block ends, so they should be written inside it.
     """
+    stored_types = _column_types(stored or {})
+
+    def is_stored_as_text(path: Path) -> bool:
+        return stored_types.get(_full_name(table, path)) == T.StringType()
+
     with ExitStack() as until_written:
         with cached(objects):
             shape = infer_shape(objects, as_schema(declared))
             parsed = until_written.enter_context(cached(parse_by_shape(objects, shape)))
-            mark_times(parsed, shape)
+            mark_times(parsed, shape, is_stored_as_text)
         yield unnest_arrays(_apply_shape(parsed, shape), table, key)
 
 
-def require_scalars_stay_scalar(stored: Mapping[str, Sequence[str]], batch: Mapping[str, Sequence[str]]) -> None:
+def require_scalars_stay_scalar(stored: Mapping[str, T.StructType], batch: Mapping[str, T.StructType]) -> None:
     """Refuse a batch that has nested data in a field that is stored only as a scalar column.
 
-    Both sides give the columns of a root table and of its child tables.
+    Both sides give the schemas of a root table and of its child tables.
     """
-    stored_scalars, stored_nested = _scalar_and_nested_paths(stored)
-    _, batch_nested = _scalar_and_nested_paths(batch)
-    if reshaped := (stored_scalars - stored_nested) & batch_nested:
+    only_scalar = _column_types(stored).keys() - _nested_names(stored)
+    if reshaped := only_scalar & _nested_names(batch):
         raise SchemaConflict(f"nested data for scalar columns: {', '.join(sorted(reshaped))}")
 
 
-def _scalar_and_nested_paths(columns_by_table: Mapping[str, Sequence[str]]) -> tuple[set[str], set[str]]:
-    scalars = {f"{table}{SEPARATOR}{column}" for table, columns in columns_by_table.items() for column in columns}
-    paths = [scalar.split(SEPARATOR) for scalar in scalars]
-    return scalars, {SEPARATOR.join(path[:n_steps]) for path in paths for n_steps in range(1, len(path))}
+def _full_name(table: str, path: Path) -> str:
+    """``<table>__<column>`` for the scalars at ``path``. An element that is no object goes by ``value``."""
+    names = [table]
+    for step, below in pairwise((*path, None)):
+        if step is not None or below is None:
+            names.append("value" if step is None else step)
+    return SEPARATOR.join(names)
+
+
+def _column_types(schemas: Mapping[str, T.StructType]) -> dict[str, T.DataType]:
+    return {f"{table}{SEPARATOR}{field.name}": field.dataType for table in schemas for field in schemas[table]}
+
+
+def _nested_names(schemas: Mapping[str, T.StructType]) -> set[str]:
+    """The full names of the objects and arrays that the columns lie in."""
+    paths = [name.split(SEPARATOR) for name in _column_types(schemas)]
+    return {SEPARATOR.join(path[:n_steps]) for path in paths for n_steps in range(1, len(path))}

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tideweir.functions.times import hour_start
+from tideweir.operators.joins import lookup_null_safe
 
 _AGGREGATES = {"sum": F.sum, "min": F.min, "max": F.max}
 _COMBINERS = {"sum": lambda a, b: F.coalesce(a + b, a, b, F.lit(0)), "min": F.least, "max": F.greatest}
@@ -101,18 +102,21 @@ def as_of_join(
     """Add to each event ``version``: a struct of the version in force at its time, or null if none is.
 
     ``version_order`` starts with the column that holds a version's time and goes on with those that
-    break ties. The two sides are interleaved and scanned, so no pairs of rows are ever formed.
+    break ties. The versions are interleaved with the distinct moments of the events and scanned, so no
+    pairs of rows are formed, and any number of events may share a moment. ``events`` is read twice.
     """
     values = [*version_order, *(name for name in versions.columns if name not in (*key, *version_order))]
-    changes = versions.select(*key, F.col(version_order[0]).alias("_at"), F.struct(*values).alias("_change"))
+    changes = versions.select(*key, F.col(version_order[0]).alias(event_time), F.struct(*values).alias("_change"))
     interleaved = (
-        events.withColumn("_at", F.col(event_time))
-        .unionByName(changes.where("_at IS NOT NULL"), allowMissingColumns=True)
-        .withColumn("_is_event", F.isnull("_change"))
+        events.select(*key, event_time)
+        .unionByName(changes, allowMissingColumns=True)
+        .where(F.isnotnull(event_time))
+        .groupBy(*key, event_time)
+        .agg(F.max("_change").alias("_change"))
     )
-    return (
-        Timeline.hourly(key, "_at", "_is_event")
-        .with_running(interleaved, version=Running("max", F.col("_change")))
-        .where("_is_event")
-        .select(*events.columns, "version")
+    in_force = (
+        Timeline.hourly(key, event_time)
+        .with_running(interleaved, _earlier=Running("max", F.col("_change")))
+        .select(*key, event_time, F.greatest("_change", "_earlier").alias("version"))
     )
+    return lookup_null_safe(events, in_force, [*key, event_time], "left")

@@ -61,12 +61,12 @@ class Loader:
         return (self.dataset.progress(self.source.name) or 0) + 1
 
     def load_runs(self, landed: Mapping[str, DataFrame]) -> None:
-        """Load every ``run_no`` in the landed records that the dataset doesn't have yet, oldest first."""
+        """Load each ``run_no`` after the last committed one, oldest first. The runs must have landed in full."""
         for run_no in records.run_numbers(*landed.values()):
             self.load(run_no, {name: rows.where(F.col("run_no") == run_no) for name, rows in landed.items()})
 
     def load(self, run_no: int, landed: Mapping[str, DataFrame], logs: Mapping[str, DataFrame] | None = None) -> None:
-        """Load the landed records of every resource as one run; a run that was committed before is skipped.
+        """Load the landed records of every resource as one run, unless it or a later one has been committed.
 
         ``logs`` are appended to the tables of those names in the same commit.
         """
@@ -115,9 +115,9 @@ class Loader:
         They are stored so that Spark knows their size, and need not shuffle the children if they are few.
         """
         parent = self.source[name].parent
-        return parent and materialize(
-            records.child_listings(self.source, name, fetched[parent.resource].drop("payload"))
-        )
+        if parent is None:
+            return None
+        return materialize(records.child_listings(self.source, name, fetched[parent.resource].drop("payload")))
 
     def select(self, name: str, checked: DataFrame, listings: DataFrame | None) -> DataFrame:
         """The records that a run takes: usable, not behind the cursor, and on one of the ``listings`` if given."""
@@ -134,10 +134,10 @@ class Loader:
         own = winners.select(self.source.scope, *in_key, *inherited, *LINEAGE, "payload").withColumnsRenamed(LINEAGE)
         row_key = [*resource.key, *(LINEAGE.values() if resource.write_mode == "append" else ())]
         declared = common_schema(self.source.control_fields(name), as_schema(resource.columns))
-        with normalized(own, name, row_key, declared) as tables:
+        stored = {table: self.dataset.schema(table) for table in self._stored_family(name)}
+        with normalized(own, name, row_key, declared, stored) as tables:
             if not resource.allow_reshaping:
-                stored = {table: self.dataset.schema(table).names for table in self._stored_family(name)}
-                require_scalars_stay_scalar(stored, {table: rows.columns for table, rows in tables.items()})
+                require_scalars_stay_scalar(stored, {table: rows.schema for table, rows in tables.items()})
             self._apply(transaction, name, transaction.write_all(tables))
 
     def store_unless_older(

@@ -192,11 +192,14 @@ def _check(resource: Resource, earlier: Mapping[str, Resource]) -> None:
         raise ValueError(f"a resource needs a name of its own, made of words and single underscores: {name!r}")
     if resource.write_mode not in get_args(WriteMode):
         raise ValueError(f"{name}: write_mode must be one of {get_args(WriteMode)}")
-    if resource.write_mode == "replace" and (
-        resource.cursor or parent and earlier.get(parent.resource, resource).cursor
-    ):
-        raise ValueError(f"{name}: an incremental load fetches only changes, which cannot replace the table")
     if parent and parent.resource not in earlier:
         raise ValueError(f"{name}: its parent {parent.resource} must be listed before it")
+    if resource.write_mode == "replace" and _is_incremental(resource, earlier):
+        raise ValueError(f"{name}: an incremental load fetches only changes, which cannot replace the table")
     if set(placeholders(resource.path)) != set(parent.link if parent else ()):
         raise ValueError(f"{name}: the placeholders of {resource.path!r} must be those of its parent link")
+
+
+def _is_incremental(resource: Resource, others: Mapping[str, Resource]) -> bool:
+    parent = resource.parent
+    return bool(resource.cursor or (parent and _is_incremental(others[parent.resource], others)))

@@ -20,20 +20,15 @@ from tideweir.sources.http import Client
 from tideweir.sources.spec import Source
 from tideweir.storage.dataset import DEFAULT_DATASET, Dataset
 from tideweir.storage.object_store import ObjectStore
-from tideweir.tracker.source import ISSUES, ISSUE_CURSOR, PULLS, RUN_DATE, THREADS, THREAD_SNAPSHOT
+from tideweir.tracker.source import ISSUES, ISSUE_CURSOR, PULLS, RUN_DATE, THREADS, as_snapshot
 from tideweir.tracker.tables import STORED_TABLES, Tables
 
-# New repositories may come from hosts whose ids overlap, so an id counts within its own listing.
-NEW_REPOSITORIES = THREAD_SNAPSHOT.changed("issues", key=("repo_id", "id")).changed(
-    "issue_comments", key=("repo_id", "issue_number", "id")
-)
-
 
 def first_load(
     spark: SparkSession,
     data_dir: str,
     *,
-    source: Source = NEW_REPOSITORIES,
+    source: Source = THREADS,
     dataset_name: str = DEFAULT_DATASET,
     run_date: date = RUN_DATE,
     location: str | None = None,
@@ -45,7 +40,11 @@ def first_load(
     """
     tables = Tables(spark, data_dir)
     dataset = tables.dataset(location, name=dataset_name)
-    load_responses(Loader(source, dataset, run_date), run_no=1, responses=tables["api_pages"])
+    # New repositories may come from hosts whose ids overlap, so an id counts within its own listing.
+    for name in ("issues", "issue_comments"):
+        source = source.changed(name, key=(*source.listing_columns(name), "id"))
+    loader = Loader(as_snapshot(source), dataset, run_date)
+    load_responses(loader, loader.next_run_no, tables["api_pages"])
     labels = dataset.read("issues__labels").groupBy("_parent_repo_id", "_parent_id").count()
     comments = dataset.read("issue_comments").groupBy("repo_id", "issue_number").count()
     return (
@@ -132,8 +131,8 @@ def repository_totals(loader: Loader, repositories: DataFrame) -> DataFrame:
     """Where each repository stands in the loader's dataset: its cursor, and its numbers of issues and comments."""
     initial = ISSUE_CURSOR.initial(loader.run_date)
     cursors = with_start_value(repositories, loader.saved_cursors("issues"), "repo_id", initial)
-    counted = {"n_issues": "issues", "n_comments": "issue_comments"}
-    return _with_counts(cursors.selectExpr("repo_id", "start_value AS cursor_at"), loader.dataset, "repo_id", counted)
+    counts = _row_counts(loader.dataset, by="repo_id", n_issues="issues", n_comments="issue_comments")
+    return cursors.selectExpr("repo_id", "start_value AS cursor_at").join(counts, "repo_id", "left").fillna(0)
 
 
 def load_pulls(spark: SparkSession, data_dir: str, *, location: str | None = None) -> DataFrame:
@@ -145,12 +144,14 @@ def load_pulls(spark: SparkSession, data_dir: str, *, location: str | None = Non
         id bigint, repo_id bigint, number bigint, state string, title string, user__login string,
         head__repo__owner__login string, base__ref string, merged_at timestamp_ntz"""
     pulls = _with_loaded_run(dataset, "pulls", columns)
-    counted = {
+    children = {
         "n_labels": "pulls__labels",
         "n_teams": "pulls__requested_teams",
         "n_members": "pulls__requested_teams__members",
     }
-    return _with_counts(pulls, dataset, "_parent_id", counted).select(*pulls.columns[:-1], *counted, "loaded_run")
+    counts = _row_counts(dataset, by="_parent_id", **children).withColumnRenamed("_parent_id", "id")
+    counted = pulls.join(counts, "id", "left").fillna(0, list(children))
+    return counted.select(*pulls.drop("loaded_run").columns, *children, "loaded_run")
 
 
 def load_model_export(
@@ -164,7 +165,7 @@ def load_model_export(
     """Load all landed records as one first run, model each repository's activity, and export it verified."""
     tables = Tables(spark, data_dir)
     flow = Flow(
-        Loader(THREAD_SNAPSHOT, tables.dataset(location, "repositories"), run_date),
+        Loader(as_snapshot(THREADS), tables.dataset(location, "repositories"), run_date),
         read_models(files(__package__) / "activity_models"),
         export_location or fresh_folder(spark, "export"),
         ObjectStore.from_environment(),
@@ -176,11 +177,8 @@ def _with_loaded_run(dataset: Dataset, table: str, columns: str) -> DataFrame:
     return dataset.read_as(table, f"{columns}, _run_no int").withColumnRenamed("_run_no", "loaded_run")
 
 
-def _with_counts(rows: DataFrame, dataset: Dataset, link: str, counted: dict[str, str]) -> DataFrame:
-    """Add, under each name in ``counted``, how many rows of its table have the row's first column as ``link``."""
-    key = rows.columns[0]
-    links = stack(
-        {name: dataset.read_as(table, f"{link} bigint").toDF(key) for name, table in counted.items()}, "counter"
-    )
-    counts = links.groupBy(key).agg(*(F.count_if(F.col("counter") == name).alias(name) for name in counted))
-    return rows.join(counts, key, "left").fillna(0, list(counted))
+def _row_counts(dataset: Dataset, by: str, **tables: str) -> DataFrame:
+    """Per value of the column ``by``: how many rows each table has, under the name given for that table."""
+    keys = {name: dataset.read_as(table, f"{by} bigint") for name, table in tables.items()}
+    counters = [F.count_if(F.col("counter") == name).alias(name) for name in tables]
+    return stack(keys, "counter").groupBy(by).agg(*counters)

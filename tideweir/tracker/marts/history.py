@@ -9,6 +9,7 @@ from tideweir.operators.history import set_changes, validity_periods
 from tideweir.operators.merge import latest_per_key
 from tideweir.operators.normalize import json_to_rows
 from tideweir.operators.timelines import Timeline, as_of_join
+from tideweir.session import materialize
 from tideweir.tracker.tables import Tables
 
 
@@ -32,7 +33,7 @@ def comment_state_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     deliveries = json_to_rows(tables["comment_payloads"], "id bigint, created_at timestamp_ntz")
     deliveries = deliveries.select("id", "repo_id", "issue_number", "created_at", "fetch_seq").dropna()
-    comments = latest_per_key(deliveries, ["id"], ["fetch_seq"]).drop("fetch_seq")
+    comments = materialize(latest_per_key(deliveries, ["id"], ["fetch_seq"]).drop("fetch_seq"))
 
     columns = ["repo_id", "number AS issue_number", "id", "state", "updated_at"]
     landed = tables.issue_versions("number bigint, state string").where("number IS NOT NULL")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tideweir.operators import normalize
 from tideweir.operators.merge import latest_per_key
@@ -55,17 +54,16 @@ def unnest_arrays(spark: SparkSession, data_dir: str, *, location: str | None =
     latest = latest_per_key(usable, ["id"], ["fetch_seq"]).select("payload")
     with normalize.normalized(latest, "pulls", ["id"], declared) as family, dataset.transaction() as transaction:
         transaction.replace_all({name: rows for name, rows in family.items() if name != "pulls"})
-
-    def items(table: str, name_column: str, *positions: str) -> tuple[str, DataFrame]:
-        pos_path = F.concat_ws(".", *positions).alias("pos_path")
-        return table, dataset.read(table).select("_parent_id", pos_path, "id", F.col(name_column).alias("item_name"))
-
-    children = [
-        items("pulls__labels", "name", "_pos"),
-        items("pulls__requested_teams", "slug", "_pos"),
-        items("pulls__requested_teams__members", "login", "_pos", "_pos_2"),
-    ]
-    return stack(dict(children), "table_name")
+    children = {
+        "pulls__labels": ("_pos", "name"),
+        "pulls__requested_teams": ("_pos", "slug"),
+        "pulls__requested_teams__members": ("_pos || '.' || _pos_2", "login"),
+    }
+    items = {
+        table: dataset.read(table).selectExpr("_parent_id", f"string({pos}) AS pos_path", "id", f"{name} AS item_name")
+        for table, (pos, name) in children.items()
+    }
+    return stack(items, "table_name")
 
 
 def normalize_any_resource(spark: SparkSession, data_dir: str, *, location: str | None = None) -> DataFrame:

@@ -55,14 +55,17 @@ TRACKER = Source(
     ],
 )
 
-# What the weekly load takes, and its first half.
+# What the weekly load takes.
 THREADS = TRACKER.only("issues", "issue_comments")
-ISSUES = TRACKER.only("issues")
 
-# For loads that take a single snapshot: only the winning version of an issue has its comments loaded.
-THREAD_SNAPSHOT = THREADS.changed(
-    "issue_comments", parent=replace(THREADS["issue_comments"].parent, winners_only=True)
-)
+# For a dataset without comments. It moves the same cursors as the weekly load.
+ISSUES = TRACKER.only("issues")
 
 # Pull requests are loaded on a schedule of their own, so their runs are counted apart.
 PULLS = replace(TRACKER.only("pulls"), name="tracker_pulls")
+
+
+def as_snapshot(source: Source) -> Source:
+    """The source for a load outside the weekly runs. Only an issue's winning version has its comments loaded."""
+    parent = replace(source["issue_comments"].parent, winners_only=True)
+    return replace(source.changed("issue_comments", parent=parent), name=f"{source.name}_snapshot")
