@@ -136,8 +136,8 @@ def test_the_built_in_transport_reuses_its_connection_until_it_breaks(monkeypatc
 
     monkeypatch.setattr("socket.create_connection", connect)
     transport = KeepAliveTransport(timeout_seconds=1)
-    assert transport("http://api.example:81/a?b=1", {"Authorization": "Bearer secret"})[2] == '["ü"]'
-    assert written[0].startswith(b"GET /a?b=1 HTTP/1.1") and b"Authorization: Bearer secret" in written[0]
+    assert transport("http://api.example:81/ä?b=%3A", {"Authorization": "Bearer secret"})[2] == '["ü"]'
+    assert written[0].startswith(b"GET /%C3%A4?b=%3A HTTP/1.1") and b"Authorization: Bearer secret" in written[0]
     with pytest.raises(OSError):
         transport("http://api.example:81/a", {})
     assert opened == [("api.example", 81)]

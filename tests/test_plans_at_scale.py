@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tideweir.operators.joins import lookup
 from tideweir.operators.merge import latest_per_key
+from tideweir.streaming.runner import StreamJob, read_landed
 from tideweir.tracker.audits import loads, stored
 from tideweir.tracker.fetching import cursors, requests, selection
 from tideweir.tracker.marts import history, issues, people
@@ -52,11 +53,13 @@ def test_reading_a_table_splits_a_hot_parent(spark, hot_rows, dataset):
     assert "skew=true" in final_plan_of(dataset.read("children"))
 
 
-def test_a_small_merge_is_read_without_shuffling_the_table(spark, dataset):
+def test_small_merges_are_read_with_one_join_that_neither_shuffles_nor_blocks_pushdown(spark, dataset):
     with dataset.transaction() as transaction:
-        transaction.append("t", spark.range(1000))
-        transaction.merge("t", spark.range(5), ["id"])
-    assert "hashpartitioning" not in plan_of(dataset.read("t"))
+        for n_rows in (1000, 5, 6, 7):
+            transaction.merge("t", spark.range(n_rows).selectExpr("id", "id AS wanted", "id AS unused"), ["id"])
+    plan = plan_of(dataset.read("t").where("wanted = 3").select("id"))
+    assert plan.count("LeftAnti") == 1 and plan.count("EqualTo(wanted,3)") == 4
+    assert "hashpartitioning" not in plan and "unused" not in plan
 
 
 def test_deduplication_shrinks_before_its_only_shuffle(hot_rows):
@@ -93,3 +96,14 @@ def test_no_job_pairs_all_rows_or_leaves_the_jvm(spark, awkward_dir, job):
     assert not re.search(
         "CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan_of(job(spark, awkward_dir))
     )
+
+
+def test_a_hot_key_is_split_inside_a_micro_batch_too(spark, hot_rows, dataset, tmp_path):
+    plans = []
+
+    def apply(transaction, batch):
+        plans.append(final_plan_of(lookup(batch, batch.groupBy("key").count(), "key")))
+
+    hot_rows.write.parquet(f"{tmp_path}/landing")
+    StreamJob("hot", read_landed(spark, f"{tmp_path}/landing", hot_rows.schema), dataset, apply).catch_up()
+    assert "skew=true" in plans[0]

@@ -113,6 +113,8 @@ def flatten_structs(rows: DataFrame, sep: str = SEPARATOR) -> DataFrame:
     paths = list(_leaf_paths(rows.schema))
     names = [sep.join(path) for path in paths]
     require_distinct_names(names)
+    if names == rows.columns:
+        return rows
     return rows.select(*(".".join(map(quoted, path)) for path in paths)).toDF(*names)
 
 

@@ -25,6 +25,7 @@ def with_position(rows: DataFrame, order_by: Sequence[Column], name: str = "sort
     """
     ranges = materialize(rows.orderBy(*order_by).withColumn("_serial", F.monotonically_increasing_id()))
     ranges = ranges.withColumn("_range", F.shiftright("_serial", _ROW_BITS))
+    # This window sees one row per range.
     rows_before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
     offsets = ranges.groupBy("_range").count().select("_range", rows_before.alias("_offset"))
     position = F.col("_offset") + F.col("_serial").bitwiseAND((1 << _ROW_BITS) - 1) + 1

@@ -10,6 +10,7 @@ import http.client
 import json
 import math
 import re
+import string
 import time
 import zlib
 from collections.abc import Callable, Iterator, Mapping
@@ -17,13 +18,14 @@ from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from email.utils import parsedate_to_datetime
 from typing import Any
-from urllib.parse import parse_qs, urljoin, urlsplit
+from urllib.parse import parse_qs, quote, urljoin, urlsplit, urlunsplit
 
 # Takes a URL and request headers; returns status, response headers and body, or raises OSError.
 Transport = Callable[[str, Mapping[str, str]], tuple[int, Mapping[str, str], str]]
 
 DEFAULT_CONNECTIONS = 8
 
+_LARGEST_INT = 2**31 - 1
 _REDIRECTS = (301, 302, 307, 308)
 _TRANSIENT = (None, 408, 429, 500, 502, 503, 504)
 _LINK = re.compile(r'<([^>]*)>[^<]*?\brel="?([^",;]+)')
@@ -76,12 +78,12 @@ class KeepAliveTransport:
             if origin not in self._connections:
                 connect = http.client.HTTPConnection if parts.scheme == "http" else http.client.HTTPSConnection
                 self._connections[origin] = connect(parts.netloc, timeout=self._timeout)
-            target = (parts.path or "/") + (f"?{parts.query}" if parts.query else "")
+            target = quote(urlunsplit(("", "", parts.path or "/", parts.query, "")), safe=string.punctuation)
             self._connections[origin].request("GET", target, headers={**headers, "Accept-Encoding": "gzip"})
             response = self._connections[origin].getresponse()
             body = response.read()
             body = gzip.decompress(body) if response.getheader("Content-Encoding") == "gzip" else body
-        except (OSError, EOFError, zlib.error, http.client.HTTPException) as error:
+        except (OSError, EOFError, ValueError, zlib.error, http.client.HTTPException) as error:
             if origin in self._connections:
                 self._connections.pop(origin).close()
             raise OSError(f"request to {parts.netloc} failed") from error
@@ -185,7 +187,7 @@ def _log_row(
         "requested_at": requested_at.replace(tzinfo=None),
         "elapsed_ms": elapsed_ms,
         "http_status": http_status,
-        "retry_after": retry_after,
+        "retry_after": retry_after and min(retry_after, _LARGEST_INT),
         "link_header": link_header,
         "body": body,
     }

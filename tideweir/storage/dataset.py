@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from tideweir.functions.text import quoted
 from tideweir.operators.evolution import common_schema, widen_to
 from tideweir.operators.merge import require_key
-from tideweir.operators.projections import select_as
+from tideweir.operators.projections import select_as, with_computed
 from tideweir.session import concurrently, configure, write_measured
 from tideweir.storage.files import Folder
 
@@ -70,12 +70,13 @@ class Table:
     def read(self, spark: SparkSession) -> DataFrame:
         """The added rows that no later step removes."""
         added = [
-            (rows if rows.schema == self.schema else widen_to(rows, self.schema)).selectExpr("*", f"{n} AS _added_by")
+            (rows if rows.schema == self.schema else widen_to(rows, self.schema)).selectExpr("*", f"{n} AS _step")
             for n, rows, _ in self._scans(spark, removing=False)
         ]
         if not added:
             return spark.range(0).select().to(self.schema)
-        rows = reduce(DataFrame.union, added)
+        # Left to itself, Catalyst would push the join into each part and read the keys once per part.
+        rows = with_computed(reduce(DataFrame.union, added), [("_added_by", "_step")]).drop("_step")
         for columns, keys in self.removed_keys(spark).items():
             same_key = [f"added.{quoted(column)} = removed.{quoted(column)}" for column in columns]
             is_superseded = F.expr(" AND ".join([*same_key, "_added_by < _removed_by"]))

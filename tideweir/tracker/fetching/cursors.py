@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideweir.operators import cursors
-from tideweir.operators.joins import lookup
 from tideweir.operators.parsing import with_fields
 from tideweir.plans.records import run_numbers, usable_records
 from tideweir.session import materialize
@@ -30,20 +29,20 @@ def cursor_high_water(spark: SparkSession, data_dir: str, *, run_date: date = RU
     all_runs = F.lit(run_numbers(tables["issue_payloads"])).cast("array<int>")
     visits = tables["repositories"].select("repo_id", F.explode(all_runs).alias("run_no"))
     course = _course(tables, records.unionByName(visits, allowMissingColumns=True), run_date)
-    course = materialize(course.join(tables["repositories"], "repo_id", "left_semi"))
     on_boundary = (
         records.withColumnRenamed("updated_at", "start_value")
         .join(course, ["repo_id", "run_no", "start_value"])
         .groupBy("repo_id", "run_no")
         .agg(F.count_distinct("id").alias("n_on_boundary"))
     )
-    return course.join(on_boundary, ["repo_id", "run_no"], "left").fillna(0, "n_on_boundary")
+    configured = course.join(tables["repositories"], "repo_id", "left_semi")
+    return configured.join(on_boundary, ["repo_id", "run_no"], "left").fillna(0, "n_on_boundary")
 
 
 def offered_with_cursor(tables: Tables, run_date: date) -> DataFrame:
     """The keys of the usable open issues of all runs, each with the ``start_value`` of its run's cursor."""
     records = _offered_issues(tables)
-    return lookup(records, _course(tables, records, run_date), ["repo_id", "run_no"]).drop("end_value")
+    return records.join(_course(tables, records, run_date), ["repo_id", "run_no"]).drop("end_value")
 
 
 def _offered_issues(tables: Tables) -> DataFrame:
@@ -53,4 +52,4 @@ def _offered_issues(tables: Tables) -> DataFrame:
 
 def _course(tables: Tables, records: DataFrame, run_date: date) -> DataFrame:
     initial = ISSUE_CURSOR.initial(run_date)
-    return cursors.cursor_by_run(records, tables["saved_cursors"], "repo_id", "updated_at", initial)
+    return materialize(cursors.cursor_by_run(records, tables["saved_cursors"], "repo_id", "updated_at", initial))
