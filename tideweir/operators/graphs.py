@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). The number of iterations grows with the logarithm of a chain's
-    length, and the number of edges never grows.
+    length, and the number of edges never grows. They end when one leaves the links as they were.
     """
     links = edges.where("src != dst").selectExpr("greatest(src, dst) AS high", "least(src, dst) AS low").distinct()
     measures = {"n_links": F.expr("count(*)"), "checksum": F.expr("bit_xor(xxhash64(high, low))")}
@@ -36,18 +36,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link the larger neighbours of each node to its smallest neighbour."""
-    smallest = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("smallest")).toDF("low", "smallest")
+    smallest = links.groupBy("high").agg(F.min("low").alias("smallest")).withColumnRenamed("high", "low")
     return lookup(links, smallest, "low", "left").selectExpr("high", "coalesce(smallest, low) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     smallest = links.groupBy("high").agg(F.min("low").alias("smallest"))
-    return (
-        lookup(links, smallest, "high").selectExpr(
-            "if(low = smallest, high, low) AS high", "smallest AS low"
-        ).distinct()
-    )
+    relinked = lookup(links, smallest, "high").selectExpr("if(low = smallest, high, low) AS high", "smallest AS low")
+    return relinked.distinct()
 
 
 def follow_chains(pointers: DataFrame) -> DataFrame:

@@ -178,7 +178,7 @@ class Dataset:
 
     @property
     def folders_in_use(self) -> list[str]:
-        """What this commit reads. The library deletes no data; any other part folder may be expired."""
+        """What this commit reads. Other part folders may be expired once no job still reads or writes them."""
         return sorted({step.part.path for table in self._state.tables.values() for step in table.steps})
 
     def schema(self, table: str) -> T.StructType:

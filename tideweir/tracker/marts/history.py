@@ -39,9 +39,8 @@ def comment_state_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = tables.issue_versions("number bigint, state string").where("number IS NOT NULL")
     # A stored row has no fetch_seq, and so loses a tie with any landed version.
     versions = landed.selectExpr(*columns, "fetch_seq").union(tables["issues"].selectExpr(*columns, "NULL"))
-    return as_of_join(
-        comments, versions, ["repo_id", "issue_number"], "created_at", ["updated_at", "fetch_seq"]
-    ).selectExpr(
+    joined = as_of_join(comments, versions, ["repo_id", "issue_number"], "created_at", ["updated_at", "fetch_seq"])
+    return joined.selectExpr(
         *comments.columns, "version.id AS issue_id", "version.state AS issue_state", "version.updated_at AS version_at"
     )
 
