@@ -54,7 +54,7 @@ def test_each_record_gets_the_first_reason_that_applies(spark):
         "not_json": [
             *(None, "", " ", '{"id":1', '{"id":1}x', '{"id":1}{"id":2}', '{"id":1},{"id":2}', '{"id":1}]}'),
             *('{"id":1,}', "{'id':1}", '{"id":01}', '{"id":1,"x":NaN}', '{"id":1,"x":"\\q"}', '{"id":1,"x":"\n"}'),
-            '{"id":1,"x":[1,}',
+            *('{"id":1,"x":[1,}', '{"id":1}],"x":[0', '{"id":1},{}],"x":[0', '{"id":1},"s"]}', '{"id":1},'),
         ],
         "not_object": ["null", "[]", "7", '"x"', '[{"id":1}]', '"{\\"id\\":1}"'],
         "bad_key": [

@@ -13,6 +13,7 @@ the JVM in one call.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
@@ -41,6 +42,9 @@ _NO_STRING = r"(?s)\A(?:true|false|[-+.\deE]+|\[.*\]|\{.*\})\z"
 _ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
+# Names the envelope's array and marks its end. No text can forge either without knowing it.
+_SEAL = f"seal_{secrets.token_hex(8)}"
+
 
 def from_json_sql(text: str, data_type: T.DataType, **options: str) -> str:
     """SQL that parses ``text``, which is known to be well-formed."""
@@ -51,26 +55,39 @@ def from_json_sql(text: str, data_type: T.DataType, **options: str) -> str:
 def envelope_sql(text: str, data_type: T.DataType) -> str:
     """SQL that parses ``text`` inside an envelope; :func:`content_sql` takes the value out again.
 
-    The envelope ends in a marker, so cut-off text, trailing text and a second value each break it.
+    The text is the first element of an array whose second and last must be a seal, so cut-off text, trailing
+    text and a second value each break it. ``data_type`` is a struct, a string, a variant or an array of strings.
     """
-    envelope = T.StructType().add("items", T.ArrayType(data_type)).add("is_intact", "boolean").add("fault", "string")
-    wrapped = f"""concat('{{"items":[', {text}, '],"is_intact":true}}')"""
-    return from_json_sql(wrapped, envelope, **_STRICT)
+    if isinstance(data_type, T.StructType):
+        data_type, seal = T.StructType([*data_type, T.StructField(_SEAL, T.BooleanType())]), f'{{"{_SEAL}":true}}'
+    else:
+        seal = f'["{_SEAL}"]' if isinstance(data_type, T.ArrayType) else f'"{_SEAL}"'
+    envelope = T.StructType().add(_SEAL, T.ArrayType(data_type)).add("fault", "string")
+    return from_json_sql(f"""concat('{{"{_SEAL}":[', {text}, ',{seal}]}}')""", envelope, **_STRICT)
+
+
+def _is_sealed_sql(envelope: str, data_type: T.DataType) -> str:
+    last = f"get({envelope}.{_SEAL}, 1)"
+    if isinstance(data_type, T.StructType):
+        is_seal = f"{last}.{_SEAL}"
+    else:
+        is_seal = f"{f'get({last}, 0)' if isinstance(data_type, T.ArrayType) else f'string({last})'} = '{_SEAL}'"
+    return f"size({envelope}.{_SEAL}) = 2 AND {is_seal}"
 
 
-def content_sql(envelope: str, despite_fault: str = "false") -> str:
-    """SQL for the single value in an intact envelope, or null.
+def content_sql(envelope: str, data_type: T.DataType, despite_fault: str = "false") -> str:
+    """SQL for the value in an intact envelope of ``data_type``, or null.
 
     Spark reports a field of the wrong type as a fault too, but still reads the other fields.
     ``despite_fault`` is the SQL condition under which they may be used.
     """
-    is_sound = f"{envelope}.is_intact AND size({envelope}.items) = 1 AND ({envelope}.fault IS NULL OR {despite_fault})"
-    return f"CASE WHEN {is_sound} THEN get({envelope}.items, 0) END"
+    is_sound = f"{_is_sealed_sql(envelope, data_type)} AND ({envelope}.fault IS NULL OR {despite_fault})"
+    return f"CASE WHEN {is_sound} THEN get({envelope}.{_SEAL}, 0) END"
 
 
 def is_json_sql(text: str) -> str:
     """SQL that tells whether all of ``text`` is one well-formed JSON value."""
-    is_sound = "e.is_intact AND size(e.items) = 1 AND e.fault IS NULL"
+    is_sound = f"{_is_sealed_sql('e', T.StringType())} AND e.fault IS NULL"
     return f"exists(array({envelope_sql(text, T.StringType())}), e -> ({is_sound}) IS TRUE)"
 
 

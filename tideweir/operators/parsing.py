@@ -27,7 +27,8 @@ def with_fields(landed: DataFrame, schema: T.StructType | str) -> DataFrame:
     schema = as_schema(schema)
     parsed_as = strict_parse_type(schema)
     parsed = landed.selectExpr("*", f"{envelope_sql('payload', parsed_as)} AS _envelope")
-    parsed = parsed.selectExpr("*", f"{content_sql('_envelope', despite_fault=is_json_sql('payload'))} AS _record")
+    content = content_sql("_envelope", parsed_as, despite_fault=is_json_sql("payload"))
+    parsed = parsed.selectExpr("*", f"{content} AS _record")
     record, original = TypedValue("_record", parsed_as), JsonValue(from_json_sql("payload", T.VariantType()))
     fields = [(f.name, strict_read_sql(record[f.name], original[f.name], f.dataType)) for f in schema]
     return with_computed(parsed, [("is_object", "_record IS NOT NULL"), *fields]).drop("_envelope", "_record")
@@ -41,5 +42,5 @@ def only_objects(landed: DataFrame) -> DataFrame:
 def with_variant(landed: DataFrame) -> DataFrame:
     """Replace ``payload`` by the VARIANT column ``record``, and drop the rows that hold no JSON object."""
     parsed = landed.selectExpr("*", f"{envelope_sql('payload', T.VariantType())} AS _envelope")
-    records = with_computed(parsed, [("record", content_sql("_envelope"))]).drop("_envelope", "payload")
+    records = with_computed(parsed, [("record", content_sql("_envelope", T.VariantType()))]).drop("_envelope", "payload")
     return records.where(f"{JsonValue('record').cast('struct<>')} IS NOT NULL")
