@@ -45,6 +45,14 @@ def test_suggestions_ignore_the_labels_of_new_issues(spark, tmp_path):
     ]
 
 
+def test_the_rarest_of_very_many_words_can_decide_a_suggestion(spark, tmp_path):
+    common = " ".join(f"w{n}" for n in range(70_000))
+    issues = [issue(1, EARLY, title="rare", body=common), issue(2, EARLY, title="scarce", body=common)]
+    issues += [issue(3, LATE, title="rare"), issue(4, LATE, title="scarce")]
+    data_dir = write_tables(tmp_path, {"issues": issues, "issues__labels": [label(1, "bug"), label(2, "question")]})
+    assert rows_of(suggest_issue_label(spark, data_dir), "id", "suggested_kind") == [(3, "bug"), (4, "question")]
+
+
 def test_closure_probabilities_rank_and_are_calibrated(spark, data_root):
     rows = pd.DataFrame(row.asDict() for row in predict_issue_closure(spark, str(data_root / "sf0.1")).collect())
     closed = rows.closed_in_30_days

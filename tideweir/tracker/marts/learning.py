@@ -1,23 +1,26 @@
-"""Triage aids that learn from earlier issues. A model's size is fixed, however many issues there are."""
+"""Triage aids that learn from every word of the earlier issues."""
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, NaiveBayes
-from pyspark.ml.feature import CountVectorizer, HashingTF
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideweir.functions.text import ascii_key
 from tideweir.functions.times import utc
-from tideweir.session import fresh_folder, materialize
+from tideweir.session import fresh_folder, materialize, materialize_measured
 from tideweir.tracker.tables import Tables
 
 KINDS = ("bug", "enhancement", "question", "documentation")
 
+_START = "<start>"
+
+# The closure model hashes every token into this many weights.
 _N_FEATURES = 1 << 16
 
 # The precision of a normal prior on each weight. As a penalty per issue it fades as the issues grow in number.
@@ -39,21 +42,39 @@ def suggest_issue_label(
         .groupBy("id")
         .agg(F.expr("if(min(kind) = max(kind), min(kind), NULL) AS known_kind"))
     )
-    issues = tables["issues"].withColumn("tokens", _tokens()).join(known_kinds, "id", "left")
+    issues = tables["issues"].withColumn("tokens", F.array_distinct(_tokens())).join(known_kinds, "id", "left")
     earlier = issues.where((F.col("created_at") < utc(learn_before)) & F.isnotnull("known_kind"))
     new = issues.where(F.col("created_at") >= utc(learn_before))
+    return _naive_bayes(earlier, new.select("id", "known_kind", F.explode("tokens").alias("token")))
 
-    seen_kinds = sorted(row.known_kind for row in earlier.select("known_kind").distinct().collect())
-    if len(seen_kinds) < 2:
-        suggestion, confidence = F.lit([*seen_kinds, *KINDS][0]), F.lit(1 / len(KINDS))
-    else:
-        examples = earlier.withColumn("label", F.array_position(F.lit(seen_kinds), F.col("known_kind")) - 1)
-        # Hashed words won't do here: smoothing over their empty buckets favours the commonest kind.
-        vocabulary = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_N_FEATURES, binary=True)
-        new = Pipeline(stages=[vocabulary, NaiveBayes()]).fit(examples).transform(new)
-        suggestion = F.lit(seen_kinds)[F.col("prediction").cast("int")]
-        confidence = F.array_max(vector_to_array("probability"))
-    return new.select("id", "known_kind", suggestion.alias("suggested_kind"), confidence.alias("confidence"))
+
+def _naive_bayes(examples: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """Classify by a join with the table of counts per token and kind, so the vocabulary may be of any size."""
+    in_kind = [F.count_if(F.col("known_kind") == kind).alias(kind) for kind in KINDS]
+    counts, totals = materialize_measured(
+        examples.select("known_kind", F.explode("tokens").alias("token")).groupBy("token").agg(*in_kind),
+        vocabulary=F.expr("greatest(count(*), 1)"),
+        **{f"tokens_{kind}": F.expr(f"coalesce(sum({kind}), 0)") for kind in KINDS},
+        **{f"issues_{kind}": F.expr(f"max(if(token = '{_START}', {kind}, 0))") for kind in KINDS},
+    )
+
+    def log_likelihood(kind: str) -> Column:
+        """Tokens that no example has are ignored, and the others smoothed by one occurrence."""
+        of_token = F.log((F.col(kind) + 1) / (totals[f"tokens_{kind}"] + totals["vocabulary"]))
+        return F.coalesce(F.sum(of_token), F.lit(0.0)) + math.log(totals[f"issues_{kind}"] or 1)
+
+    kinds = [kind for kind in KINDS if totals[f"issues_{kind}"]] or list(KINDS)
+    scored = (
+        occurrences.join(counts, "token", "left")
+        .groupBy("id", "known_kind")
+        .agg(F.array(*(F.round(log_likelihood(kind), 9) for kind in kinds)).alias("scores"))
+    )
+    return scored.select(
+        "id",
+        "known_kind",
+        F.lit(kinds)[F.expr("int(array_position(scores, array_max(scores))) - 1")].alias("suggested_kind"),
+        F.expr("1 / aggregate(scores, 0D, (total, score) -> total + exp(score - array_max(scores))) AS confidence"),
+    )
 
 
 def predict_issue_closure(
@@ -96,8 +117,8 @@ def predict_issue_closure(
 def _tokens(*traits: str) -> Column:
     """All words of an issue's title and body, in any script, and one token for each SQL expression in ``traits``.
 
-    Every issue also has a start token, so that a vocabulary is never empty.
+    Every issue also has a start token, whose count is thus the number of issues.
     """
     words = F.regexp_extract_all(F.lower(F.concat_ws(" ", "title", "body")), F.lit(r"[\p{L}\p{N}]+"), 0)
     marks = [F.expr(f"concat_ws('=', '{trait}', string({trait}))") for trait in traits]
-    return F.concat(F.array(F.lit("<start>"), *marks), words)
+    return F.concat(F.array(F.lit(_START), *marks), words)
