@@ -63,13 +63,16 @@ def follow_chains(pointers: DataFrame) -> DataFrame:
             )
         n_open_before = measured["n_open"]
         onward = reached.selectExpr("src AS root", "struct(root, n_hops, is_done) AS onward")
-        reached = reached.join(onward, "root", "left").selectExpr(
+        # Finished chains pile up on their roots, and would make hot keys of them.
+        extended = reached.where("NOT is_done").join(onward, "root", "left")
+        extended = extended.selectExpr(
             "src",
             "dst",
             "coalesce(onward.root, root) AS root",
             "n_hops + coalesce(onward.n_hops, 0) AS n_hops",
             "coalesce(onward.is_done, true) AS is_done",
         )
+        reached = reached.where("is_done").union(extended)
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
