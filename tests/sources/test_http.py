@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import gzip
 import io
+import threading
 from types import SimpleNamespace
 
 import pytest
 
 from tideweir.sources import http
-from tideweir.sources.http import Client, Fetcher, KeepAliveTransport, links
+from tideweir.sources.http import Client, Fetcher, KeepAliveTransport, fetch_all, links
 
 URL = "https://api.example/items"
 OK = (200, {}, "[]")
@@ -94,6 +95,19 @@ def test_a_host_that_asks_for_too_long_a_pause_is_left_alone(run):
     assert [(request.url, request.at) for request in sent] == [(URL, 0), (urls[2], 0)]
 
 
+def test_a_slow_host_holds_up_no_other():
+    other_is_served = threading.Event()
+
+    def transport(url, headers):
+        if url == URL:
+            return OK if other_is_served.wait(timeout=10) else (404, {}, "")
+        other_is_served.set()
+        return OK
+
+    requests = [{"url": url, "page_no": 1, "follow": True, "seen_as": None} for url in (URL, "https://other.example/")]
+    assert [row["http_status"] for row in fetch_all(Client(transport=transport), requests)] == [200, 200]
+
+
 def test_the_rate_limit_is_shared_among_the_connections(run):
     _, sent = run(OK, OK, OK, urls=[URL] * 3, max_connections=4, requests_per_second=2)
     assert [request.at for request in sent] == [0, 2, 4]

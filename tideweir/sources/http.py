@@ -6,6 +6,7 @@ This module uses the standard library only, because it is sent to the executors
 from __future__ import annotations
 
 import gzip
+import hashlib
 import http.client
 import json
 import math
@@ -13,7 +14,10 @@ import re
 import string
 import time
 import zlib
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor
+from concurrent.futures import wait as wait_for
+from contextlib import closing
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from email.utils import parsedate_to_datetime
@@ -25,6 +29,9 @@ Transport = Callable[[str, Mapping[str, str]], tuple[int, Mapping[str, str], str
 
 DEFAULT_CONNECTIONS = 8
 
+# One task serves up to this many hosts at the same time.
+_HOSTS_AT_ONCE = 16
+
 _LARGEST_INT = 2**31 - 1
 _REDIRECTS = (301, 302, 307, 308)
 _TRANSIENT = (None, 408, 429, 500, 502, 503, 504)
@@ -39,7 +46,7 @@ class Client:
         token: Sent as a bearer token, and only to the origin of a listing's own URL. A mapping from
             host to token serves several hosts. Tokens never reach a URL or a column.
         transport: Replaces the built-in HTTP connection; it must be picklable.
-        max_connections: The number of tasks that fetch at the same time.
+        max_connections: The number of tasks that fetch at the same time; each has one connection per host.
         requests_per_task: About how many requests a task is given, and so repeats if it is lost.
         requests_per_second: The limit per host over all tasks, if any.
         max_attempts: The tries per page before it is recorded as failed.
@@ -95,8 +102,35 @@ class KeepAliveTransport:
             connection.close()
 
 
+def fetch_all(client: Client, requests: Iterable[dict[str, Any]]) -> Iterator[dict[str, Any]]:
+    """Each request with each of its attempts. Hosts are served side by side, so a throttled one holds up no other."""
+    by_host: dict[tuple[str, str], list[dict[str, Any]]] = {}
+    for request in requests:
+        by_host.setdefault(_origin(request["url"]), []).append(request)
+
+    def serve(own: list[dict[str, Any]]) -> Iterator[dict[str, Any]]:
+        with closing(KeepAliveTransport(client.timeout_seconds)) as connections:
+            fetcher = Fetcher(client, client.transport or connections)
+            for request in own:
+                pages = fetcher.pages(request["url"], request["page_no"], request["follow"], request["seen_as"])
+                yield from ({**request, **attempt} for attempt in pages)
+
+    waiting = [serve(own) for own in by_host.values()]
+    with ThreadPoolExecutor(_HOSTS_AT_ONCE) as pool:
+        running = {}
+        while waiting or running:
+            while waiting and len(running) < _HOSTS_AT_ONCE:
+                host = waiting.pop()
+                running[pool.submit(next, host, None)] = host
+            for step in wait_for(running, return_when=FIRST_COMPLETED).done:
+                host = running.pop(step)
+                if step.result() is not None:
+                    yield step.result()
+                    waiting.append(host)
+
+
 class Fetcher:
-    """Sends the requests of one task, and describes each attempt as a row of the response log."""
+    """Sends requests one after another, and describes each attempt as a row of the response log."""
 
     def __init__(self, client: Client, transport: Transport):
         self._client = client
@@ -104,11 +138,12 @@ class Fetcher:
         self._spacing = client.max_connections / client.requests_per_second if client.requests_per_second else 0.0
         self._not_before: dict[tuple[str, str], float] = {}
 
-    def pages(self, url: str, page_no: int, follow: bool) -> Iterator[dict[str, Any]]:
+    def pages(self, url: str, page_no: int, follow: bool, seen_as: str | None = None) -> Iterator[dict[str, Any]]:
         """Fetch the page at ``url`` and, with ``follow``, the pages that its next links lead to.
 
         A first page that names the number of the last one ends the walk with ``last_page`` set, so
-        that the rest can be spread over many tasks.
+        that the rest can be spread over many tasks. ``seen_as`` is the SHA-256 of a first page that has been
+        fetched before: the walk ends if it still is the same, and else goes through all pages in order.
         """
         home, visited = _origin(url), set()
         while url not in visited:
@@ -117,9 +152,12 @@ class Fetcher:
             final = attempts[-1]
             targets = links(final["link_header"]) if final["http_status"] == 200 else {}
             targets = {relation: urljoin(final["url"], target) for relation, target in targets.items()}
-            if page_no == 1 and self._page_number(targets.get("next")) == 2 and _origin(targets["next"]) == home:
+            if page_no == 1 and seen_as:
+                follow = hashlib.sha256((final["body"] or "").encode()).hexdigest() != seen_as
+            elif page_no == 1 and self._page_number(targets.get("next")) == 2:
                 last_page = self._page_number(targets.get("last")) or 0
-                if last_page > 2:
+                # Other tasks will take these URLs for their listing's own, and send the token there.
+                if last_page > 2 and _origin(targets["next"]) == _origin(final["url"]) == home:
                     final.update(last_page=last_page, second_url=targets["next"])
             yield from ({**attempt, "page_no": page_no} for attempt in attempts)
             if not follow or "next" not in targets or "last_page" in final:

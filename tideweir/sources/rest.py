@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing
 from datetime import date
 from typing import Any
 
@@ -22,7 +21,7 @@ from tideweir.operators.joins import lookup
 from tideweir.operators.projections import as_schema
 from tideweir.session import configure, fresh_folder, materialize_measured, write_measured
 from tideweir.sources import http
-from tideweir.sources.http import Client, Fetcher, KeepAliveTransport
+from tideweir.sources.http import Client, fetch_all
 from tideweir.sources.pages import land_pages, walk_listings
 from tideweir.sources.spec import Source
 
@@ -33,6 +32,8 @@ _ATTEMPT_COLUMNS = """
     page_no int, url string, requested_at timestamp_ntz, elapsed_ms int, http_status int, retry_after int,
     link_header string, body string, last_page int, second_url string"""
 
+_UNSEEN = "string(NULL) AS seen_as"
+
 # A task hands its responses to the JVM whenever it holds this much text or this many rows.
 _BATCH_CHARACTERS = 16 << 20
 _BATCH_ROWS = 1000
@@ -87,21 +88,27 @@ def fetch_listings(requests: DataFrame, client: Client) -> DataFrame:
     one huge listing is no slower than many small ones. Otherwise next links leave no choice but
     to follow them in one task, which streams its pages out. Responses are written to the shared
     folder as they arrive, so reading the log again repeats no request.
+
+    An edit moves its record to the front of a listing and the others down. Pages read out of order could
+    then miss a record that slid between them. So after a parallel fetch the first page is requested once
+    more, and a listing that has moved is read again from its start, page after page.
     """
     listing = [name for name in requests.columns if name != "url"]
-    first_pages = requests.selectExpr(*listing, "url", "1 AS page_no", "true AS follow")
+    first_pages = requests.selectExpr(*listing, "url", "1 AS page_no", "true AS follow", _UNSEEN)
     log, next_id = _send_in_waves(first_pages, listing, client, next_id=0)
 
+    spread = log.where("last_page IS NOT NULL")
     page_number = rf"(?<=[?&]{re.escape(client.page_param)}=)2(?=&|$)"
     other_pages = (
-        log.where("last_page IS NOT NULL")
-        .selectExpr(*listing, "second_url", "last_page", "explode(sequence(2, last_page)) AS page_no")
+        spread.selectExpr(*listing, "second_url", "last_page", "explode(sequence(2, last_page)) AS page_no")
         .withColumn("url", F.regexp_replace("second_url", F.lit(page_number), F.col("page_no").cast("string")))
         # The listing may have grown meanwhile, so the last page's next link is followed.
-        .selectExpr(*listing, "url", "page_no", "page_no = last_page AS follow")
+        .selectExpr(*listing, "url", "page_no", "page_no = last_page AS follow", _UNSEEN)
     )
     if not other_pages.isEmpty():
-        log = log.union(_send_in_waves(other_pages, listing, client, next_id)[0])
+        parallel, next_id = _send_in_waves(other_pages, listing, client, next_id)
+        first_again = spread.selectExpr(*listing, "url", "page_no", "true AS follow", "sha2(body, 256) AS seen_as")
+        log = log.union(parallel).union(_send_in_waves(first_again, listing, client, next_id)[0])
     return log.drop("last_page", "second_url")
 
 
@@ -128,18 +135,15 @@ def _send(requests: DataFrame, listing: Sequence[str], client: Client) -> DataFr
     arrow_schema = to_arrow_schema(schema)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with closing(KeepAliveTransport(client.timeout_seconds)) as connections:
-            fetcher = Fetcher(client, client.transport or connections)
-            rows, n_characters = [], 0
-            for request in (request for batch in batches for request in batch.to_pylist()):
-                for attempt in fetcher.pages(request["url"], request["page_no"], request["follow"]):
-                    rows.append({**request, **attempt})
-                    n_characters += len(attempt["body"] or "")
-                    if n_characters >= _BATCH_CHARACTERS or len(rows) >= _BATCH_ROWS:
-                        yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-                        rows, n_characters = [], 0
-            if rows:
+        rows, n_characters = [], 0
+        for attempt in fetch_all(client, (request for batch in batches for request in batch.to_pylist())):
+            rows.append(attempt)
+            n_characters += len(attempt["body"] or "")
+            if n_characters >= _BATCH_CHARACTERS or len(rows) >= _BATCH_ROWS:
                 yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+                rows, n_characters = [], 0
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     return requests.repartition(client.max_connections, "url").mapInArrow(fetch, schema)
 
