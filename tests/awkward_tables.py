@@ -77,7 +77,7 @@ class AwkwardTables:
 
     def rows(self) -> dict[str, list[dict]]:
         addresses = self.random.sample([(repo, number) for repo in REPOS for number in range(1, 9)], 36)
-        return {
+        tables = {
             "repositories": [self.repository(repo) for repo in [*REPOS[1:], BIG + 99]],
             "saved_cursors": [
                 {
@@ -97,6 +97,8 @@ class AwkwardTables:
             "issues__assignees": self.children(lambda: {"id": self.maybe(range(5)), "login": self.maybe(TEXTS)}),
             "issue_comments": [self.stored_comment(BIG + n) for n in range(230)],
         }
+        recorded = self.recording(tables["repositories"], tables["saved_cursors"])
+        return {**tables, "recorded_responses": self.with_copies(recorded)}
 
     def pick(self, values):
         return self.random.choice(values)
@@ -216,15 +218,15 @@ class AwkwardTables:
         teams = [{"id": 1, "slug": "core", "members": [user(), user()]}, {"members": []}, {"members": None}, None]
         return {
             "id": self.pick([None, "7", 7.0, *range(BIG, BIG + 30)]),
-            "number": self.maybe([1, 2, "many"]),
-            "title": self.maybe(TEXTS),
+            "number": self.maybe([1, 2**53 + 1, 5.0, "7", True]),
+            "title": self.maybe([*TEXTS, 5, 0.5, False]),
             "user": user(),
             "head": self.maybe([{"repo": None}, {"repo": {"owner": user()}}]),
             "labels": self.maybe([[], [None], [{"id": 1, "name": "bug"}] * 2]),
             "requested_teams": self.random.sample(teams, self.pick(range(4))),
             "merged_at": self.time_text(),
-            "review_score": self.maybe([1, 2.5]),
-            "build_ref": self.maybe([8645, "b-1"]),
+            "review_score": self.maybe([1, 2.5, "3"]),
+            "build_ref": self.maybe([12345678, 1.5, "b-1"]),
         }
 
     def spoil(self, text: str) -> str | None:
@@ -246,6 +248,24 @@ class AwkwardTables:
             )
         return self.with_copies(rows)
 
+    def recording(self, repositories: list[dict], saves: list[dict]) -> list[dict]:
+        """Each repository's listings, with failed attempts and second answers; the last one's run in a circle."""
+        rows = []
+        for repository in repositories:
+            cursors = [s["cursor_at"] for s in saves if s["repo_id"] == repository["repo_id"] and s["cursor_at"]]
+            since = max(cursors, default=datetime(2024, 6, 8)).strftime("%Y-%m-%dT%H%%3A%M%%3A%SZ")
+            issues = repository["base_url"].rstrip("/") + "/issues"
+            listings = {f"{issues}/{number}/comments?per_page=100": self.comment for number in (1, 2, 3, 4, 7)}
+            listings[f"{issues}?per_page=100&sort=updated&direction=desc&state=open&since={since}"] = self.issue
+            for first, record in listings.items():
+                urls = [first, *(f"{first}&after={n}" for n in range(self.pick(range(6))))]
+                for url, following in zip(urls, [*urls[1:], first if repository is repositories[-1] else None]):
+                    link = following and f'<{first}>; rel="prev", <{following}>; rel="next"'
+                    failure = (self.pick([None, 200, 500]), self.pick(["[{", "{}", None]))
+                    attempts = [failure, *((200, json.dumps(self.several(record))) for _ in range(2))]
+                    rows += [{"url": url, "http_status": s, "link_header": link, "body": body} for s, body in attempts]
+        return [{**row, "response_id": BIG * n} for n, row in enumerate(self.random.sample(rows, len(rows)))]
+
     def responses(self) -> list[dict]:
         listings = [
             ("issues", None),

@@ -7,10 +7,10 @@ from pyspark.errors import SparkRuntimeException
 
 from tests.comparison import rows_of
 from tideweir import SchemaConflict
-from tideweir.operators.evolution import common_schema, evolve_schema
+from tideweir.operators.evolution import common_schema, evolve_schema, select_as
 from tideweir.operators.filters import lookback_filter
 from tideweir.operators.merge import latest_per_key, merge_upsert, plan_merge
-from tideweir.operators.projections import as_schema, select_as
+from tideweir.operators.projections import as_schema
 from tideweir.operators.summaries import Summary
 
 SCHEMA = "id bigint, day int, text string"
@@ -55,7 +55,9 @@ def test_columns_are_added_and_widened_without_losing_values(spark):
         [("b-1", 2.5, "soon", [("x", 2.5)], "new")],
         "ref string, score double, at string, items array<struct<b: string, a: double>>, added string",
     )
-    assert rows_of(evolve_schema(target, batch)) == [
+    evolved = evolve_schema(target, batch)
+    assert rows_of(evolved, "score_as_given", "ref_as_given") == [("1", "8645"), (None, None)]
+    assert rows_of(evolved.drop("score_as_given", "ref_as_given")) == [
         (1.0, "8645", True, "2024-01-01T00:00:00.0005Z", [(1.0, None)], None),
         (2.5, "b-1", None, "soon", [(2.5, "x")], "new"),
     ]
@@ -73,14 +75,14 @@ def test_a_new_key_type_nested_data_or_a_name_in_another_case_is_refused(spark,
         common_schema(as_schema(SCHEMA), as_schema(incoming), key=["id"])
 
 
-def test_a_widened_table_can_be_read_under_its_old_schema(spark):
-    rows = spark.createDataFrame(
-        [(1.0, "7", "2024-01-01T00:00:00Z"), (1.5, "x", "soon")], "a double, b string, c string"
-    )
+def test_a_widened_table_is_read_by_what_each_value_was(spark):
+    first = spark.createDataFrame([(2**53 + 1, 7, datetime(2024, 1, 1))], "a bigint, b bigint, c timestamp_ntz")
+    rows = evolve_schema(first, spark.createDataFrame([(1.0, "8", "soon")], "a double, b string, c string"))
     assert rows_of(select_as(rows, "a bigint, b bigint, c timestamp_ntz, d boolean")) == [
-        (1, 7, datetime(2024, 1, 1), None),
+        (2**53 + 1, 7, datetime(2024, 1, 1), None),
         (None, None, None, None),
     ]
+    assert rows_of(select_as(rows, "a string, b string", as_text=["a"])) == [("1.0", "8"), (str(2**53 + 1), None)]
 
 
 def test_the_lookback_starts_at_midnight_inclusive(spark):

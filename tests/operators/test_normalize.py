@@ -23,6 +23,11 @@ VALUES = st.recursive(
 )
 RECORDS = st.lists(st.dictionaries(NAMES, VALUES, min_size=1), min_size=4, max_size=8)
 
+ODD_NAMES = st.sampled_from("a A a__a a_ _a n N record _pos _parent_n value Value _value a[] a_as_given".split())
+ODD_VALUES = st.recursive(
+    st.just("x"), lambda inner: st.lists(inner, max_size=2) | st.dictionaries(ODD_NAMES, inner, max_size=3), max_leaves=5
+)
+
 
 def landed(spark, records):
     return spark.createDataFrame(
@@ -69,7 +74,9 @@ def test_every_scalar_is_stored_once_at_its_own_address(spark, records):
             n = row.pop("n" if table == "t" else "_parent_n")
             positions = [row.pop(column) for column in sorted(row) if column.startswith("_pos")]
             stored.update(
-                (n, f"{table}__{column}".replace("__value", ""), *positions, str(row[column])) for column in row
+                (n, f"{table}__{column}".replace("__value", ""), *positions, str(row[column]))
+                for column in row
+                if not column.endswith("_as_given")
             )
     assert stored == expected
 
@@ -94,7 +101,9 @@ def test_types_come_from_all_records(spark):
         ["no object"],
     ]
     rows = json_to_rows(landed(spark, records))
-    assert rows.schema.simpleString() == (
+    as_given = ["at_as_given", "mixed_as_given", "text_as_given"]
+    assert rows_of(rows, *as_given) == [(time, "1", "1"), (None, None, None)]
+    assert rows.drop(*as_given).schema.simpleString() == (
         "struct<n:bigint,at:timestamp_ntz,flag:boolean,mixed:double,not_at:string,text:string,whole:bigint>"
     )
     assert rows_of(rows, "at", "text") == [(None, "a"), (datetime(2024, 1, 2, 1), "1")]
@@ -150,7 +159,26 @@ def test_two_paths_to_one_name_fail(spark):
         unnest_arrays(json_to_rows(landed(spark, [{"a": [{"b__c": [1]}], "a__b": [{"c": [2]}]}])), "t", ["n"])
 
 
-def test_data_used_as_field_names_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(inference, "MAX_PATHS", 10)
-    with pytest.raises(SchemaConflict, match="field paths"):
-        json_to_rows(landed(spark, [{f"user_{n}": n} for n in range(11)]))
+def test_records_with_data_as_field_names_are_kept_whole_beside_their_common_fields(spark, monkeypatch):
+    monkeypatch.setattr(inference, "MAX_COLUMNS", 10)
+    records = [{"a": 0, "list": [{"b": 1}]}, *({"a": n, "list": [{f"user_{n}": {"x": 1}}]} for n in range(1, 12))]
+    records.append({"a": "text", "list": [{"b": 2}]})
+    tables = tables_of(spark, records)
+    assert sorted(row["n"] for row in tables["t"] if row["a"] == str(records[row["n"]]["a"])) == list(range(13))
+    assert {row["n"]: json.loads(row["_whole_record"]) for row in tables["t"] if "_whole_record" in row} == dict(
+        enumerate(records[1:12], start=1)
+    )
+    assert sorted(row["b"] for row in tables["t__list"] if "b" in row) == [1, 2]
+
+
+def test_a_record_that_nests_without_end_is_kept_whole(spark, monkeypatch):
+    monkeypatch.setattr(inference, "MAX_DEPTH", 10)
+    record = json.loads('{"a":' * 500 + "1" + "}" * 500)
+    deep, plain = tables_of(spark, [record, {"b": 1}])["t"]
+    assert (deep, plain) == ({"n": 0, "_whole_record": json.dumps(record)}, {"n": 1, "b": 1})
+
+
+@given(st.lists(st.dictionaries(ODD_NAMES, ODD_VALUES, min_size=2), min_size=4, max_size=8))
+def test_no_choice_of_names_loses_a_value(spark, records):
+    cells = (cell for rows in tables_of(spark, records).values() for row in rows for cell in row.values())
+    assert sum(cell == "x" for cell in cells) == sum(value == "x" for record in records for _, value in walk(record))

@@ -1,5 +1,9 @@
 from __future__ import annotations
 
+from datetime import datetime
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -7,6 +11,7 @@ from hypothesis import strategies as st
 from tests.comparison import in_order, rows_of
 from tideweir import Dataset, SchemaConflict
 from tideweir.storage import dataset as dataset_module
+from tideweir.storage.dataset import CompactionMismatch, Transaction
 
 
 def merge(dataset, rows, schema="id bigint, value bigint"):
@@ -31,16 +36,23 @@ def test_merges_and_deletes_act_like_a_dictionary(spark, tmp_path_factory, chang
     assert rows_of(Dataset(spark, location).read("t")) == in_order(expected.items())
 
 
-def test_a_merge_writes_only_its_batch_and_earlier_readers_keep_their_rows(spark, dataset, tmp_path):
-    spark.range(1000).selectExpr("id", "id AS value").write.parquet(str(tmp_path / "given"))
+def test_a_merge_rewrites_only_the_files_with_its_keys_and_earlier_readers_keep_their_rows(spark, dataset, tmp_path):
+    (tmp_path / "given").mkdir()
+    for n in range(4):
+        ids = list(range(100 * n, 100 * n + 100))
+        pq.write_table(pa.table({"id": ids, "value": ids}), tmp_path / "given" / f"it's 100% [{n}].parquet")
     with dataset.transaction() as transaction:
         transaction.adopt("t", str(tmp_path / "given"))
     before = dataset.read("t")
-    merge(dataset, [(1, "one")], "id bigint, value string")
-    assert spark.read.parquet(f"{dataset.folder}/t/*").count() == 1
-    assert rows_of(dataset.read("t").where("id < 3")) == [(0, "0"), (1, "one"), (2, "2")]
+    merge(dataset, [(1, "one"), (400, "new")], "id bigint, value string")
+    assert spark.read.schema("id bigint").parquet(f"{dataset.folder}/t/*").count() == 101
+    assert rows_of(dataset.read("t").where("id < 3"), "id", "value") == [(0, "0"), (1, "one"), (2, "2")]
     assert rows_of(before.where("id = 1")) == [(1, 1)]
 
+    merge(dataset, [(100, 0), (200, 0), (300, 0)])
+    assert str(tmp_path / "given") not in dataset.folders_in_use
+    assert sorted(rows_of(Dataset(spark, str(tmp_path)).read("t"), "id")) == [(n,) for n in range(401)]
+
 
 def test_a_failed_transaction_changes_no_table(spark, dataset, tmp_path):
     merge(dataset, [(1, 1)])
@@ -61,15 +73,14 @@ def test_a_second_writer_cannot_overwrite_a_commit(spark, dataset, tmp_path):
     assert rows_of(Dataset(spark, str(tmp_path)).read("t")) == [(1, 1)]
 
 
-def test_small_steps_are_folded_without_rewriting_a_large_part(spark, dataset, monkeypatch):
-    monkeypatch.setattr(dataset_module, "FOLD_AFTER", 5)
+def test_small_parts_are_folded_without_rewriting_a_large_part(spark, dataset, monkeypatch):
+    monkeypatch.setattr(dataset_module, "FOLD_AFTER", 3)
+    monkeypatch.setattr(dataset_module, "SMALL_PART_ROWS", 50)
     large = merge(dataset, [(n, -1) for n in range(100)])
-    merge(dataset, [(0, 1), (1, 1), (100, 1)])
-    with dataset.transaction() as transaction:
-        transaction.delete("t", spark.range(1, 4))
-    merge(dataset, [(0, 2), (3, 2)])
-    expected = in_order([(0, 2), (3, 2), (100, 1), *((n, -1) for n in range(4, 100))])
-    assert len(dataset.folders_in_use) == 3 and large.path in dataset.folders_in_use
+    for n in range(100, 103):
+        merge(dataset, [(n, -1)])
+    expected = in_order((n, -1) for n in range(103))
+    assert len(dataset.folders_in_use) == 2 and large.path in dataset.folders_in_use
     assert rows_of(dataset.read("t")) == expected
 
     with dataset.transaction() as transaction:
@@ -78,6 +89,26 @@ def test_small_steps_are_folded_without_rewriting_a_large_part(spark, dataset, m
     assert rows_of(spark.read.parquet(folder)) == expected
 
 
+@pytest.mark.parametrize("fold_after", [2, 99])
+def test_values_are_the_same_with_and_without_folds(dataset, monkeypatch, fold_after):
+    monkeypatch.setattr(dataset_module, "FOLD_AFTER", fold_after)
+    values = {"bigint": 12345678, "double": 1.5, "string": "7", "boolean": True, "timestamp_ntz": datetime(2024, 1, 1)}
+    for n, (kind, value) in enumerate(values.items()):
+        merge(dataset, [(n, value)], f"id bigint, value {kind}")
+    texts = ["12345678", "1.5", "7", "true", "2024-01-01T00:00:00Z"]
+    assert rows_of(dataset.read("t"), "id", "value") == list(enumerate(texts))
+    assert rows_of(dataset.read_as("t", "id bigint, value bigint").dropna()) == [(0, 12345678)]
+
+
+def test_a_compaction_that_loses_a_row_leaves_the_table_as_it_was(dataset, monkeypatch):
+    part = merge(dataset, [(1, 1), (2, 2)])
+    write = Transaction.write
+    monkeypatch.setattr(Transaction, "write", lambda self, table, rows, *_: write(self, table, rows.where("id > 1")))
+    with pytest.raises(CompactionMismatch, match="lacks 1 rows"), dataset.transaction() as transaction:
+        transaction.compact("t")
+    assert dataset.folders_in_use == [part.path]
+
+
 def test_appends_do_not_pile_up(spark, dataset, monkeypatch):
     monkeypatch.setattr(dataset_module, "FOLD_AFTER", 3)
     for n in range(7):

@@ -5,12 +5,32 @@ from __future__ import annotations
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.comparison import rows_of
 from tideweir import ExportMismatch, ObjectStore
 from tideweir.storage import exports
 from tideweir.storage.catalog import replace_table
 from tideweir.storage.object_store import resolve
+from tideweir.tracker.exporting import exports as export_jobs
+from tideweir.tracker.loading import loads
+
+
+@pytest.fixture
+def bucket(tmp_path) -> ObjectStore:
+    """A store whose ``s3://bucket/exports`` is the test's folder."""
+
+    class MountedBucket(ObjectStore):
+        """Without these options no file system would answer to s3a://."""
+
+        def options(self, bucket):
+            return {
+                "fs.s3a.impl": "org.apache.hadoop.fs.viewfs.ViewFileSystemOverloadScheme",
+                "fs.s3a.impl.disable.cache": "true",
+                f"fs.viewfs.mounttable.{bucket}.link./exports": tmp_path.as_uri(),
+            }
+
+    return MountedBucket()
 
 
 def test_a_table_survives_the_trip_and_a_stray_file_shows_as_extra(spark, tmp_path):
@@ -31,6 +51,14 @@ def test_a_table_can_be_replaced_from_itself_and_outlives_a_failed_write(spark,
     assert all(str(tmp_path) in file for file in second.inputFiles())
 
 
+def test_a_replacement_that_stopped_halfway_is_undone(spark, tmp_path):
+    replace_table(spark.range(4), "stopped", "work", str(tmp_path))
+    spark.sql("ALTER TABLE stopped.work RENAME TO stopped.work_being_replaced")
+    with pytest.raises(Exception, match="planned"):
+        replace_table(spark.sql("SELECT int(raise_error('planned')) AS id"), "stopped", "work")
+    assert spark.table("stopped.work").count() == 4
+
+
 def test_a_managed_table_is_set_aside_rather_than_dropped_with_its_files(spark, tmp_path):
     spark.sql(f"CREATE SCHEMA owned LOCATION '{tmp_path}'")
     spark.range(5).write.saveAsTable("owned.work")
@@ -51,18 +79,29 @@ def test_an_export_outlives_a_failed_write_and_is_kept_when_replaced(spark, tmp_
     assert spark.read.parquet(f"{tmp_path}/_replaced/*/t.parquet").count() == 5
 
 
-def test_a_verified_export_fails_if_a_row_is_lost(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(exports, "export_parquet", lambda rows, uri, *_, **__: rows.where("id > 0").write.parquet(uri))
+def test_an_export_that_loses_a_row_is_not_published(spark, tmp_path, monkeypatch):
+    uri = exports.export_path(str(tmp_path), "d", "t")
+    exports.export_verified(spark.range(5), uri)
+    # A write that drops a row, made up for the test.
+    monkeypatch.setattr(type(spark.range(0)), "write", property(lambda rows: DataFrameWriter(without_zero(rows))))
+    with pytest.raises(ExportMismatch, match="lacks 1 rows"):
+        exports.export_verified(spark.range(3), uri)
     with pytest.raises(ExportMismatch, match="lacks 1 rows"):
-        exports.export_verified(spark.range(3), f"{tmp_path}/t.parquet")
+        exports.export_tables({"t": spark.range(3)}, str(tmp_path), "d")
+    assert spark.read.parquet(uri).count() == 5
+
+
+def without_zero(rows):
+    return rows.where("id > 0") if "id" in rows.columns else rows
 
 
-def test_exporting_a_run_again_leaves_the_other_runs_alone(spark, tmp_path):
-    uri, schema = f"{tmp_path}/changes.parquet", "run_no int, text string"
+@pytest.mark.parametrize("is_on_store", [False, True])
+def test_exporting_a_run_again_leaves_the_other_runs_alone(spark, tmp_path, bucket, is_on_store):
+    uri, schema = f"{'s3://bucket/exports' if is_on_store else tmp_path}/changes.parquet", "run_no int, text string"
     first = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (3, "withdrawn")], schema)
-    exports.export_partitions(first, uri, "run_no", [1, 2, 3])
-    again = exports.export_partitions(spark.createDataFrame([(1, "x"), (2, "d")], schema), uri, "run_no", [2, 3])
-    assert rows_of(again) == [(1, "a"), (2, "d")]
+    exports.export_partitions(first, uri, "run_no", [1, 2, 3], bucket)
+    second = spark.createDataFrame([(1, "x"), (2, "d")], schema)
+    assert rows_of(exports.export_partitions(second, uri, "run_no", [2, 3], bucket)) == [(1, "a"), (2, "d")]
 
 
 def test_a_pattern_matches_single_files_and_folders_alike(spark, tmp_path):
@@ -95,18 +134,28 @@ def test_store_settings_become_options_of_the_one_bucket():
     assert "hush" not in repr(store)
 
 
-def test_store_options_reach_the_file_system(spark, tmp_path):
-    class MountedBucket(ObjectStore):
-        """Without these options no file system would answer to s3a://."""
-
-        def options(self, bucket):
-            return {
-                "fs.s3a.impl": "org.apache.hadoop.fs.viewfs.ViewFileSystemOverloadScheme",
-                "fs.s3a.impl.disable.cache": "true",
-                f"fs.viewfs.mounttable.{bucket}.link./exports": tmp_path.as_uri(),
-            }
-
-    tables, store = {"t": spark.range(3)}, MountedBucket()
-    exports.export_tables(tables, "s3://bucket/exports", "d", store)
-    assert rows_of(exports.audit_exports(tables, "s3://bucket/exports", "d", store)) == [("t", 3, 1, 0, 0, 0)]
-    assert (tmp_path / "d" / "t.parquet").is_dir()
+def test_replacing_an_export_on_an_object_store_moves_no_data(spark, tmp_path, bucket):
+    exports.export_tables({"t": spark.range(5)}, "s3://bucket/exports", "d", bucket)
+    earlier_files = set(tmp_path.rglob("part-*"))
+    tables = {"t": spark.range(3)}
+    exports.export_tables(tables, "s3://bucket/exports", "d", bucket)
+    assert rows_of(exports.audit_exports(tables, "s3://bucket/exports", "d", bucket)) == [("t", 3, 1, 0, 0, 0)]
+    assert earlier_files < set(tmp_path.glob("d/t.parquet/_versions/*/part-*")) == set(tmp_path.rglob("part-*"))
+    scanned = exports.parquet_glob_scan(spark, "s3://bucket/exports/d/*.parquet", bucket, name_column="name")
+    assert rows_of(scanned) == [(n, "t.parquet") for n in range(3)]
+
+
+@pytest.mark.parametrize(
+    ("job", "option"),
+    [
+        (export_jobs.export_parquet, "location"),
+        (export_jobs.export_dataset, "location"),
+        (export_jobs.export_changes, "location"),
+        (export_jobs.object_store_export, "location"),
+        (loads.load_model_export, "export_location"),
+        (loads.sync_and_publish, "export_location"),
+    ],
+)
+def test_every_export_job_passes_the_store_settings_on(spark, awkward_dir, tmp_path, bucket, job, option):
+    assert not job(spark, awkward_dir, store=bucket, **{option: "s3://bucket/exports"}).isEmpty()
+    assert list(tmp_path.rglob("part-*"))

@@ -5,15 +5,18 @@ from __future__ import annotations
 import json
 import uuid
 from datetime import date, datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_tables import write_table
 from tests.comparison import rows_of
 from tideweir import Dataset
+from tideweir.operators import merge
 from tideweir.plans.loader import QUARANTINE
-from tideweir.streaming.loads import BAD_RESPONSES
+from tideweir.streaming.loads import BAD_RESPONSES, dedup_stream
 from tideweir.streaming.runner import StreamJob
 from tideweir.tracker import streams
 
@@ -48,6 +51,31 @@ def test_a_record_from_an_earlier_run_never_replaces_a_later_one(deliver):
     assert rows_of(dataset.read(QUARANTINE), "fetch_seq", "reason") == [(8, "bad_key")]
 
 
+def test_field_names_that_clash_across_batches_are_loaded(deliver):
+    deliver(streams.merge_issues, issue_payloads=[payload(1, ETag="a", _step=1, _added_by=2)])
+    dataset = deliver(streams.merge_issues, issue_payloads=[payload(2, id=2, etag="b", user__id=3, user={"id": 4})])
+    assert rows_of(dataset.read("issues"), "id", "ETag", "_step", "user__id") == [(1, "a", 1, None), (2, None, None, 4)]
+
+
+def test_a_small_batch_reads_only_its_own_ranges_and_leaves_no_steps_behind(spark, dataset, tmp_path, monkeypatch):
+    monkeypatch.setattr(merge, "NARROW_FROM_BYTES", 1)
+    with dataset.transaction() as transaction:
+        transaction.append("seen", spark.range(0, 100_000, 2, numPartitions=10), ["id"])
+    # The values of all files but the first and the last are overwritten, so reading any of them would fail.
+    for file in sorted(tmp_path.rglob("part-*.parquet"))[1:-1]:
+        with file.open("r+b") as content:
+            content.seek(4)
+            content.write(bytes(pq.read_metadata(file).row_group(0).column(0).total_compressed_size))
+        file.with_name(f".{file.name}.crc").unlink()
+
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    batch = spark.createDataFrame([(2,), (3,), (99_997,), (99_998,)], "id bigint")
+    dedup_stream(dataset, "seen", None, ["id"]).store_batch(batch, 0)
+    assert rows_of(dataset.load_report(), "table_name", "n_rows") == [("seen", 2)]
+    assert set(shared.iterdir()) == before
+
+
 def test_each_response_lands_once_in_its_resources_table(deliver):
     good = {"response_id": 1, "resource_name": "issues", "http_status": 200, "body": '[{"id":1},null]'}
     # A body that was cut off, made up for the test.

@@ -43,6 +43,14 @@ def test_load_model_compact_export_and_show(api, tmp_path, monkeypatch, capsys):
     assert "issues__labels: 1 rows, 0 missing, 0 extra" in printed and "HELLO" in printed
 
 
+def test_one_command_fetches_loads_models_and_publishes(api, spark, tmp_path, monkeypatch):
+    monkeypatch.setenv(cli.TOKEN_VARIABLE, TOKEN)
+    (tmp_path / "1_loud.table.sql").write_text("SELECT _issues_id, upper(body) AS text FROM issue_comments")
+    options = ["--source", SOURCE, "--base-url", BASE, "--run-date", "2024-07-08", "--models", str(tmp_path)]
+    assert cli.main(["sync", str(tmp_path), *options, "--to", f"{tmp_path}/out", "--no-tls", "--path-style"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/out/rest_api_data/loud.parquet").collect() == [(1, "HELLO")]
+
+
 def test_a_load_without_access_says_so_in_its_exit_code(api, tmp_path, monkeypatch):
     monkeypatch.delenv(cli.TOKEN_VARIABLE, raising=False)
     assert load(tmp_path) == 1

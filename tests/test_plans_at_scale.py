@@ -12,6 +12,7 @@ from tideweir.operators.merge import latest_per_key
 from tideweir.streaming.runner import StreamJob, read_landed
 from tideweir.tracker.audits import loads, stored
 from tideweir.tracker.fetching import cursors, requests, selection
+from tideweir.tracker.loading.loads import load_dataset
 from tideweir.tracker.marts import history, issues, people
 from tideweir.tracker.records import shaping
 
@@ -46,20 +47,19 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_cannot(hot_rows, how):
     assert "skew=true" in final_plan_of(lookup(hot_rows, summary, "key", how))
 
 
-def test_reading_a_table_splits_a_hot_parent(spark, hot_rows, dataset):
-    with dataset.transaction() as transaction:
-        transaction.append("children", hot_rows)
-        transaction.delete("children", spark.range(1, 9).toDF("key"))
-    assert "skew=true" in final_plan_of(dataset.read("children"))
-
-
-def test_small_merges_are_read_with_one_join_that_neither_shuffles_nor_blocks_pushdown(spark, dataset):
+def test_a_merged_table_is_read_by_a_plain_scan_with_pushdown(spark, dataset, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     with dataset.transaction() as transaction:
         for n_rows in (1000, 5, 6, 7):
             transaction.merge("t", spark.range(n_rows).selectExpr("id", "id AS wanted", "id AS unused"), ["id"])
     plan = plan_of(dataset.read("t").where("wanted = 3").select("id"))
-    assert plan.count("LeftAnti") == 1 and plan.count("EqualTo(wanted,3)") == 4
-    assert "hashpartitioning" not in plan and "unused" not in plan
+    assert plan.count("FileScan") == plan.count("EqualTo(wanted,3)") == 1
+    assert not re.search("Exchange|Join|unused", plan)
+
+
+def test_the_weekly_load_leaves_tables_that_are_read_without_a_shuffle(spark, awkward_dir, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert not re.search("Exchange|Join", plan_of(load_dataset(spark, awkward_dir)))
 
 
 def test_deduplication_shrinks_before_its_only_shuffle(hot_rows):

@@ -101,7 +101,7 @@ def test_only_passed_batches_are_written_for_loading(spark, data_root, tmp_path)
 
 def test_normalizing_without_a_schema_stores_every_scalar(run, expected):
     catalog, _ = run(shaping.normalize_any_resource)
-    own_columns = "^(_parent_fetch_seq|_pos.*|fetch_seq|run_no|repo_id|issue_number|fetched_at)$"
+    own_columns = "^(_parent_fetch_seq|_pos.*|.*_as_given|fetch_seq|run_no|repo_id|issue_number|fetched_at)$"
     stored = catalog.where(~catalog.column_name.rlike(own_columns)).selectExpr(
         "split(table_name, '__')[0] AS r", "n_filled"
     )

@@ -8,10 +8,11 @@ from tideweir.plans.models import Model, query, read_models, run_models
 from tideweir.session import build_session, configure
 from tideweir.sources.frames import land_rows
 from tideweir.sources.http import Client
+from tideweir.sources.replay import Recording
 from tideweir.sources.rest import IncompleteListing, dependent_scan, rest_scan
 from tideweir.sources.spec import Cursor, Parent, Resource, Source
 from tideweir.storage.dataset import Dataset
-from tideweir.storage.exports import ExportMismatch, export_tables, export_verified
+from tideweir.storage.exports import ExportMismatch, export_tables, export_verified, parquet_glob_scan
 from tideweir.storage.object_store import ObjectStore
 
 __all__ = [
@@ -25,6 +26,7 @@ __all__ = [
     "Model",
     "ObjectStore",
     "Parent",
+    "Recording",
     "Resource",
     "SchemaConflict",
     "Source",
@@ -36,6 +38,7 @@ __all__ = [
     "land_rows",
     "load_from_api",
     "load_responses",
+    "parquet_glob_scan",
     "query",
     "read_models",
     "rest_scan",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import sys
 import tomllib
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Sequence
@@ -14,13 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideweir.plans.api_load import UNLOADED, load_from_api, load_responses
+from tideweir.plans.flow import Flow
 from tideweir.plans.loader import Loader
 from tideweir.plans.models import query, read_models, run_models
 from tideweir.session import build_session
 from tideweir.sources.http import DEFAULT_CONNECTIONS, Client
+from tideweir.sources.replay import Recording
 from tideweir.sources.spec import Source
 from tideweir.storage.dataset import DEFAULT_DATASET, Dataset
-from tideweir.storage.exports import audit_exports, export_tables
+from tideweir.storage.exports import ExportMismatch, export_tables
 from tideweir.storage.object_store import ObjectStore
 from tideweir.tracker import streams
 
@@ -32,27 +35,56 @@ _ROWS_SHOWN = 100
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit code is 1 if a load left scopes out or an export differs from its table."""
     args = _parser().parse_args(argv)
-    return 0 if args.command(build_session(), args) else 1
+    try:
+        return 0 if args.command(build_session(), args) else 1
+    except ExportMismatch as mismatch:
+        print(mismatch, file=sys.stderr)
+        return 1
+
+
+def _sync(spark: SparkSession, args: Namespace) -> bool:
+    loader = _loader(spark, args)
+    last_run = loader.dataset.progress(loader.source.name)
+    flow = Flow(loader, read_models(args.models), args.to, _store(args))
+    for table in flow.from_api(*_api(spark, loader.source, args)):
+        print(f"{table}: verified and published")
+    return _report(loader, last_run)
 
 
 def _load(spark: SparkSession, args: Namespace) -> bool:
-    source = Source.from_config(tomllib.loads(args.source.read_text(encoding="utf-8")))
-    dataset = Dataset(spark, args.location, args.dataset)
-    loader, last_run = Loader(source, dataset, args.run_date), dataset.progress(source.name)
+    loader = _loader(spark, args)
+    last_run = loader.dataset.progress(loader.source.name)
     if args.landed:
-        loader.load_runs({r.name: spark.read.parquet(f"{args.landed}/{r.name}") for r in source.resources})
+        loader.load_runs({r.name: spark.read.parquet(f"{args.landed}/{r.name}") for r in loader.source.resources})
     elif args.responses:
         load_responses(loader, loader.next_run_no, spark.read.parquet(args.responses))
     else:
-        one_scope = spark.range(1).select(F.col("id").alias(source.scope), F.lit(args.base_url).alias("base_url"))
-        client = Client(
-            token=os.environ.get(TOKEN_VARIABLE),
-            max_connections=args.max_connections,
-            requests_per_second=args.requests_per_second,
-        )
-        load_from_api(loader, spark.read.parquet(args.scopes) if args.scopes else one_scope, client)
-
-    report = dataset.load_report().where(F.col("writer") == source.name)
+        load_from_api(loader, *_api(spark, loader.source, args))
+    return _report(loader, last_run)
+
+
+def _loader(spark: SparkSession, args: Namespace) -> Loader:
+    source = Source.from_config(tomllib.loads(args.source.read_text(encoding="utf-8")))
+    return Loader(source, Dataset(spark, args.location, args.dataset), args.run_date)
+
+
+def _api(spark: SparkSession, source: Source, args: Namespace) -> tuple[DataFrame, Client | Recording]:
+    """The scopes to fetch, and what answers their requests."""
+    one_scope = spark.range(1).select(F.col("id").alias(source.scope), F.lit(args.base_url).alias("base_url"))
+    scopes = spark.read.parquet(args.scopes) if args.scopes else one_scope
+    if args.replay:
+        return scopes, Recording.of(spark.read.parquet(args.replay))
+    pace = {"max_connections": args.max_connections, "requests_per_second": args.requests_per_second}
+    return scopes, Client(token=os.environ.get(TOKEN_VARIABLE), **pace)
+
+
+def _store(args: Namespace) -> ObjectStore:
+    return ObjectStore.from_environment(use_tls=args.tls, path_style=args.path_style)
+
+
+def _report(loader: Loader, last_run: int | None) -> bool:
+    """Print what the runs after ``last_run`` have loaded, and tell whether they covered every scope."""
+    report = loader.dataset.load_report().where(F.col("writer") == loader.source.name)
     report = report if last_run is None else report.where(F.col("run_no") > last_run)
     _print(report.orderBy("run_no", "table_name"))
     return report.where((F.col("table_name") == UNLOADED) & (F.col("n_rows") > 0)).isEmpty()
@@ -66,12 +98,9 @@ def _models(spark: SparkSession, args: Namespace) -> bool:
 def _export(spark: SparkSession, args: Namespace) -> bool:
     dataset = _existing_dataset(spark, args)
     tables = {name: dataset.read(name) for name in args.table or dataset.tables}
-    store = ObjectStore.from_environment(use_tls=args.tls, path_style=args.path_style)
-    export_tables(tables, args.to, dataset.name, store)
-    audits = audit_exports(tables, args.to, dataset.name, store).collect()
-    for audit in audits:
+    for audit in export_tables(tables, args.to, dataset.name, _store(args)).collect():
         print(f"{audit.table_name}: {audit.n_rows} rows, {audit.n_missing} missing, {audit.n_extra} extra")
-    return not any(audit.n_missing or audit.n_extra for audit in audits)
+    return True
 
 
 def _compact(spark: SparkSession, args: Namespace) -> bool:
@@ -129,29 +158,27 @@ def _parser() -> ArgumentParser:
     on_dataset = ArgumentParser(add_help=False)
     on_dataset.add_argument("location", help="the folder that holds the dataset")
     on_dataset.add_argument("--dataset", default=DEFAULT_DATASET)
+    to_store = ArgumentParser(add_help=False)
+    to_store.add_argument("--to", required=True, help="a folder or an s3:// location")
+    to_store.add_argument("--tls", action=BooleanOptionalAction)
+    to_store.add_argument("--path-style", action=BooleanOptionalAction)
+
+    sync = commands.add_parser("sync", parents=[on_dataset, to_store], help="fetch, load, run models and export them")
+    sync.set_defaults(command=_sync)
+    sync.add_argument("--models", type=Path, required=True, help="a folder of SQL models; its tables are exported")
+    _add_source_arguments(sync, may_be_fetched_earlier=False)
 
     load = commands.add_parser("load", parents=[on_dataset], help=f"load a source; the token is ${TOKEN_VARIABLE}")
     load.set_defaults(command=_load)
-    load.add_argument("--source", type=Path, required=True, help="the source's description, in TOML")
-    origin = load.add_mutually_exclusive_group(required=True)
-    origin.add_argument("--base-url", help="fetch from this one API root")
-    origin.add_argument("--scopes", help="fetch from the base_url of every row of this Parquet table")
-    origin.add_argument("--responses", help="load this Parquet log of recorded responses")
-    origin.add_argument("--landed", help="load the landed records in <folder>/<resource>")
-    load.add_argument("--run-date", type=date.fromisoformat, default=datetime.now(timezone.utc).date())
-    load.add_argument("--max-connections", type=int, default=DEFAULT_CONNECTIONS)
-    load.add_argument("--requests-per-second", type=float)
+    _add_source_arguments(load, may_be_fetched_earlier=True)
 
     models = commands.add_parser("models", parents=[on_dataset], help="run a folder of SQL models")
     models.set_defaults(command=_models)
     models.add_argument("folder", type=Path)
 
-    export = commands.add_parser("export", parents=[on_dataset], help="export tables as Parquet and verify them")
+    export = commands.add_parser("export", parents=[on_dataset, to_store], help="export tables as verified Parquet")
     export.set_defaults(command=_export)
-    export.add_argument("--to", required=True, help="a folder or an s3:// location")
     export.add_argument("--table", action="append", help="may be repeated; all tables if not given")
-    export.add_argument("--tls", action=BooleanOptionalAction)
-    export.add_argument("--path-style", action=BooleanOptionalAction)
 
     compact = commands.add_parser("compact", parents=[on_dataset], help="rewrite tables as one folder each")
     compact.set_defaults(command=_compact)
@@ -173,3 +200,17 @@ def _parser() -> ArgumentParser:
     stream.add_argument("folders", nargs="+", help="where the job's input files land")
     stream.add_argument("--every", help='keep running at an interval such as "5 minutes" instead of stopping')
     return parser
+
+
+def _add_source_arguments(command: ArgumentParser, may_be_fetched_earlier: bool) -> None:
+    command.add_argument("--source", type=Path, required=True, help="the source's description, in TOML")
+    origin = command.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--base-url", help="fetch from this one API root")
+    origin.add_argument("--scopes", help="fetch from the base_url of every row of this Parquet table")
+    if may_be_fetched_earlier:
+        origin.add_argument("--responses", help="load this Parquet log of responses by listing and page")
+        origin.add_argument("--landed", help="load the landed records in <folder>/<resource>")
+    command.add_argument("--replay", help="answer the requests from this Parquet log of responses by URL")
+    command.add_argument("--run-date", type=date.fromisoformat, default=datetime.now(timezone.utc).date())
+    command.add_argument("--max-connections", type=int, default=DEFAULT_CONNECTIONS)
+    command.add_argument("--requests-per-second", type=float)

@@ -30,6 +30,11 @@ def parse_time(column: str) -> Column:
     return F.expr(parse_time_sql(quoted(column)))
 
 
+def format_time_sql(moment: str) -> str:
+    """SQL that writes a UTC timestamp like ``2024-07-08T06:00:00Z``, with its fraction if it has one."""
+    return f"concat(replace(string({moment}), ' ', 'T'), 'Z')"
+
+
 def format_time(moment: Column, *, whole_seconds: bool = False) -> Column:
     """Write a UTC timestamp like ``2024-07-08T06:00:00Z``, with its fraction unless ``whole_seconds``."""
     text = F.translate(moment.cast("string"), " ", "T")

@@ -44,6 +44,27 @@ def with_start_value(rows: DataFrame, saves: DataFrame | None, scope: str, initi
     )
 
 
+def repaired_cursors(
+    scopes: DataFrame, saves: DataFrame, stored: DataFrame, scope: str, cursor: str, initial: datetime
+) -> DataFrame:
+    """Per scope: its ``saved_cursor_at``, the ``stored_high_at`` of its records, and a ``cursor_at`` that is safe.
+
+    No cursor may lie beyond the stored records, or beyond ``initial`` if there are none, and none moves forward.
+    ``cursor_action`` is ``kept`` or ``rewound`` for a saved cursor, and else ``rebuilt`` or ``initial``.
+    """
+    saved = cursor_high_water(saves, scope, "cursor_at").toDF(scope, "saved_cursor_at")
+    reached = cursor_high_water(stored, scope, cursor).toDF(scope, "stored_high_at")
+    limit = F.coalesce("stored_high_at", utc(initial))
+    action = (
+        F.when(F.col("saved_cursor_at") <= limit, "kept")
+        .when(F.isnotnull("saved_cursor_at"), "rewound")
+        .when(F.isnotnull("stored_high_at"), "rebuilt")
+        .otherwise("initial")
+    )
+    found = scopes.select(scope).distinct().join(saved, scope, "left").join(reached, scope, "left")
+    return found.withColumns({"cursor_at": F.least("saved_cursor_at", limit), "cursor_action": action})
+
+
 def cursor_by_run(records: DataFrame, saves: DataFrame, scope: str, cursor: str, initial: datetime) -> DataFrame:
     """Each scope's ``start_value`` and ``end_value`` for every ``run_no`` in which it has records.
 

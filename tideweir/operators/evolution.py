@@ -1,15 +1,27 @@
-"""Schema evolution: columns are added and widened, and never dropped."""
+"""Schema evolution: columns are added and widened, never dropped, and no value is lost by it.
+
+Where a column's type doesn't tell what a value was, its text is kept in a column ``<name>_as_given``:
+
+* beside a double, the digits of an integer;
+* beside a string, a number or boolean that became that string;
+* beside a timestamp, a spelling other than the usual one in UTC.
+
+For all other values that column is null. So it makes no difference when, or in how many steps, rows are widened.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tideweir.functions.text import quoted
-from tideweir.functions.times import format_time
+from tideweir.functions.times import format_time_sql, parse_time_sql
+from tideweir.operators.projections import as_schema
+
+AS_GIVEN = "_as_given"
 
 
 class SchemaConflict(ValueError):
@@ -25,12 +37,14 @@ def require_distinct_names(names: Iterable[str]) -> None:
         seen[name.lower()] = name
 
 
-def common_schema(stored: T.StructType, incoming: T.StructType, key: Sequence[str] = ()) -> T.StructType:
+def common_schema(
+    stored: T.StructType, incoming: T.StructType, key: Sequence[str] = (), *, is_nested: bool = False
+) -> T.StructType:
     """The schema that holds both: the stored columns, widened where needed, then the new ones.
 
     Integer meeting decimal gives double, two kinds of timestamp give UTC, and any other two scalar
     types give string. Scalar meeting nested data, or a change to a ``key`` column's type, raises
-    :class:`SchemaConflict`.
+    :class:`SchemaConflict`. Top-level columns get an ``_as_given`` column where they need one.
     """
     types = {field.name: field.dataType for field in stored}
     for field in incoming:
@@ -40,6 +54,8 @@ def common_schema(stored: T.StructType, incoming: T.StructType, key: Sequence[st
                 f"key {field.name} would change from {before.simpleString()} to {field.dataType.simpleString()}"
             )
         types[field.name] = _common_type(field.name, before, field.dataType)
+        if any(_is_disguised(own, types[field.name]) for own in (before, field.dataType)) and not is_nested:
+            types.setdefault(field.name + AS_GIVEN, T.StringType())
     require_distinct_names(types)
     return T.StructType([T.StructField(name, data_type) for name, data_type in types.items()])
 
@@ -47,7 +63,7 @@ def common_schema(stored: T.StructType, incoming: T.StructType, key: Sequence[st
 def _common_type(name: str, stored: T.DataType, incoming: T.DataType) -> T.DataType:
     match stored, incoming:
         case T.StructType(), T.StructType():
-            return common_schema(stored, incoming)
+            return common_schema(stored, incoming, is_nested=True)
         case T.ArrayType(), T.ArrayType():
             return T.ArrayType(_common_type(name, stored.elementType, incoming.elementType))
         case T.MapType(), T.MapType() if stored.keyType == incoming.keyType:
@@ -67,14 +83,73 @@ def _common_type(name: str, stored: T.DataType, incoming: T.DataType) -> T.DataT
     raise SchemaConflict(f"column {name} holds {stored.simpleString()} and cannot take {incoming.simpleString()}")
 
 
+def _is_disguised(own: T.DataType, widened: T.DataType) -> bool:
+    """Whether values of type ``own`` would pass for another kind of value in a column of type ``widened``."""
+    return own != widened and isinstance(own, T.NumericType | T.BooleanType) and not isinstance(widened, T.LongType)
+
+
+def _text_sql(name: str, types: Mapping[str, T.DataType]) -> str:
+    """SQL for the text that each value of a scalar column was given as."""
+    is_time = isinstance(types[name], T.TimestampType | T.TimestampNTZType)
+    text = format_time_sql(quoted(name)) if is_time else f"string({quoted(name)})"
+    return f"coalesce({quoted(name + AS_GIVEN)}, {text})" if name + AS_GIVEN in types else text
+
+
 def widen_to(rows: DataFrame, schema: T.StructType) -> DataFrame:
-    """Give ``rows`` a schema made by :func:`common_schema`; a time that becomes text stays RFC 3339."""
-    times_as_text = {
-        field.name: format_time(F.col(quoted(field.name)))
-        for field in rows.schema
-        if (field.dataType, schema[field.name].dataType) == (T.TimestampNTZType(), T.StringType())
-    }
-    return (rows.withColumns(times_as_text) if times_as_text else rows).to(schema)
+    """Give ``rows`` a schema made by :func:`common_schema`."""
+    types, changed = {field.name: field.dataType for field in rows.schema}, {}
+    if list(types.items()) == [(field.name, field.dataType) for field in schema]:
+        return rows
+    for field in schema:
+        if (own := types.get(field.name, field.dataType)) != field.dataType:
+            if field.dataType == T.StringType():
+                changed |= {field.name: _text_sql(field.name, types), field.name + AS_GIVEN: "string(NULL)"}
+            if _is_disguised(own, field.dataType):
+                changed[field.name + AS_GIVEN] = _text_sql(field.name, types)
+    if changed:
+        columns = {name: quoted(name) for name in types} | changed
+        rows = rows.selectExpr(*columns.values()).toDF(*columns)
+    return rows.to(schema)
+
+
+def select_as(rows: DataFrame, schema: T.StructType | str, as_text: Sequence[str] = ()) -> DataFrame:
+    """A fixed view of a table whose columns follow the data.
+
+    Each value is read by what it was when it came, however its column has been widened since: one of
+    another kind than wanted is null, and so is a column that the table lacks so far. Only the string
+    columns named in ``as_text`` take numbers and booleans too.
+    """
+    types, columns = {field.name: field.dataType for field in rows.schema}, []
+    for field in as_schema(schema):
+        if field.name not in types:
+            sql = "NULL"
+        elif field.name in as_text:
+            sql = _text_sql(field.name, types)
+        else:
+            sql = _strict_sql(field.name, types, field.dataType)
+        columns.append(F.expr(sql).try_cast(field.dataType))
+    return rows.select(*columns).toDF(*as_schema(schema).names)
+
+
+def _strict_sql(name: str, types: Mapping[str, T.DataType], wanted: T.DataType) -> str:
+    """SQL whose cast to ``wanted`` gives the column's values of that kind, and null for the others."""
+    value, given = quoted(name), quoted(name + AS_GIVEN) if name + AS_GIVEN in types else "string(NULL)"
+    match types[name], wanted:
+        case T.StringType(), T.StringType():
+            return f"if({given} IS NULL, {value}, NULL)"
+        case T.StringType(), T.BooleanType():
+            return f"if({given} IN ('true', 'false'), {given}, NULL)"
+        case T.StringType(), T.TimestampNTZType():
+            return parse_time_sql(value)
+        case (T.StringType(), T.NumericType()) | (T.FractionalType(), T.IntegralType()):
+            return given
+        case T.TimestampType() | T.TimestampNTZType(), T.StringType():
+            return _text_sql(name, types)
+        case (T.NumericType(), T.NumericType()) | (T.BooleanType(), T.BooleanType()):
+            return value
+        case (T.NumericType() | T.BooleanType(), _) | (_, T.NumericType() | T.BooleanType()):
+            return "NULL"
+    return value
 
 
 def evolve_schema(target: DataFrame, batch: DataFrame, key: Sequence[str] = ()) -> DataFrame:

@@ -1,9 +1,13 @@
-"""Schema inference over every record, with no sampling and no limit on depth."""
+"""Schema inference over every record, with no sampling.
+
+The fields are counted by a Spark aggregation, and only as many as a table can hold reach the driver. Where
+records use data as field names, or nest without end, the commonest fields get columns and each record that has
+others is also kept whole. So no record can stop a load, and nothing of one is lost.
+"""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -11,31 +15,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tideweir.functions.json import JsonValue, TypedValue, from_json_sql, value_of
-from tideweir.operators.evolution import SchemaConflict
-from tideweir.operators.profiling import count_leaves
+from tideweir.functions.json import JsonValue, from_json_sql, json_type_sql
+from tideweir.functions.text import sql_string
+from tideweir.operators.joins import lookup
+from tideweir.operators.naming import SEPARATOR
+from tideweir.operators.profiling import count_leaves, count_upper_leaves
 from tideweir.operators.projections import with_computed
 
-# More paths than this mean that data is used as field names, which no table can hold.
-MAX_PATHS = 20_000
+# The columns that a resource's tables grow to, all together, and the deepest path that gets one.
+MAX_COLUMNS = 2_000
+MAX_DEPTH = 50
+
+# Holds the JSON text of each record that has a field without a column.
+WHOLE_RECORD = "_whole_record"
+
+CONTAINER_KINDS = {"object", "array"}
+TIME_KINDS = {"time", "respelled time"}
+TEXT_KINDS = {*TIME_KINDS, "string"}
 
 # The JSON types that each column type holds; the first that fits is chosen. A time is an RFC 3339 string.
 _KINDS_BY_TYPE = {
     T.LongType(): {"integer"},
     T.DoubleType(): {"integer", "decimal"},
     T.BooleanType(): {"boolean"},
-    T.TimestampNTZType(): {"time"},
-    T.StringType(): {"time", "string"},
-}
-_KIND_BY_TYPE_NAME = {
-    "long": "integer",
-    "decimal": "decimal",
-    "double": "decimal",
-    "boolean": "boolean",
-    "string": "string",
-    "struct": "object",
-    "array": "array",
-    "variant": "mixed",
+    T.TimestampNTZType(): TIME_KINDS,
+    T.StringType(): TEXT_KINDS,
 }
 
 # Field names, with None for a step into an array.
@@ -46,18 +50,20 @@ Path = tuple[str | None, ...]
 class Shape:
     """What was seen at one place of the records: the JSON types other than null, and the shapes below it.
 
-    ``declared`` is the scalar type that the user has fixed for the place, if any.
+    ``declared`` is the scalar type that the user has fixed for the place, if any. The shape of whole
+    records ``is_partial`` if some of their fields have been left out of it.
     """
 
     kinds: set[str] = field(default_factory=set)
     fields: dict[str, Shape] = field(default_factory=dict)
     element: Shape | None = None
     declared: T.DataType | None = None
+    is_partial: bool = False
 
     @property
     def scalar_type(self) -> T.DataType | None:
         """The column type for the scalars here, if any. Types that have nothing in common become text."""
-        kinds = self.kinds - {"object", "array"}
+        kinds = self.kinds - CONTAINER_KINDS
         if self.declared or not kinds:
             return self.declared
         return next((data_type for data_type, fitting in _KINDS_BY_TYPE.items() if kinds <= fitting), T.StringType())
@@ -68,11 +74,12 @@ class Shape:
         return self.scalar_type in _KINDS_BY_TYPE and self.kinds <= _KINDS_BY_TYPE[self.scalar_type]
 
     def parse_type(self) -> T.DataType:
-        """The type that ``from_json`` can give every value here without a fault; a variant if there is no other."""
-        n_forms = len(self.kinds & {"object", "array"}) + bool(self.scalar_type)
+        """The type in which ``from_json`` gives every value here as what it is; a variant if there is no other."""
+        n_forms = len(self.kinds & CONTAINER_KINDS) + bool(self.scalar_type)
         has_case_twins = len({name.lower() for name in self.fields}) < len(self.fields)
-        is_text = self.scalar_type == T.TimestampNTZType() and self.kinds <= {"time", "string"}
-        if n_forms > 1 or has_case_twins or (self.declared and not self.all_fit and not is_text):
+        is_text = self.scalar_type in (T.TimestampNTZType(), T.StringType()) and self.kinds <= TEXT_KINDS
+        is_mixed = not is_text and (not self.all_fit if self.declared else len(self.kinds) > 1)
+        if n_forms > 1 or has_case_twins or is_mixed or self.is_partial:
             return T.VariantType()
         if "object" in self.kinds:
             return T.StructType([T.StructField(name, shape.parse_type()) for name, shape in self.fields.items()])
@@ -95,88 +102,95 @@ class Shape:
         for step, shape in below.items():
             yield from shape.places((*path, step))
 
-    def add(self, data_type: T.DataType, *, is_declared: bool) -> None:
-        """Take in a type that the user has declared or that Spark has found."""
+    def declare(self, data_type: T.DataType) -> None:
+        """Take in a type that the user has fixed."""
         if isinstance(data_type, T.StructType):
             self.kinds.add("object")
             for member in data_type:
-                self.below(member.name).add(member.dataType, is_declared=is_declared)
+                self.below(member.name).declare(member.dataType)
         elif isinstance(data_type, T.ArrayType):
-            self.below(None).add(data_type.elementType, is_declared=is_declared)
-        elif is_declared:
+            self.below(None).declare(data_type.elementType)
+        else:
             self.declared = data_type
-        elif data_type != T.NullType():
-            self.kinds.add(_KIND_BY_TYPE_NAME[data_type.typeName()])
 
 
-def infer_shape(objects: DataFrame, declared: T.StructType) -> Shape:
+def as_variants(objects: DataFrame) -> DataFrame:
+    """The well-formed JSON in ``payload`` as the VARIANT column ``record``."""
+    return objects.selectExpr(f"{from_json_sql('payload', T.VariantType(), mode='FAILFAST')} AS record")
+
+
+def infer_shape(objects: DataFrame, declared: T.StructType, stored: Collection[str] = ()) -> Shape:
     """The shape of the JSON objects in ``payload``, with the ``declared`` fields first.
 
-    One scan merges the types of all records. Only fields whose records disagree about their type
-    are then walked value by value. Times count as strings until :func:`mark_times` has run.
+    ``stored`` are the flattened paths that have a column already; these and the declared ones always keep it.
+    Usually one scan finds all types and times. Only very deep or varied records are scanned again.
     """
-    shape = Shape()
-    shape.add(declared, is_declared=True)
-    shape.add(_merged_type(objects), is_declared=False)
-    _resolve_mixed(objects, shape)
-    if sum(1 for _ in shape.places()) > MAX_PATHS:
-        raise SchemaConflict(f"the records have more than {MAX_PATHS} different field paths")
+    shape, records = Shape(), as_variants(objects)
+    shape.declare(declared)
+    known = {*stored, *(_flattened(path) for path, _ in shape.places())}
+    n_free = max(MAX_COLUMNS - len(known), 0)
+
+    counts = count_upper_leaves(records, tells_times=True).limit(4 * MAX_COLUMNS).collect()
+    leaves = [(tuple(row.path), [row.json_type]) for row in counts]
+    is_whole = len(counts) < 4 * MAX_COLUMNS and not any(row.is_cut_off for row in counts)
+    if not is_whole or len({path for path, _ in leaves if _flattened(path) not in known}) > n_free:
+        leaves, shape.is_partial = _commonest_leaves(records, known, n_free)
+    for path, kinds in sorted(leaves, key=lambda leaf: [step or "" for step in leaf[0]]):
+        reduce(Shape.below, path, shape).kinds.update(set(kinds) - {"null"})
     return shape
 
 
-def _merged_type(objects: DataFrame) -> T.DataType:
-    record = from_json_sql("payload", T.VariantType(), mode="FAILFAST")
-    context, setting = objects.sparkSession.sparkContext, "spark.sql.caseSensitive"
-    before = context.getLocalProperty(setting)
-    # Otherwise the tasks of this job would merge {"a": 1} and {"A": 2} into one field.
-    context.setLocalProperty(setting, "true")
-    try:
-        [(merged,)] = objects.selectExpr(f"schema_of_variant_agg({record})").collect()
-    finally:
-        context.setLocalProperty(setting, before)
-    return T.DataType.fromDDL(re.sub(r"(`[^`]*`)|OBJECT<", lambda match: match[1] or "STRUCT<", merged))
-
-
-def _resolve_mixed(objects: DataFrame, shape: Shape) -> None:
-    mixed = [(path, place) for path, place in shape.places() if "mixed" in place.kinds and not place.declared]
-    if not mixed:
-        return
-    fields = T.StructType([T.StructField(name, T.VariantType()) for name in sorted({path[0] for path, _ in mixed})])
-    records = objects.selectExpr(f"to_variant_object({from_json_sql('payload', fields)}) AS record")
-    leaves = count_leaves(records).groupBy("path").agg(F.collect_set("json_type")).orderBy("path")
-    for path, json_types in leaves.take(MAX_PATHS + 1):
-        reduce(Shape.below, path, shape).kinds.update(set(json_types) - {"null"})
-    for _, place in mixed:
-        place.kinds.remove("mixed")
+def _flattened(path: Path) -> str:
+    return SEPARATOR.join(step for step in path if step is not None)
+
+
+def _commonest_leaves(records: DataFrame, known: set[str], n_free: int) -> tuple[list[tuple[Path, list[str]]], bool]:
+    """The known paths and up to ``n_free`` others, each with its JSON types, and whether any was left out.
+
+    A path ranks by its values per sibling, so the keys of a huge object come after even rare ordinary fields.
+    """
+    leaves = (
+        count_leaves(records, tells_times=True, max_depth=MAX_DEPTH)
+        .groupBy("path")
+        .agg(F.collect_set("json_type").alias("kinds"), F.sum("n_values").alias("n_values"))
+    )
+    steps = leaves.selectExpr("*", "posexplode(path) AS (level, step)").withColumn("place", F.slice("path", 1, "level"))
+    widths = steps.groupBy("place").agg(F.count_distinct("step").alias("width"))
+    is_known = F.concat_ws(SEPARATOR, "path").isin(sorted(known))
+    ranked = (
+        lookup(steps, widths, "place")
+        .groupBy("path", "kinds", "n_values", is_known.alias("is_known"))
+        .agg(F.expr("n_values / max(width) AS weight"))
+        .orderBy(F.desc("is_known"), F.desc("weight"))
+        .limit(2 * len(known) + n_free + 1)
+        .collect()
+    )
+    new = [leaf for leaf in ranked if not leaf.is_known]
+    # Paths of equal weight get columns all or not at all.
+    kept = [leaf for leaf in ranked if leaf.is_known or len(new) <= n_free or leaf.weight > new[n_free].weight]
+    is_partial = len(new) > n_free or len(ranked) > 2 * len(known) + n_free
+    is_too_deep = any(len(leaf.path) >= MAX_DEPTH for leaf in kept)
+    return [(tuple(leaf.path), leaf.kinds) for leaf in kept], is_partial or is_too_deep
 
 
 def parse_by_shape(objects: DataFrame, shape: Shape) -> DataFrame:
-    """Replace ``payload`` by ``_record``, which holds all of it as :meth:`Shape.parse_type`."""
-    return with_computed(objects, [("_record", from_json_sql("payload", shape.parse_type()))]).drop("payload")
-
-
-def mark_times(parsed: DataFrame, shape: Shape, is_known_text: Callable[[Path], bool] = lambda path: False) -> None:
-    """Scan the output of :func:`parse_by_shape`, and mark the places at which every string is an RFC 3339 time."""
-    candidates = [
-        (path, place)
-        for path, place in shape.places()
-        if place.kinds - {"object", "array"} == {"string"}
-        and place.declared in (None, T.TimestampNTZType())
-        and not is_known_text(path)
-    ]
-    record = value_of("_record", shape.parse_type())
-    checks = [f"bool_or({_has_other_text(record, path)})" for path, _ in candidates]
-    # The count makes this a scan even without candidates, which is what fills a cache of the rows.
-    [verdicts] = parsed.selectExpr(*checks, "count(*)").collect()
-    for (_, place), has_other_text in zip(candidates, verdicts):
-        if not has_other_text:
-            place.kinds = place.kinds - {"string"} | {"time"}
-
-
-def _has_other_text(value: TypedValue | JsonValue, path: Path) -> str:
-    """SQL that tells whether any string at ``path`` is no time."""
-    if not path:
-        return f"({value.read(T.StringType())} IS NOT NULL AND {value.read(T.TimestampNTZType())} IS NULL)"
-    if path[0] is None:
-        return f"array_contains({value.map_elements(lambda element: _has_other_text(element, path[1:]))}, true)"
-    return _has_other_text(value[path[0]], path[1:])
+    """Replace ``payload`` by ``_record`` of :meth:`Shape.parse_type`; a partial shape adds :data:`WHOLE_RECORD`."""
+    parsed = with_computed(objects, [("_record", from_json_sql("payload", shape.parse_type()))])
+    if shape.is_partial:
+        whole = f"CASE WHEN {_exceeds_sql(JsonValue('_record'), shape)} THEN payload END"
+        parsed = parsed.withColumn(WHOLE_RECORD, F.expr(whole))
+    return parsed.drop("payload")
+
+
+def _exceeds_sql(value: JsonValue, shape: Shape) -> str:
+    """SQL that tells whether ``value`` holds anything that ``shape`` lacks."""
+    kinds = {"null", *("string" if kind in TEXT_KINDS else kind for kind in shape.kinds)}
+    tests = [f"{json_type_sql(value.type_tag())} NOT IN ({', '.join(map(sql_string, sorted(kinds)))})"]
+    if "object" in kinds and not shape.declared:
+        names = f"cast(array({', '.join(map(sql_string, shape.fields))}) AS array<string>)"
+        tests.append(f"size(array_except(map_keys({value.cast('map<string, variant>')}), {names})) > 0")
+        tests += [_exceeds_sql(value[name], below) for name, below in shape.fields.items()]
+    if "array" in kinds and not shape.declared:
+        elements = value.map_elements(lambda element: _exceeds_sql(element, shape.below(None)))
+        tests.append(f"array_contains({elements}, true)")
+    return f"array_contains(array({', '.join(tests)}), true)"

@@ -6,10 +6,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tideweir.functions.text import quoted
 from tideweir.operators.evolution import evolve_schema
 
+# A table this large is narrowed to at most this many ranges of a batch's keys before it is searched for them.
+NARROW_FROM_BYTES = 64 << 20
+MAX_KEY_RANGES = 256
+
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str], **aggregates: Column) -> DataFrame:
     """One whole row per key: the greatest by ``order_by``, where null sorts first.
@@ -44,22 +49,44 @@ def merge_upsert(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> Dat
     return evolve_schema(kept, require_key(batch, key), key)
 
 
+def near(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """At least the rows of ``stored`` that share their ``column`` with a row of ``batch``.
+
+    The batch's values are covered by a few ranges, which reach the Parquet scan. Of files in key order only
+    the pages within those ranges are read, so a small batch costs little however long the history is.
+    """
+    if int(str(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < NARROW_FROM_BYTES:
+        return stored
+    value, data_type = F.col(quoted(column)), batch.schema[column].dataType
+    if not isinstance(data_type, T.IntegralType | T.StringType):
+        return stored
+    bounds = [F.min(value), F.max(value)]
+    [(low, high)] = ranges = batch.agg(*bounds).collect()
+    if isinstance(low, int) and low < high:
+        width = (high - low) // MAX_KEY_RANGES + 1
+        ranges = batch.groupBy(F.expr(f"({quoted(column)} - {low}BD) div {width}")).agg(*bounds).collect()
+    tests = [value.between(*(F.lit(bound).cast(data_type) for bound in row[-2:])) for row in ranges]
+    while len(tests) > 1:
+        tests = [*tests[2:], tests[0] | tests[1]]
+    return stored.where(tests[0])
+
+
 def matching(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of ``stored`` whose key is in ``batch``.
+    """The rows of ``stored`` whose key is in ``batch``, which is read several times.
 
     Narrowing the large side first lets Spark broadcast a batch that it knows to be small, so the
-    table is scanned and not shuffled. A large batch gets an ordinary shuffled join.
+    table is scanned :func:`near` the keys and not shuffled. A large batch gets an ordinary shuffled join.
     """
-    return stored.join(batch.select(*map(quoted, key)), list(key), "left_semi")
+    return near(stored, batch, key[0]).join(batch.select(*map(quoted, key)), list(key), "left_semi")
 
 
 def unseen(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of ``batch`` whose key is not in ``stored``. ``batch`` is read twice."""
-    return batch.join(matching(stored.select(*map(quoted, key)), batch, key), list(key), "left_anti")
+    """The rows of ``batch`` whose key is not in ``stored``. ``batch`` is read several times."""
+    return batch.join(matching(stored, batch, key).select(*map(quoted, key)), list(key), "left_anti")
 
 
 def plan_merge(target: DataFrame, batch: DataFrame, key: Sequence[str], version: Sequence[str] = ()) -> DataFrame:
-    """Add ``merge_action`` to each batch row: ``inserted``, ``replaced`` or ``skipped``. ``batch`` is read twice.
+    """Add ``merge_action`` to each batch row: ``inserted``, ``replaced`` or ``skipped``.
 
     A row is skipped only if ``version`` columns are given and the stored row is greater by them.
     """

@@ -2,27 +2,33 @@
 
 from __future__ import annotations
 
-import zlib
-from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
 from functools import reduce
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tideweir.functions.json import JsonValue, TypedValue, json_type_sql, struct_sql, value_of
+from tideweir.functions.json import JsonValue, TypedValue, struct_sql, value_of
 from tideweir.functions.text import quoted
-from tideweir.operators.evolution import SchemaConflict, evolve_schema, require_distinct_names
-from tideweir.operators.inference import Path, Shape, infer_shape, mark_times, parse_by_shape
+from tideweir.functions.times import format_time_sql
+from tideweir.operators.evolution import AS_GIVEN, SchemaConflict, evolve_schema, require_distinct_names
+from tideweir.operators.inference import (
+    CONTAINER_KINDS,
+    TEXT_KINDS,
+    WHOLE_RECORD,
+    Shape,
+    as_variants,
+    infer_shape,
+    parse_by_shape,
+)
+from tideweir.operators.naming import SEPARATOR, FieldNames, enclosing_names
 from tideweir.operators.parsing import only_objects, with_fields
+from tideweir.operators.profiling import count_leaves
 from tideweir.operators.projections import as_schema
 from tideweir.session import cached
 
-SEPARATOR = "__"
-
 # Values that don't fit a declared column are kept as text under this prefix.
 UNREADABLE_PREFIX = "_unreadable_"
 
@@ -42,67 +48,88 @@ def json_to_rows(landed: DataFrame, schema: T.StructType | str | None = None) ->
         return with_fields(landed, schema).where("is_object").drop("is_object", "payload")
     objects = only_objects(landed)
     shape = infer_shape(objects, T.StructType())
-    parsed = parse_by_shape(objects, shape)
-    mark_times(parsed, shape)
-    return _apply_shape(parsed, shape)
+    return _apply_shape(objects, shape, FieldNames(will_flatten=False), "")
 
 
-def _apply_shape(parsed: DataFrame, shape: Shape) -> DataFrame:
-    """Replace ``_record`` by typed columns that keep every value seen in ``shape``.
+def _apply_shape(objects: DataFrame, shape: Shape, names: FieldNames, table: str) -> DataFrame:
+    """Replace ``payload`` by typed columns that keep every value seen in ``shape``.
 
     A field that has only ever been null has no type yet and gets no column. A field named like one
     of the row's own columns becomes ``record__<name>``.
     """
+    parsed = parse_by_shape(objects, shape)
     own = [name for name in parsed.columns if name != "_record"]
-    taken = {name.lower() for name in own}
-    members = _object_members(value_of("_record", shape.parse_type()), shape)
-    names = own + [f"record{SEPARATOR}{name}" if name.lower() in taken else name for name, _ in members]
-    require_distinct_names(names)
-    return parsed.selectExpr(*map(quoted, own), *(value for _, value in members)).toDF(*names)
-
-
-def _object_members(value: Value, shape: Shape) -> Members:
-    if shape.declared:
-        return []
-    spellings = Counter(name.lower() for name in shape.fields)
-    members = []
-    for name, below in shape.fields.items():
-        # Spark ignores the case of column names, so "Title" beside "title" gets a checksum of its spelling.
-        is_twin = spellings[name.lower()] > 1 and name != name.lower()
-        members += _field_members(f"{name}_{zlib.crc32(name.encode()):08x}" if is_twin else name, value[name], below)
-    return members
-
-
-def _field_members(name: str, value: Value, shape: Shape) -> Members:
-    """The columns of one field: a single one, unless its records disagree about its form."""
-    members = _scalar_and_array_members(name, value, shape)
-    nested = _object_members(value, shape)
-    if nested and not members:
-        return [(name, struct_sql(nested))]
-    return members + [(f"{name}{SEPARATOR}{inner}", sql) for inner, sql in nested]
-
-
-def _scalar_and_array_members(name: str, value: Value, shape: Shape) -> Members:
-    members = _scalar_members(name, value, shape) if shape.scalar_type else []
-    if "array" in shape.kinds and not shape.declared:
-        elements = value.map_elements(lambda element: _element_struct(element, shape.below(None)))
-        members.append((name + _ARRAY_MARK if members else name, elements))
-    return members
-
-
-def _element_struct(value: Value, shape: Shape) -> str:
-    own_name = "_value" if "value" in shape.fields else "value"
-    return struct_sql(_object_members(value, shape) + _scalar_and_array_members(own_name, value, shape))
+    members = _Columns(names, table, {*own, WHOLE_RECORD}).of_object(value_of("_record", shape.parse_type()), shape, table)
+    columns = [*((name, quoted(name)) for name in own), *members]
+    return parsed.selectExpr(*(sql for _, sql in columns)).toDF(*(name for name, _ in columns))
+
+
+class _Columns:
+    """Gives the names and the SQL of the columns for a value. A ``place`` is the full name of what holds them."""
+
+    def __init__(self, names: FieldNames, table: str, own: set[str]):
+        self._names, self._table, self._own = names, table, own
+
+    def of_object(self, value: Value, shape: Shape, place: str) -> Members:
+        if shape.declared:
+            return []
+
+        def precedence(field: str) -> tuple[bool, bool]:
+            return not any(below.declared for _, below in shape.fields[field].places()), field != field.lower()
+
+        moved = {field: f"record{SEPARATOR}{field}" for field in self._own} if place == self._table else {}
+        is_beside_own = place.lower() in (self._table.lower(), f"{self._table}{SEPARATOR}record".lower())
+        fields = sorted((field for field in shape.fields if field not in moved), key=precedence)
+        names = moved | self._names.choose(place, fields, self._own if is_beside_own else ())
+        return [
+            member
+            for field, below in shape.fields.items()
+            for member in self._of_field(names[field], value[field], below, place)
+        ]
+
+    def _of_field(self, name: str, value: Value, shape: Shape, place: str) -> Members:
+        """A single column, unless the records disagree about the field's form."""
+        members = self._of_scalars_and_arrays(name, value, shape, place)
+        nested = self.of_object(value, shape, place + SEPARATOR + name)
+        if nested and not members:
+            return [(name, struct_sql(nested))]
+        return members + [(f"{name}{SEPARATOR}{inner}", sql) for inner, sql in nested]
+
+    def _of_scalars_and_arrays(self, name: str, value: Value, shape: Shape, place: str) -> Members:
+        members = _scalar_members(name, value, shape) if shape.scalar_type else []
+        if "array" in shape.kinds and not shape.declared:
+            child, element = place + SEPARATOR + name, shape.below(None)
+            elements = value.map_elements(lambda item: struct_sql(self._of_element(item, element, child)))
+            members.append((name + _ARRAY_MARK if members else name, elements))
+        return members
+
+    def _of_element(self, value: Value, shape: Shape, place: str) -> Members:
+        members = self.of_object(value, shape, place)
+        own_name = "value" if "value" not in shape.fields and self._names.claim(place, "value") else "_value"
+        return members + self._of_scalars_and_arrays(own_name, value, shape, place)
 
 
 def _scalar_members(name: str, value: Value, shape: Shape) -> Members:
-    typed = value.read(shape.scalar_type)
-    as_text = value.cast("string") if isinstance(value, JsonValue) else value.sql
-    if shape.declared and not shape.all_fit:
-        return [(name, typed), (UNREADABLE_PREFIX + name, f"CASE WHEN {typed} IS NULL THEN {as_text} END")]
-    if isinstance(value, JsonValue) and shape.scalar_type == T.StringType():
-        return [(name, f"CASE WHEN {json_type_sql(value.type_tag())} NOT IN ('object', 'array') THEN {as_text} END")]
-    return [(name, typed)]
+    """A field's typed column and, if that doesn't tell all about each value, one that does."""
+    typed, kinds = value.read(shape.scalar_type), shape.kinds - CONTAINER_KINDS
+    text = value.cast("string") if isinstance(value, JsonValue) else value.sql
+    if shape.declared:
+        misfits = [] if shape.all_fit else [(UNREADABLE_PREFIX + name, f"CASE WHEN {typed} IS NULL THEN {text} END")]
+        return [(name, typed), *misfits]
+    match shape.scalar_type:
+        case T.TimestampNTZType() if "respelled time" in kinds:
+            given = f"CASE WHEN {format_time_sql(typed)} != {text} THEN {text} END"
+        case T.DoubleType() if "integer" in kinds:
+            given = f"string({value.read(T.LongType())})"
+        case T.StringType() if not kinds <= TEXT_KINDS:
+            # A variant writes 5.0 as 5, which would pass for an integer.
+            decimal = f"if(try_cast({text} AS bigint) IS NULL, {text}, concat({text}, '.0'))"
+            tag = value.type_tag()
+            given = f"CASE WHEN {tag} IN ('BI', 'BO') THEN {text} WHEN {tag} IN ('DE', 'DO') THEN {decimal} END"
+            typed = f"coalesce({typed}, {given})"
+        case _:
+            return [(name, typed)]
+    return [(name, typed), (name + AS_GIVEN, given)]
 
 
 def flatten_structs(rows: DataFrame, sep: str = SEPARATOR) -> DataFrame:
@@ -121,11 +148,11 @@ def flatten_structs(rows: DataFrame, sep: str = SEPARATOR) -> DataFrame:
 def record_schema(table: T.StructType, own_columns: Sequence[str] = ()) -> T.StructType:
     """The nested fields that flatten to a stored table's columns, for filling that table without inference.
 
-    ``own_columns``, and those that start with ``_``, come from no field.
+    ``own_columns``, and those that start with ``_`` or end in ``_as_given``, come from no field.
     """
     shape = Shape()
     for column in table:
-        if column.name not in own_columns and not column.name.startswith("_"):
+        if not (column.name in own_columns or column.name.startswith("_") or column.name.endswith(AS_GIVEN)):
             reduce(Shape.below, column.name.split(SEPARATOR), shape).declared = column.dataType
 
     def type_of(place: Shape) -> T.DataType:
@@ -137,9 +164,18 @@ def record_schema(table: T.StructType, own_columns: Sequence[str] = ()) -> T.Str
 
 def require_distinct_paths(landed: DataFrame) -> None:
     """Raise :class:`SchemaConflict` if any two field paths of the payloads would flatten to one column name."""
-    objects = only_objects(landed)
-    shape = infer_shape(objects, T.StructType())
-    flatten_structs(_apply_shape(parse_by_shape(objects, shape), shape))
+    # That takes a name that holds the separator or ends in part of it, and few texts could even spell one.
+    doubtful = only_objects(landed.where(r"""payload RLIKE r'__|_"|\\u005[fF]'"""))
+    if as_variants(doubtful).where("schema_of_variant(record) RLIKE '__|_`?:'").isEmpty():
+        return
+    leaves = count_leaves(as_variants(only_objects(landed)))
+    # An array is one column, whatever is in it.
+    n_steps = "array_position(array_append(transform(path, step -> step IS NULL), true), true) - 1"
+    columns = leaves.selectExpr(f"slice(path, 1, int({n_steps})) AS steps", "path", "json_type")
+    columns = columns.where("steps != path OR json_type NOT IN ('null', 'object')")
+    named = columns.groupBy(F.concat_ws(SEPARATOR, "steps").alias("name")).agg(F.count_distinct("steps").alias("n_paths"))
+    if shared := named.where("n_paths > 1").first():
+        raise SchemaConflict(f"{shared.n_paths} field paths would share the column {shared.name!r}")
 
 
 def _leaf_paths(schema: T.StructType) -> Iterator[tuple[str, ...]]:
@@ -162,8 +198,16 @@ def unnest_arrays(rows: DataFrame, table: str, key: Sequence[str]) -> dict[str,
     and one position per level: ``_pos``, ``_pos_2`` and so on. A null element keeps its row, and
     elements that are no objects go in a column ``value``. No row is shuffled.
     """
-    found = list(_split(flatten_structs(rows), table, {name: parent_column(name) for name in key}, depth=0))
+    found = _split_all(rows, table, key)
     require_distinct_names(name + _ARRAY_MARK * depth for name, depth, _ in found)
+    return _by_name(found)
+
+
+def _split_all(rows: DataFrame, table: str, key: Sequence[str]) -> list[tuple[str, int, DataFrame]]:
+    return list(_split(flatten_structs(rows), table, {name: parent_column(name) for name in key}, depth=0))
+
+
+def _by_name(found: Iterable[tuple[str, int, DataFrame]]) -> dict[str, DataFrame]:
     # Where "a" is an object in some records and an array in others, a.b[] and a[].b[] share a table.
     # The number of positions tells their rows apart.
     tables: dict[str, DataFrame] = {}
@@ -197,20 +241,17 @@ def normalized(
     """Turn the JSON objects in ``payload`` into a typed root table and its child tables.
 
     The schema is inferred. ``declared`` fixes the type of some fields and makes sure that they exist;
-    all other fields are kept as well. What is text in the ``stored`` tables is never taken for a time.
-    What the tables share is cached until the block ends, so they should be written inside it.
+    all other fields are kept as well, under names that agree with the ``stored`` tables. ``objects`` is
+    read twice, to infer and to parse. What several tables share is cached until the block ends, so they
+    should be written inside it.
     """
-    stored_types = _column_types(stored or {})
-
-    def is_stored_as_text(path: Path) -> bool:
-        return stored_types.get(_full_name(table, path)) == T.StringType()
-
-    with ExitStack() as until_written:
-        with cached(objects):
-            shape = infer_shape(objects, as_schema(declared))
-            parsed = until_written.enter_context(cached(parse_by_shape(objects, shape)))
-            mark_times(parsed, shape, is_stored_as_text)
-        yield unnest_arrays(_apply_shape(parsed, shape), table, key)
+    columns = _column_names(stored or {})
+    paths = [name.removeprefix(table + SEPARATOR) for name in columns]
+    shape = infer_shape(objects, as_schema(declared), {*paths, *(path.removesuffix("__value") for path in paths)})
+    typed = _apply_shape(objects, shape, FieldNames(columns), table)
+    found = _split_all(typed, table, key)
+    with cached(typed) if len(found) > 1 else nullcontext():
+        yield _by_name(found)
 
 
 def require_scalars_stay_scalar(stored: Mapping[str, T.StructType], batch: Mapping[str, T.StructType]) -> None:
@@ -218,25 +259,11 @@ def require_scalars_stay_scalar(stored: Mapping[str, T.StructType], batch: Mappi
 
     Both sides give the schemas of a root table and of its child tables.
     """
-    only_scalar = _column_types(stored).keys() - _nested_names(stored)
-    if reshaped := only_scalar & _nested_names(batch):
+    only_scalar = _column_names(stored) - enclosing_names(_column_names(stored))
+    if reshaped := only_scalar & enclosing_names(_column_names(batch)):
         raise SchemaConflict(f"nested data for scalar columns: {', '.join(sorted(reshaped))}")
 
 
-def _full_name(table: str, path: Path) -> str:
-    """``<table>__<column>`` for the scalars at ``path``. An element that is no object goes by ``value``."""
-    names = [table]
-    for step, below in pairwise((*path, None)):
-        if step is not None or below is None:
-            names.append("value" if step is None else step)
-    return SEPARATOR.join(names)
-
-
-def _column_types(schemas: Mapping[str, T.StructType]) -> dict[str, T.DataType]:
-    return {f"{table}{SEPARATOR}{field.name}": field.dataType for table in schemas for field in schemas[table]}
-
-
-def _nested_names(schemas: Mapping[str, T.StructType]) -> set[str]:
-    """The full names of the objects and arrays that the columns lie in."""
-    paths = [name.split(SEPARATOR) for name in _column_types(schemas)]
-    return {SEPARATOR.join(path[:n_steps]) for path in paths for n_steps in range(1, len(path))}
+def _column_names(schemas: Mapping[str, T.StructType]) -> set[str]:
+    """``<table>__<column>`` for every column."""
+    return {f"{table}{SEPARATOR}{field.name}" for table in schemas for field in schemas[table]}

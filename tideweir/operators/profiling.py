@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -9,43 +10,65 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideweir.functions.json import JsonValue, json_type_sql
+from tideweir.functions.times import format_time_sql, parse_time_sql
 from tideweir.session import checkpoint, materialize, materialize_measured
 
 # One scan descends this many levels. Deeper records are rare and cost a further scan.
 LEVELS_PER_SCAN = 5
 
+_KEYS = [f"key{level}" for level in range(1, LEVELS_PER_SCAN + 1)]
+_PATH = f"concat(prefix, slice(array({', '.join(_KEYS)}), 1, depth))"
 
-def count_leaves(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """How often each ``path`` below the VARIANT column ``record`` ends in each ``json_type``, at any depth.
+
+def count_leaves(
+    records: DataFrame, by: Sequence[str] = (), tells_times: bool = False, max_depth: float = math.inf
+) -> DataFrame:
+    """How often each ``path`` below the VARIANT column ``record`` ends in each ``json_type``.
 
     A path is an array of field names, with null for a step into an array. The first leaf of an
     object or array also stands for that container, so a leaf counts for its ancestors from level
     ``counts_from`` on. Values are counted in the task that parsed them; only counts are shuffled.
+
+    With ``tells_times``, RFC 3339 strings have the type ``time``, or ``respelled time`` if they aren't in the
+    usual UTC form. Scans stop at ``max_depth``, where objects and arrays then count as leaves.
     """
-    keys = [f"key{level}" for level in range(1, LEVELS_PER_SCAN + 1)]
-    path = f"concat(prefix, slice(array({', '.join(keys)}), 1, depth))"
-    values, scans = records.selectExpr(*by, "cast(array() AS array<string>) AS prefix", "record AS value"), []
+    values, scans = _roots(records, by), []
     while True:
         leaves = _descend(values, by)
-        counts = (
-            leaves.groupBy(*by, "prefix", *keys, "depth", "fork", F.expr(f"{JsonValue('leaf').type_tag()} AS tag"))
-            .count()
-            .selectExpr(
-                *by,
-                f"{path} AS path",
-                "size(prefix) + fork AS counts_from",
-                f"{json_type_sql('tag')} AS json_type",
-                "count AS n_values",
-                "depth",
-            )
-        )
-        is_cut_off = F.expr(f"depth = {LEVELS_PER_SCAN} AND json_type IN ('object', 'array')")
-        counts, measured = materialize_measured(counts, goes_deeper=F.bool_or(is_cut_off))
-        scans.append(counts.drop("depth"))
-        if not measured["goes_deeper"]:
+        counts, measured = materialize_measured(_count(leaves, by, tells_times), goes_deeper=F.bool_or("is_cut_off"))
+        scans.append(counts)
+        if not measured["goes_deeper"] or len(scans) * LEVELS_PER_SCAN >= max_depth:
             return reduce(DataFrame.union, scans)
         cut_off = leaves.where(f"depth = {LEVELS_PER_SCAN}")
-        values = checkpoint(cut_off.selectExpr(*by, f"{path} AS prefix", "leaf AS value"))
+        values = checkpoint(cut_off.selectExpr(*by, f"{_PATH} AS prefix", "leaf AS value"))
+
+
+def count_upper_leaves(records: DataFrame, tells_times: bool = False) -> DataFrame:
+    """The first scan of :func:`count_leaves`, not yet run. It is the whole result if no row ``is_cut_off``."""
+    return _count(_descend(_roots(records, ()), ()), (), tells_times)
+
+
+def _roots(records: DataFrame, by: Sequence[str]) -> DataFrame:
+    return records.selectExpr(*by, "cast(array() AS array<string>) AS prefix", "record AS value")
+
+
+def _count(leaves: DataFrame, by: Sequence[str], tells_times: bool) -> DataFrame:
+    tagged = leaves.selectExpr("*", f"{JsonValue('leaf').type_tag()} AS tag")
+    texts = tagged.selectExpr("*", f"CASE WHEN {tells_times} AND tag = 'ST' THEN string(leaf) END AS text")
+    is_usual_time = f"CASE WHEN substr(text, 11, 1) = 'T' THEN {format_time_sql(parse_time_sql('text'))} = text END"
+    json_type = f"CASE is_usual_time WHEN true THEN 'time' WHEN false THEN 'respelled time' ELSE {json_type_sql('tag')} END"
+    return (
+        texts.groupBy(*by, "prefix", *_KEYS, "depth", "fork", "tag", F.expr(f"{is_usual_time} AS is_usual_time"))
+        .count()
+        .selectExpr(
+            *by,
+            f"{_PATH} AS path",
+            "size(prefix) + fork AS counts_from",
+            f"{json_type} AS json_type",
+            "count AS n_values",
+            f"depth = {LEVELS_PER_SCAN} AND tag IN ('OB', 'AR') AS is_cut_off",
+        )
+    )
 
 
 def _descend(values: DataFrame, by: Sequence[str]) -> DataFrame:

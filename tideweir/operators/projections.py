@@ -12,7 +12,6 @@ from pyspark.sql import types as T
 
 from tideweir.functions.json import struct_sql
 from tideweir.functions.text import quoted
-from tideweir.functions.times import parse_time
 
 
 @cache
@@ -58,27 +57,3 @@ def inherited_name(parent_name: str, field: str) -> str:
 def include_from_parent(parents: DataFrame, parent_name: str, fields: Sequence[str]) -> DataFrame:
     """Copy ``fields`` to columns named ``_<parent>_<field>``, ready to be joined onto child rows."""
     return parents.withColumns({inherited_name(parent_name, field): F.col(quoted(field)) for field in fields})
-
-
-def select_as(rows: DataFrame, schema: T.StructType | str) -> DataFrame:
-    """A fixed view of a table whose columns follow the data.
-
-    A column that the table lacks so far is null. One that has been widened is read back as the
-    wanted type, with null where a value doesn't fit.
-    """
-    present = {field.name: field.dataType for field in rows.schema}
-    columns = []
-    for field in as_schema(schema):
-        if field.name not in present:
-            column = F.lit(None).cast(field.dataType)
-        elif present[field.name] == field.dataType:
-            column = quoted(field.name)
-        elif (present[field.name], field.dataType) == (T.StringType(), T.TimestampNTZType()):
-            column = parse_time(field.name)
-        elif isinstance(present[field.name], T.FractionalType) and isinstance(field.dataType, T.IntegralType):
-            value = F.col(quoted(field.name))
-            column = F.when(value == F.rint(value), value.try_cast(field.dataType))
-        else:
-            column = F.col(quoted(field.name)).cast("string").try_cast(field.dataType)
-        columns.append(column)
-    return rows.select(*columns).toDF(*as_schema(schema).names)

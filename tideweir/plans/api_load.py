@@ -15,6 +15,7 @@ from tideweir.plans.loader import Loader
 from tideweir.session import materialize
 from tideweir.sources.http import Client
 from tideweir.sources.pages import Listings
+from tideweir.sources.replay import Recording
 from tideweir.sources.rest import IncompleteListing, fetch_listings, plan_requests
 
 # The listings that kept a scope from being loaded, and the page at which each must resume.
@@ -34,16 +35,17 @@ def load_responses(loader: Loader, run_no: int, responses: DataFrame) -> None:
     loader.load(run_no, landed, logs={UNLOADED: gaps})
 
 
-def load_from_api(loader: Loader, scopes: DataFrame, client: Client) -> int:
+def load_from_api(loader: Loader, scopes: DataFrame, client: Client | Recording) -> int:
     """Fetch what has changed since the saved cursors and load it as the next run, whose number is returned.
 
-    ``scopes`` has one row per scope, with its ``base_url``.
+    ``scopes`` has one row per scope, with its ``base_url``. A recording may answer in the server's place.
     """
     source, run_no, logs = loader.source, loader.next_run_no, []
 
     def fetch(name: str, called_for: DataFrame | None) -> Listings:
         requests = plan_requests(source, name, scopes, loader.run_date, loader.saved_cursors(name), called_for)
-        logs.append(fetch_listings(requests, client))
+        is_replay = isinstance(client, Recording)
+        logs.append(client.fetch_listings(requests) if is_replay else fetch_listings(requests, client))
         return Listings.land(logs[-1], source)
 
     landed, gaps = _whole_scopes(loader, run_no, fetch)

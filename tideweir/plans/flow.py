@@ -13,6 +13,7 @@ from tideweir.plans.loader import Loader
 from tideweir.plans.models import Model, run_models
 from tideweir.session import concurrently
 from tideweir.sources.http import Client
+from tideweir.sources.replay import Recording
 from tideweir.storage.exports import export_path, export_verified
 from tideweir.storage.object_store import ObjectStore
 
@@ -22,7 +23,7 @@ class Flow:
     """Loads, runs the models, and exports every table model to ``<export_location>/<dataset>/<name>.parquet``.
 
     Both entry points return each export as read back, and raise ``ExportMismatch`` if one differs
-    from its model.
+    from its model, whose earlier export then stays live.
     """
 
     loader: Loader
@@ -35,7 +36,7 @@ class Flow:
         self.loader.load(run_no, landed)
         return self._publish()
 
-    def from_api(self, scopes: DataFrame, client: Client) -> dict[str, DataFrame]:
+    def from_api(self, scopes: DataFrame, client: Client | Recording) -> dict[str, DataFrame]:
         """Start by fetching what has changed."""
         load_from_api(self.loader, scopes, client)
         return self._publish()

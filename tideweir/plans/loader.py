@@ -1,9 +1,9 @@
 """Loading landed records into a dataset, run by run.
 
 For each resource, parents first, a run works out which records it takes (see
-:mod:`tideweir.plans.records`). It then normalizes them and writes their tables, then the quarantine
-and the cursors, and makes all of that visible in one commit. A run that stops at any point can
-simply be started again.
+:mod:`tideweir.plans.records`). It then normalizes them and writes their tables. Once all are written, one
+commit saves the cursors and makes the tables and the quarantine visible. A run that stops at any point
+can simply be started again.
 """
 
 from __future__ import annotations
@@ -19,16 +19,18 @@ from pyspark.sql import functions as F
 
 from tideweir.functions.text import quoted
 from tideweir.functions.times import utc
-from tideweir.operators.cursors import cursor_high_water, with_start_value
+from tideweir.operators.cursors import cursor_high_water, repaired_cursors, with_start_value
 from tideweir.operators.evolution import common_schema
 from tideweir.operators.filters import since_filter
 from tideweir.operators.merge import latest_per_key, plan_merge
-from tideweir.operators.normalize import SEPARATOR, normalized, parent_column, require_scalars_stay_scalar
+from tideweir.operators.naming import SEPARATOR
+from tideweir.operators.normalize import normalized, parent_column, require_scalars_stay_scalar
 from tideweir.operators.projections import as_schema, literal_select, union_all
 from tideweir.plans import records
-from tideweir.session import cached, concurrently, materialize
+from tideweir.session import cached, concurrently, materialize, temporary_steps
 from tideweir.sources.spec import Source
-from tideweir.storage.dataset import Dataset, Part, Transaction
+from tideweir.storage.dataset import Dataset, Transaction
+from tideweir.storage.parts import Part
 
 QUARANTINE = "_quarantine"
 
@@ -41,6 +43,11 @@ def cursor_table(resource: str) -> str:
     return f"_cursors_{resource}"
 
 
+def listing_table(resource: str) -> str:
+    """The table of the keys on each listing of a dependent resource, if its parent link keeps them."""
+    return f"_listed_{resource}"
+
+
 @dataclass(frozen=True)
 class Loader:
     """Loads one source into one dataset.
@@ -73,19 +80,13 @@ class Loader:
         if self.dataset.has_reached(self.source.name, run_no):
             return
         source, names = self.source, [resource.name for resource in self.source.resources]
-        with ExitStack() as caches, self.dataset.transaction() as transaction:
+        with temporary_steps(self.dataset.spark), ExitStack() as caches, self.dataset.transaction() as transaction:
             checked = {name: caches.enter_context(cached(self.check(name, landed[name], run_no))) for name in names}
-            fetched: dict[str, DataFrame] = {}
-            for name in names:
-                fetched[name] = self.select(name, checked[name], self.listings_called_for(name, fetched))
-            self._store_all(transaction, run_no, fetched)
-
             bookkeeping = {table: literal_select(rows, run_no=run_no) for table, rows in (logs or {}).items()}
             bookkeeping[QUARANTINE] = union_all(records.rejected(source, name, checked[name]) for name in names)
-            for name in names:
-                if cursor := source[name].cursor:
-                    bookkeeping[cursor_table(name)] = cursor_high_water(fetched[name], source.scope, cursor.field)
-            transaction.append_all(bookkeeping)
+            roots = [name for name in names if source[name].parent is None]
+            loads = [partial(self._load_branch, transaction, run_no, checked, name, {}) for name in roots]
+            self._run([*loads, partial(transaction.append_all, bookkeeping)])
             transaction.record_progress(source.name, run_no)
 
     def backfill(self, name: str, landed: DataFrame, start: datetime, end: datetime) -> DataFrame:
@@ -98,6 +99,18 @@ class Loader:
         with self.dataset.transaction() as transaction:
             return self.store_unless_older(transaction, name, since_start.where(F.col(field) < utc(end)), [field])
 
+    def repair_cursors(self, name: str, scopes: DataFrame) -> DataFrame:
+        """Bring the cursors of these scopes in line with the stored records; see :func:`repaired_cursors`."""
+        scope, cursor = self.source.scope, self.source[name].cursor
+        scope_column = f"{scope} {scopes.schema[scope].dataType.simpleString()}"
+        saves = self.dataset.read_as(cursor_table(name), f"{scope_column}, cursor_at timestamp_ntz")
+        stored = self.dataset.read_as(name, f"{scope_column}, {quoted(cursor.field)} timestamp_ntz")
+        repaired = materialize(repaired_cursors(scopes, saves, stored, scope, cursor.field, cursor.initial(self.run_date)))
+        # The greatest save counts, so a cursor only goes back if its earlier saves go.
+        others = saves.join(repaired, scope, "left_anti")
+        self.dataset.replace(cursor_table(name), repaired.select(saves.columns).union(others))
+        return repaired
+
     def saved_cursors(self, name: str) -> DataFrame | None:
         return self.dataset.read(cursor_table(name)) if cursor_table(name) in self.dataset else None
 
@@ -123,7 +136,8 @@ class Loader:
         """The records that a run takes: usable, not behind the cursor, and on one of the ``listings`` if given."""
         taken = records.usable(self.source, name, checked)
         if cursor := self.source[name].cursor:
-            taken = since_filter(taken, cursor.field, F.col("start_value")).drop("start_value", "from_lookback")
+            taken = since_filter(taken, cursor.field, F.col("start_value")) if cursor.is_rechecked else taken
+            taken = taken.drop("start_value", "from_lookback")
         return taken if listings is None else taken.join(listings, self.source.listing_columns(name))
 
     def store(self, transaction: Transaction, name: str, winners: DataFrame) -> None:
@@ -131,14 +145,22 @@ class Loader:
         resource = self.source[name]
         inherited = resource.parent.inherited_columns if resource.parent else []
         in_key = [column for column in self.source.listing_columns(name)[1:] if column in resource.key]
-        own = winners.select(self.source.scope, *in_key, *inherited, *LINEAGE, "payload").withColumnsRenamed(LINEAGE)
+        own = [self.source.scope, *in_key, *inherited, *LINEAGE, "payload"]
+        batch = materialize(winners.select(*map(quoted, dict.fromkeys([*own, *resource.key]))))
+        objects = batch.select(*map(quoted, own)).withColumnsRenamed(LINEAGE)
         row_key = [*resource.key, *(LINEAGE.values() if resource.write_mode == "append" else ())]
         declared = common_schema(self.source.control_fields(name), as_schema(resource.columns))
         stored = {table: self.dataset.schema(table) for table in self._stored_family(name)}
-        with normalized(own, name, row_key, declared, stored) as tables:
-            if not resource.allow_reshaping:
-                require_scalars_stay_scalar(stored, {table: rows.schema for table, rows in tables.items()})
-            self._apply(transaction, name, transaction.write_all(tables))
+
+        def write() -> dict[str, Part]:
+            with normalized(objects, name, row_key, declared, stored) as tables:
+                if not resource.allow_reshaping:
+                    require_scalars_stay_scalar(stored, {table: rows.schema for table, rows in tables.items()})
+                return transaction.write_all(tables)
+
+        parts, _ = concurrently(self.dataset.spark, [write, partial(self._make_way, transaction, name, batch)])
+        for table, part in parts.items():
+            transaction.add(table, part, resource.key if table == name else ())
 
     def store_unless_older(
         self, transaction: Transaction, name: str, usable: DataFrame, version: Sequence[str]
@@ -155,29 +177,58 @@ class Loader:
         self.store(transaction, name, planned.where("merge_action != 'skipped'"))
         return planned.select(*map(quoted, key), "merge_action")
 
-    def _store_all(self, transaction: Transaction, run_no: int, fetched: Mapping[str, DataFrame]) -> None:
-        stores = {
-            name: partial(self.store, transaction, name, records.winners(self.source, name, rows))
-            for name, rows in fetched.items()
-        }
+    def _load_branch(
+        self,
+        transaction: Transaction,
+        run_no: int,
+        checked: Mapping[str, DataFrame],
+        name: str,
+        parents: Mapping[str, DataFrame],
+    ) -> None:
+        """Write one resource, the resources that depend on it, and its next cursors."""
+        source, resource = self.source, self.source[name]
+        listings = self.listings_called_for(name, parents)
+        fetched = self.select(name, checked[name], listings)
+
+        def store() -> None:
+            self.store(transaction, name, records.winners(source, name, fetched))
+            if self.on_written:
+                self.on_written(run_no, name)
+
+        def keep_listings() -> None:
+            columns = source.listing_columns(name)
+            transaction.remove(listing_table(name), listings.select(columns))
+            members = fetched.select(*dict.fromkeys([*columns, *resource.key])).distinct()
+            transaction.append(listing_table(name), members, columns)
+
+        steps = [store]
+        for child in source.children(name):
+            steps.append(partial(self._load_branch, transaction, run_no, checked, child.name, {name: fetched}))
+        if resource.parent and resource.parent.keeps_listings:
+            steps.append(keep_listings)
+        if resource.cursor:
+            reached = cursor_high_water(fetched, source.scope, resource.cursor.field)
+            steps.append(partial(transaction.append, cursor_table(name), reached))
+        self._run(steps)
+
+    def _run(self, steps: Sequence[Callable[[], object]]) -> None:
         if self.on_written is None:
-            concurrently(self.dataset.spark, stores.values())
-            return
-        for name, store in stores.items():
-            store()
-            self.on_written(run_no, name)
+            concurrently(self.dataset.spark, steps)
+        else:
+            for step in steps:
+                step()
 
     def _stored_family(self, name: str) -> list[str]:
         return [table for table in self.dataset.tables if table == name or table.startswith(name + SEPARATOR)]
 
-    def _apply(self, transaction: Transaction, name: str, parts: Mapping[str, Part]) -> None:
+    def _make_way(self, transaction: Transaction, name: str, batch: DataFrame) -> None:
         """Child rows give way by the keys of the root batch, so an array that is now empty or absent is cleared."""
-        resource = self.source[name]
-        for table in self._stored_family(name):
-            if resource.write_mode == "replace":
+        resource, family = self.source[name], self._stored_family(name)
+        if resource.write_mode == "replace":
+            for table in family:
                 transaction.drop(table)
-            elif resource.write_mode == "merge":
-                on = {column if table == name else parent_column(column): column for column in resource.key}
-                transaction.remove(table, parts[name], on)
-        for table, part in parts.items():
-            transaction.add(table, part, resource.key if table == name else ())
+        elif resource.write_mode == "merge" and family:
+            keys = materialize(batch.select(*map(quoted, resource.key)))
+            parent_keys = keys.toDF(*map(parent_column, resource.key))
+            removals = [partial(transaction.remove, table, keys if table == name else parent_keys) for table in family]
+            concurrently(self.dataset.spark, removals)

@@ -46,13 +46,17 @@ def usable_records(source: Source, name: str, landed: DataFrame) -> DataFrame:
     return usable(source, name, check_resource(source, name, landed))
 
 
-def winners(source: Source, name: str, fetched: DataFrame) -> DataFrame:
+def winners(source: Source, name: str, fetched: DataFrame, per_scope: bool = False) -> DataFrame:
     """One record per key: the greatest cursor value, then the last fetched. Appending keeps each delivery."""
     resource = source[name]
     if resource.write_mode == "append":
         return fetched.distinct()
-    by_cursor = [resource.cursor.field] if resource.cursor else []
-    return latest_per_key(fetched, resource.key, [*by_cursor, "fetch_seq", *source.listing_columns(name)])
+    order = [
+        *([resource.cursor.field] if resource.cursor else []),
+        *([source.scope, "fetch_seq"] if source.ranks_scopes_apart else ["fetch_seq", source.scope]),
+        *([*resource.parent.inherited_columns, *resource.parent.link] if resource.parent else []),
+    ]
+    return latest_per_key(fetched, list(dict.fromkeys([*resource.key, *[source.scope] * per_scope])), order)
 
 
 def child_listings(source: Source, name: str, fetched_parents: DataFrame) -> DataFrame:
@@ -61,7 +65,9 @@ def child_listings(source: Source, name: str, fetched_parents: DataFrame) -> Dat
     A child is stored once, so of several parents with one address the greatest is its parent.
     """
     parent = source[name].parent
-    parents = winners(source, parent.resource, fetched_parents) if parent.winners_only else fetched_parents
+    parents = fetched_parents
+    if parent.winners_only:
+        parents = winners(source, parent.resource, parents, per_scope=source.ranks_scopes_apart)
     link = {source.scope: source.scope, **parent.link}
     addressed = parent_fields(parents, parent.resource, link, parent.include)
     return latest_per_key(addressed, list(link), parent.inherited_columns)

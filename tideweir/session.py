@@ -9,11 +9,14 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tideweir.storage.files import ScratchFolder
+
 T = TypeVar("T")
 
 # Results depend on these: times mean UTC, a JSON field of the wrong type spares the other fields,
@@ -34,6 +37,8 @@ PREFERRED_SETTINGS = {
 
 MAX_CONCURRENT_JOBS = 8
 
+_steps_folder: ContextVar[str | None] = ContextVar("steps_folder", default=None)
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a configured session; without ``master`` the launcher's choice applies."""
@@ -83,6 +88,30 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Free what :func:`materialize` stores during this block when it ends. Nothing that reads it may outlive it."""
+    scratch = ScratchFolder(spark, shared_folder(spark))
+    outer = _steps_folder.set(scratch.uri)
+    try:
+        yield
+    finally:
+        _steps_folder.reset(outer)
+        scratch.remove()
+
+
+def _step_path(spark: SparkSession) -> str:
+    return f"{_steps_folder.get() or shared_folder(spark)}/step-{uuid.uuid4().hex}"
+
+
+def measure(rows: DataFrame, **measures: Column) -> dict[str, Any]:
+    """Aggregates of ``rows`` that are small enough for each task to report its own, which spares a shuffle."""
+    observation = Observation()
+    observed = rows.observe(observation, *(column.alias(name) for name, column in measures.items()))
+    observed.write.format("noop").mode("append").save()
+    return observation.get
+
+
 def write_measured(rows: DataFrame, path: str, **measures: Column) -> dict[str, Any]:
     """Write ``rows`` to a new Parquet folder and return aggregates taken during that same pass."""
     observation = Observation()
@@ -96,14 +125,14 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     The copy outlives any executor, cuts the lineage, and gives the planner its true size. A filter
     on the ``partition_by`` columns then reads only its own files.
     """
-    path = fresh_folder(rows.sparkSession, "step")
+    path = _step_path(rows.sparkSession)
     rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, with aggregates of the rows; an iteration then costs one job."""
-    path = fresh_folder(rows.sparkSession, "step")
+    path = _step_path(rows.sparkSession)
     measured = write_measured(rows, path, **measures)
     return rows.sparkSession.read.schema(rows.schema).parquet(path), measured
 
@@ -131,5 +160,5 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     All actions have ended when this returns or raises, so none is left writing in the background.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from tideweir.functions.times import days_before
 from tideweir.functions.urls import placeholders
-from tideweir.operators.normalize import SEPARATOR
+from tideweir.operators.naming import SEPARATOR
 from tideweir.operators.projections import as_schema, inherited_name
 
 WriteMode = Literal["merge", "append", "replace"]
@@ -22,13 +22,15 @@ class Cursor:
     """Load only records whose RFC 3339 ``field`` is at or after the greatest one loaded before.
 
     The bound is sent as the request parameter ``param``. Before the first load it is
-    ``initial_value``, or else midnight UTC ``lookback_days`` before the run date.
+    ``initial_value``, or else midnight UTC ``lookback_days`` before the run date. Since not every server
+    honours it, the bound ``is_rechecked`` on the records; turn that off to load whatever is delivered.
     """
 
     field: str = "updated_at"
     param: str | None = "since"
     lookback_days: int = 30
     initial_value: datetime | None = None
+    is_rechecked: bool = True
 
     def initial(self, run_date: date) -> datetime:
         return self.initial_value or days_before(run_date, self.lookback_days)
@@ -41,12 +43,15 @@ class Parent:
     ``link`` maps each placeholder of the child's path to the parent field that fills it. The
     ``include`` fields are copied onto the children as ``_<resource>_<field>``. With
     ``winners_only``, versions of a parent that lose to a later one in their run have no children.
+    A child is stored once, however many parents list it; with ``keeps_listings``, the table
+    ``_listed_<child>`` has the keys on each listing.
     """
 
     resource: str
     link: Mapping[str, str]
     include: Sequence[str] = ("id",)
     winners_only: bool = False
+    keeps_listings: bool = False
 
     @property
     def inherited_columns(self) -> list[str]:
@@ -91,7 +96,8 @@ class Source:
 
     A resource may be just a name. The source is loaded for many scopes at once, such as
     repositories or accounts; each has its own base URL and cursors, and ``scope`` names the column
-    that identifies it.
+    that identifies it. With ``ranks_scopes_apart``, the fetch order counts only within a scope: each
+    scope has its own winner per key, and where these tie, the greatest scope's is stored.
     """
 
     name: str
@@ -101,6 +107,7 @@ class Source:
     key: Sequence[str] = ("id",)
     write_mode: WriteMode = "merge"
     allow_reshaping: bool = False
+    ranks_scopes_apart: bool = False
 
     def __post_init__(self) -> None:
         resolved: dict[str, Resource] = {}

@@ -8,27 +8,43 @@ from pyspark.sql import DataFrame
 
 from tideweir.functions.text import quoted, sql_string
 
+_SET_ASIDE = "_being_replaced"
+
 
 def replace_table(rows: DataFrame, namespace: str, name: str, location: str | None = None) -> DataFrame:
     """Create or replace ``namespace.name`` from ``rows``, and return it as read by its name.
 
     The namespace is created if it is missing, at ``location`` if one is given. ``rows`` may read the
     very table that they replace: they are written to a new folder first, and only then is the name
-    moved to it. A failed write leaves the earlier table as it was.
+    moved to it. A failed write leaves the earlier table as it was, and its files are never deleted.
+
+    The earlier table is only set aside until the new one has its name. It gets that name back if the
+    second renaming fails, or with the next call if the process died between the two.
     """
     spark = rows.sparkSession
     placed = f" LOCATION {sql_string(location)}" if location else ""
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(namespace)}{placed}")
 
     version = uuid.uuid4().hex
-    table, staged, set_aside = (
-        f"{quoted(namespace)}.{quoted(name + suffix)}" for suffix in ("", f"_{version}", f"_replaced_{version}")
+    table, staged, set_aside, kept = (
+        f"{quoted(namespace)}.{quoted(name + suffix)}"
+        for suffix in ("", f"_{version}", _SET_ASIDE, f"_replaced_{version}")
     )
+    if spark.catalog.tableExists(set_aside):
+        spark.sql(f"ALTER TABLE {set_aside} RENAME TO {kept if spark.catalog.tableExists(table) else table}")
     # A relative path lies in the namespace's folder, and makes the table external: renaming moves no data.
     rows.write.format("parquet").option("path", f"{name}_{version}").saveAsTable(staged)
-    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "MANAGED":
-        # Dropping a managed table would delete its files.
-        spark.sql(f"ALTER TABLE {table} RENAME TO {set_aside}")
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"ALTER TABLE {staged} RENAME TO {table}")
+    if not spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {staged} RENAME TO {table}")
+        return spark.table(table)
+
+    # Dropping a managed table would delete its files.
+    is_managed = spark.catalog.getTable(table).tableType == "MANAGED"
+    spark.sql(f"ALTER TABLE {table} RENAME TO {set_aside}")
+    try:
+        spark.sql(f"ALTER TABLE {staged} RENAME TO {table}")
+    except BaseException:
+        spark.sql(f"ALTER TABLE {set_aside} RENAME TO {table}")
+        raise
+    spark.sql(f"ALTER TABLE {set_aside} RENAME TO {kept}" if is_managed else f"DROP TABLE {set_aside}")
     return spark.table(table)

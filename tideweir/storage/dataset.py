@@ -1,10 +1,9 @@
 """A dataset: Parquet tables that change together, and only by writing new folders.
 
-Plain Parquet has no ``MERGE``, and overwriting a folder that a job also reads destroys it. So a
-merge writes just its batch, and a small commit file lists the steps that make up each table: "add
-the rows in this folder" and "remove the earlier rows that have these keys". Reading is a union
-and an anti-join. A load thus costs as much as its batch, however large the table is, and a load
-that stops halfway was never visible. A dataset has one writer at a time.
+Plain Parquet has no ``MERGE``, and overwriting a folder that a job also reads destroys it. So a merge
+copies on write: it finds the files that hold one of its keys, writes their other rows and the batch to
+new folders, and leaves all other files alone. A small commit file lists what each table consists of.
+Reading is thus a plain scan, and a load that stops halfway was never visible. A dataset has one writer at a time.
 """
 
 from __future__ import annotations
@@ -15,100 +14,32 @@ import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
-from functools import partial, reduce
-from itertools import groupby
+from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tideweir.functions.text import quoted
-from tideweir.operators.evolution import common_schema, widen_to
-from tideweir.operators.merge import require_key
-from tideweir.operators.projections import select_as, with_computed
-from tideweir.session import concurrently, configure, write_measured
-from tideweir.storage.files import Folder
+from tideweir.operators.compare import comparable, compare_bags
+from tideweir.operators.evolution import common_schema, select_as
+from tideweir.operators.merge import near, require_key
+from tideweir.session import concurrently, configure, materialize, measure, write_measured
+from tideweir.storage.files import Folder, Journal
+from tideweir.storage.parts import FILE_NAME, Part, Table
 
 logger = logging.getLogger(__name__)
 
 DEFAULT_DATASET = "rest_api_data"
 
-# Once a table ends in this many small steps, they are folded together, which keeps reads cheap.
+# Once a table has this many parts of fewer rows than that, they are written together. No value changes by it.
 FOLD_AFTER = 32
+SMALL_PART_ROWS = 250_000
 
-# A part is left out of a fold while it has this many times the rows of all later steps. Each row
-# is thus rewritten only a logarithmic number of times.
-_TIER_RATIO = 4
-
-
-@dataclass(frozen=True)
-class Part:
-    """Parquet files that are never changed. ``n_rows`` is unknown for files that were adopted."""
-
-    path: str
-    schema: T.StructType
-    n_rows: int | None = None
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self.path)
-
-
-@dataclass(frozen=True)
-class Step:
-    """Adds the rows of ``part``, or with ``removes`` (table column to part column) removes rows by its keys."""
-
-    part: Part
-    removes: Mapping[str, str] = field(default_factory=dict)
-
-
-@dataclass(frozen=True)
-class Table:
-    schema: T.StructType
-    steps: tuple[Step, ...] = ()
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The added rows that no later step removes."""
-        added = [
-            (rows if rows.schema == self.schema else widen_to(rows, self.schema)).selectExpr("*", f"{n} AS _step")
-            for n, rows, _ in self._scans(spark, removing=False)
-        ]
-        if not added:
-            return spark.range(0).select().to(self.schema)
-        # Left to itself, Catalyst would push the join into each part and read the keys once per part.
-        rows = with_computed(reduce(DataFrame.union, added), [("_added_by", "_step")]).drop("_step")
-        for columns, keys in self.removed_keys(spark).items():
-            same_key = [f"added.{quoted(column)} = removed.{quoted(column)}" for column in columns]
-            is_superseded = F.expr(" AND ".join([*same_key, "_added_by < _removed_by"]))
-            rows = rows.alias("added").join(keys.alias("removed"), is_superseded, "left_anti")
-        return rows.drop("_added_by")
-
-    def removed_keys(self, spark: SparkSession) -> dict[tuple[str, ...], DataFrame]:
-        """The keys that the steps remove, per set of key columns, each with the step as ``_removed_by``."""
-        removed: dict[tuple[str, ...], list[DataFrame]] = {}
-        for n, rows, removes in self._scans(spark, removing=True):
-            keys = [f"{quoted(part_column)} AS {quoted(column)}" for column, part_column in removes.items()]
-            removed.setdefault(tuple(removes), []).append(rows.selectExpr(*keys, f"{n} AS _removed_by"))
-        return {columns: reduce(DataFrame.union, keys) for columns, keys in removed.items()}
-
-    def n_settled_steps(self) -> int:
-        """How many of the first steps are too large to be worth rewriting. Adopted files always are."""
-        n_settled = 0
-        for n_steps, step in enumerate(self.steps, start=1):
-            if step.removes:
-                continue
-            n_later_rows = sum(later.part.n_rows or 0 for later in self.steps[n_steps:])
-            if step.part.n_rows is not None and step.part.n_rows < _TIER_RATIO * n_later_rows:
-                break
-            n_settled = n_steps
-        return n_settled
-
-    def _scans(self, spark: SparkSession, removing: bool) -> Iterator[tuple[int, DataFrame, Mapping[str, str]]]:
-        """The adding or the removing steps, numbered. Neighbours of one form, such as appends, share a scan."""
-        neighbours = groupby(self.steps, key=lambda step: (step.part.schema, step.removes))
-        for n, ((schema, removes), steps) in enumerate(neighbours):
-            if bool(removes) == removing:
-                yield n, spark.read.schema(schema).parquet(*(step.part.path for step in steps)), removes
+
+class CompactionMismatch(RuntimeError):
+    """A rewritten table that does not hold exactly the rows of the original."""
 
 
 @dataclass
@@ -133,14 +64,14 @@ class State:
 
     @classmethod
     def from_json(cls, text: str) -> State:
-        def step(part: dict, removes: dict) -> Step:
-            return Step(Part(part["path"], T.StructType.fromJson(part["schema"]), part["n_rows"]), removes)
+        def part(path: str, schema: dict, n_rows: int | None, superseded: list[str]) -> Part:
+            return Part(path, T.StructType.fromJson(schema), n_rows, tuple(superseded))
+
+        def table(schema: dict, parts: list[dict], key: list[str]) -> Table:
+            return Table(T.StructType.fromJson(schema), tuple(part(**entry) for entry in parts), tuple(key))
 
         saved = json.loads(text)
-        tables = {
-            name: Table(T.StructType.fromJson(table["schema"]), tuple(step(**entry) for entry in table["steps"]))
-            for name, table in saved["tables"].items()
-        }
+        tables = {name: table(**entry) for name, entry in saved["tables"].items()}
         return cls(tables, saved["models"], saved["progress"])
 
 
@@ -150,10 +81,10 @@ class Dataset:
     def __init__(self, spark: SparkSession, location: str, name: str = DEFAULT_DATASET):
         self.spark = configure(spark)
         self.name = name
-        self._files = Folder(spark, f"{location}/{name}")
-        self.folder = self._files.uri
-        self.version = self._newest_version()
-        self._state = State.from_json(self._files.read(_commit_file(self.version))) if self.version else State()
+        files = Folder(spark, f"{location}/{name}")
+        self.folder = files.uri
+        self._commits = Journal(files, "_commits")
+        self._state = State.from_json(self._commits.newest()) if self.version else State()
 
     def __contains__(self, table: str) -> bool:
         return table in self._state.tables
@@ -161,6 +92,10 @@ class Dataset:
     def __iter__(self) -> Iterator[str]:
         return iter(sorted(self._state.tables))
 
+    @property
+    def version(self) -> int:
+        return self._commits.length
+
     @property
     def tables(self) -> list[str]:
         """The data tables. The load's own tables, whose names start with ``_``, are left out."""
@@ -179,7 +114,7 @@ class Dataset:
     @property
     def folders_in_use(self) -> list[str]:
         """What this commit reads. Other part folders may be expired once no job still reads or writes them."""
-        return sorted({step.part.path for table in self._state.tables.values() for step in table.steps})
+        return sorted({part.path for table in self._state.tables.values() for part in table.parts})
 
     def schema(self, table: str) -> T.StructType:
         return self._state.tables[table].schema
@@ -190,9 +125,9 @@ class Dataset:
             raise KeyError(f"dataset {self.name} has no table {table}")
         return self._state.tables[table].read(session or self.spark)
 
-    def read_as(self, table: str, schema: T.StructType | str) -> DataFrame:
+    def read_as(self, table: str, schema: T.StructType | str, as_text: Sequence[str] = ()) -> DataFrame:
         """The table under a fixed schema (see :func:`select_as`); it has no rows before its first write."""
-        return select_as(self._state.tables.get(table, Table(T.StructType())).read(self.spark), schema)
+        return select_as(self._state.tables.get(table, Table(T.StructType())).read(self.spark), schema, as_text)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Create or replace one table in a commit of its own, and return it as stored."""
@@ -220,28 +155,12 @@ class Dataset:
         """Collect changes to any tables, and commit them together unless the block raises."""
         transaction = Transaction(self, self._state.successor())
         yield transaction
-        for name, table in list(transaction.state.tables.items()):
-            if len(table.steps) - table.n_settled_steps() >= FOLD_AFTER:
-                transaction.compact(name, table.n_settled_steps())
-        self._files.publish(_commit_file(self.version + 1), transaction.state.to_json())
-        self.version, self._state = self.version + 1, transaction.state
+        for table in list(transaction.state.tables):
+            transaction.fold_small_parts(table)
+        self._commits.append(transaction.state.to_json())
+        self._state = transaction.state
         logger.info("%s: commit %d added the rows %s", self.name, self.version, self._state.rows_added)
 
-    def _newest_version(self) -> int:
-        """Commits are numbered without gaps, so a binary search finds the last without listing them."""
-        stride = 1
-        while self._files.has(_commit_file(stride)):
-            stride *= 2
-        version = stride = stride // 2
-        while stride := stride // 2:
-            if self._files.has(_commit_file(version + stride)):
-                version += stride
-        return version
-
-
-def _commit_file(version: int) -> str:
-    return f"_commits/{version:010d}.json"
-
 
 class Transaction:
     """Changes that nobody sees before the commit. Different tables may be changed from different threads."""
@@ -254,11 +173,12 @@ class Transaction:
         """The table with this transaction's changes so far."""
         return self.state.tables[table].read(self.dataset.spark)
 
-    def write(self, table: str, rows: DataFrame) -> Part:
-        """Write ``rows`` to a new folder, to be passed to :meth:`add` or :meth:`remove`."""
+    def write(self, table: str, rows: DataFrame, key: Sequence[str] = ()) -> Part:
+        """Write ``rows`` to a new folder, each file sorted by ``key``, to be passed to :meth:`add`."""
         folder_name = re.sub(r"\W", "_", table, flags=re.ASCII)[:100]
         path = f"{self.dataset.folder}/{folder_name}/{self.dataset.version + 1:010d}-{uuid.uuid4().hex[:12]}"
         schema = common_schema(rows.schema, rows.schema)
+        rows = rows.sortWithinPartitions(*map(quoted, key)) if key else rows
         return Part(path, schema, write_measured(rows, path, n_rows=F.expr("count(*)"))["n_rows"])
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, Part]:
@@ -269,23 +189,34 @@ class Transaction:
     def add(self, table: str, part: Part, key: Sequence[str] = ()) -> None:
         """Add the part's rows, creating the table or evolving its schema as needed."""
         stored = self.state.tables.get(table, Table(T.StructType()))
-        steps = stored.steps if part.n_rows == 0 else (*stored.steps, Step(part))
-        self.state.tables[table] = Table(common_schema(stored.schema, part.schema, key), steps)
+        evolved = Table(common_schema(stored.schema, part.schema, key), stored.parts, tuple(key) or stored.key)
+        self.state.tables[table] = _with_part(evolved, part)
         self.state.rows_added[table] = self.state.rows_added.get(table, 0) + (part.n_rows or 0)
 
-    def remove(self, table: str, keys: Part, on: Mapping[str, str]) -> None:
-        """Remove the rows whose ``on`` columns match a row of ``keys``, which should hold each key once."""
-        stored = self.state.tables.get(table)
-        if stored and stored.steps and keys.n_rows != 0:
-            self.state.tables[table] = Table(stored.schema, (*stored.steps, Step(keys, dict(on))))
+    def remove(self, table: str, keys: DataFrame) -> None:
+        """Remove the rows that equal a row of ``keys`` in all of its columns, by rewriting just their files.
+
+        ``keys`` is read several times and should come from storage, so that Spark also knows its size:
+        if it is small, neither the search, which reads only the key columns, nor the rewrite shuffles the table.
+        """
+        spark, stored, key = self.dataset.spark, self.state.tables.get(table), keys.columns
+        if not (stored and stored.parts):
+            return
+        common_schema(stored.schema, keys.schema, key)
+        hits = near(stored.read_with_file_name(spark), keys, key[0]).join(keys, key, "left_semi")
+        if touched := set(measure(hits.select(quoted(FILE_NAME)), names=F.collect_set(quoted(FILE_NAME)))["names"]):
+            others = stored.read(spark, touched).join(keys, key, "left_anti").select(*map(quoted, stored.schema.names))
+            untouched = replace(stored.without_files(spark, touched), key=stored.key or tuple(key))
+            self.state.tables[table] = _with_part(untouched, self.write(table, others, untouched.key))
 
     def adopt(self, table: str, path: str) -> None:
         """Add existing Parquet files where they lie. They are only ever read, and must stay unchanged."""
         self.add(table, Part(path, self.dataset.spark.read.parquet(path).schema))
 
-    def append(self, table: str, rows: DataFrame) -> Part:
-        part = self.write(table, rows)
-        self.add(table, part)
+    def append(self, table: str, rows: DataFrame, key: Sequence[str] = ()) -> Part:
+        """Add ``rows``. Name the ``key`` by which they will be looked up, and the table is kept in its order."""
+        part = self.write(table, rows, key)
+        self.add(table, part, key)
         return part
 
     def append_all(self, tables: Mapping[str, DataFrame]) -> None:
@@ -295,16 +226,16 @@ class Transaction:
 
     def merge(self, table: str, rows: DataFrame, key: Sequence[str]) -> Part:
         """Replace the rows with these keys and insert the new ones. ``rows`` must hold each key once."""
-        part = self.write(table, require_key(rows, key))
-        self.remove(table, part, {column: column for column in key})
+        part = self.write(table, require_key(rows, key), key)
+        self.remove(table, part.read(self.dataset.spark).select(*map(quoted, key)))
         self.add(table, part, key)
         return part
 
-    def delete(self, table: str, keys: DataFrame) -> Part:
-        """Remove the rows that equal a row of ``keys`` in all of its columns."""
-        part = self.write(table, keys.distinct())
-        self.remove(table, part, {column: column for column in keys.columns})
-        return part
+    def delete(self, table: str, keys: DataFrame) -> DataFrame:
+        """Like :meth:`remove`, for ``keys`` that have yet to be computed; they are returned as stored."""
+        keys = materialize(keys.distinct())
+        self.remove(table, keys)
+        return keys
 
     def replace(self, table: str, rows: DataFrame) -> Part:
         """Create the table, or replace its rows and columns; ``rows`` may read the table itself."""
@@ -317,18 +248,33 @@ class Transaction:
         """Create or replace several tables at the same time."""
         concurrently(self.dataset.spark, [partial(self.replace, table, rows) for table, rows in tables.items()])
 
-    def compact(self, table: str, n_steps_kept: int = 0) -> Part:
-        """Fold the table's later steps together; by default all, which leaves one plain Parquet folder."""
+    def compact(self, table: str) -> Part:
+        """Rewrite the table as one plain Parquet folder, and switch to it once it is proven to hold the same rows."""
         spark, stored = self.dataset.spark, self.state.tables[table]
-        kept, folded = stored.steps[:n_steps_kept], Table(stored.schema, stored.steps[n_steps_kept:])
-        removals = [
-            Step(self.write(table, keys.drop("_removed_by").distinct()), {column: column for column in columns})
-            for columns, keys in (folded.removed_keys(spark) if kept else {}).items()
-        ]
-        part = self.write(table, folded.read(spark))
-        self.state.tables[table] = Table(stored.schema, (*kept, *removals, Step(part)))
+        part = self._rewrite(table, stored)
+        counts = compare_bags(stored.read(spark), spark.read.parquet(part.path)).first()
+        if counts.n_missing or counts.n_extra:
+            raise CompactionMismatch(f"{part.path} lacks {counts.n_missing} rows and has {counts.n_extra} extra rows")
+        self.state.tables[table] = replace(stored, parts=(part,))
         return part
 
+    def fold_small_parts(self, table: str) -> None:
+        """Write the table's small parts together if there are many, so that frequent appends don't slow its reads."""
+        stored = self.state.tables[table]
+        small = tuple(part for part in stored.parts if part.n_rows is not None and part.n_rows < SMALL_PART_ROWS)
+        if len(small) >= FOLD_AFTER:
+            large = replace(stored, parts=tuple(part for part in stored.parts if part not in small))
+            self.state.tables[table] = _with_part(large, self._rewrite(table, replace(stored, parts=small)))
+
+    def _rewrite(self, table: str, content: Table) -> Part:
+        """Write rows again in files of even size, each with a range of the key if there is one."""
+        rows = content.read(self.dataset.spark)
+        if not content.key:
+            return self.write(table, rows.hint("rebalance"))
+        # The other columns' hash lets the rows of one hot key fill several ranges.
+        tie_break = F.xxhash64(*(comparable(F.col(quoted(column.name)), column.dataType) for column in content.schema))
+        return self.write(table, rows.repartitionByRange(*map(quoted, content.key), tie_break), content.key)
+
     def drop(self, table: str) -> None:
         """Forget a table. Its files stay, for readers of earlier commits."""
         self.state.tables.pop(table, None)
@@ -340,3 +286,7 @@ class Transaction:
     def record_progress(self, writer: str, position: int) -> None:
         self.state.writer = writer
         self.state.progress[writer] = position
+
+
+def _with_part(table: Table, part: Part) -> Table:
+    return table if part.n_rows == 0 else replace(table, parts=(*table.parts, part))

@@ -1,31 +1,94 @@
 """Parquet exports for consumers, and the proof that an export is complete.
 
-An earlier export stays in place until its successor has been written in full. It is then moved to
-``_replaced`` beside it, not deleted, so neither a failed job nor a mistyped location costs any data.
+An export is written aside, checked, and only then published, so a failed write or check leaves the earlier one
+live. Nothing is deleted. How it is published depends on what is cheap and atomic:
+
+* On a file system its folder is renamed to ``<name>.parquet``, and the earlier one moves to ``_replaced``.
+* On an object store, where renaming copies, the files stay in ``<name>.parquet/_versions``. The newest small file
+  in ``<name>.parquet/_published`` lists the folders that count, and the readers here follow it.
 """
 
 from __future__ import annotations
 
+import json
 import posixpath
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tideweir.functions.text import quoted
 from tideweir.operators.compare import compare_bags
-from tideweir.session import concurrently
-from tideweir.storage.files import Folder
+from tideweir.session import concurrently, materialize_measured
+from tideweir.storage.files import Folder, Journal
 from tideweir.storage.object_store import ObjectStore, resolve
 
+OBJECT_STORE_SCHEMES = ("s3a", "gs", "wasb", "wasbs", "oss", "cos")
+
+_VERSIONS, _PUBLISHED = "_versions", "_published"
+
 
 class ExportMismatch(RuntimeError):
     """An export that does not hold exactly the rows of its table."""
 
 
+class Draft:
+    """An export that is written but not yet published."""
+
+    def __init__(self, spark: SparkSession, writer: DataFrameWriter, uri: str, store: ObjectStore | None):
+        path, self._options = resolve(uri, store)
+        location, self._name = posixpath.split(path.rstrip("/"))
+        if not self._name.endswith(".parquet"):
+            raise ValueError(f"an export's name must end in .parquet: {uri}")
+        self._spark, self._folder = spark, Folder(spark, location or ".", self._options)
+        self._version, self._is_on_object_store = uuid.uuid4().hex, _is_on_object_store(self._folder.uri)
+        if self._is_on_object_store:
+            self._written = f"{self._name}/{_VERSIONS}/{self._version}"
+        else:
+            self._written = f"_staged/{self._version}/{self._name}"
+        writer.options(**self._options).parquet(f"{self._folder.uri}/{self._written}")
+
+    def read(self) -> DataFrame:
+        return self._spark.read.options(**self._options).parquet(f"{self._folder.uri}/{self._written}")
+
+    def publish(self, pieces: Sequence[str] = ("",)) -> None:
+        """Put the draft in the place of any earlier export, or just the ``pieces``, given as ``/<subfolder>``."""
+        filled = [piece for piece in pieces if self._folder.has(self._written + piece)]
+        if self._is_on_object_store:
+            journal = Journal(self._folder, f"{self._name}/{_PUBLISHED}")
+            kept = {piece: path for piece, path in json.loads(journal.newest() or "{}").items() if piece not in pieces}
+            added = {piece: f"{_VERSIONS}/{self._version}{piece}" for piece in filled}
+            journal.append(json.dumps(added if "" in pieces else kept | added))
+            return
+        if not self._folder.has(self._name):
+            pieces = filled = [""]
+        for piece in pieces:
+            if self._folder.has(self._name + piece):
+                self._folder.move(self._name + piece, f"_replaced/{self._version}/{self._name}{piece}")
+            if piece in filled:
+                self._folder.move(self._written + piece, self._name + piece)
+
+
+def _is_on_object_store(uri: str) -> bool:
+    return urlsplit(uri).scheme in OBJECT_STORE_SCHEMES
+
+
+def _published_paths(spark: SparkSession, pattern: str, options: Mapping[str, str]) -> list[str]:
+    """What to read for ``pattern``: on an object store, the published folders of each export that it matches."""
+    folder = Folder(spark, pattern, options)
+    if not (_is_on_object_store(folder.uri) and (matches := folder.matches())):
+        return [pattern]
+    paths = []
+    for match in matches:
+        published = Journal(Folder(spark, match, options), _PUBLISHED).newest()
+        paths += [f"{match}/{path}" for path in json.loads(published).values()] if published else [match]
+    return paths
+
+
 def export_path(location: str, dataset: str, table: str) -> str:
     """``<location>/<dataset>/<table>.parquet``. Child tables are named after data, so odd characters are escaped."""
     safe_name = re.sub(r"[^\w+-]", lambda match: f"~{ord(match[0]):x}~", table)
@@ -34,7 +97,7 @@ def export_path(location: str, dataset: str, table: str) -> str:
 
 def export_parquet(rows: DataFrame, uri: str, store: ObjectStore | None = None) -> None:
     """Write ``rows`` as a folder of Parquet files, one per task, in the place of any earlier export."""
-    _publish(rows.sparkSession, rows.write, uri, store, pieces=[""])
+    Draft(rows.sparkSession, rows.write, uri, store).publish()
 
 
 def export_partitions(
@@ -44,31 +107,16 @@ def export_partitions(
 
     The folders of other values stay. That of a value without rows gives way to nothing.
     """
+    spark, (path, options) = rows.sparkSession, resolve(uri, store)
     writer = rows.where(F.col(column).isin(list(values))).write.partitionBy(column)
-    _publish(rows.sparkSession, writer, uri, store, pieces=[f"/{column}={value:d}" for value in values])
-    path, options = resolve(uri, store)
-    exported = rows.sparkSession.read.options(**options).schema(rows.schema).parquet(path)
+    Draft(spark, writer, uri, store).publish([f"/{column}={value:d}" for value in values])
+    # The folders may lie in different versions, where Spark would not take them for partitions.
+    reader = spark.read.options(recursiveFileLookup=True, **options).schema(rows.drop(column).schema)
+    value = F.regexp_extract("_metadata.file_path", r"=(-?\d+)/[^/]*$", 1).cast(rows.schema[column].dataType)
+    exported = reader.parquet(*_published_paths(spark, path, options)).withColumn(column, value)
     return exported.select(*map(quoted, rows.columns))
 
 
-def _publish(
-    spark: SparkSession, writer: DataFrameWriter, uri: str, store: ObjectStore | None, pieces: Sequence[str]
-) -> None:
-    """Write a new export in place, or write beside an earlier one and then swap the ``pieces`` of its path."""
-    path, options = resolve(uri, store)
-    location, name = posixpath.split(path.rstrip("/"))
-    if not name.endswith(".parquet"):
-        raise ValueError(f"an export's name must end in .parquet: {uri}")
-    folder, swap = Folder(spark, location or ".", options), f"{uuid.uuid4().hex}/{name}"
-    is_new = not folder.has(name)
-    writer.options(**options).parquet(path if is_new else f"{folder.uri}/_staged/{swap}")
-    for piece in () if is_new else pieces:
-        if folder.has(name + piece):
-            folder.move(name + piece, f"_replaced/{swap}{piece}")
-        if folder.has(f"_staged/{swap}{piece}"):
-            folder.move(f"_staged/{swap}{piece}", name + piece)
-
-
 def parquet_glob_scan(
     spark: SparkSession, pattern: str, store: ObjectStore | None = None, name_column: str | None = None
 ) -> DataFrame:
@@ -77,11 +125,11 @@ def parquet_glob_scan(
     ``name_column`` adds the name of the match that each row was read from, such as ``open.parquet``.
     """
     path, options = resolve(pattern, store)
-    rows = spark.read.options(mergeSchema=True, **options).parquet(path)
+    rows = spark.read.options(mergeSchema=True, **options).parquet(*_published_paths(spark, path, options))
     if name_column is None:
         return rows
     file_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    without_part_file = F.regexp_replace(file_path, r"/part-\d+-[^/]*$", "")
+    without_part_file = F.regexp_replace(file_path, rf"(/{_VERSIONS}/[^/]*)?/part-\d+-[^/]*$", "")
     return rows.withColumn(name_column, F.substring_index(without_part_file, "/", -1))
 
 
@@ -94,43 +142,64 @@ def verify_round_trip(
 
 
 def export_verified(rows: DataFrame, uri: str, store: ObjectStore | None = None) -> DataFrame:
-    """Export ``rows`` and return them as read back; raises :class:`ExportMismatch` if the two differ."""
-    export_parquet(rows, uri, store)
-    counts = verify_round_trip(rows, uri, store).first()
-    if counts.n_missing or counts.n_extra:
-        raise ExportMismatch(f"{uri} lacks {counts.n_missing} rows and has {counts.n_extra} extra rows")
+    """Export ``rows`` and return them as published. If the files differ from them, :class:`ExportMismatch` is raised."""
+    draft = Draft(rows.sparkSession, rows.write, uri, store)
+    counts = compare_bags(rows, draft.read()).first()
+    _publish_if_equal(draft, uri, counts.n_missing, counts.n_extra)
     return parquet_glob_scan(rows.sparkSession, uri, store)
 
 
 def export_tables(
     tables: Mapping[str, DataFrame], location: str, dataset: str, store: ObjectStore | None = None
-) -> None:
-    """Export each table to its own folder under ``<location>/<dataset>``; other exports there stay."""
-    exports = [
-        partial(export_parquet, rows, export_path(location, dataset, name), store)
-        for name, rows in tables.items()
-    ]
-    concurrently(next(iter(tables.values())).sparkSession, exports)
+) -> DataFrame:
+    """Export each table to its own folder under ``<location>/<dataset>``; other exports there stay.
+
+    Each is read back before it is published, and the findings are returned as by :func:`audit_exports`.
+    One that differs from its table is not published, and :class:`ExportMismatch` is raised.
+    """
+
+    def export(name: str, rows: DataFrame) -> DataFrame:
+        uri = export_path(location, dataset, name)
+        draft = Draft(rows.sparkSession, rows.write, uri, store)
+        faults = {count: F.max(count) for count in ("n_missing", "n_extra")}
+        audit, found = materialize_measured(_audit(name, rows, draft.read()), **faults)
+        _publish_if_equal(draft, uri, **found)
+        return audit
+
+    return _for_each(tables, export)
 
 
 def audit_exports(
     tables: Mapping[str, DataFrame], location: str, dataset: str, store: ObjectStore | None = None
 ) -> DataFrame:
-    """One row per table: the size of its export as read back, and the rows missing from it or extra in it."""
+    """One row per table: the size of its published export, and the rows missing from it or extra in it."""
 
     def audit(name: str, rows: DataFrame) -> DataFrame:
-        exported = parquet_glob_scan(rows.sparkSession, export_path(location, dataset, name), store)
-        # Grouping the comparison by each row's number of nulls counts them without another scan.
-        n_nulls = F.size(F.array_remove(F.array(*(F.isnull(quoted(column)) for column in rows.columns)), False))
-        counts = compare_bags(*(side.withColumn("_n_nulls", n_nulls) for side in (rows, exported)), by=["_n_nulls"])
-        return counts.agg(
-            F.lit(name).alias("table_name"),
-            F.expr("coalesce(sum(n_actual), 0) AS n_rows"),
-            F.lit(len(exported.columns)).alias("n_columns"),
-            F.expr("coalesce(sum(n_actual * _n_nulls), 0) AS n_null_cells"),
-            F.expr("coalesce(sum(n_missing), 0) AS n_missing"),
-            F.expr("coalesce(sum(n_extra), 0) AS n_extra"),
-        )
+        return _audit(name, rows, parquet_glob_scan(rows.sparkSession, export_path(location, dataset, name), store))
+
+    return _for_each(tables, audit)
+
 
+def _for_each(tables: Mapping[str, DataFrame], action: Callable[[str, DataFrame], DataFrame]) -> DataFrame:
     spark = next(iter(tables.values())).sparkSession
-    return reduce(DataFrame.union, concurrently(spark, [partial(audit, name, rows) for name, rows in tables.items()]))
+    return reduce(DataFrame.union, concurrently(spark, [partial(action, name, rows) for name, rows in tables.items()]))
+
+
+def _publish_if_equal(draft: Draft, uri: str, n_missing: int, n_extra: int) -> None:
+    if n_missing or n_extra:
+        raise ExportMismatch(f"{uri} was not published: it lacks {n_missing} rows and has {n_extra} extra rows")
+    draft.publish()
+
+
+def _audit(name: str, rows: DataFrame, exported: DataFrame) -> DataFrame:
+    # Grouping the comparison by each row's number of nulls counts them without another scan.
+    n_nulls = F.size(F.array_remove(F.array(*(F.isnull(quoted(column)) for column in rows.columns)), False))
+    counts = compare_bags(*(side.withColumn("_n_nulls", n_nulls) for side in (rows, exported)), by=["_n_nulls"])
+    return counts.agg(
+        F.lit(name).alias("table_name"),
+        F.expr("coalesce(sum(n_actual), 0) AS n_rows"),
+        F.lit(len(exported.columns)).alias("n_columns"),
+        F.expr("coalesce(sum(n_actual * _n_nulls), 0) AS n_null_cells"),
+        F.expr("coalesce(sum(n_missing), 0) AS n_missing"),
+        F.expr("coalesce(sum(n_extra), 0) AS n_extra"),
+    )

@@ -22,6 +22,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._file_system.exists(self._path(name))
 
+    def matches(self) -> list[str]:
+        """The files and folders that this folder's own URI matches as a pattern."""
+        return [found.getPath().toString() for found in self._file_system.globStatus(self._new_path(self.uri)) or ()]
+
     def read(self, name: str) -> str:
         stream = self._file_system.open(self._path(name))
         try:
@@ -30,7 +34,7 @@ class Folder:
             stream.close()
 
     def move(self, name: str, new_name: str) -> None:
-        """Rename a file or folder. Nothing is ever overwritten."""
+        """Rename a file or folder unless the new name is taken. On an object store that test isn't atomic."""
         if self.has(new_name):
             raise FileExistsError(f"{self.uri}/{new_name}")
         self._file_system.mkdirs(self._path(new_name).getParent())
@@ -49,3 +53,43 @@ class Folder:
 
     def _path(self, name: str):
         return self._new_path(f"{self.uri}/{name}")
+
+
+class ScratchFolder(Folder):
+    """A folder under a new random name. It is the only kind that can be removed, as nothing in it came from outside."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        self._file_system.delete(self._new_path(self.uri), True)
+
+
+class Journal:
+    """Small JSON files in one subfolder, numbered from 1 without gaps, of which the newest counts."""
+
+    def __init__(self, folder: Folder, name: str):
+        self._folder, self._name = folder, name
+        self.length = self._find_length()
+
+    def newest(self) -> str | None:
+        return self._folder.read(self._entry(self.length)) if self.length else None
+
+    def append(self, text: str) -> None:
+        """Add the next entry; raises ``FileExistsError`` if another writer has added it first."""
+        self._folder.publish(self._entry(self.length + 1), text)
+        self.length += 1
+
+    def _entry(self, number: int) -> str:
+        return f"{self._name}/{number:010d}.json"
+
+    def _find_length(self) -> int:
+        """A binary search, which spares a listing."""
+        stride = 1
+        while self._folder.has(self._entry(stride)):
+            stride *= 2
+        length = stride = stride // 2
+        while stride := stride // 2:
+            if self._folder.has(self._entry(length + stride)):
+                length += stride
+        return length

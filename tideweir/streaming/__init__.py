@@ -2,5 +2,6 @@
 
 An API may deliver a record weeks late and none may be dropped, so these jobs set no watermark. What
 they must remember for ever is kept in dataset tables rather than in the state store: it then lives
-in shared storage, is reduced before each shuffle, and is committed together with the output.
+in shared storage, is reduced before each shuffle, and is committed together with the output. These
+tables are kept in key order, and a batch reads only the ranges around its own keys.
 """

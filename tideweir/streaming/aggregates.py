@@ -38,7 +38,7 @@ def history_stream(
     log = f"_{table}_events"
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
-        new_events = transaction.append(log, batch.distinct()).read(dataset.spark)
+        new_events = transaction.append(log, batch.distinct(), key).read(dataset.spark)
         transaction.merge(table, summarize(matching(transaction.read(log), new_events, key)), key)
 
     return StreamJob(table, stream, dataset, apply)
@@ -52,8 +52,8 @@ def session_stream(dataset: Dataset, table: str, spans: DataFrame, key: Sequence
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
         if table in dataset:
-            touched = transaction.delete(table, batch.select(*key)).read(dataset.spark)
+            touched = transaction.delete(table, batch.select(*key))
             batch = matching(dataset.read(table), touched, key).unionByName(batch)
-        transaction.append(table, merge_sessions(batch, key, gap))
+        transaction.append(table, merge_sessions(batch, key, gap), key)
 
     return StreamJob(table, spans, dataset, apply)

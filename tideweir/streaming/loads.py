@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideweir.operators.merge import unseen
+from tideweir.operators.merge import near, unseen
 from tideweir.operators.projections import union_all
 from tideweir.plans import records
 from tideweir.plans.loader import QUARANTINE, Loader
-from tideweir.session import cached, concurrently, materialize, materialize_measured
+from tideweir.session import cached, concurrently, materialize
 from tideweir.sources.pages import split_responses
 from tideweir.storage.dataset import Dataset, Transaction
 from tideweir.streaming.runner import StreamJob
@@ -41,9 +41,8 @@ def merge_stream(loader: Loader, name: str, landed: DataFrame) -> StreamJob:
 def append_unseen(transaction: Transaction, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Append the rows whose key the table doesn't have yet, and return them. ``rows`` holds each key once."""
     if table in transaction.dataset:
-        rows, in_range = _materialize_with_range(rows, F.col(key[0]), key[0])
-        rows = unseen(rows, transaction.dataset.read(table).where(in_range), key)
-    return transaction.append(table, rows).read(transaction.dataset.spark)
+        rows = unseen(materialize(rows), transaction.dataset.read(table), key)
+    return transaction.append(table, rows, key).read(transaction.dataset.spark)
 
 
 def dedup_stream(dataset: Dataset, table: str, stream: DataFrame, key: Sequence[str]) -> StreamJob:
@@ -89,23 +88,12 @@ def join_streams(dataset: Dataset, table: str, left: DataFrame, right: DataFrame
         return append_unseen(transaction, side, rows, list(dict.fromkeys([*on, *rows.columns])))
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
-        leading_key = F.coalesce(F.col(left_side)[on[0]], F.col(right_side)[on[0]])
-        batch, in_range = _materialize_with_range(batch, leading_key, on[0])
+        batch = materialize(batch)
         new_left, new_right = concurrently(
             dataset.spark, [partial(remember, transaction, batch, side) for side in (left_side, right_side)]
         )
-        old_left = dataset.read_as(left_side, new_left.schema).where(in_range)
-        all_right = transaction.read(right_side).where(in_range)
+        old_left = near(dataset.read_as(left_side, new_left.schema), new_right, on[0])
+        all_right = near(transaction.read(right_side), new_left, on[0])
         transaction.append(table, new_left.join(all_right, list(on)).union(old_left.join(new_right, list(on))))
 
     return StreamJob(table, both, dataset, apply)
-
-
-def _materialize_with_range(batch: DataFrame, value: Column, column: str) -> tuple[DataFrame, Column]:
-    """Store a batch, and give the condition that ``column`` lies within the range of its values.
-
-    Where keys grow with time, the condition lets a scan skip nearly all that is remembered.
-    """
-    batch, bounds = materialize_measured(batch, low=F.min(value).cast("string"), high=F.max(value).cast("string"))
-    data_type = batch.select(value).schema[0].dataType
-    return batch, F.col(column).between(*(F.lit(bounds[name]).cast(data_type) for name in ("low", "high")))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tideweir.session import configure
+from tideweir.session import configure, temporary_steps
 from tideweir.storage.dataset import Dataset, Transaction
 
 
@@ -27,7 +27,8 @@ class StreamJob:
 
     Spark may hand over a micro-batch again after a failure. Its number is committed with the
     changes that it made, so a repeat is recognized and changes nothing. The checkpoint lies inside
-    the dataset, under the job's name, because the two are only meaningful together.
+    the dataset, under the job's name, because the two are only meaningful together. Whatever a
+    batch has stored on its way is freed when it ends.
     """
 
     name: str
@@ -53,6 +54,6 @@ class StreamJob:
             # A stateful stream saves its state only when its batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with self.dataset.transaction() as transaction:
+        with temporary_steps(self.dataset.spark), self.dataset.transaction() as transaction:
             self.apply(transaction, batch)
             transaction.record_progress(self.name, batch_id)

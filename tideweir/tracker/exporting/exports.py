@@ -1,4 +1,7 @@
-"""Exports of the stored tables. An ``s3://`` location is reached with the standard AWS environment variables."""
+"""Exports of the stored tables.
+
+An ``s3://`` location is reached with the ``store`` that a job is given, or else with the standard AWS variables.
+"""
 
 from __future__ import annotations
 
@@ -20,22 +23,29 @@ from tideweir.tracker.tables import STORED_TABLES, Tables
 
 
 def export_parquet(
-    spark: SparkSession, data_dir: str, *, table: str = "issues", location: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    table: str = "issues",
+    location: str | None = None,
+    store: ObjectStore | None = None,
 ) -> DataFrame:
     """Export one table, and return its rows as read back."""
     uri = exports.export_path(location or fresh_folder(spark, "export"), DEFAULT_DATASET, table)
-    store = ObjectStore.from_environment()
+    store = store or ObjectStore.from_environment()
     exports.export_parquet(Tables(spark, data_dir).with_all_columns(table), uri, store)
     return exports.parquet_glob_scan(spark, uri, store)
 
 
-def export_dataset(spark: SparkSession, data_dir: str, *, location: str | None = None) -> DataFrame:
+def export_dataset(
+    spark: SparkSession, data_dir: str, *, location: str | None = None, store: ObjectStore | None = None
+) -> DataFrame:
     """Export every table, refresh the export of the issues, and prove that each copy holds exactly its table."""
     stored = Tables(spark, data_dir).stored(*STORED_TABLES)
-    location, store = location or fresh_folder(spark, "export"), ObjectStore.from_environment()
-    exports.export_tables(stored, location, DEFAULT_DATASET, store)
-    exports.export_tables({"issues": stored["issues"]}, location, DEFAULT_DATASET, store)
-    return exports.audit_exports(stored, location, DEFAULT_DATASET, store)
+    location, store = location or fresh_folder(spark, "export"), store or ObjectStore.from_environment()
+    first = exports.export_tables(stored, location, DEFAULT_DATASET, store)
+    refreshed = exports.export_tables({"issues": stored["issues"]}, location, DEFAULT_DATASET, store)
+    return first.where("table_name != 'issues'").union(refreshed)
 
 
 def object_store_export(
@@ -47,12 +57,16 @@ def object_store_export(
     """
     stored = Tables(spark, data_dir).stored("issues", "issue_comments")
     location, store = location or fresh_folder(spark, "export"), store or ObjectStore.from_environment()
-    exports.export_tables(stored, location, DEFAULT_DATASET, store)
-    return exports.audit_exports(stored, location, DEFAULT_DATASET, store)
+    return exports.export_tables(stored, location, DEFAULT_DATASET, store)
 
 
 def export_changes(
-    spark: SparkSession, data_dir: str, *, runs: Sequence[int] | None = None, location: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    runs: Sequence[int] | None = None,
+    location: str | None = None,
+    store: ObjectStore | None = None,
 ) -> DataFrame:
     """Export each run's new and changed issues to a folder of its own, so consumers can keep a copy current.
 
@@ -66,7 +80,7 @@ def export_changes(
     with cached(latest_per_key(versions, ["run_no", "id"], ["updated_at", "fetch_seq"])) as candidates:
         changes = change_feed(candidates, tables["issues"], ["id"], "updated_at")
         changes = changes.select("run_no", "id", "change_type", *columns)
-        return exports.export_partitions(changes, uri, "run_no", runs, ObjectStore.from_environment())
+        return exports.export_partitions(changes, uri, "run_no", runs, store or ObjectStore.from_environment())
 
 
 def replace_table(spark: SparkSession, data_dir: str, *, namespace: str | None = None) -> DataFrame:

@@ -15,8 +15,12 @@ threads AS (
     FROM listing_ends AS ends LEFT JOIN page_items USING (listing)
     WHERE ends.resource_name = 'issue_comments' AND ends.outcome = 'complete'
     GROUP BY ALL
+),
+loaded AS (
+    SELECT * FROM winners LEFT JOIN threads USING (repo_id, number)
+    QUALIFY bool_and(n_comments IS NOT NULL) OVER (PARTITION BY repo_id)
 )
 SELECT repo_id, id, number, json_text(item, '$.title') AS title, updated_at,
        coalesce(len(json_list(item, '$.labels')), 0) AS n_labels, n_comments
-FROM winners LEFT JOIN threads USING (repo_id, number)
-QUALIFY bool_and(n_comments IS NOT NULL) OVER (PARTITION BY repo_id)
+FROM loaded
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC, repo_id DESC) = 1

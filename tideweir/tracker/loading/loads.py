@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import suppress
+from dataclasses import replace
 from datetime import date
 from importlib.resources import files
 
@@ -13,14 +14,15 @@ from tideweir.operators.cursors import with_start_value
 from tideweir.operators.projections import stack
 from tideweir.plans.api_load import load_from_api, load_responses
 from tideweir.plans.flow import Flow
-from tideweir.plans.loader import Loader
+from tideweir.plans.loader import Loader, listing_table
 from tideweir.plans.models import read_models
 from tideweir.session import fresh_folder
 from tideweir.sources.http import Client
+from tideweir.sources.replay import Recording
 from tideweir.sources.spec import Source
 from tideweir.storage.dataset import DEFAULT_DATASET, Dataset
 from tideweir.storage.object_store import ObjectStore
-from tideweir.tracker.source import ISSUES, ISSUE_CURSOR, PULLS, RUN_DATE, THREADS, as_snapshot
+from tideweir.tracker.source import ISSUES, ISSUE_CURSOR, LISTED_THREADS, PULLS, RUN_DATE, THREADS, as_snapshot
 from tideweir.tracker.tables import STORED_TABLES, Tables
 
 
@@ -35,21 +37,21 @@ def first_load(
 ) -> DataFrame:
     """Load new repositories from recorded responses: the open issues of the last 30 days and their comments.
 
-    Returns each loaded issue with its numbers of labels and comments. Repositories with a gap in any
-    listing are left out and named in table ``_unloaded``; ``Dataset.load_report`` has the row counts.
+    Each id is stored once. Returns each stored issue with its numbers of labels and of listed comments.
+    Repositories with a gap in any listing are left out and named in table ``_unloaded``;
+    ``Dataset.load_report`` has the row counts.
     """
     tables = Tables(spark, data_dir)
     dataset = tables.dataset(location, name=dataset_name)
-    # New repositories may come from hosts whose ids overlap, so an id counts within its own listing.
-    for name in ("issues", "issue_comments"):
-        source = source.changed(name, key=(*source.listing_columns(name), "id"))
-    loader = Loader(as_snapshot(source), dataset, run_date)
+    source = source.changed("issue_comments", parent=replace(source["issue_comments"].parent, keeps_listings=True))
+    loader = Loader(replace(as_snapshot(source), ranks_scopes_apart=True), dataset, run_date)
     load_responses(loader, loader.next_run_no, tables["api_pages"])
-    labels = dataset.read("issues__labels").groupBy("_parent_repo_id", "_parent_id").count()
-    comments = dataset.read("issue_comments").groupBy("repo_id", "issue_number").count()
+    labels = dataset.read("issues__labels").groupBy("_parent_id").count()
+    comments = dataset.read(listing_table("issue_comments")).groupBy("repo_id", "issue_number").count()
     return (
         dataset.read("issues")
-        .join(labels.toDF("repo_id", "id", "n_labels"), ["repo_id", "id"], "left")
+        .select("repo_id", "id", "number", "title", "updated_at")
+        .join(labels.toDF("id", "n_labels"), "id", "left")
         .join(comments.toDF("repo_id", "number", "n_comments"), ["repo_id", "number"], "left")
         .select("repo_id", "id", "number", "title", "updated_at", "n_labels", "n_comments")
         .fillna(0, ["n_labels", "n_comments"])
@@ -84,19 +86,50 @@ def load_dataset(
     return _with_loaded_run(dataset, "issue_comments", columns)
 
 
-def load_live(
-    spark: SparkSession, data_dir: str, *, client: Client, run_date: date = RUN_DATE, location: str | None = None
+def live_api_load(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    client: Client | None = None,
+    run_date: date = RUN_DATE,
+    location: str | None = None,
 ) -> DataFrame:
     """Fetch every repository's changed open issues and their comments from the API, and load them as one run.
 
-    Returns each repository's cursor and row counts afterwards.
+    Without a ``client`` the same requests are answered from ``recorded_responses``. Returns each
+    repository's cursor and row counts afterwards.
     """
     tables = Tables(spark, data_dir)
-    loader = Loader(THREADS, tables.dataset(location, "saved_cursors"), run_date)
-    load_from_api(loader, tables["repositories"], client)
+    loader = Loader(LISTED_THREADS, tables.dataset(location, "saved_cursors"), run_date)
+    load_from_api(loader, tables["repositories"], client or Recording.of(tables["recorded_responses"]))
     return repository_totals(loader, tables["repositories"])
 
 
+def sync_and_publish(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    client: Client | None = None,
+    run_date: date = RUN_DATE,
+    location: str | None = None,
+    export_location: str | None = None,
+    store: ObjectStore | None = None,
+) -> DataFrame:
+    """Fetch the changes, merge them into the stored dataset, model each issue's discussion, and publish it verified.
+
+    Without a ``client`` the requests are answered from ``recorded_responses``. Repositories that couldn't be
+    fetched are named in table ``_unloaded``. Returns the published export.
+    """
+    tables = Tables(spark, data_dir)
+    flow = Flow(
+        Loader(LISTED_THREADS, tables.dataset(location, *STORED_TABLES, "saved_cursors"), run_date),
+        read_models(files(__package__) / "thread_models"),
+        export_location or fresh_folder(spark, "export"),
+        store or ObjectStore.from_environment(),
+    )
+    return flow.from_api(tables["repositories"], client or Recording.of(tables["recorded_responses"]))["issue_threads"]
+
+
 class PlannedStop(Exception):
     """Ends a load on purpose, between two of its writes."""
 
@@ -131,7 +164,8 @@ def repository_totals(loader: Loader, repositories: DataFrame) -> DataFrame:
     """Where each repository stands in the loader's dataset: its cursor, and its numbers of issues and comments."""
     initial = ISSUE_CURSOR.initial(loader.run_date)
     cursors = with_start_value(repositories, loader.saved_cursors("issues"), "repo_id", initial)
-    counts = _row_counts(loader.dataset, by="repo_id", n_issues="issues", n_comments="issue_comments")
+    issues, comments = (loader.dataset.read_as(table, "repo_id bigint") for table in ("issues", "issue_comments"))
+    counts = _row_counts("repo_id", n_issues=issues, n_comments=comments)
     return cursors.selectExpr("repo_id", "start_value AS cursor_at").join(counts, "repo_id", "left").fillna(0)
 
 
@@ -144,12 +178,17 @@ def load_pulls(spark: SparkSession, data_dir: str, *, location: str | None = Non
         id bigint, repo_id bigint, number bigint, state string, title string, user__login string,
         head__repo__owner__login string, base__ref string, merged_at timestamp_ntz"""
     pulls = _with_loaded_run(dataset, "pulls", columns)
+
+    def elements(table: str) -> DataFrame:
+        return dataset.read_as(table, "_parent_id bigint, _pos_2 int")
+
     children = {
-        "n_labels": "pulls__labels",
-        "n_teams": "pulls__requested_teams",
-        "n_members": "pulls__requested_teams__members",
+        "n_labels": elements("pulls__labels"),
+        "n_teams": elements("pulls__requested_teams"),
+        # Members without a second position belong to an object that stood in the place of the list of teams.
+        "n_members": elements("pulls__requested_teams__members").where("_pos_2 IS NOT NULL"),
     }
-    counts = _row_counts(dataset, by="_parent_id", **children).withColumnRenamed("_parent_id", "id")
+    counts = _row_counts("_parent_id", **children).withColumnRenamed("_parent_id", "id")
     counted = pulls.join(counts, "id", "left").fillna(0, list(children))
     return counted.select(*pulls.drop("loaded_run").columns, *children, "loaded_run")
 
@@ -161,6 +200,7 @@ def load_model_export(
     run_date: date = RUN_DATE,
     location: str | None = None,
     export_location: str | None = None,
+    store: ObjectStore | None = None,
 ) -> DataFrame:
     """Load all landed records as one first run, model each repository's activity, and export it verified."""
     tables = Tables(spark, data_dir)
@@ -168,7 +208,7 @@ def load_model_export(
         Loader(as_snapshot(THREADS), tables.dataset(location, "repositories"), run_date),
         read_models(files(__package__) / "activity_models"),
         export_location or fresh_folder(spark, "export"),
-        ObjectStore.from_environment(),
+        store or ObjectStore.from_environment(),
     )
     return flow.from_landed(1, tables.landed("issues", "issue_comments"))["repository_activity"]
 
@@ -177,8 +217,7 @@ def _with_loaded_run(dataset: Dataset, table: str, columns: str) -> DataFrame:
     return dataset.read_as(table, f"{columns}, _run_no int").withColumnRenamed("_run_no", "loaded_run")
 
 
-def _row_counts(dataset: Dataset, by: str, **tables: str) -> DataFrame:
+def _row_counts(by: str, **tables: DataFrame) -> DataFrame:
     """Per value of the column ``by``: how many rows each table has, under the name given for that table."""
-    keys = {name: dataset.read_as(table, f"{by} bigint") for name, table in tables.items()}
     counters = [F.count_if(F.col("counter") == name).alias(name) for name in tables]
-    return stack(keys, "counter").groupBy(by).agg(*counters)
+    return stack(tables, "counter").groupBy(by).agg(*counters)

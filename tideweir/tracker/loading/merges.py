@@ -6,6 +6,7 @@ Only the backfill infers a schema. The others fill the columns that their tables
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,8 @@ from tideweir.operators.normalize import flatten_structs, json_to_rows, record_s
 from tideweir.operators.parsing import with_fields
 from tideweir.operators.projections import literal_select, stack
 from tideweir.plans.loader import Loader
-from tideweir.session import cached, materialize
-from tideweir.storage.dataset import Part
+from tideweir.session import cached, concurrently, materialize
+from tideweir.storage.parts import Part
 from tideweir.tracker.source import ISSUES, RUN_DATE
 from tideweir.tracker.tables import Tables
 
@@ -57,8 +58,9 @@ def merge_child_tables(spark: SparkSession, data_dir: str, *, location: str | No
     winners = merge.latest_per_key(versions.select("id", *_NEWEST, "payload").dropna(), ["id"], _NEWEST)
     with cached(json_to_rows(winners, lists)) as batch, dataset.transaction() as transaction:
         parts = transaction.write_all(unnest_arrays(batch, "issues", ["id"]))
+        parents = parts["issues"].read(spark).selectExpr("id AS _parent_id")
+        concurrently(spark, [partial(transaction.remove, table, parents) for table in item_names])
         for table in item_names:
-            transaction.remove(table, parts["issues"], on={"_parent_id": "id"})
             transaction.add(table, parts[table])
     children = {
         table: dataset.read(table).selectExpr("_parent_id", "_pos", "id", f"{column} AS item_name")
@@ -91,7 +93,7 @@ def merge_comments_with_deletes(spark: SparkSession, data_dir: str, *, location:
 
     columns = ["id", "_issues_id", "body"]
     remaining = _with_merge_action(dataset.read("issue_comments").select(columns), before, merged)
-    removed = merge.matching(before.select(columns), deleted.read(spark), ["id"])
+    removed = merge.matching(before.select(columns), deleted, ["id"])
     return remaining.union(literal_select(removed, merge_action="deleted"))
 
 

@@ -40,4 +40,5 @@ def evolve_schema(spark: SparkSession, data_dir: str, *, location: str | None =
     columns = """
         _fetch_seq bigint, _run_no int, id bigint, review_score double, build_ref string, mergeable boolean,
         auto_merge__merge_method string"""
-    return dataset.read_as("pulls", columns).withColumnsRenamed({"_fetch_seq": "fetch_seq", "_run_no": "run_no"})
+    stored = dataset.read_as("pulls", columns, as_text=["build_ref"])
+    return stored.withColumnsRenamed({"_fetch_seq": "fetch_seq", "_run_no": "run_no"})

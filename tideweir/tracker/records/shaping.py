@@ -12,7 +12,7 @@ from tideweir.operators.parsing import only_objects
 from tideweir.operators.projections import stack
 from tideweir.operators.quality import count_filled
 from tideweir.plans.records import usable_records
-from tideweir.session import concurrently
+from tideweir.session import concurrently, materialize
 from tideweir.storage.dataset import Transaction
 from tideweir.tracker.source import PULLS
 from tideweir.tracker.tables import Tables
@@ -51,7 +51,7 @@ def unnest_arrays(spark: SparkSession, data_dir: str, *, location: str | None =
         id bigint, labels array<struct<id: bigint, name: string>>,
         requested_teams array<struct<id: bigint, slug: string, members: array<struct<id: bigint, login: string>>>>"""
     usable = usable_records(PULLS, "pulls", tables["pull_payloads"].select("fetch_seq", "payload"))
-    latest = latest_per_key(usable, ["id"], ["fetch_seq"]).select("payload")
+    latest = materialize(latest_per_key(usable, ["id"], ["fetch_seq"]).select("payload"))
     with normalize.normalized(latest, "pulls", ["id"], declared) as family, dataset.transaction() as transaction:
         transaction.replace_all({name: rows for name, rows in family.items() if name != "pulls"})
     children = {
@@ -81,6 +81,7 @@ def normalize_any_resource(spark: SparkSession, data_dir: str, *, location: str
 
 
 def _store_deliveries(transaction: Transaction, name: str, landed: DataFrame) -> list[str]:
-    with normalize.normalized(only_objects(landed.distinct()), name, ["fetch_seq"]) as family:
+    deliveries = materialize(only_objects(landed.distinct()))
+    with normalize.normalized(deliveries, name, ["fetch_seq"]) as family:
         transaction.replace_all(family)
     return list(family)

@@ -58,6 +58,14 @@ TRACKER = Source(
 # What the weekly load takes.
 THREADS = TRACKER.only("issues", "issue_comments")
 
+# What a load from the API takes. The server applies the state filter and the cursor, and all it lists is loaded.
+LISTED_THREADS = THREADS.changed(
+    "issues",
+    params={**THREADS["issues"].params, **THREADS["issues"].where},
+    where={},
+    cursor=replace(ISSUE_CURSOR, is_rechecked=False),
+)
+
 # For a dataset without comments. It moves the same cursors as the weekly load.
 ISSUES = TRACKER.only("issues")
 

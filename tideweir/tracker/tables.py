@@ -1,8 +1,8 @@
 """The input tables, each a Parquet file or folder named ``<table>.parquet``. Timestamps mean UTC.
 
 * ``repositories`` and ``saved_cursors`` configure the load.
-* ``api_pages`` is a log of HTTP responses. The ``*_payloads`` tables hold landed records. Their rows
-  may be repeated, and their JSON may be spoiled in any way.
+* ``api_pages`` is a log of HTTP responses by listing, and ``recorded_responses`` one by URL alone. The
+  ``*_payloads`` tables hold landed records. Their rows may be repeated, and their JSON may be spoiled in any way.
 * ``issues``, ``issues__labels``, ``issues__assignees`` and ``issue_comments`` were stored by earlier loads.
 """
 
@@ -28,6 +28,8 @@ SCHEMAS = {
         response_id bigint, repo_id bigint, resource_name string, issue_number bigint, page_no int, url string,
         requested_at timestamp_ntz, elapsed_ms int, http_status int, link_header string, retry_after int,
         body string""",
+    "recorded_responses": """
+        response_id bigint, url string, http_status int, retry_after int, link_header string, body string""",
     "issue_payloads": f"{_DELIVERY}, fetched_at timestamp_ntz, payload string",
     "comment_payloads": f"{_DELIVERY}, issue_number bigint, fetched_at timestamp_ntz, payload string",
     "pull_payloads": f"{_DELIVERY}, fetched_at timestamp_ntz, payload string",
