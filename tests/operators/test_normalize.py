@@ -25,7 +25,9 @@ RECORDS = st.lists(st.dictionaries(NAMES, VALUES, min_size=1), min_size=4, max_s
 
 ODD_NAMES = st.sampled_from("a A a__a a_ _a n N record _pos _parent_n value Value _value a[] a_as_given".split())
 ODD_VALUES = st.recursive(
-    st.just("x"), lambda inner: st.lists(inner, max_size=2) | st.dictionaries(ODD_NAMES, inner, max_size=3), max_leaves=5
+    st.just("x"),
+    lambda inner: st.lists(inner, max_size=2) | st.dictionaries(ODD_NAMES, inner, max_size=3),
+    max_leaves=5,
 )
 
 

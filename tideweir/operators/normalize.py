@@ -59,7 +59,8 @@ def _apply_shape(objects: DataFrame, shape: Shape, names: FieldNames, table: str
     """
     parsed = parse_by_shape(objects, shape)
     own = [name for name in parsed.columns if name != "_record"]
-    members = _Columns(names, table, {*own, WHOLE_RECORD}).of_object(value_of("_record", shape.parse_type()), shape, table)
+    record = value_of("_record", shape.parse_type())
+    members = _Columns(names, table, {*own, WHOLE_RECORD}).of_object(record, shape, table)
     columns = [*((name, quoted(name)) for name in own), *members]
     return parsed.selectExpr(*(sql for _, sql in columns)).toDF(*(name for name, _ in columns))
 
@@ -173,8 +174,8 @@ def require_distinct_paths(landed: DataFrame) -> None:
     n_steps = "array_position(array_append(transform(path, step -> step IS NULL), true), true) - 1"
     columns = leaves.selectExpr(f"slice(path, 1, int({n_steps})) AS steps", "path", "json_type")
     columns = columns.where("steps != path OR json_type NOT IN ('null', 'object')")
-    named = columns.groupBy(F.concat_ws(SEPARATOR, "steps").alias("name")).agg(F.count_distinct("steps").alias("n_paths"))
-    if shared := named.where("n_paths > 1").first():
+    by_name = columns.groupBy(F.concat_ws(SEPARATOR, "steps").alias("name"))
+    if shared := by_name.agg(F.count_distinct("steps").alias("n_paths")).where("n_paths > 1").first():
         raise SchemaConflict(f"{shared.n_paths} field paths would share the column {shared.name!r}")
 
 

@@ -42,5 +42,6 @@ def only_objects(landed: DataFrame) -> DataFrame:
 def with_variant(landed: DataFrame) -> DataFrame:
     """Replace ``payload`` by the VARIANT column ``record``, and drop the rows that hold no JSON object."""
     parsed = landed.selectExpr("*", f"{envelope_sql('payload', T.VariantType())} AS _envelope")
-    records = with_computed(parsed, [("record", content_sql("_envelope", T.VariantType()))]).drop("_envelope", "payload")
+    content = content_sql("_envelope", T.VariantType())
+    records = with_computed(parsed, [("record", content)]).drop("_envelope", "payload")
     return records.where(f"{JsonValue('record').cast('struct<>')} IS NOT NULL")

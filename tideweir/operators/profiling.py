@@ -56,7 +56,7 @@ def _count(leaves: DataFrame, by: Sequence[str], tells_times: bool) -> DataFrame
     tagged = leaves.selectExpr("*", f"{JsonValue('leaf').type_tag()} AS tag")
     texts = tagged.selectExpr("*", f"CASE WHEN {tells_times} AND tag = 'ST' THEN string(leaf) END AS text")
     is_usual_time = f"CASE WHEN substr(text, 11, 1) = 'T' THEN {format_time_sql(parse_time_sql('text'))} = text END"
-    json_type = f"CASE is_usual_time WHEN true THEN 'time' WHEN false THEN 'respelled time' ELSE {json_type_sql('tag')} END"
+    time_type = "CASE is_usual_time WHEN true THEN 'time' WHEN false THEN 'respelled time' END"
     return (
         texts.groupBy(*by, "prefix", *_KEYS, "depth", "fork", "tag", F.expr(f"{is_usual_time} AS is_usual_time"))
         .count()
@@ -64,7 +64,7 @@ def _count(leaves: DataFrame, by: Sequence[str], tells_times: bool) -> DataFrame
             *by,
             f"{_PATH} AS path",
             "size(prefix) + fork AS counts_from",
-            f"{json_type} AS json_type",
+            f"coalesce({time_type}, {json_type_sql('tag')}) AS json_type",
             "count AS n_values",
             f"depth = {LEVELS_PER_SCAN} AND tag IN ('OB', 'AR') AS is_cut_off",
         )

@@ -105,7 +105,8 @@ class Loader:
         scope_column = f"{scope} {scopes.schema[scope].dataType.simpleString()}"
         saves = self.dataset.read_as(cursor_table(name), f"{scope_column}, cursor_at timestamp_ntz")
         stored = self.dataset.read_as(name, f"{scope_column}, {quoted(cursor.field)} timestamp_ntz")
-        repaired = materialize(repaired_cursors(scopes, saves, stored, scope, cursor.field, cursor.initial(self.run_date)))
+        initial = cursor.initial(self.run_date)
+        repaired = materialize(repaired_cursors(scopes, saves, stored, scope, cursor.field, initial))
         # The greatest save counts, so a cursor only goes back if its earlier saves go.
         others = saves.join(repaired, scope, "left_anti")
         self.dataset.replace(cursor_table(name), repaired.select(saves.columns).union(others))

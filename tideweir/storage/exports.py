@@ -142,7 +142,7 @@ def verify_round_trip(
 
 
 def export_verified(rows: DataFrame, uri: str, store: ObjectStore | None = None) -> DataFrame:
-    """Export ``rows`` and return them as published. If the files differ from them, :class:`ExportMismatch` is raised."""
+    """Export ``rows`` and return them as published; raises :class:`ExportMismatch` if the files differ."""
     draft = Draft(rows.sparkSession, rows.write, uri, store)
     counts = compare_bags(rows, draft.read()).first()
     _publish_if_equal(draft, uri, counts.n_missing, counts.n_extra)

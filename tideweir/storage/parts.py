@@ -63,8 +63,11 @@ class Table:
 
     def without_files(self, spark: SparkSession, names: set[str]) -> Table:
         """The table less the files of these names. A part goes with its last file."""
-        files = ((part, part.file_names(spark)) for part in self.parts)
-        parts = [replace(part, superseded=(*part.superseded, *sorted(own & names))) for part, own in files if own - names]
+        parts = [
+            replace(part, superseded=(*part.superseded, *sorted(files & names)))
+            for part in self.parts
+            if (files := part.file_names(spark)) - names
+        ]
         return replace(self, parts=tuple(parts))
 
     def _scans(self, spark: SparkSession, with_file_name: bool) -> Iterator[DataFrame]:
