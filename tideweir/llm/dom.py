@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import re
+import zlib
 from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
@@ -84,6 +86,16 @@ class Page(NamedTuple):
     elements: list[Element]
     blocks: list[tuple[int, str]]
 
+    def pack(self) -> bytes:
+        """The page in a fraction of the bytes of its HTML."""
+        elements = [(e.tag, e.traits, e.parent, e.children, e.n_chars, e.n_link_chars) for e in self.elements]
+        return zlib.compress(json.dumps([elements, self.blocks], ensure_ascii=False).encode(), 1)
+
+    @classmethod
+    def unpack(cls, packed: bytes) -> Page:
+        elements, blocks = json.loads(zlib.decompress(packed))
+        return cls([Element(tag, Traits(*traits), *rest) for tag, traits, *rest in elements], list(map(tuple, blocks)))
+
 
 class _Open(NamedTuple):
     tag: str

@@ -10,8 +10,8 @@ the same from page to page, so a node is important as far as it varies:
 Each page then loses its branches of low importance. Rotating adverts and reader comments vary as much as
 articles do, so what a page declares about its parts, and the share of their text in links, weigh in as priors.
 
-The merge is an aggregation over hashed paths, so no task ever holds a host's pages or its tree. Each page
-is shuffled once, to meet the figures of its own nodes.
+The merge is an aggregation over hashed paths, so no task ever holds a host's pages or its tree. To meet
+the figures of its own nodes, each page is shuffled once, packed and without its markup.
 """
 
 from __future__ import annotations
@@ -69,7 +69,7 @@ def extract_main_text(
     """
     surveys = _survey(pages, url_col, html_col)
     shared = store_step(_merge(surveys).where("n_pages > 1").select("node", "presentation", "content"))
-    key, figures = spare_name(pages, "page"), spare_name(pages, "figures")
+    key, packed, figures = (spare_name(pages, name) for name in ("page", "packed", "figures"))
     figures_by_page = (
         surveys.select("page", F.col("layouts.node").alias("nodes"))
         .distinct()
@@ -79,18 +79,24 @@ def extract_main_text(
         .agg(F.collect_list(F.struct("node", "presentation", "content")).alias(figures))
     )
 
-    def start_task():
+    def start_reading():
         reader = PageReader()
+        return lambda htmls: [reader.read(html).pack() for html in htmls.to_pylist()]
 
-        def extract(host: str, html: str, nodes: list[dict] | None) -> str:
+    def extract(hosts, contents, nodes_by_page) -> list[str]:
+        texts = []
+        for host, content, nodes in zip(hosts.to_pylist(), contents.to_pylist(), nodes_by_page.to_pylist()):
             known = {node["node"]: (node["presentation"], node["content"]) for node in nodes or ()}
-            return _main_text(reader.read(html), host, known, min_importance)
-
-        return lambda *columns: list(map(extract, *(values.to_pylist() for values in columns)))
-
-    joined = pages.withColumn(key, _page_key(url_col, html_col)).join(store_step(figures_by_page), key, "left")
-    inputs = (_host(url_col), text_or_empty(html_col), F.col(figures))
-    return with_batch_column(joined, output_col, "string", start_task, *inputs).drop(*{key, figures} - {output_col})
+            texts.append(_main_text(Page.unpack(content), host, known, min_importance))
+        return texts
+
+    keyed = pages.withColumn(key, _page_key(url_col, html_col))
+    read = with_batch_column(keyed, packed, "binary", start_reading, text_or_empty(html_col))
+    # The figures repeat so much that their files' size says nothing about whether they could be broadcast.
+    joined = read.join(store_step(figures_by_page).hint("shuffle_hash"), key, "left")
+    inputs = (_host(url_col), F.col(packed), F.col(figures))
+    extracted = with_batch_column(joined, output_col, "string", lambda: extract, *inputs)
+    return extracted.drop(*{key, packed, figures} - {output_col})
 
 
 def _host(url_col: str) -> Column:
