@@ -26,7 +26,8 @@ def texts_of(rows) -> list[str]:
 def unlabelled_page(paragraphs: list[str]) -> str:
     """Nothing in this markup says which part is the article."""
     return f"""<div class=a><div>Welcome to the finest site for everything under the sun</div>
-        <div><h1>{paragraphs[0]}</h1>{"".join(f"<p>{text}" for text in paragraphs[1:])}<div>Tell your friends</div></div>
+        <div><h1>{paragraphs[0]}</h1>{"".join(f"<p>{text}" for text in paragraphs[1:])}
+        <div>Tell your friends</div></div>
         <div><p>{"The same long small print on every page. " * 30}</div></div>"""
 
 
@@ -48,7 +49,8 @@ def test_blocks_of_untidy_markup(markup, blocks):
 
 def test_any_tag_soup_is_read():
     generator = random.Random(17)
-    parts = "<p> </p> <div> </div> <li> <td> <tr> <b> </b> <a> </a> <h1> <svg> </svg> </body> <x-y/> w w < = \" &".split()
+    tags = "p /p div /div li td tr b /b a /a h1 svg /svg /body x-y/".split()
+    parts = [*(f"<{tag}>" for tag in tags), *'ww<="&']
     for _ in range(3000):
         page = PageReader().read("".join(generator.choices(parts, k=30)))
         assert sum(element.n_chars for element in page.elements) == sum(len(text) for _, text in page.blocks)
@@ -64,13 +66,26 @@ def test_entropy_alone_removes_an_unlabelled_template(spark):
     assert "small print" in alone
 
     tree = site_style_tree(rows).collect()
-    assert {(node.label, node.n_pages) for node in tree if node.parent is None} == {("news.example", 8), ("other.example", 1)}
+    roots = {node.label: node.n_pages for node in tree if node.parent is None}
+    assert roots == {"news.example": 8, "other.example": 1}
     assert sorted(node.content for node in tree if node.label == "p" and node.n_pages == 8) == [0.125, 1]
     assert max(node.presentation for node in tree if node.label == "div" and node.n_pages == 8) > 0.5
 
 
+def test_an_unmarked_article_runs_from_its_headline_to_its_last_section(spark):
+    story = "A long paragraph of the story, and then some more of it."
+    around = "<div>An advert</div><div><h1>Head</h1>{}<div><div><p>A reader's remark</div></div></div><div>Today</div>"
+    bodies = [
+        f"<div class=lead>Lead</div><section><p>{story}</section><h2>More</h2><section><p>End</section>",
+        f"<div><div>Lead</div><div>{story}</div><div>More</div><div>End</div></div>",
+    ]
+    rows = pages(spark, [(None, around.format(body)) for body in bodies])
+    assert texts_of(rows) == [f"Head\nLead\n{story}\nMore\nEnd"] * 2
+
+
 def test_declared_parts_go_although_they_vary(spark):
-    markup = """<body class="has-sidebar"><form id="all"><header><h1>Site</h1></header><div id="cookieNotice">Accept?</div>
+    markup = """<body class="has-sidebar"><form id="all"><header><h1>Site</h1></header>
+        <div id="cookieNotice">Accept?</div>
         <div><a href="/">Home</a> | <a href="/x">Elsewhere</a></div>
         <main><article class="post tag-social"><header><h1><a href="#">Head</a></h1></header>
         <p>The first paragraph of the story, with <a href="/y">a link</a> in the middle of all its words.</p>
@@ -89,7 +104,8 @@ def test_copies_and_near_copies_keep_their_article(spark):
 
 
 def test_odd_rows(spark):
-    markups = [None, "", "<nav>Only a menu</nav>", "plain", "<div>" * 20_000 + "deep", "<p>word " * 50_000, '<a "' * 99_999]
+    huge = ["<div>" * 20_000 + "deep", "<p>word " * 50_000, '<a "' * 99_999]
+    markups = [None, "", "<nav>Only a menu</nav>", "plain", *huge]
     rows = pages(spark, [*(("http://odd.example", markup) for markup in markups), (None, "<p>no address")])
     assert texts_of(rows) == ["", "", "", "plain", "deep", "\n".join(["word"] * 50_000), "", "no address"]
     assert_clashing_columns_kept(extract_main_text(rows.limit(1)))

@@ -29,8 +29,9 @@ from tideweir.llm.frames import spare_name, store_step, text_or_empty, with_batc
 # The part of a branch's importance that comes from its presentation; the rest comes from the content below it.
 PRESENTATION_WEIGHT = 0.2
 
-# The prior of text outside the element that a page marks as its article.
+# The priors of text outside a page's article, where the page shows which that is, and of text in links.
 OUTSIDE_ARTICLE = 0.15
+IN_LINK = 0.05
 
 # A page's richest branch is spared from removal if it is marked as the article or has this much importance.
 MIN_BODY_IMPORTANCE = 0.1
@@ -189,20 +190,15 @@ def _main_text(page: Page, host: str, known: Mapping[int, tuple[float, float]],
     presentation, content = zip(*(known.get(node, _UNSHARED) for node in _node_ids(page, host)))
     is_surrounding = _surrounding(elements)
     article = _enclosing_articles(elements)
-    # The characters directly in each element, each counted by its importance. A headline may well be a link.
+    # The characters directly in each element, each counted by its importance and its priors.
     worth = [
-        0 if surrounds else importance * (element.n_chars - element.n_link_chars * (element.tag != "h1"))
+        0 if surrounds else importance * _discounted_for_links(element)
         for element, importance, surrounds in zip(elements, content, is_surrounding)
     ]
-
     spared = set()
     if (body := _article_body(elements, worth, article)) is not None:
-        spared = _spared_with(elements, body)
-        if article[body] is not None:
-            within = _branch(elements, article[body])
-            for number, element in enumerate(elements):
-                if number not in within and not (element.tag == "h1" and article[number] is not None):
-                    worth[number] *= OUTSIDE_ARTICLE
+        spared, extent = _spared_with(elements, body), _article_extent(elements, worth, article, body)
+        worth = [value if number in extent else value * OUTSIDE_ARTICLE for number, value in enumerate(worth)]
 
     branch_worth = _summed_upwards(elements, worth)
     branch_chars = _summed_upwards(elements, [element.n_chars for element in elements])
@@ -220,6 +216,11 @@ def _main_text(page: Page, host: str, known: Mapping[int, tuple[float, float]],
     return "\n".join([text for number, text in page.blocks if is_main(number)])
 
 
+def _discounted_for_links(element: Element) -> float:
+    """A headline may well be a link, and counts in full."""
+    return element.n_chars - (0 if element.tag == "h1" else (1 - IN_LINK) * element.n_link_chars)
+
+
 def _surrounding(elements: list[Element]) -> list[bool]:
     """Whether each element lies in a part that the page declares as a menu, advert, comment or the like.
 
@@ -257,6 +258,21 @@ def _article_body(elements: list[Element], worth: list[float], article: list[int
     return body if held_worth[body] > needed * held_chars[body] else None
 
 
+def _article_extent(elements: list[Element], worth: list[float], article: list[int | None], body: int) -> set[int]:
+    """The marked article around ``body``; or else all from a headline to the last like section; or else the page."""
+    end = _branch(elements, body).stop
+    headlines = [n for n in range(end) if elements[n].tag == "h1" and 2 * worth[n] > elements[n].n_chars]
+    if article[body] is not None:
+        return {*_branch(elements, article[body]), *(n for n in headlines[-1:] if article[n] is not None)}
+    if not headlines or body == 0:
+        return set(range(len(elements)))
+    if headlines[-1] < body:
+        for sibling in elements[elements[body].parent].children:
+            if elements[sibling].traits.label in (elements[body].traits.label, *PROSE_TAGS):
+                end = max(end, _branch(elements, sibling).stop)
+    return set(range(min(headlines[-1], body), end))
+
+
 def _spared_with(elements: list[Element], body: int) -> set[int]:
     """The article body, its plain paragraphs, lists and tables, and the elements around it."""
     spared = {body}
