@@ -31,7 +31,8 @@ def model(spark):
     texts = [f"{prose(generator, 40)} {INSULT * (n % 5 == 0)} {prose(generator, 40)}" for n in range(300)]
     # Copies of one toxic text must not make its other words look toxic.
     texts += [f"harmless words {INSULT}"] * 100 + [None, ""]
-    labels = [(n, int(INSULT in (text or ""))) for n, text in enumerate(texts)] + [(None, 1), (1, None), (0, 0), (999, 1)]
+    labels = [(n, int(INSULT in (text or ""))) for n, text in enumerate(texts)]
+    labels += [(None, 1), (1, None), (0, 0), (999, 1)]
     docs, labels = documents(spark, texts), spark.createDataFrame(labels, LABELS)
     return fit_toxicity_model(with_clashing_columns(docs), with_clashing_columns(labels))
 
@@ -48,7 +49,8 @@ def test_extreme_value_law_predicts_chance_segments():
     texts = [[segment.score for segment in maximal_segments(generator.normal(-0.5, 1, 500))] for _ in range(600)]
     law = ExtremeValueLaw.fit([score for scores in texts[:300] for score in scores], 300 * 500, floor=2.0)
     assert law.decay == pytest.approx(1, abs=0.1)
-    assert np.mean([law.surprise(max(scores), 500) > -np.log(0.1) for scores in texts[300:]]) == pytest.approx(0.1, abs=0.05)
+    is_surprising = [law.surprise(max(scores), 500) > -np.log(0.1) for scores in texts[300:]]
+    assert np.mean(is_surprising) == pytest.approx(0.1, abs=0.05)
 
 
 def test_every_passage_is_found_in_odd_rows(spark, model):

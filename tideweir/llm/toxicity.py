@@ -34,9 +34,9 @@ STEM_LENGTHS = (8, 7, 6, 5, 4)
 # Pseudo-occurrences of each term, shared between the classes in proportion to their sizes.
 PRIOR_STRENGTH = 10.0
 
-# A term has a score of its own if its log-odds reach this, and its G statistic that (p < 0.00001).
+# A term has a score of its own if its log-odds reach this, and its G statistic that (p < 0.001).
 MIN_LOG_ODDS = 1.0
-MIN_G_STATISTIC = 19.5
+MIN_G_STATISTIC = 10.83
 
 # The score of all other words. It sets how much harmless text one passage may bridge.
 NEUTRAL_SCORE = -0.03
