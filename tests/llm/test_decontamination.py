@@ -52,7 +52,8 @@ def benchmark_of(spark, items, **limits) -> Benchmark:
 def test_automaton_equals_brute_force(window):
     generator = random.Random(window)
     for _ in range(400):
-        items = [(n, tuple(generator.choices("abc", k=generator.randint(0, 12)))) for n in range(generator.randint(0, 5))]
+        lengths = generator.choices(range(13), k=generator.randint(0, 5))
+        items = [(n, tuple(generator.choices("abc", k=length))) for n, length in enumerate(lengths)]
         words = tuple(generator.choices("aabbcd", k=40))
         spans, found, longest = SuffixAutomaton(items, window).overlap(words)
         assert ({n for span in spans for n in range(*span)}, found) == brute_force(words, windows_of(items, window))
@@ -63,7 +64,8 @@ def test_automaton_equals_brute_force(window):
 def test_shards_give_the_result_of_one_automaton(spark):
     generator = random.Random(7)
     items = [(n, prose(generator, generator.randint(1, 30))) for n in range(12)]
-    docs = documents(spark, [" and ".join(text[9:] for _, text in generator.sample(items, 4)) for _ in range(20)] + [None])
+    texts = [" and ".join(text[9:] for _, text in generator.sample(items, 4)) for _ in range(20)]
+    docs = documents(spark, [*texts, None])
     whole, sharded = (find_contamination(docs, benchmark_of(spark, items, shard_bytes=n)) for n in (1 << 20, 400))
     assert by_id(whole, "contamination") == by_id(sharded, "contamination")
     assert "Exchange" not in physical_plan(whole)
@@ -100,7 +102,8 @@ def test_empty_tables(spark):
 
 def test_job_equals_brute_force(spark, data_root):
     folder, expected = data_root / "sf0.01", []
-    windows = windows_of([(str(item["item_id"]), words_of(item["text"])) for item in sample_rows(folder, "benchmark")], 13)
+    benchmark = [(str(item["item_id"]), words_of(item["text"])) for item in sample_rows(folder, "benchmark")]
+    windows = windows_of(benchmark, 13)
     for doc in sample_rows(folder, "documents"):
         hit, items = brute_force(words := words_of(doc["text"]), windows)
         digest = hashlib.sha256(",".join(sorted(items)).encode()).hexdigest()

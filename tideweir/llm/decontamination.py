@@ -15,7 +15,7 @@ from fractions import Fraction
 from functools import partial, reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideweir.llm.frames import column, spare_name, store_step, text_or_empty, with_batch_column
@@ -44,7 +44,8 @@ class Benchmark:
     ``max_coverage`` of its words or more. Letter case (A-Z), ASCII punctuation and spacing don't matter.
 
     Items without words match nothing, repeated ones count once, and one with a null id hits words without
-    being listed. One automaton covers about ``shard_bytes`` of items, and takes about 150 times that in memory.
+    being listed. One automaton covers about ``shard_bytes`` of items, and at most twice that or twice the longest
+    item. It takes about 150 times its text in memory.
     """
 
     items: DataFrame
@@ -63,10 +64,21 @@ class Benchmark:
         items = self.items.select(
             column(self.id_col).cast("string").alias("item"), text_or_empty(self.text_col).alias("text")
         ).distinct()
-        n_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        n_shards = n_bytes // self.shard_bytes + 1
+        size = F.octet_length("text")
+        total, longest = (n_bytes or 0 for n_bytes in items.agg(F.sum(size), F.max(size)).first())
+
+        def shard_of(n_shards: int) -> Column:
+            return F.pmod(F.xxhash64("item", "text"), n_shards)
+
+        def overflows(n_shards: int) -> bool:
+            sizes = items.groupBy(shard_of(n_shards)).agg(F.sum(size).alias("n_bytes"))
+            return not sizes.where(F.col("n_bytes") > 2 * max(self.shard_bytes, longest)).isEmpty()
+
+        n_shards = total // self.shard_bytes + 1
+        while n_shards > 2 and overflows(n_shards):
+            n_shards *= 2
         for shard in range(n_shards):
-            rows = items.where(F.pmod(F.xxhash64("item", "text"), n_shards) == shard).collect()
+            rows = items.where(shard_of(n_shards) == shard).collect()
             yield SuffixAutomaton(((item, normalised_words(text.encode())) for item, text in rows), self.window_words)
 
 
