@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideweir.llm.decontamination import Benchmark, remove_contamination
-from tideweir.llm.frames import spare_name, store_step
+from tideweir.llm.frames import spare_name
 from tideweir.llm.language import fit_language_model, has_letter, identify_language
 from tideweir.llm.line_dedup import drop_repeated_lines
 from tideweir.llm.pieces import PieceModel, sample_pieces
 from tideweir.llm.simhash import drop_near_duplicates
 from tideweir.llm.tables import PIECE_VOCABULARY, is_held_out, read_table
+from tideweir.session import fresh_folder, temporary_steps
 
 # A document stays if one language is at least as likely as all the others together.
 MIN_LANGUAGE_SCORE = 0.5
@@ -72,8 +73,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table. Each result is written to the shared folder and read from there."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store_step(stage(spark, docs, sf_dir))
+    """Apply the stages to the ``documents`` table.
+
+    Each result is written to the shared folder and read from there; what a stage stored on its way is then freed.
+    """
+    docs, folder = read_table(spark, sf_dir, "documents"), fresh_folder(spark, "corpus")
+    for name, stage in STAGES:
+        with temporary_steps(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs

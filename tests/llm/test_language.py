@@ -20,7 +20,8 @@ def examples(spark):
     generator = random.Random(8)
     rows = [(prose(generator, 30, "αβγδ"), "greek") for _ in range(20)]
     rows += [(word * n, lang) for n in range(20, 30) for word, lang in (("abc ", "up"), ("cba ", "down"))]
-    return with_clashing_columns(spark.createDataFrame([*rows, (None, "void"), ("123", "digits"), ("x", None)], LABELLED))
+    rows += [(None, "void"), ("123", "digits"), ("x", None)]
+    return with_clashing_columns(spark.createDataFrame(rows, LABELLED))
 
 
 @pytest.fixture(scope="module")
@@ -67,7 +68,8 @@ def test_odd_rows(spark, model):
 
 
 def test_positions_are_labelled(spark, model):
-    [(greek, up), none] = by_id(language_spans(documents(spark, ["αβγ " * 50 + "abc " * 50, None]), model), "language_spans")
+    docs = documents(spark, ["αβγ " * 50 + "abc " * 50, None])
+    [(greek, up), none] = by_id(language_spans(docs, model), "language_spans")
     assert (greek.lang, greek.start, up.lang, up.end, none) == ("greek", 0, "up", 400, [])
     assert greek.end == up.start == pytest.approx(200, abs=2)
 

@@ -74,7 +74,8 @@ def test_equals_brute_force(spark, monkeypatch, matching):
     lines = [edited(generator, generator.choice(bases), generator.randint(1, 4), "abc😀 ") for _ in range(600)] + bases
     generator.shuffle(lines)
     texts = ["\n".join(lines[start : start + 6]) for start in range(0, len(lines), 6)]
-    assert by_id(drop_repeated_lines(documents(spark, texts), matching=matching), "text") == brute_force(texts, matching)
+    result = drop_repeated_lines(documents(spark, texts), matching=matching)
+    assert by_id(result, "text") == brute_force(texts, matching)
 
 
 def test_odd_rows(spark):

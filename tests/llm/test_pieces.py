@@ -7,7 +7,14 @@ from collections.abc import Iterator
 import pytest
 import sentencepiece
 
-from tests.llm.corpus import assert_clashing_columns_kept, by_id, documents, identified, sample_rows, with_clashing_columns
+from tests.llm.corpus import (
+    assert_clashing_columns_kept,
+    by_id,
+    documents,
+    identified,
+    sample_rows,
+    with_clashing_columns,
+)
 from tideweir.llm import pieces
 from tideweir.llm.jobs import sampled_pieces
 from tideweir.llm.pieces import PieceModel, decode_pieces, sample_pieces
@@ -57,9 +64,11 @@ def test_decoding_ids_that_spell_no_text(spark, model, processor):
 
 @pytest.mark.parametrize("alpha", [0.0, 0.3, 1000.0])
 def test_samples_follow_the_exact_distribution(spark, model, processor, alpha):
-    log_weights = {ids: alpha * model.log_probabilities[list(ids)].sum() for ids in segmentations("▁at▁once", processor)}
+    possible = segmentations("▁at▁once", processor)
+    log_weights = {ids: alpha * model.log_probabilities[list(ids)].sum() for ids in possible}
     weights = {ids: math.exp(value - max(log_weights.values())) for ids, value in log_weights.items()}
-    drawn = Counter(map(tuple, by_id(sample_pieces(documents(spark, ["at once"] * 20_000), model, alpha=alpha), "piece_ids")))
+    encoded = sample_pieces(documents(spark, ["at once"] * 20_000), model, alpha=alpha)
+    drawn = Counter(map(tuple, by_id(encoded, "piece_ids")))
     assert set(drawn) <= set(weights)
     for ids, weight in weights.items():
         expected = 20_000 * weight / sum(weights.values())

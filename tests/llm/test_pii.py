@@ -31,8 +31,8 @@ PLAIN_RULES = [
 
 
 def plain_spans(text: str) -> list[tuple]:
-    found = [(kind, *m.span()) for kind, pattern, holds in PLAIN_RULES for m in re.finditer(pattern, text) if holds(m[0])]
-    return sorted(found, key=lambda span: span[1])
+    matches = [(kind, m) for kind, pattern, holds in PLAIN_RULES for m in re.finditer(pattern, text) if holds(m[0])]
+    return sorted([(kind, *match.span()) for kind, match in matches], key=lambda span: span[1])
 
 
 def found(text: str) -> list[tuple]:
@@ -41,7 +41,7 @@ def found(text: str) -> list[tuple]:
 
 def test_base_spans_equal_plain_matching_in_any_context():
     generator = random.Random(1)
-    parts = ["a@b.c", "_", "@", ".", "1", "25", "256", "007.", "+4", " ", "-", "(", "é😀", "4111 1111 1111 1111", " order "]
+    parts = [*"_@.1 -(", "a@b.c", "25", "256", "007.", "+4", "é😀", "4111 1111 1111 1111", " order "]
     for _ in range(4000):
         text = "".join(generator.choices(parts, k=generator.randint(0, 25)))
         assert [span[:3] for span in findings_in(text) if span.kind in BASE_KINDS] == plain_spans(text)

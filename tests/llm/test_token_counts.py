@@ -65,7 +65,8 @@ def test_suffix_sums_equal_brute_force(spark):
 
 def test_empty_table(spark):
     histogram = length_histogram(count_tokens(documents(spark, []), BYTE_VOCABULARY))
-    assert histogram.count() == length_quantiles(histogram, [0.5]).count() == truncated_totals(histogram, [8]).count() == 0
+    for result in (histogram, length_quantiles(histogram, [0.5]), truncated_totals(histogram, [8])):
+        assert result.collect() == []
 
 
 def test_job_counts_every_document(spark, data_root, length_of):
