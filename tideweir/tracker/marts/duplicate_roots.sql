@@ -6,7 +6,7 @@ WITH RECURSIVE written AS MATERIALIZED (
 ),
 marks AS MATERIALIZED (
     SELECT written.id, target.id AS duplicate_of
-    FROM written JOIN issues AS target USING (repo_id, number)
+    FROM written JOIN (SELECT repo_id, number, max(id) AS id FROM issues GROUP BY ALL) AS target USING (repo_id, number)
     WHERE written.id != target.id
     QUALIFY row_number() OVER (PARTITION BY written.id ORDER BY comment_id DESC, target.id DESC) = 1
 ),

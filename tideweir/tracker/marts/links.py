@@ -24,7 +24,8 @@ def issue_references(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("source_id", "number")
         .agg(F.expr("count(*) AS n_comments"), F.min("created_at").alias("first_seen_at"))
     )
-    return _with_target(mentions, tables["issues"]).select("source_id", "target_id", "n_comments", "first_seen_at")
+    links = _with_target(mentions, tables["issues"]).where("source_id != target_id")
+    return links.select("source_id", "target_id", "n_comments", "first_seen_at")
 
 
 def linked_issue_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +56,10 @@ def duplicate_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     pointers = (
         _with_target(marks, tables["issues"])
+        # Of several issues with the number the greatest is meant, even if that is the marked one itself.
+        .groupBy("source_id", "comment_id")
+        .agg(F.max("target_id").alias("target_id"))
+        .where("source_id != target_id")
         .groupBy(F.col("source_id").alias("src"))
         .agg(F.expr("max(struct(comment_id, target_id)).target_id AS dst"))
     )
@@ -83,9 +88,8 @@ def _with_number_sign(tables: Tables) -> DataFrame:
 
 
 def _with_target(mentions: DataFrame, issues: DataFrame) -> DataFrame:
-    """Resolve each ``number`` within its source's repository; mentions of nothing or of the source itself go."""
+    """Resolve each ``number`` within its source's repository; mentions of nothing go."""
     return (
         mentions.join(issues.selectExpr("id AS source_id", "repo_id"), "source_id")
         .join(issues.selectExpr("id AS target_id", "repo_id", "number"), ["repo_id", "number"])
-        .where("source_id != target_id")
     )
