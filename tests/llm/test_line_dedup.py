@@ -66,8 +66,12 @@ def test_banded_distance_equals_the_full_one(spark, max_edits):
     assert rows.where(~banded_edit_distance(F.col("a"), F.col("b"), max_edits).eqNullSafe(expected)).collect() == []
 
 
-@pytest.mark.parametrize("matching", [LineMatching(), LineMatching(3, 8), LineMatching(0, 4)], ids=str)
-def test_equals_brute_force(spark, monkeypatch, matching):
+@pytest.mark.parametrize(
+    ("matching", "crowded"),
+    [(LineMatching(), 999), (LineMatching(), 4), (LineMatching(3, 8), 6), (LineMatching(0, 4), 999)],
+)
+def test_equals_brute_force(spark, monkeypatch, matching, crowded):
+    monkeypatch.setattr(line_dedup, "CROWDED_LINES", crowded)
     monkeypatch.setattr(line_dedup, "TILE_LINES", 3)
     generator = random.Random(5)
     bases = ["".join(generator.choices("abcé ", k=length)) for length in range(4, 76)]

@@ -9,7 +9,8 @@ length are cut alike and share an index, which keeps the probes at under six per
 2. Lines that share no segment with another are done. Only the others have their text fetched.
 3. Those are verified against one pivot line per segment. The ones that match it are connected by that
    alone and never paired with each other, so a large family of variants costs one check per member.
-4. The rest meet all lines of their segment, in salted tiles if these are many.
+4. The rest meet the lines of their segment, in salted tiles, where two sketches rule out nearly all pairs. A
+   crowded segment, such as the fixed part of a template, is first split by what is rarest in each line.
 5. Links are closed into classes, and each class keeps its first occurrence.
 """
 
@@ -17,11 +18,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideweir.llm.edit_distance import banded_edit_distance
-from tideweir.llm.frames import column, document_key, spare_name, store_step
+from tideweir.llm.frames import column, document_key, spare_name, spread, store_step
 from tideweir.operators.graphs import connected_components
 from tideweir.operators.joins import lookup
 
@@ -31,6 +32,10 @@ LENGTH_CLASS = 16
 # The lines under one segment are split into tiles of about this many.
 TILE_LINES = 256
 
+# With more lines under one segment, counting their substrings of this length costs less than comparing sketches.
+CROWDED_LINES = 8192
+GRAM_CHARS = 5
+
 
 @dataclass(frozen=True)
 class LineMatching:
@@ -162,24 +167,25 @@ def _with_text(lines: DataFrame, texts: DataFrame) -> DataFrame:
         .toDF("known", "line")
     )
 
-    def parities(parts: str, bit: str) -> str:
-        return f"aggregate({parts}, 0L, (bits, part) -> bits ^ shiftleft(1L, {bit} & 63))"
+    def parities(numbers: str) -> str:
+        return f"aggregate({numbers}, 0L, (bits, number) -> bits ^ shiftleft(1L, number & 63))"
 
     outline = f"""struct(
         known.line_id AS id,
         length(line) AS n_chars,
-        {parities("split(line, '')", "ascii(part)")} AS characters,
-        {parities("split(line, ' ')", "hash(part)")} AS words)"""
+        {parities("transform(chars, char -> ascii(char))")} AS characters,
+        {parities("transform(chars, (char, n) -> hash(char, get(chars, n + 1)))")} AS neighbours)"""
+    fetched = fetched.withColumn("chars", F.split("line", ""))
     return fetched.selectExpr("known.*", "line", f"{outline} AS outline")
 
 
 def _may_match(one: str, other: str, max_edits: int) -> Column:
-    """Whether two outlines allow a match. An edit flips the parity of at most two characters and three words."""
+    """Whether two outlines allow a match. An edit flips the parity of at most two characters and four pairs."""
     gap = f"abs({one}.n_chars - {other}.n_chars)"
     return F.expr(
         f"""{one}.id != {other}.id AND {gap} <= {max_edits}
         AND bit_count({one}.characters ^ {other}.characters) <= {2 * max_edits} - {gap}
-        AND bit_count({one}.words ^ {other}.words) <= {3 * max_edits}"""
+        AND bit_count({one}.neighbours ^ {other}.neighbours) <= {4 * max_edits} - {gap}"""
     )
 
 
@@ -193,28 +199,54 @@ def _links(suspects: DataFrame, max_edits: int) -> DataFrame:
     entries = entries.selectExpr("*", "outline.id AS src", "pivot.id AS dst")
     to_pivots = _verified(entries.where(_may_match("outline", "pivot", max_edits)), suspects, max_edits)
 
-    entries = entries.join(to_pivots.withColumn("is_linked", F.lit(True)), ["src", "dst"], "left").selectExpr(
-        "key",
-        "is_indexed",
-        "outline",
-        "src = dst OR is_linked IS NOT NULL AS is_settled",
-        f"int(ceil(n_lines / {TILE_LINES})) AS n_tiles",
-        "src = dst AS is_pivot",
-    )
-    entries = store_step(entries.where("NOT is_pivot"))
+    others = entries.where("src != dst").join(to_pivots.withColumn("is_linked", F.lit(True)), ["src", "dst"], "left")
+    others = others.selectExpr("key", "n_lines", "is_indexed", "outline", "is_linked IS NOT NULL AS is_settled")
+    return to_pivots.union(_verified(_pairs(store_step(others), suspects, max_edits), suspects, max_edits))
+
+
+def _pairs(entries: DataFrame, suspects: DataFrame, max_edits: int) -> DataFrame:
+    """The pairs under one key that may match and are not both settled."""
+    is_crowded = F.col("n_lines") > CROWDED_LINES
+    if not entries.where(is_crowded & ~F.col("is_settled")).isEmpty():
+        entries = entries.where(~is_crowded).unionByName(_split_keys(entries.where(is_crowded), suspects, max_edits))
+    entries = entries.withColumn("n_tiles", F.ceil(F.col("n_lines") / TILE_LINES).cast("int"))
     residents = entries.selectExpr(
         "key", "pmod(hash(outline.id), n_tiles) AS tile", "struct(is_indexed, is_settled, outline) AS resident"
     )
     visitors = entries.where("NOT is_settled").selectExpr(
         "key", "explode(sequence(0, n_tiles - 1)) AS tile", "is_indexed", "outline"
     )
-    candidates = (
+    return (
         visitors.join(residents.hint("shuffle_hash"), ["key", "tile"])
         .where("(is_indexed OR resident.is_indexed) AND (resident.is_settled OR outline.id < resident.outline.id)")
         .where(_may_match("outline", "resident.outline", max_edits))
         .selectExpr("outline.id AS src", "resident.outline.id AS dst")
     )
-    return to_pivots.union(_verified(candidates, suspects, max_edits))
+
+
+def _split_keys(entries: DataFrame, suspects: DataFrame, max_edits: int) -> DataFrame:
+    """Combine each key with the rarest grams of its line.
+
+    An edit destroys at most ``GRAM_CHARS`` grams. So the rarest gram that two matching lines share has at
+    most ``max_edits`` times that many before it in either line. One extra gram is common to all lines.
+    """
+    lines = suspects.join(entries.selectExpr("outline.id AS line_id"), "line_id", "left_semi")
+    gram = ", ".join(f"get(chars, n + {offset})" for offset in range(GRAM_CHARS))
+    grams = (
+        spread(lines.select("line_id", "line"), "line_id")
+        .select("line_id", F.split("line", "").alias("chars"))
+        .selectExpr("line_id", f"transform(chars, (char, n) -> xxhash64({gram})) AS grams")
+        .selectExpr("line_id", "explode(array_union(grams, array(0L))) AS gram")
+    )
+    rarest = (
+        lookup(grams, grams.groupBy("gram").count(), "gram")
+        .withColumn("rank", F.row_number().over(Window.partitionBy("line_id").orderBy("count", "gram")))
+        .where(F.col("rank") <= max_edits * GRAM_CHARS + 1)
+    )
+    split = entries.join(rarest, F.expr("outline.id = line_id")).withColumn("key", F.xxhash64("key", "gram"))
+    split = store_step(split.select(entries.drop("n_lines").columns))
+    sizes = split.groupBy("key").agg(F.count("*").alias("n_lines"))
+    return store_step(lookup(split, sizes.where("n_lines > 1"), "key"))
 
 
 def _verified(candidates: DataFrame, suspects: DataFrame, max_edits: int) -> DataFrame:
