@@ -43,7 +43,7 @@ def segmentations(text: str, processor) -> Iterator[tuple[int, ...]]:
 
 
 def test_round_trip_of_odd_rows(spark, model, processor):
-    texts = [*AWKWARD, "Wörter und Wörter. " * 80_000]
+    texts = [*AWKWARD, "Wörter und Wörter. " * 80_000, " " * 2_000_000, "о" * 500_000]
     encoded = sample_pieces(with_clashing_columns(documents(spark, [*texts, None])), model)
     *ids, of_null = by_id(encoded, "piece_ids")
     assert (processor.decode(ids[1:]), ids[0], of_null) == (texts[1:], [], None)

@@ -17,6 +17,9 @@ import pyarrow as pa
 
 NO_PIECE = -1
 
+# A longer stretch, such as one endless word, is sampled given a piece boundary after every so many bytes.
+LONGEST_STRETCH = 4096
+
 _DEAD_END, _TRIE_ROOT = 0, 1
 # The lattice node at which every stretch begins.
 _ORIGIN = 0
@@ -72,6 +75,12 @@ class LatticeSampler:
         is_bound = np.ones(len(data) + 1, bool)
         is_bound[1:-1] = self._may_part.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_bound[text_bounds] = True
+        bounds = np.flatnonzero(is_bound)
+        for long in np.flatnonzero(np.diff(bounds) > LONGEST_STRETCH):
+            cuts = np.arange(bounds[long], bounds[long + 1], LONGEST_STRETCH)
+            while (is_inside_character := data[cuts] & 0xC0 == 0x80).any():
+                cuts -= is_inside_character
+            is_bound[cuts] = True
         return np.flatnonzero(is_bound)
 
     def sample(self, data: np.ndarray, bounds: np.ndarray, counters: np.ndarray) -> np.ndarray:
