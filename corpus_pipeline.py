@@ -19,8 +19,8 @@ from tideweir.llm.simhash import drop_near_duplicates
 from tideweir.llm.tables import PIECE_VOCABULARY, is_held_out, read_table
 from tideweir.session import fresh_folder, temporary_steps
 
-# A document stays if one language is at least as likely as all the others together.
-MIN_LANGUAGE_SCORE = 0.5
+# The probability that a document's likeliest language needs. One written half in each of two languages reaches it.
+MIN_LANGUAGE_SCORE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def test_labels_see_both_sides_but_no_padding():
 
 
 def test_odd_rows(spark, model):
-    texts = [None, "", "12 + 3", "abc abc abc", "abc abc abc", "cba cba cba", "abc " * 999 + "αβγ δβ " * 100_000]
+    texts = [None, "", "12 + 3", "abc abc abc", "abc abc abc", "CBA CBA CBA", "abc " * 999 + "αβγ δβ " * 100_000]
     result = identify_language(with_clashing_columns(documents(spark, texts)), model, output_col="found")
     found = by_id(result, "found")
     assert model.languages == ("down", "greek", "up")

@@ -2,7 +2,7 @@
 
 The network is fitted on a bounded sample and weighs about 100 KB. Applying it is one pass without a
 shuffle: each text is cut into windows, every byte of every window gets a probability per language, and
-a document's probabilities are the mean over all its bytes.
+a document's probabilities are the mean over all its bytes. A-Z are read as a-z, so shouting is no language.
 """
 
 from __future__ import annotations
@@ -67,7 +67,7 @@ def fit_language_model(
     if not excerpts:
         return LanguageModel()
     languages = tuple(sorted(excerpts))
-    streams = [np.frombuffer(" ".join([*excerpts[lang], ""]).encode(), np.uint8) for lang in languages]
+    streams = [np.frombuffer(" ".join([*excerpts[lang], ""]).encode().lower(), np.uint8) for lang in languages]
     random = np.random.default_rng(seed)
     weights = random_weights(n_units, len(languages), random)
     return LanguageModel(languages, train(weights, partial(_training_batch, streams, random), n_steps))
@@ -145,7 +145,7 @@ def _labelled_windows(model: LanguageModel, texts: list[bytes]) -> Iterator[tupl
         symbols = np.full((_WINDOWS_AT_ONCE, WINDOW_BYTES), PADDING, np.int16)
         windows = [texts[row][start : start + WINDOW_BYTES] for row, start in group]
         is_text = np.arange(WINDOW_BYTES) < np.array([len(window) for window in windows])[:, None]
-        symbols[: len(group)][is_text] = np.frombuffer(b"".join(windows), np.uint8)
+        symbols[: len(group)][is_text] = np.frombuffer(b"".join(windows).lower(), np.uint8)
         probabilities = label_probabilities(model.weights, symbols.T)[..., : len(group)]
         yield [row for row, _ in group], probabilities * np.ascontiguousarray(is_text.T, np.float32)[:, None]
 
