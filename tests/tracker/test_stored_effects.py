@@ -59,6 +59,19 @@ def test_a_first_load_saves_cursors_only_for_the_repositories_that_it_loaded(run
     assert rows_of(dataset.read("_cursors_issues")) == rows_of(loaded.groupBy("repo_id").agg({"updated_at": "max"}))
 
 
+def test_a_sync_reports_what_it_could_not_fetch_or_use(spark, tmp_path):
+    since = "2024-06-08T00%3A00%3A00Z"
+    issues = f"https://a.example/issues?per_page=100&sort=updated&direction=desc&state=open&since={since}"
+    tables = {
+        "repositories": [{"repo_id": n, "base_url": f"https://{host}.example"} for n, host in enumerate("ab")],
+        "recorded_responses": [{"response_id": 1, "url": issues, "http_status": 200, "body": '[{"id":"x"}]'}],
+    }
+    loads.sync_and_publish(spark, write_tables(tmp_path, tables), location=str(tmp_path))
+    dataset = Dataset(spark, str(tmp_path))
+    assert rows_of(dataset.read(UNLOADED), "repo_id", "outcome") == [(1, "failed_page")]
+    assert rows_of(dataset.read(QUARANTINE), "repo_id", "reason") == [(0, "bad_key")]
+
+
 def test_unread_listings_are_reported(run, expected):
     _, dataset = run(listings.rest_scan)
     assert rows_of(dataset.read(listings.UNREAD_LISTINGS)) == expected(

@@ -1,6 +1,6 @@
 """Schema inference over every record, with no sampling.
 
-The fields are counted by a Spark aggregation, and only as many as a table can hold reach the driver. Where
+The fields are counted by a Spark aggregation, and only as many as a table can hold are collected. Where
 records use data as field names, or nest without end, the commonest fields get columns and each record that has
 others is also kept whole. So no record can stop a load, and nothing of one is lost.
 """

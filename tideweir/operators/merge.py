@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from tideweir.functions.text import quoted
 from tideweir.operators.evolution import evolve_schema
+from tideweir.session import estimated_bytes
 
 # A table this large is narrowed to at most this many ranges of a batch's keys before it is searched for them.
 NARROW_FROM_BYTES = 64 << 20
@@ -55,7 +56,7 @@ def near(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     The batch's values are covered by a few ranges, which reach the Parquet scan. Of files in key order only
     the pages within those ranges are read, so a small batch costs little however long the history is.
     """
-    if int(str(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < NARROW_FROM_BYTES:
+    if estimated_bytes(stored) < NARROW_FROM_BYTES:
         return stored
     value, data_type = F.col(quoted(column)), batch.schema[column].dataType
     if not isinstance(data_type, T.IntegralType | T.StringType):

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from tideweir.operators.projections import stack, union_all
 from tideweir.plans.loader import Loader
-from tideweir.session import materialize
+from tideweir.session import materialize, temporary_steps
 from tideweir.sources.http import Client
 from tideweir.sources.pages import Listings
 from tideweir.sources.replay import Recording
@@ -30,9 +30,10 @@ ListingReader = Callable[[str, DataFrame | None], Listings]
 
 def load_responses(loader: Loader, run_no: int, responses: DataFrame) -> None:
     """Load a recorded response log as one run."""
-    listings = Listings.land(responses, loader.source)
-    landed, gaps = _whole_scopes(loader, run_no, lambda name, called_for: listings)
-    loader.load(run_no, landed, logs={UNLOADED: gaps})
+    with temporary_steps(loader.dataset.spark):
+        listings = Listings.land(responses, loader.source)
+        landed, gaps = _whole_scopes(loader, run_no, lambda name, called_for: listings)
+        loader.load(run_no, landed, logs={UNLOADED: gaps})
 
 
 def load_from_api(loader: Loader, scopes: DataFrame, client: Client | Recording) -> int:
@@ -48,8 +49,9 @@ def load_from_api(loader: Loader, scopes: DataFrame, client: Client | Recording)
         logs.append(client.fetch_listings(requests) if is_replay else fetch_listings(requests, client))
         return Listings.land(logs[-1], source)
 
-    landed, gaps = _whole_scopes(loader, run_no, fetch)
-    loader.load(run_no, landed, logs={UNLOADED: gaps, REQUESTS: union_all(logs).drop("body")})
+    with temporary_steps(loader.dataset.spark):
+        landed, gaps = _whole_scopes(loader, run_no, fetch)
+        loader.load(run_no, landed, logs={UNLOADED: gaps, REQUESTS: union_all(logs).drop("body")})
     return run_no
 
 

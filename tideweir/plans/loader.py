@@ -27,7 +27,7 @@ from tideweir.operators.naming import SEPARATOR
 from tideweir.operators.normalize import normalized, parent_column, require_scalars_stay_scalar
 from tideweir.operators.projections import as_schema, literal_select, union_all
 from tideweir.plans import records
-from tideweir.session import cached, concurrently, materialize, temporary_steps
+from tideweir.session import cached, concurrently, estimated_bytes, materialize, temporary_steps
 from tideweir.sources.spec import Source
 from tideweir.storage.dataset import Dataset, Transaction
 from tideweir.storage.parts import Part
@@ -37,6 +37,9 @@ QUARANTINE = "_quarantine"
 # Every stored record says which delivery it came from.
 LINEAGE = {"run_no": "_run_no", "fetch_seq": "_fetch_seq"}
 
+# Beside their payloads, keys look larger than they are. Stored apart, they may yet be small enough to broadcast.
+_STORE_KEYS_FROM_BYTES = 1 << 20
+
 
 def cursor_table(resource: str) -> str:
     """The table of a resource's saved cursors: the scope and ``cursor_at``, of which the greatest counts."""
@@ -229,7 +232,8 @@ class Loader:
             for table in family:
                 transaction.drop(table)
         elif resource.write_mode == "merge" and family:
-            keys = materialize(batch.select(*map(quoted, resource.key)))
+            keys = batch.select(*map(quoted, resource.key))
+            keys = materialize(keys) if estimated_bytes(keys) > _STORE_KEYS_FROM_BYTES else keys
             parent_keys = keys.toDF(*map(parent_column, resource.key))
             removals = [partial(transaction.remove, table, keys if table == name else parent_keys) for table in family]
             concurrently(self.dataset.spark, removals)

@@ -104,6 +104,11 @@ def _step_path(spark: SparkSession) -> str:
     return f"{_steps_folder.get() or shared_folder(spark)}/step-{uuid.uuid4().hex}"
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that the planner expects ``rows`` to have, which for a scan follows from its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def measure(rows: DataFrame, **measures: Column) -> dict[str, Any]:
     """Aggregates of ``rows`` that are small enough for each task to report its own, which spares a shuffle."""
     observation = Observation()

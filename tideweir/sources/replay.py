@@ -43,8 +43,8 @@ class Recording:
     def fetch_listings(self, requests: DataFrame) -> DataFrame:
         """The log that fetching every page of each ``url`` would give, with the other columns kept.
 
-        A listing that reaches an unanswered URL, or runs in a circle, ends in a page that still names a next
-        one, and so counts as unread. Each step doubles the pages covered, so long listings take few steps.
+        An unanswered URL gives a failed page, and a circle ends in a page that still names a next one, so
+        neither listing counts as read. Each step doubles the pages covered, so long listings take few steps.
         """
         listing = [name for name in requests.columns if name != "url"]
         pages = requests.withColumn("page_no", F.lit(1))
@@ -54,5 +54,5 @@ class Recording:
             reached = pages.unionByName(further).groupBy(*listing, "url").agg(F.min("page_no").alias("page_no"))
             pages, measured = materialize_measured(reached, longest=F.max("page_no"))
             if (measured["longest"] or 0) < (stride := 2 * stride):
-                return pages.join(self.links.drop("next_url"), "url").join(self.answers, "url")
+                return pages.join(self.links.drop("next_url"), "url", "left").join(self.answers, "url", "left")
             jumps = materialize(jumps.toDF("url", "via").join(jumps.toDF("via", "next_url"), "via").drop("via"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tideweir.functions.text import quoted
-from tideweir.operators.compare import comparable, compare_bags
+from tideweir.operators.compare import compare_bags
 from tideweir.operators.evolution import common_schema, select_as
 from tideweir.operators.merge import near, require_key
 from tideweir.session import concurrently, configure, materialize, measure, write_measured
@@ -202,6 +202,7 @@ class Transaction:
         spark, stored, key = self.dataset.spark, self.state.tables.get(table), keys.columns
         if not (stored and stored.parts):
             return
+        # Keys of another type would be compared by a cast; this refuses them before any file is read.
         common_schema(stored.schema, keys.schema, key)
         hits = near(stored.read_with_file_name(spark), keys, key[0]).join(keys, key, "left_semi")
         if touched := set(measure(hits.select(quoted(FILE_NAME)), names=F.collect_set(quoted(FILE_NAME)))["names"]):
@@ -272,7 +273,8 @@ class Transaction:
         if not content.key:
             return self.write(table, rows.hint("rebalance"))
         # The other columns' hash lets the rows of one hot key fill several ranges.
-        tie_break = F.xxhash64(*(comparable(F.col(quoted(column.name)), column.dataType) for column in content.schema))
+        plain = [column.name for column in content.schema if isinstance(column.dataType, T.NumericType | T.StringType)]
+        tie_break = F.xxhash64(*map(quoted, [*content.key, *plain]))
         return self.write(table, rows.repartitionByRange(*map(quoted, content.key), tie_break), content.key)
 
     def drop(self, table: str) -> None:
