@@ -15,6 +15,8 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tideweir.llm.frames import once
+
 # The band and the carry of an addition must fit in a signed 64-bit integer.
 LARGEST_BAND_EDITS = 30
 
@@ -31,20 +33,15 @@ def banded_edit_distance(left: Column, right: Column, max_edits: int) -> Column:
         def characters(n_shared: Column) -> Column:
             return F.struct(*(_characters(rest[side], n_shared).alias(side) for side in "ab"))
 
-        return _once(_shared_length(rest["a"], rest["b"], F.right), characters)
+        return once(_shared_length(rest["a"], rest["b"], F.right), characters)
 
     # What both texts begin and end with doesn't change their distance.
-    cores = _once(_once(_shared_length(left, right, F.left), without_prefix), without_suffix)
+    cores = once(once(_shared_length(left, right, F.left), without_prefix), without_suffix)
     gap = F.abs(F.length(left) - F.length(right))
-    distance = _once(cores, lambda core: _scan_band(core["a"], core["b"], max_edits))
+    distance = once(cores, lambda core: _scan_band(core["a"], core["b"], max_edits))
     return F.when(gap <= max_edits, distance).when(gap > max_edits, max_edits + 1)
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed a single time however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _shared_length(left: Column, right: Column, end: Callable[[Column, Column], Column]) -> Column:
     """The greatest n for which ``end(text, n)`` is the same in both texts, by binary search."""
     steps = F.expr(f"array({', '.join(str(1 << bit) for bit in reversed(range(31)))})")
@@ -56,7 +53,7 @@ def _shared_length(left: Column, right: Column, end: Callable[[Column, Column],
 
         return F.aggregate(steps, F.lit(0), extend)
 
-    return _once(F.least(F.length(left), F.length(right)), search)
+    return once(F.least(F.length(left), F.length(right)), search)
 
 
 def _characters(text: Column, n_left_out: Column) -> Column:
@@ -95,7 +92,7 @@ def _scan_band(rows: Column, columns: Column, max_edits: int) -> Column:
             F.when(F.get(rows, before["at"] + (bit - max_edits)) == character, 1 << bit).otherwise(0).cast("bigint")
             for bit in range(2 * max_edits + 1)
         ]
-        following = _once(_once(reduce(add, bits), level_diagonals), next_column)
+        following = once(once(reduce(add, bits), level_diagonals), next_column)
         # Values never fall along a diagonal, so one beyond the limit is final.
         return F.when(before["distance"] > max_edits, before).otherwise(following)
 

@@ -31,6 +31,11 @@ def text_or_empty(name: str) -> Column:
     return F.coalesce(column(name).cast("string"), F.lit(""))
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed a single time however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that ``rows`` doesn't have in any letter case."""
     taken = {existing.lower() for existing in rows.columns}

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideweir.llm.edit_distance import banded_edit_distance
-from tideweir.llm.frames import column, document_key, spare_name, spread, store_step
+from tideweir.llm.frames import column, document_key, once, spare_name, spread, store_step
 from tideweir.operators.graphs import connected_components
 from tideweir.operators.joins import lookup
 
@@ -63,21 +63,24 @@ def drop_repeated_lines(
     stay. Every row is returned: a null text stays null, and one that loses all its lines becomes empty.
     Rows that agree in id and text are one document, and all get its result.
     """
-    key, numbers, lines = (spare_name(docs, name) for name in ("document", "numbers", "lines"))
+    key, numbers = spare_name(docs, "document"), spare_name(docs, "numbers")
     removals = (
         repeated_lines(docs, id_col, text_col, matching)
         .groupBy(F.col("place.document").alias(key))
         .agg(F.sort_array(F.collect_set("place.line_no")).alias(numbers))
     )
     marked = docs.withColumn(key, document_key(id_col, text_col)).join(store_step(removals), key, "left")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
-    shortened = F.array_join(F.transform(kept, lambda line_no: F.get(lines, line_no)), "\n")
+
+    def without_removed(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
+        return F.array_join(F.transform(kept, lambda line_no: F.get(lines, line_no)), "\n")
+
+    shortened = once(F.split(column(text_col), "\n"), without_removed)
     results = {
         text_col: F.when(F.isnull(numbers), column(text_col)).otherwise(shortened),
         removed_col: F.coalesce(numbers, F.array().cast("array<int>")),
     }
-    cleaned = marked.withColumn(lines, F.split(column(text_col), "\n")).withColumns(results)
-    return cleaned.drop(*{key, numbers, lines} - {removed_col})
+    return marked.withColumns(results).drop(*{key, numbers} - {removed_col})
 
 
 def repeated_lines(
@@ -160,12 +163,11 @@ def _sharing_a_segment(lines: DataFrame) -> DataFrame:
 def _with_text(lines: DataFrame, texts: DataFrame) -> DataFrame:
     """Add each ``line`` from its document, and its ``outline``: an id with what rules most pairs out cheaply."""
     wanted = lines.groupBy("place.document").agg(F.collect_list(F.struct("*")).alias("wanted"))
-    fetched = (
-        texts.join(wanted, "document")
-        .select("wanted", F.array(F.split("text", "\n")).alias("cut"))
-        .selectExpr("inline(transform(cut, lines -> transform(wanted, w -> (w, lines[w.place.line_no] AS line)))[0])")
-        .toDF("known", "line")
-    )
+
+    def pick(cut: Column) -> Column:
+        return F.transform("wanted", lambda known: F.struct(known, F.get(cut, known["place"]["line_no"])))
+
+    fetched = texts.join(wanted, "document").select(F.inline(once(F.split("text", "\n"), pick))).toDF("known", "line")
 
     def parities(numbers: str) -> str:
         return f"aggregate({numbers}, 0L, (bits, number) -> bits ^ shiftleft(1L, number & 63))"
