@@ -129,8 +129,9 @@ def drop_near_duplicates(
     key = spare_name(docs, "document")
     groups = _group_leaders(_members(docs, id_col, text_col, shingle_words), max_distance)
     leaders = groups.where("document = leader").select(F.col("leader").alias(key))
-    distinct = docs.withColumn(key, document_key(id_col, text_col)).dropDuplicates([key])
-    return distinct.join(leaders, key, "left_semi").drop(key)
+    # With exactly the type of the stored keys, the join can use the partitioning that merging the repeats has made.
+    keyed = docs.withColumn(key, document_key(id_col, text_col).cast(leaders.schema[key].dataType))
+    return keyed.dropDuplicates([key]).join(leaders, key, "left_semi").drop(key)
 
 
 def _members(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
