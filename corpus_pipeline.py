@@ -14,7 +14,7 @@ from tideweir.llm.decontamination import Benchmark, remove_contamination
 from tideweir.llm.frames import spare_name
 from tideweir.llm.language import fit_language_model, has_letter, identify_language
 from tideweir.llm.line_dedup import drop_repeated_lines
-from tideweir.llm.pieces import PieceModel, sample_pieces
+from tideweir.llm.pieces import PieceModel, encode_checked
 from tideweir.llm.simhash import drop_near_duplicates
 from tideweir.llm.tables import PIECE_VOCABULARY, is_held_out, read_table
 from tideweir.session import fresh_folder, temporary_steps
@@ -54,9 +54,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of ``doc_id``, sampled ``piece_ids`` and ``n_pieces`` per input row; a null text has null ids."""
-    encoded = sample_pieces(docs.select("doc_id", "text"), PieceModel.load(PIECE_VOCABULARY))
-    return encoded.selectExpr("doc_id", "piece_ids", "bigint(coalesce(array_size(piece_ids), 0)) AS n_pieces")
+    """Give each row sampled ``piece_ids``, and decode them to prove that nothing is lost. A null text has null ids."""
+    return encode_checked(docs, PieceModel.load(PIECE_VOCABULARY))
 
 
 def _recounted(docs: DataFrame) -> DataFrame:

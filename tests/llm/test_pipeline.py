@@ -46,6 +46,7 @@ def test_each_stage_takes_effect(spark, folder):
     final = [texts[1], SECOND, LONG, f"{OTHER} "]
     assert (by_id(docs, "n_chars"), by_id(docs, "lang")) == (list(map(len, final)), ["xx"] * 4)
     encoded = corpus_pipeline.encode(spark, docs, folder)
+    assert all(by_id(encoded, "lossless"))
     assert by_id(decode_pieces(encoded, PieceModel.load(PIECE_VOCABULARY)), "text") == final
 
 
@@ -57,4 +58,4 @@ def test_without_labels_texts_with_letters_stay(spark, folder):
 def test_empty_table(spark, folder):
     spark.createDataFrame([], DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
     result = corpus_pipeline.run(spark, folder)
-    assert (result.columns, result.count()) == (["doc_id", "piece_ids", "n_pieces"], 0)
+    assert (result.columns, result.count()) == (["doc_id", "piece_ids", "n_pieces", "lossless"], 0)

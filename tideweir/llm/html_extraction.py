@@ -40,7 +40,7 @@ MIN_BODY_IMPORTANCE = 0.1
 _UNSHARED = (1.0, 1.0)
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*+://|//)?+(?:[^/?#@]*+@)?+(\[[^\]]*\]|[^/?#:\s]*)"
-_SURVEY = """struct<
+_TRACE = """struct<
     digest: bigint,
     layouts: array<struct<node: bigint, parent: bigint, label: string, layout: bigint>>,
     blocks: array<struct<node: bigint, block: bigint, n_chars: int>>>"""
@@ -52,7 +52,7 @@ def site_style_tree(pages: DataFrame, url_col: str = "url", html_col: str = "htm
     A root has no parent and its host as label. Pages of one host that have the same text count once, and those
     without a host not at all. Both importances lie between 0 and 1.
     """
-    return _merge(_survey(pages, url_col, html_col))
+    return _merge(_trace(pages, url_col, html_col))
 
 
 def extract_main_text(
@@ -68,11 +68,11 @@ def extract_main_text(
     gives an empty text, and broken markup is read as far as it goes. A page without a host, or alone on its
     host, is judged by the priors alone. Repeated rows get equal results, and don't make their text a template.
     """
-    surveys = _survey(pages, url_col, html_col)
-    shared = store_step(_merge(surveys).where("n_pages > 1").select("node", "presentation", "content"))
+    traces = _trace(pages, url_col, html_col)
+    shared = store_step(_merge(traces).where("n_pages > 1").select("node", "presentation", "content"))
     key, packed, figures = (spare_name(pages, name) for name in ("page", "packed", "figures"))
     figures_by_page = (
-        surveys.select("page", F.col("layouts.node").alias("nodes"))
+        traces.select("page", F.col("layouts.node").alias("nodes"))
         .distinct()
         .select("page", F.explode("nodes").alias("node"))
         .join(shared, "node")
@@ -124,13 +124,13 @@ def _node_ids(page: Page, host: str) -> list[int]:
     return nodes
 
 
-def _survey(pages: DataFrame, url_col: str, html_col: str) -> DataFrame:
+def _trace(pages: DataFrame, url_col: str, html_col: str) -> DataFrame:
     """Per page, as hashes: the layout and the text blocks of each of its nodes, and a digest of its own text."""
 
     def start_task():
         reader = PageReader()
 
-        def survey(host: str, html: str) -> tuple:
+        def trace(host: str, html: str) -> tuple:
             page = reader.read(html)
             elements, nodes, layouts = page.elements, _node_ids(page, host), {}
             for node, element in zip(nodes, elements):
@@ -143,20 +143,20 @@ def _survey(pages: DataFrame, url_col: str, html_col: str) -> DataFrame:
             own = [block for block, (number, _) in zip(blocks, page.blocks) if not is_surrounding[number]]
             return _hash(repr(own), nodes[0]), list(layouts.values()), list(dict.fromkeys(blocks))
 
-        return lambda hosts, htmls: list(map(survey, hosts.to_pylist(), htmls.to_pylist()))
+        return lambda hosts, htmls: list(map(trace, hosts.to_pylist(), htmls.to_pylist()))
 
     hosted = pages.select(
         _page_key(url_col, html_col).alias("page"), _host(url_col).alias("host"), text_or_empty(html_col).alias("html")
     ).where("host != ''")
-    surveyed = with_batch_column(hosted, "survey", _SURVEY, start_task, F.col("host"), F.col("html"))
-    return store_step(surveyed.select("page", "survey.*"))
+    traced = with_batch_column(hosted, "trace", _TRACE, start_task, F.col("host"), F.col("html"))
+    return store_step(traced.select("page", "trace.*"))
 
 
-def _merge(surveys: DataFrame) -> DataFrame:
-    distinct = surveys.groupBy("digest").agg(F.min(F.struct("page", "layouts", "blocks")).alias("survey"))
+def _merge(traces: DataFrame) -> DataFrame:
+    distinct = traces.groupBy("digest").agg(F.min(F.struct("page", "layouts", "blocks")).alias("trace"))
     # With c pages per layout and m in all, the entropy to the base m is 1 - sum(c ln c) / (m ln m).
     nodes = (
-        distinct.select(F.inline("survey.layouts"))
+        distinct.select(F.inline("trace.layouts"))
         .groupBy("node", "parent", "label", "layout")
         .count()
         .groupBy("node", "parent", "label")
@@ -164,7 +164,7 @@ def _merge(surveys: DataFrame) -> DataFrame:
     )
     # A block that c of the m pages have has the entropy ln c / ln m; blocks weigh by the text they make up.
     contents = (
-        distinct.select(F.inline("survey.blocks"))
+        distinct.select(F.inline("trace.blocks"))
         .groupBy("node", "block")
         .agg(F.count("*").alias("count"), F.sum("n_chars").alias("n_chars"))
         .groupBy("node")

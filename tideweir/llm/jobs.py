@@ -10,7 +10,7 @@ from tideweir.llm.html_extraction import extract_main_text
 from tideweir.llm.language import fit_language_model, identify_language
 from tideweir.llm.line_dedup import drop_repeated_lines
 from tideweir.llm.neighbours import VectorIndex
-from tideweir.llm.pieces import PieceModel, decode_pieces, sample_pieces
+from tideweir.llm.pieces import PieceModel, encode_checked
 from tideweir.llm.pii import find_pii
 from tideweir.llm.simhash import near_duplicate_groups
 from tideweir.llm.tables import BYTE_VOCABULARY, PIECE_VOCABULARY, is_held_out, read_table
@@ -64,11 +64,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_pieces(spark: SparkSession, data_dir: str, vocabulary: str = PIECE_VOCABULARY) -> DataFrame:
     """Per document: the ids of a sampled segmentation, and whether decoding them gives the text back."""
-    model = PieceModel.load(vocabulary)
-    encoded = sample_pieces(read_table(spark, data_dir, "documents"), model)
-    return decode_pieces(encoded, model, output_col="decoded").selectExpr(
-        "doc_id", "piece_ids", "bigint(coalesce(array_size(piece_ids), 0)) AS n_pieces", "decoded <=> text AS lossless"
-    )
+    return encode_checked(read_table(spark, data_dir, "documents"), PieceModel.load(vocabulary))
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str, k: int = 20, min_recall: float = 0.97) -> DataFrame:

@@ -156,10 +156,10 @@ def _identify(model: LanguageModel, batch: pa.Array) -> list[tuple]:
     for rows, probabilities in _labelled_windows(model, texts):
         np.add.at(sums, rows, probabilities.sum(axis=0).T)
 
-    def verdict(pooled: np.ndarray) -> tuple:
+    def likeliest(pooled: np.ndarray) -> tuple:
         return model.languages[pooled.argmax()], pooled.max(), list(zip(model.languages, pooled.tolist()))
 
-    return [verdict(total / total.sum()) if text else (UNDETERMINED, 0.0, []) for text, total in zip(texts, sums)]
+    return [likeliest(total / total.sum()) if text else (UNDETERMINED, 0.0, []) for text, total in zip(texts, sums)]
 
 
 def _runs(model: LanguageModel, batch: pa.Array) -> list[list[tuple]]:

@@ -113,6 +113,18 @@ def decode_pieces(
     return with_batch_column(rows, output_col, "string", lambda: decode, column(ids_col))
 
 
+def encode_checked(docs: DataFrame, model: PieceModel, key_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Per row: its key, sampled ``piece_ids``, ``n_pieces``, and whether decoding them was ``lossless``."""
+    texts = docs.select(column(key_col).alias("key"), column(text_col).alias("text"))
+    decoded = decode_pieces(sample_pieces(texts, model, "key"), model, output_col="decoded")
+    return decoded.select(
+        F.col("key").alias(key_col),
+        "piece_ids",
+        F.expr("bigint(coalesce(array_size(piece_ids), 0)) AS n_pieces"),
+        F.expr("decoded <=> text AS lossless"),
+    )
+
+
 def _encode(sampler: LatticeSampler, texts: pa.Array, row_seeds: pa.Array) -> pa.Array:
     data, text_bounds = concatenated(texts.fill_null(""))
     bounds = sampler.stretch_bounds(data, text_bounds)

@@ -8,7 +8,7 @@
 4. The surprise of all passages is summed, and a logistic curve turns the sum into a probability.
 
 Steps 3 and 4 are fitted on scores from which each document's own counts are left out. Fitting reads a
-bounded sample; scoring is one pass without a shuffle.
+bounded sample, which also bounds the model; scoring is one pass without a shuffle.
 """
 
 from __future__ import annotations
@@ -117,7 +117,7 @@ def score_toxicity(
     def start_task():
         scan = _scanner(model.log_odds)
 
-        def judge(text: str) -> tuple:
+        def rate(text: str) -> tuple:
             segments, n_words = scan(text)
             p_values = [-math.expm1(-math.exp(-model.background.surprise(s.score, n_words))) for s in segments]
             significant = [(*segment, p) for segment, p in zip(segments, p_values) if p <= max_p_value]
@@ -125,7 +125,7 @@ def score_toxicity(
             passages = [(words[start][0], words[end - 1][1], score, p) for start, end, score, p in significant]
             return model.probability([segment.score for segment in segments], n_words), passages
 
-        return lambda texts: list(map(judge, texts.to_pylist()))
+        return lambda texts: list(map(rate, texts.to_pylist()))
 
     return with_batch_column(docs, output_col, _RESULT, start_task, text_or_empty(text_col))
 
