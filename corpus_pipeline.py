@@ -1,8 +1,8 @@
 """From raw documents to token ids for training, in five stages.
 
 Each stage takes the session, the documents that the stage before kept, and the folder of the corpus tables.
-All but the last return the columns they were given, with ``n_chars`` following any change of the text. An empty
-table passes through every stage.
+All but the last return the columns they were given, with ``n_chars`` following any change of the text. Further
+columns pass through whatever their names, texts of any length are processed whole, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -37,24 +37,36 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines, and the documents that had no others. Null and empty texts stay as they are."""
+    """Remove the lines that repeat one of a smaller id, and the documents that had no others.
+
+    Null and empty texts stay as they are, a null id comes last, and repeated rows count as one document.
+    """
     removed = spare_name(docs, "removed_lines")
     cleaned = drop_repeated_lines(docs, removed_col=removed)
     return _recounted(cleaned.where((F.size(removed) == 0) | F.col("text").rlike(r"\S")).drop(removed))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the smallest id, of each group of near duplicates. Texts without words are one group."""
+    """Keep one row of each group of near duplicates: that of the smallest id, with null last.
+
+    Null and empty texts are one group, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are 5% benchmark text or more, and cut such passages out of the rest. Null texts stay."""
+    """Drop documents that are 5% benchmark text or more, and cut such passages out of the rest.
+
+    Null and empty texts stay, and repeated rows share their fate.
+    """
     return _recounted(remove_contamination(docs, Benchmark(read_table(spark, sf_dir, "benchmark"))))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row sampled ``piece_ids``, and decode them to prove that nothing is lost. A null text has null ids."""
+    """Give each row sampled ``piece_ids``, and decode them to prove that nothing is lost.
+
+    A null text has null ids and an empty one none. Repeated rows get the same ids, also under a null ``doc_id``.
+    """
     return encode_checked(docs, PieceModel.load(PIECE_VOCABULARY))
 
 

@@ -5,6 +5,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from tests.comparison import rows_of
 from tests.llm.corpus import by_id, prose, with_clashing_columns
 from tideweir.llm.frames import store_step
 from tideweir.llm.pieces import PieceModel, decode_pieces
@@ -50,6 +51,22 @@ def test_each_stage_takes_effect(spark, folder):
     assert by_id(decode_pieces(encoded, PieceModel.load(PIECE_VOCABULARY)), "text") == final
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("language_id", [3, 3, None]),
+        ("line_dedup", [1, 2, 3, 3, None, None]),
+        ("simhash_near_dedup", [1, 3, None]),
+        ("decontamination", [1, 2, 3, 3, None, None]),
+        ("sentencepiece", [1, 2, 3, 3, None, None]),
+    ],
+)
+def test_each_stage_takes_nulls_and_repeats(spark, folder, name, kept):
+    texts = [(None, None), (1, None), (2, ""), (3, FIRST), (3, FIRST), (None, LONG)]
+    docs = with_clashing_columns(spark.createDataFrame([(*row, None, None, None) for row in texts], DOCUMENTS))
+    assert rows_of(dict(corpus_pipeline.STAGES)[name](spark, docs, folder), "doc_id") == list(zip(kept))
+
+
 def test_without_labels_texts_with_letters_stay(spark, folder):
     docs = spark.createDataFrame([(1, "word", None, None, 4), (2, "123", None, None, 3)], DOCUMENTS)
     assert by_id(corpus_pipeline.keep_known_languages(spark, docs, folder), "doc_id") == [1]

@@ -98,6 +98,7 @@ def find_contamination(
     * ``clean_text``: the text without the spans, or null if it has none.
 
     A null or empty text has no words and is clean. Each of several equal rows gets its own result.
+    Texts of any length are read whole, an empty table stays empty, and no column but ``output_col`` is replaced.
     """
     digest, earlier = spare_name(docs, "digest"), spare_name(docs, "earlier")
     text = text_or_empty(text_col).cast("binary")

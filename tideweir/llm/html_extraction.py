@@ -67,6 +67,7 @@ def extract_main_text(
     Character references are decoded, and white space within a block becomes one space. Null or empty HTML
     gives an empty text, and broken markup is read as far as it goes. A page without a host, or alone on its
     host, is judged by the priors alone. Repeated rows get equal results, and don't make their text a template.
+    Pages of any length are read whole, an empty table stays empty, and no column but ``output_col`` is replaced.
     """
     traces = _trace(pages, url_col, html_col)
     shared = store_step(_merge(traces).where("n_pages > 1").select("node", "presentation", "content"))
@@ -253,7 +254,10 @@ def _article_body(elements: list[Element], worth: list[float], article: list[int
         holder.append(holder[element.parent] if element.tag in PROSE_TAGS and element.tag != "td" else number)
         held_worth[holder[number]] += worth[number]
         held_chars[holder[number]] += element.n_chars
-    body = max(held_worth, key=lambda n: held_worth[n] * (OUTSIDE_ARTICLE if article[n] is None else 1))
+    # A marked article that has a headline is believed, however much text lies outside it.
+    is_marked = any(element.tag == "h1" and worth[n] and article[n] for n, element in enumerate(elements))
+    candidates = [n for n in held_worth if article[n] or not is_marked]
+    body = max(candidates, key=lambda n: held_worth[n] * (OUTSIDE_ARTICLE if article[n] is None else 1))
     needed = MIN_BODY_IMPORTANCE if article[body] is None else 0
     return body if held_worth[body] > needed * held_chars[body] else None
 

@@ -117,6 +117,7 @@ def identify_language(
 
     A tie goes to the first language of the alphabet, and equal texts get equal results. A text that is
     null or has no letter, and any text under a model without languages, is ``und`` with score 0.
+    Texts of any length are read whole, an empty table stays empty, and no column but ``output_col`` is replaced.
     """
     texts = _readable_bytes(model, text_col)
     return with_batch_column(docs, output_col, _RESULT, lambda: partial(_identify, model), texts)

@@ -62,6 +62,7 @@ def drop_repeated_lines(
     its first line is that of the smallest id (null last), then of the smallest number. Blank lines always
     stay. Every row is returned: a null text stays null, and one that loses all its lines becomes empty.
     Rows that agree in id and text are one document, and all get its result.
+    Lines of any length are compared whole, an empty table stays empty, and other columns are kept as they are.
     """
     key, numbers = spare_name(docs, "document"), spare_name(docs, "numbers")
     removals = (
@@ -168,6 +169,8 @@ def _with_text(lines: DataFrame, texts: DataFrame) -> DataFrame:
         return F.transform("wanted", lambda known: F.struct(known, F.get(cut, known["place"]["line_no"])))
 
     fetched = texts.join(wanted, "document").select(F.inline(once(F.split("text", "\n"), pick))).toDF("known", "line")
+    # Each of a document's repeated rows delivers its lines.
+    fetched = fetched.distinct()
 
     def parities(numbers: str) -> str:
         return f"aggregate({numbers}, 0L, (bits, number) -> bits ^ shiftleft(1L, number & 63))"

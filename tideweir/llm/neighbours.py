@@ -33,7 +33,8 @@ class VectorIndex:
 
     In the table and among queries alike, a row takes no part if its id is null, or its vector is null, empty,
     zero, or has a null or non-finite component. Of several rows with one id the smallest vector counts.
-    Vectors of different lengths are compared as if filled up with zeros.
+    Vectors of different lengths are compared as if filled up with zeros. Other columns are ignored, and an
+    empty table or query set gives no results.
     """
 
     trees: DataFrame

@@ -78,6 +78,7 @@ def sample_pieces(
     At ``alpha`` 0 all segmentations are equally likely; a large one gives the likeliest. Take another ``seed``
     for each epoch. Rows with the same key and text get the same ids, and a null key is a key like any other.
     A null text gives null and an empty one no ids.
+    Texts of any length are read whole, an empty table stays empty, and no column but ``output_col`` is replaced.
     """
     if not 0 <= alpha < np.inf:
         raise ValueError("alpha must be finite and not negative")

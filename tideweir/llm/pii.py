@@ -199,6 +199,7 @@ def find_pii(
 
     Positions count code points from 0 and ``end`` is exclusive. Spans of different kinds may overlap.
     A null or empty text gets an empty array, and each of several equal rows gets its own result.
+    Texts of any length are read whole, an empty table stays empty, and no column but ``output_col`` is replaced.
     """
 
     def find(texts):

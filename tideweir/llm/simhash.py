@@ -112,6 +112,8 @@ def near_duplicate_groups(
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, so all texts
     without words form one group. A null id links like any other, but names a group only if it has no other.
+    Texts of any length are read whole, repeated rows each get a row, other columns are ignored, and an
+    empty table gives no rows.
     """
     members = _members(docs, id_col, text_col, shingle_words)
     return lookup(members, _group_leaders(members, max_distance).drop("document"), "fingerprint").select(
@@ -124,7 +126,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each of the :func:`near_duplicate_groups`: that with the smallest id.
 
-    Of rows that agree in both id and text, any one stays.
+    Of rows that agree in both id and text, any one stays. All columns are kept as they are, whatever their names.
     """
     key = spare_name(docs, "document")
     groups = _group_leaders(_members(docs, id_col, text_col, shingle_words), max_distance)

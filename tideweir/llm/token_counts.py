@@ -37,6 +37,7 @@ def count_tokens(
     """Add each whole text's encoded length under a ``.tiktoken``, ``.json`` or SentencePiece ``.model`` file.
 
     A null or empty text has 0 tokens. No special token is added, and their spellings count as ordinary text.
+    Texts of any length are read whole, an empty table stays empty, and no column but ``output_col`` is replaced.
     """
     counters = {".tiktoken": _rank_file_counter, ".json": _tokenizer_file_counter, ".model": _piece_model_counter}
     if (new_counter := counters.get(Path(vocabulary).suffix)) is None:
@@ -84,6 +85,8 @@ def length_histogram(counted: DataFrame, length_col: str = "n_tokens") -> DataFr
     * ``total_docs``, ``total_tokens``: the whole corpus.
     * ``share_up_to``: the share of documents of this length or less.
     * ``truncated_tokens``: the tokens left if every document is cut at this length.
+
+    Other columns are ignored, and an empty table gives no rows.
     """
     lengths = counted.select(F.coalesce(column(length_col).cast("bigint"), F.lit(0)).alias("n_tokens"))
     bars = store_step(lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs")))

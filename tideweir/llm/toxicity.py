@@ -112,6 +112,7 @@ def score_toxicity(
     A passage has ``start`` and ``end`` in code points, its ``log_odds``, and a ``p_value``: the chance that a clean
     text of this length holds one as strong. Null and empty texts have no passages and the lowest score.
     Equal texts get equal results.
+    Texts of any length are read whole, an empty table stays empty, and no column but ``output_col`` is replaced.
     """
 
     def start_task():
