@@ -94,6 +94,23 @@ def test_a_record_with_twenty_thousand_keys_loads_beside_its_neighbours(spark, t
     assert rows_of(shaping.flatten_structs(spark, data_dir), "user__login") == [("a",), ("b",)]
 
 
+def test_a_huge_record_changes_no_result(spark, tmp_path):
+    huge = {"id": 2, "state": "open", "user": {"login": "b"}, **{f"key_{n}": n for n in range(20_001)}}
+    data_dir = write_tables(tmp_path, {"pull_payloads": landed([{"id": 1, "title": "plain", "labels": [{}]}, huge])})
+    assert rows_of(loads.load_pulls(spark, data_dir), "id", "title", "state", "user__login", "n_labels") == [
+        (1, "plain", None, None, 1),
+        (2, None, "open", "b", 0),
+    ]
+
+
+def test_names_that_mean_something_to_spark_keep_their_values(spark, tmp_path):
+    names = ["", "\0", "a\nb", "s", "ſ", "i", "İ", "ı", "_corrupt_record", "_tmp_metadata_row_index", "file_name[]", "*"]
+    fields = {name: 100 + n for n, name in enumerate([*names, "file_name", "_record", "_whole_record"])}
+    runs = [[{"id": 1, **fields}, {"id": 2}], [{"id": 2}]]
+    loads.load_pulls(spark, write_tables(tmp_path, {"pull_payloads": landed(*runs)}), location=str(tmp_path))
+    assert set(Dataset(spark, str(tmp_path)).read("pulls").where("id = 1").first()) >= set(fields.values())
+
+
 def test_a_first_load_stores_each_id_once_and_counts_every_listing(spark, tmp_path):
     pages = [
         page(1, None, issue(1), issue(2), issue(3)),

@@ -48,7 +48,9 @@ _SEAL = f"seal_{secrets.token_hex(8)}"
 
 def from_json_sql(text: str, data_type: T.DataType, **options: str) -> str:
     """SQL that parses ``text``, which is known to be well-formed."""
-    settings = ", ".join(f"'{name}', '{value}'" for name, value in {**_ANY_LENGTH, **options}.items())
+    # By default a field called _corrupt_record would be taken for the parser's own.
+    options = {**_ANY_LENGTH, "columnNameOfCorruptRecord": _SEAL, **options}
+    settings = ", ".join(f"'{name}', '{value}'" for name, value in options.items())
     return f"from_json({text}, {sql_string(data_type.json())}, map({settings}))"
 
 

@@ -13,6 +13,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def caseless(name: str) -> str:
+    """The same for all names that Spark would take for one column, such as ``s``, ``S`` and the long ``ſ``."""
+    return name.upper().casefold().replace("\N{COMBINING DOT ABOVE}", "")
+
+
 def sql_string(text: str) -> str:
     """``text`` as a SQL string literal, safe from quotes and from ``${...}`` substitution."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\u007B") + "'"

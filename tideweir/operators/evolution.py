@@ -12,13 +12,17 @@ For all other values that column is null. So it makes no difference when, or in
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import getitem
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tideweir.functions.text import quoted
+from tideweir.functions.json import JsonValue, from_json_sql
+from tideweir.functions.text import caseless, quoted
 from tideweir.functions.times import format_time_sql, parse_time_sql
+from tideweir.operators.naming import SEPARATOR, WHOLE_RECORD
 from tideweir.operators.projections import as_schema
 
 AS_GIVEN = "_as_given"
@@ -32,9 +36,9 @@ def require_distinct_names(names: Iterable[str]) -> None:
     """Refuse names that Spark, which ignores their case, would take for one column."""
     seen: dict[str, str] = {}
     for name in names:
-        if name.lower() in seen:
-            raise SchemaConflict(f"two fields would share one column: {seen[name.lower()]!r} and {name!r}")
-        seen[name.lower()] = name
+        if caseless(name) in seen:
+            raise SchemaConflict(f"two fields would share one column: {seen[caseless(name)]!r} and {name!r}")
+        seen[caseless(name)] = name
 
 
 def common_schema(
@@ -117,7 +121,8 @@ def select_as(rows: DataFrame, schema: T.StructType | str, as_text: Sequence[str
 
     Each value is read by what it was when it came, however its column has been widened since: one of
     another kind than wanted is null, and so is a column that the table lacks so far. Only the string
-    columns named in ``as_text`` take numbers and booleans too.
+    columns named in ``as_text`` take numbers and booleans too. A field that got no column is read from
+    its whole record.
     """
     types, columns = {field.name: field.dataType for field in rows.schema}, []
     for field in as_schema(schema):
@@ -127,10 +132,16 @@ def select_as(rows: DataFrame, schema: T.StructType | str, as_text: Sequence[str
             sql = _text_sql(field.name, types)
         else:
             sql = _strict_sql(field.name, types, field.dataType)
-        columns.append(F.expr(sql).try_cast(field.dataType))
+        value = F.expr(sql).try_cast(field.dataType)
+        columns.append(F.coalesce(value, _from_whole_record(field, as_text)) if WHOLE_RECORD in types else value)
     return rows.select(*columns).toDF(*as_schema(schema).names)
 
 
+def _from_whole_record(field: T.StructField, as_text: Sequence[str]) -> Column:
+    value = reduce(getitem, field.name.split(SEPARATOR), JsonValue(from_json_sql(WHOLE_RECORD, T.VariantType())))
+    return F.expr(value.cast("string") if field.name in as_text else value.read(field.dataType))
+
+
 def _strict_sql(name: str, types: Mapping[str, T.DataType], wanted: T.DataType) -> str:
     """SQL whose cast to ``wanted`` gives the column's values of that kind, and null for the others."""
     value, given = quoted(name), quoted(name + AS_GIVEN) if name + AS_GIVEN in types else "string(NULL)"

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tideweir.functions.json import JsonValue, from_json_sql, json_type_sql
-from tideweir.functions.text import sql_string
+from tideweir.functions.text import caseless, sql_string
 from tideweir.operators.joins import lookup
-from tideweir.operators.naming import SEPARATOR
+from tideweir.operators.naming import SEPARATOR, WHOLE_RECORD
 from tideweir.operators.profiling import count_leaves, count_upper_leaves
 from tideweir.operators.projections import with_computed
 
@@ -26,9 +26,6 @@ from tideweir.operators.projections import with_computed
 MAX_COLUMNS = 2_000
 MAX_DEPTH = 50
 
-# Holds the JSON text of each record that has a field without a column.
-WHOLE_RECORD = "_whole_record"
-
 CONTAINER_KINDS = {"object", "array"}
 TIME_KINDS = {"time", "respelled time"}
 TEXT_KINDS = {*TIME_KINDS, "string"}
@@ -76,7 +73,7 @@ class Shape:
     def parse_type(self) -> T.DataType:
         """The type in which ``from_json`` gives every value here as what it is; a variant if there is no other."""
         n_forms = len(self.kinds & CONTAINER_KINDS) + bool(self.scalar_type)
-        has_case_twins = len({name.lower() for name in self.fields}) < len(self.fields)
+        has_case_twins = len(set(map(caseless, self.fields))) < len(self.fields)
         is_text = self.scalar_type in (T.TimestampNTZType(), T.StringType()) and self.kinds <= TEXT_KINDS
         is_mixed = not is_text and (not self.all_fit if self.declared else len(self.kinds) > 1)
         if n_forms > 1 or has_case_twins or is_mixed or self.is_partial:
@@ -115,8 +112,9 @@ class Shape:
 
 
 def as_variants(objects: DataFrame) -> DataFrame:
-    """The well-formed JSON in ``payload`` as the VARIANT column ``record``."""
-    return objects.selectExpr(f"{from_json_sql('payload', T.VariantType(), mode='FAILFAST')} AS record")
+    """The well-formed JSON in ``payload`` as the VARIANT column ``record``, with its ``rough_size``."""
+    record = from_json_sql("payload", T.VariantType(), mode="FAILFAST")
+    return objects.selectExpr(f"{record} AS record", "pow(2, int(log2(octet_length(payload)))) AS rough_size")
 
 
 def infer_shape(objects: DataFrame, declared: T.StructType, stored: Collection[str] = ()) -> Shape:
@@ -147,20 +145,21 @@ def _flattened(path: Path) -> str:
 def _commonest_leaves(records: DataFrame, known: set[str], n_free: int) -> tuple[list[tuple[Path, list[str]]], bool]:
     """The known paths and up to ``n_free`` others, each with its JSON types, and whether any was left out.
 
-    A path ranks by its values per sibling, so the keys of a huge object come after even rare ordinary fields.
+    A value weighs less the larger its record is and the more siblings it has, so the keys of a huge object
+    come after even rare ordinary fields.
     """
     leaves = (
-        count_leaves(records, tells_times=True, max_depth=MAX_DEPTH)
+        count_leaves(records, ["rough_size"], tells_times=True, max_depth=MAX_DEPTH)
         .groupBy("path")
-        .agg(F.collect_set("json_type").alias("kinds"), F.sum("n_values").alias("n_values"))
+        .agg(F.collect_set("json_type").alias("kinds"), F.expr("sum(n_values / rough_size) AS share"))
     )
     steps = leaves.selectExpr("*", "posexplode(path) AS (level, step)").withColumn("place", F.slice("path", 1, "level"))
     widths = steps.groupBy("place").agg(F.count_distinct("step").alias("width"))
     is_known = F.concat_ws(SEPARATOR, "path").isin(sorted(known))
     ranked = (
         lookup(steps, widths, "place")
-        .groupBy("path", "kinds", "n_values", is_known.alias("is_known"))
-        .agg(F.expr("n_values / max(width) AS weight"))
+        .groupBy("path", "kinds", "share", is_known.alias("is_known"))
+        .agg(F.expr("share / max(width) AS weight"))
         .orderBy(F.desc("is_known"), F.desc("weight"))
         .limit(2 * len(known) + n_free + 1)
         .collect()

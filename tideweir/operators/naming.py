@@ -6,10 +6,15 @@ import re
 import zlib
 from collections.abc import Collection, Iterable
 
+from tideweir.functions.text import caseless
+
 SEPARATOR = "__"
 
-# Names that the tables use for themselves: addresses, elements, and the columns that accompany a value.
-_RESERVED = r"\A(?:_pos(?:_\d+)?|_value)\Z|\A_(?:parent|unreadable)_|(?:as_given|\[\])\Z"
+# Holds the JSON text of each record that has a field without a column.
+WHOLE_RECORD = "_whole_record"
+
+# Names that the tables use for addresses, elements and what accompanies a value, and that Spark's reader fills itself.
+_RESERVED = r"\A(?:_pos(?:_\d+)?|_value|_tmp_metadata_row_index)\Z|\A_(?:parent|unreadable)_|(?:as_given|\[\])\Z"
 # Names that would make a flattened path ambiguous.
 _LIKE_A_PATH = r"__|_\Z"
 
@@ -29,26 +34,26 @@ class FieldNames:
 
     def __init__(self, stored: Collection[str] = (), will_flatten: bool = True):
         self._stored = {*stored, *enclosing_names(stored)}
-        self._spellings = {name.lower(): name for name in self._stored}
+        self._spellings = {caseless(name): name for name in self._stored}
         self._unusable = re.compile(f"{_RESERVED}|{_LIKE_A_PATH}" if will_flatten else _RESERVED, re.IGNORECASE)
 
     def choose(self, place: str, fields: Iterable[str], taken: Iterable[str] = ()) -> dict[str, str]:
         """A name for each field of the object whose full name is ``place``. Earlier fields have the first choice."""
-        names, taken = {}, {name.lower() for name in taken}
+        names, taken = {}, set(map(caseless, taken))
         for field in fields:
             name = field
             if self._unusable.search(field) or place + SEPARATOR + _with_checksum(field) in self._stored:
                 name = _with_checksum(field)
-            while name.lower() in taken or not self.claim(place, name):
+            while caseless(name) in taken or not self.claim(place, name):
                 name = _with_checksum(name)
             names[field] = name
-            taken.add(name.lower())
+            taken.add(caseless(name))
         return names
 
     def claim(self, place: str, name: str) -> bool:
         """Reserve this spelling of a name, unless another one has been."""
         full_name = place + SEPARATOR + name
-        return self._spellings.setdefault(full_name.lower(), full_name) == full_name
+        return self._spellings.setdefault(caseless(full_name), full_name) == full_name
 
 
 def _with_checksum(name: str) -> str:

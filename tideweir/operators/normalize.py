@@ -14,16 +14,8 @@ from tideweir.functions.json import JsonValue, TypedValue, struct_sql, value_of
 from tideweir.functions.text import quoted
 from tideweir.functions.times import format_time_sql
 from tideweir.operators.evolution import AS_GIVEN, SchemaConflict, evolve_schema, require_distinct_names
-from tideweir.operators.inference import (
-    CONTAINER_KINDS,
-    TEXT_KINDS,
-    WHOLE_RECORD,
-    Shape,
-    as_variants,
-    infer_shape,
-    parse_by_shape,
-)
-from tideweir.operators.naming import SEPARATOR, FieldNames, enclosing_names
+from tideweir.operators.inference import CONTAINER_KINDS, TEXT_KINDS, Shape, as_variants, infer_shape, parse_by_shape
+from tideweir.operators.naming import SEPARATOR, WHOLE_RECORD, FieldNames, enclosing_names
 from tideweir.operators.parsing import only_objects, with_fields
 from tideweir.operators.profiling import count_leaves
 from tideweir.operators.projections import as_schema
