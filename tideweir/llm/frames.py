@@ -14,7 +14,7 @@ from tideweir.functions.text import quoted
 from tideweir.session import configure, materialize
 
 # A Python worker's memory is a multiple of its batch, so batches are cut by bytes as well as by rows.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"

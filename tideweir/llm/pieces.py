@@ -6,6 +6,7 @@ position in the text, so neither partitioning nor a repeated task changes a resu
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -15,10 +16,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tideweir.llm.frames import column, with_batch_column
+from tideweir.llm.frames import BatchFunction, column, spare_name, with_batch_column
 from tideweir.llm.lattice import NO_PIECE, LatticeSampler, PieceTrie, concatenated
 from tideweir.llm.vocabularies import read_vocabulary
 
@@ -26,7 +27,7 @@ from tideweir.llm.vocabularies import read_vocabulary
 SPACE_MARK = "▁"
 
 # A lattice is built for about this many bytes at a time, however long a text is.
-LATTICE_BYTES = 1 << 20
+LATTICE_BYTES = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -80,17 +81,7 @@ def sample_pieces(
     A null text gives null and an empty one no ids.
     Texts of any length are read whole, an empty table stays empty, and no column but ``output_col`` is replaced.
     """
-    if not 0 <= alpha < np.inf:
-        raise ValueError("alpha must be finite and not negative")
-    trie, log_weights = model.trie, alpha * model.log_probabilities
-    text = column(text_col).cast("string")
-    prefixed = F.when(text == "", text).otherwise(F.concat(F.lit(model.prefix), text))
-    row_seed = F.xxhash64(column(key_col).cast("string"), F.lit(seed).cast("bigint"))
-
-    def start_task():
-        return partial(_encode, LatticeSampler(trie, log_weights))
-
-    return with_batch_column(docs, output_col, "array<int>", start_task, prefixed, row_seed)
+    return with_batch_column(docs, output_col, "array<int>", _encoder(model, alpha), *_inputs(key_col, text_col, seed))
 
 
 def decode_pieces(
@@ -100,34 +91,71 @@ def decode_pieces(
 
     A null array gives null. Null, control and unknown ids spell nothing, and bytes that aren't UTF-8 become U+FFFD.
     """
-    surfaces, prefix = pa.array([*model.surfaces, b""], pa.large_binary()), model.prefix
+    decode = _decoder(model)
+    return with_batch_column(rows, output_col, "string", lambda: decode, column(ids_col))
 
-    def decode(lists: pa.Array) -> list[str | None]:
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        silent = len(surfaces) - 1
-        data, piece_bounds = concatenated(surfaces.take(np.where((ids < 0) | (ids > silent), silent, ids)))
-        ends = np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy())
-        spelled = (data[start:end].tobytes() for start, end in pairwise(piece_bounds[np.append(0, ends)]))
-        texts = (text.decode(errors="replace").removeprefix(prefix) for text in spelled)
-        return [text if is_given else None for text, is_given in zip(texts, lists.is_valid().to_pylist())]
 
-    return with_batch_column(rows, output_col, "string", lambda: decode, column(ids_col))
+def encode_checked(
+    docs: DataFrame,
+    model: PieceModel,
+    key_col: str = "doc_id",
+    text_col: str = "text",
+    alpha: float = 0.5,
+    seed: int = 0,
+) -> DataFrame:
+    """Per row: its key, the ``piece_ids`` of :func:`sample_pieces`, ``n_pieces``, and whether they are ``lossless``.
 
+    The ids are decoded by the worker that made them, as a second worker per task would double the memory.
+    """
+    start_encoder, decode = _encoder(model, alpha), _decoder(model)
 
-def encode_checked(docs: DataFrame, model: PieceModel, key_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row: its key, sampled ``piece_ids``, ``n_pieces``, and whether decoding them was ``lossless``."""
-    texts = docs.select(column(key_col).alias("key"), column(text_col).alias("text"))
-    decoded = decode_pieces(sample_pieces(texts, model, "key"), model, output_col="decoded")
-    return decoded.select(
-        F.col("key").alias(key_col),
-        "piece_ids",
-        F.expr("bigint(coalesce(array_size(piece_ids), 0)) AS n_pieces"),
-        F.expr("decoded <=> text AS lossless"),
+    def start_task() -> BatchFunction:
+        encode = start_encoder()
+
+        def round_trip(texts: pa.Array, row_seeds: pa.Array) -> pa.Array:
+            ids = encode(texts, row_seeds)
+            is_same = [decoded == text for decoded, text in zip(decode(ids), texts.to_pylist())]
+            return pa.StructArray.from_arrays([ids, pa.array(is_same, pa.bool_())], ["ids", "lossless"])
+
+        return round_trip
+
+    trip = spare_name(docs, "trip")
+    outcome = "struct<ids: array<int>, lossless: boolean>"
+    return with_batch_column(docs, trip, outcome, start_task, *_inputs(key_col, text_col, seed)).select(
+        column(key_col),
+        F.expr(f"{trip}.ids AS piece_ids"),
+        F.expr(f"bigint(coalesce(array_size({trip}.ids), 0)) AS n_pieces"),
+        f"{trip}.lossless",
     )
 
 
-def _encode(sampler: LatticeSampler, texts: pa.Array, row_seeds: pa.Array) -> pa.Array:
-    data, text_bounds = concatenated(texts.fill_null(""))
+def _inputs(key_col: str, text_col: str, seed: int) -> tuple[Column, Column]:
+    return column(text_col).cast("string"), F.xxhash64(column(key_col).cast("string"), F.lit(seed).cast("bigint"))
+
+
+def _encoder(model: PieceModel, alpha: float) -> Callable[[], BatchFunction]:
+    if not 0 <= alpha < np.inf:
+        raise ValueError("alpha must be finite and not negative")
+    trie, log_weights, prefix = model.trie, alpha * model.log_probabilities, model.prefix
+    return lambda: partial(_encode, LatticeSampler(trie, log_weights), prefix)
+
+
+def _decoder(model: PieceModel) -> BatchFunction:
+    return partial(_decode, pa.array([*model.surfaces, b""], pa.large_binary()), model.prefix)
+
+
+def _decode(surfaces: pa.Array, prefix: str, lists: pa.Array) -> list[str | None]:
+    ids, silent = lists.flatten().fill_null(-1).to_numpy(), len(surfaces) - 1
+    data, piece_bounds = concatenated(surfaces.take(np.where((ids < 0) | (ids > silent), silent, ids)))
+    ends = np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy())
+    spelled = (data[start:end].tobytes() for start, end in pairwise(piece_bounds[np.append(0, ends)]))
+    texts = (text.decode(errors="replace").removeprefix(prefix) for text in spelled)
+    return [text if is_given else None for text, is_given in zip(texts, lists.is_valid().to_pylist())]
+
+
+def _encode(sampler: LatticeSampler, prefix: str, texts: pa.Array, row_seeds: pa.Array) -> pa.Array:
+    prefixed = [prefix + text if text else "" for text in texts.to_pylist()]
+    data, text_bounds = concatenated(pa.array(prefixed, pa.large_string()))
     bounds = sampler.stretch_bounds(data, text_bounds)
     # A stretch's counter is its row's seed plus the offset of its end within the text.
     counters = np.repeat(row_seeds.to_numpy() - text_bounds[:-1], np.diff(np.searchsorted(bounds, text_bounds)))
