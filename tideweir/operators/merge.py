@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tideweir.functions.text import quoted
+from tideweir.functions.text import quoted, sql_string
 from tideweir.operators.evolution import evolve_schema
 from tideweir.session import estimated_bytes
 
-# A table this large is narrowed to at most this many ranges of a batch's keys before it is searched for them.
-NARROW_FROM_BYTES = 64 << 20
+# A key column this large is narrowed to at most this many ranges of a batch's keys before it is searched for them.
+NARROW_FROM_BYTES = 8 << 20
 MAX_KEY_RANGES = 256
 
 
@@ -56,19 +56,22 @@ def near(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     The batch's values are covered by a few ranges, which reach the Parquet scan. Of files in key order only
     the pages within those ranges are read, so a small batch costs little however long the history is.
     """
-    if estimated_bytes(stored) < NARROW_FROM_BYTES:
-        return stored
-    value, data_type = F.col(quoted(column)), batch.schema[column].dataType
-    if not isinstance(data_type, T.IntegralType | T.StringType):
+    value, is_integer = quoted(column), isinstance(batch.schema[column].dataType, T.IntegralType)
+    has_order = is_integer or batch.schema[column].dataType == T.StringType()
+    if not has_order or estimated_bytes(stored.select(value)) < NARROW_FROM_BYTES:
         return stored
     bounds = [F.min(value), F.max(value)]
     [(low, high)] = ranges = batch.agg(*bounds).collect()
-    if isinstance(low, int) and low < high:
+    if low is None:
+        return stored.limit(0)
+    if is_integer and low < high:
         width = (high - low) // MAX_KEY_RANGES + 1
-        ranges = batch.groupBy(F.expr(f"({quoted(column)} - {low}BD) div {width}")).agg(*bounds).collect()
-    tests = [value.between(*(F.lit(bound).cast(data_type) for bound in row[-2:])) for row in ranges]
+        ranges = batch.groupBy(F.expr(f"({value} - {low}BD) div {width}")).agg(*bounds).collect()
+    literal = str if is_integer else sql_string
+    tests = [f"{value} >= {literal(first)} AND {value} <= {literal(last)}" for *_, first, last in ranges]
+    # A balanced tree keeps the optimizer's recursion shallow.
     while len(tests) > 1:
-        tests = [*tests[2:], tests[0] | tests[1]]
+        tests = [*tests[2:], f"({tests[0]} OR {tests[1]})"]
     return stored.where(tests[0])
 
 
