@@ -3,7 +3,9 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from importlib.resources import files
 
+import duckdb
 import pytest
 
 from tests.comparison import in_order, rows_of
@@ -19,6 +21,7 @@ from tests.llm.corpus import (
 from tideweir.llm.decontamination import Benchmark, find_contamination, remove_contamination
 from tideweir.llm.jobs import benchmark_overlap
 from tideweir.llm.suffix_automaton import SuffixAutomaton
+from tideweir.llm.window_filter import WindowFilter
 
 
 def words_of(text: str | None) -> tuple[str, ...]:
@@ -61,6 +64,16 @@ def test_automaton_equals_brute_force(window):
         assert longest == max(len(text) for text in passages if text in "|".join("".join(w) for _, w in items))
 
 
+def test_the_filter_clears_clean_texts_but_never_one_with_a_window():
+    generator, windows = random.Random(20), WindowFilter(13, 5000)
+    items = [prose(generator, n_words, "xyz").encode().split() for n_words in [*range(30), *[40] * 150]]
+    for words in items:
+        windows.add(words)
+    clean = [prose(generator, 300).encode().split() for _ in items]
+    assert sum(map(windows.may_occur_in, clean)) <= 3
+    assert all(windows.may_occur_in([*text[:9], *words[-13:], *text[9:]]) for text, words in zip(clean, items) if words)
+
+
 def test_shards_give_the_result_of_one_automaton(spark):
     generator = random.Random(7)
     items = [(n, prose(generator, generator.randint(1, 30))) for n in range(12)]
@@ -100,7 +113,7 @@ def test_empty_tables(spark):
     assert remove_contamination(documents(spark, []), benchmark_of(spark, [(1, "a")])).count() == 0
 
 
-def test_job_equals_brute_force(spark, data_root):
+def test_job_equals_brute_force_and_its_sql(spark, data_root):
     folder, expected = data_root / "sf0.01", []
     benchmark = [(str(item["item_id"]), words_of(item["text"])) for item in sample_rows(folder, "benchmark")]
     windows = windows_of(benchmark, 13)
@@ -110,3 +123,8 @@ def test_job_equals_brute_force(spark, data_root):
         expected.append((doc["doc_id"], len(words), len(hit), len(items), digest, 20 * len(hit) >= max(len(words), 1)))
     assert any(row[-1] for row in expected)
     assert rows_of(benchmark_overlap(spark, folder)) == in_order(expected)
+    with duckdb.connect() as connection:
+        for table in ("documents", "benchmark"):
+            connection.read_parquet(str(folder / f"{table}.parquet")).create_view(table)
+        stated = connection.sql((files("tideweir.llm") / "benchmark_overlap.sql").read_text()).fetchall()
+    assert in_order(stated) == in_order(expected)

@@ -3,7 +3,6 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pytest
 
 from tests.llm.corpus import sample_rows, with_clashing_columns
 from tideweir.llm.jobs import nearest_neighbours

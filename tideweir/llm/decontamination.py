@@ -2,7 +2,8 @@
 
 The benchmark's normalised words become a suffix automaton, which travels to the tasks, and each document is
 streamed through it once. That needs no shuffle. A benchmark too large for one automaton is split into shards
-of a checked size; each further shard costs a pass over the texts, of which only the hits are stored.
+of a checked size. One more pass then sets aside the few texts that a Bloom filter of all windows can't clear,
+and only those go through the further automata.
 """
 
 from __future__ import annotations
@@ -15,12 +16,13 @@ from fractions import Fraction
 from functools import partial, reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideweir.llm.frames import column, spare_name, store_step, text_or_empty, with_batch_column
 from tideweir.llm.spans import merged, replaced
 from tideweir.llm.suffix_automaton import SuffixAutomaton
+from tideweir.llm.window_filter import WindowFilter
 
 # A word is a run of ASCII letters and digits and of any characters beyond ASCII.
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
@@ -29,6 +31,8 @@ _NORMAL_FORM = bytes.maketrans(
     string.ascii_uppercase.encode() + _SEPARATORS, string.ascii_lowercase.encode() + b" " * len(_SEPARATORS)
 )
 
+_BYTES_PER_WORD = 5
+
 _OVERLAP = "struct<spans: array<array<int>>, items: array<string>, longest_match: int>"
 _REPORT = """struct<
     n_words: bigint, n_hit: bigint, longest_match: bigint, items: array<string>,
@@ -59,27 +63,29 @@ class Benchmark:
         if self.window_words < 1 or self.shard_bytes < 1:
             raise ValueError("window_words and shard_bytes must be positive")
 
-    def automata(self) -> Iterator[SuffixAutomaton]:
-        """One automaton per shard, built only when it is asked for; at least one."""
-        items = self.items.select(
-            column(self.id_col).cast("string").alias("item"), text_or_empty(self.text_col).alias("text")
-        ).distinct()
+    def count_shards(self) -> int:
+        """A number of shards, at least one, of which none is too large."""
         size = F.octet_length("text")
-        total, longest = (n_bytes or 0 for n_bytes in items.agg(F.sum(size), F.max(size)).first())
-
-        def shard_of(n_shards: int) -> Column:
-            return F.pmod(F.xxhash64("item", "text"), n_shards)
+        total, longest = (n_bytes or 0 for n_bytes in self._dealt(1).agg(F.sum(size), F.max(size)).first())
 
         def overflows(n_shards: int) -> bool:
-            sizes = items.groupBy(shard_of(n_shards)).agg(F.sum(size).alias("n_bytes"))
+            sizes = self._dealt(n_shards).groupBy("shard").agg(F.sum(size).alias("n_bytes"))
             return not sizes.where(F.col("n_bytes") > 2 * max(self.shard_bytes, longest)).isEmpty()
 
         n_shards = total // self.shard_bytes + 1
         while n_shards > 2 and overflows(n_shards):
             n_shards *= 2
+        return n_shards
+
+    def shards(self, n_shards: int) -> Iterator[list[tuple[str | None, list[bytes]]]]:
+        """The ids and normalised words of each shard's items, fetched one shard at a time."""
         for shard in range(n_shards):
-            rows = items.where(shard_of(n_shards) == shard).collect()
-            yield SuffixAutomaton(((item, normalised_words(text.encode())) for item, text in rows), self.window_words)
+            rows = self._dealt(n_shards).where(F.col("shard") == shard).collect()
+            yield [(row.item, normalised_words(row.text.encode())) for row in rows]
+
+    def _dealt(self, n_shards: int) -> DataFrame:
+        items = self.items.select(column(self.id_col).cast("string"), text_or_empty(self.text_col)).toDF("item", "text")
+        return items.distinct().withColumn("shard", F.pmod(F.xxhash64("item", "text"), n_shards))
 
 
 def normalised_words(text: bytes) -> list[bytes]:
@@ -102,18 +108,16 @@ def find_contamination(
     """
     digest, earlier = spare_name(docs, "digest"), spare_name(docs, "earlier")
     text = text_or_empty(text_col).cast("binary")
-    automata = benchmark.automata()
-    automaton, hits = next(automata), []
-    for following in automata:
-        hits.append(_stored_hits(docs.select(text.alias("text")), automaton))
-        automaton = following
-
-    if hits:
+    n_shards = benchmark.count_shards()
+    automata = (SuffixAutomaton(shard, benchmark.window_words) for shard in benchmark.shards(n_shards))
+    if n_shards > 1:
+        suspects = _suspects(docs.select(text.alias("text")), benchmark, n_shards)
+        hits = [_stored_hits(suspects, next(automata)) for _ in range(n_shards - 1)]
         by_text = reduce(DataFrame.union, hits).groupBy("digest").agg(F.collect_list("overlap"))
         marked = docs.withColumn(digest, F.md5(text)).join(store_step(by_text.toDF(digest, earlier)), digest, "left")
     else:
         marked = docs.withColumn(earlier, F.lit(None).cast(f"array<{_OVERLAP}>"))
-    report = partial(_report, automaton, benchmark.window_words, benchmark.max_coverage)
+    report = partial(_report, next(automata), benchmark.window_words, benchmark.max_coverage)
     reported = with_batch_column(marked, output_col, _REPORT, lambda: report, text, F.col(earlier))
     return reported.drop(*{digest, earlier} - {output_col})
 
@@ -128,13 +132,27 @@ def remove_contamination(docs: DataFrame, benchmark: Benchmark, text_col: str =
     return kept.withColumn(text_col, F.coalesce(f"{report}.clean_text", column(text_col))).drop(report)
 
 
+def _suspects(texts: DataFrame, benchmark: Benchmark, n_shards: int) -> DataFrame:
+    """The distinct texts that may hold a window."""
+    windows = WindowFilter(benchmark.window_words, n_shards * benchmark.shard_bytes // _BYTES_PER_WORD)
+    for shard in benchmark.shards(n_shards):
+        for _, words in shard:
+            windows.add(words)
+
+    def screen(batch: pa.Array) -> list[bool]:
+        return [windows.may_occur_in(normalised_words(text)) for text in batch.to_pylist()]
+
+    screened = with_batch_column(texts, "is_suspect", "boolean", lambda: screen, F.col("text"))
+    return store_step(screened.where("is_suspect").select("text").distinct())
+
+
 def _stored_hits(texts: DataFrame, automaton: SuffixAutomaton) -> DataFrame:
     def overlaps(batch: pa.Array) -> list[tuple | None]:
         found = (automaton.overlap(normalised_words(text)) for text in batch.to_pylist())
         return [(merged(spans), sorted(items - {None}), longest) if spans else None for spans, items, longest in found]
 
     scanned = with_batch_column(texts, "overlap", _OVERLAP, lambda: overlaps, F.col("text"))
-    return store_step(scanned.where("overlap IS NOT NULL").selectExpr("md5(text) AS digest", "overlap").distinct())
+    return store_step(scanned.where("overlap IS NOT NULL").selectExpr("md5(text) AS digest", "overlap"))
 
 
 def _report(
