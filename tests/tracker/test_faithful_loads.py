@@ -104,8 +104,9 @@ def test_a_huge_record_changes_no_result(spark, tmp_path):
 
 
 def test_names_that_mean_something_to_spark_keep_their_values(spark, tmp_path):
-    names = ["", "\0", "a\nb", "s", "ſ", "i", "İ", "ı", "_corrupt_record", "_tmp_metadata_row_index", "file_name[]", "*"]
-    fields = {name: 100 + n for n, name in enumerate([*names, "file_name", "_record", "_whole_record"])}
+    names = ["", "\0", "a\nb", "s", "ſ", "i", "İ", "ı", "_corrupt_record", "_tmp_metadata_row_index"]
+    names += ["*", "file_name", "file_name[]", "_record", "_whole_record"]
+    fields = {name: 100 + n for n, name in enumerate(names)}
     runs = [[{"id": 1, **fields}, {"id": 2}], [{"id": 2}]]
     loads.load_pulls(spark, write_tables(tmp_path, {"pull_payloads": landed(*runs)}), location=str(tmp_path))
     assert set(Dataset(spark, str(tmp_path)).read("pulls").where("id = 1").first()) >= set(fields.values())
