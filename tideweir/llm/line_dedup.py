@@ -16,6 +16,7 @@ length are cut alike and share an index, which keeps the probes at under six per
 
 from __future__ import annotations
 
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -92,12 +93,11 @@ def repeated_lines(
     A place is a struct of ``document`` (with its ``id``) and ``line_no``.
     """
     texts = docs.select(document_key(id_col, text_col).alias("document"), column(text_col).alias("text"))
-    occurrences = (
-        texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(F.col("line").rlike(r"\S"))
-        .selectExpr("struct(document, line_no) AS place", "line", "unhex(md5(line)) AS digest")
+    occurrences = texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).selectExpr(
+        "struct(document, line_no) AS place", "line", "unhex(md5(line)) AS digest"
     )
-    lines = store_step(_distinct_lines(occurrences, matching))
+    is_blank = F.ltrim("line", F.lit(string.whitespace)) == ""
+    lines = store_step(_distinct_lines(occurrences.where(~is_blank), matching))
     suspects = store_step(_with_text(store_step(_sharing_a_segment(lines)), texts))
     classes = connected_components(_links(suspects, matching.max_edits)).toDF("line_id", "class_id")
 
@@ -115,11 +115,15 @@ def _distinct_lines(occurrences: DataFrame, matching: LineMatching) -> DataFrame
     """Per distinct line: its first ``place``, ``n_copies``, ``segments`` and ``probes``, and a ``line_id``."""
     max_edits, min_length = matching.max_edits, matching.min_length
 
+    def segment(start: str, width: str) -> str:
+        """Finding a character takes a scan of the line, unless all of them are single bytes."""
+        return f"coalesce(substring(ascii_bytes, {start}, {width}), binary(substring(line, {start}, {width})))"
+
     def hashes(length_class: str, shifts: list[tuple[int, int]]) -> str:
         """Segments are counted from the start of a line, and the last one from its end."""
         width = f"int(({length_class}) div {max_edits + 1})"
         starts = [(n, f"-{width}" if n == max_edits else f"{n} * {width} + {1 + shift}") for n, shift in shifts]
-        keys = [f"xxhash64({length_class}, {n}, substring(line, {start}, {width}))" for n, start in starts]
+        keys = [f"xxhash64({length_class}, {n}, {segment(start, width)})" for n, start in starts]
         return f"cast(array({', '.join(keys)}) AS array<bigint>)"
 
     # Some intact segment n has at most n edits before it and max_edits - n after it.
@@ -130,6 +134,7 @@ def _distinct_lines(occurrences: DataFrame, matching: LineMatching) -> DataFrame
     class_below = hashes(f"length_class - {LENGTH_CLASS}", in_place + moved)
     keyed = (
         occurrences.withColumn("n_chars", F.length("line"))
+        .withColumn("ascii_bytes", F.expr("CASE WHEN n_chars = octet_length(line) THEN binary(line) END"))
         .withColumn("length_class", F.expr(f"n_chars - pmod(n_chars - {min_length}, {LENGTH_CLASS})"))
         .selectExpr(
             "digest",
@@ -172,14 +177,14 @@ def _with_text(lines: DataFrame, texts: DataFrame) -> DataFrame:
     # Each of a document's repeated rows delivers its lines.
     fetched = fetched.distinct()
 
-    def parities(numbers: str) -> str:
-        return f"aggregate({numbers}, 0L, (bits, number) -> bits ^ shiftleft(1L, number & 63))"
+    def parities(items: str, number: str) -> str:
+        return f"aggregate({items}, 0L, (bits, item) -> bits ^ shiftleft(1L, {number} & 63))"
 
     outline = f"""struct(
         known.line_id AS id,
         length(line) AS n_chars,
-        {parities("transform(chars, char -> ascii(char))")} AS characters,
-        {parities("transform(chars, (char, n) -> hash(char, get(chars, n + 1)))")} AS neighbours)"""
+        {parities("chars", "ascii(item)")} AS characters,
+        {parities("transform(chars, (char, n) -> hash(char, get(chars, n + 1)))", "item")} AS neighbours)"""
     fetched = fetched.withColumn("chars", F.split("line", ""))
     return fetched.selectExpr("known.*", "line", f"{outline} AS outline")
 
