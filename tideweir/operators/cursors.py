@@ -65,16 +65,21 @@ def repaired_cursors(
     return found.withColumns({"cursor_at": F.least("saved_cursor_at", limit), "cursor_action": action})
 
 
-def cursor_by_run(records: DataFrame, saves: DataFrame, scope: str, cursor: str, initial: datetime) -> DataFrame:
+def cursor_by_run(records: DataFrame, saves: DataFrame | None, scope: str, cursor: str, initial: datetime) -> DataFrame:
     """Each scope's ``start_value`` and ``end_value`` for every ``run_no`` in which it has records.
 
-    A record behind the cursor cannot raise it, so the cursor is a running maximum and all runs
-    are worked out at once. The window sees one row per scope and run.
+    A record behind the cursor cannot raise it, so the cursor is a running maximum and all runs are worked
+    out at once. The saves come first, as a run without a number. The window sees one row per scope and run.
     """
-    peaks = records.groupBy(scope, "run_no").agg(F.max(quoted(cursor)).alias("peak"))
+    marks = records.select(scope, "run_no", F.col(quoted(cursor)).alias("cursor_at"))
+    if saves is not None:
+        marks = marks.unionByName(saves.select(scope, "cursor_at"), allowMissingColumns=True)
     earlier_runs = Window.partitionBy(scope).orderBy("run_no").rowsBetween(Window.unboundedPreceding, -1)
+    saved = F.coalesce(F.max(F.expr("if(run_no IS NULL, peak, NULL)")).over(earlier_runs), utc(initial))
     return (
-        with_start_value(peaks, saves, scope, initial)
-        .withColumn("start_value", F.greatest("start_value", F.max("peak").over(earlier_runs)))
+        marks.groupBy(scope, "run_no")
+        .agg(F.max("cursor_at").alias("peak"))
+        .withColumn("start_value", F.greatest(saved, F.max("peak").over(earlier_runs)))
+        .where("run_no IS NOT NULL")
         .select(scope, "run_no", "start_value", F.greatest("start_value", "peak").alias("end_value"))
     )

@@ -7,11 +7,11 @@ others is also kept whole. So no record can stop a load, and nothing of one is l
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -111,24 +111,39 @@ class Shape:
             self.declared = data_type
 
 
-def as_variants(objects: DataFrame) -> DataFrame:
+def as_variants(objects: DataFrame, *kept: str) -> DataFrame:
     """The well-formed JSON in ``payload`` as the VARIANT column ``record``, with its ``rough_size``."""
     record = from_json_sql("payload", T.VariantType(), mode="FAILFAST")
-    return objects.selectExpr(f"{record} AS record", "pow(2, int(log2(octet_length(payload)))) AS rough_size")
+    return objects.selectExpr(*kept, f"{record} AS record", "pow(2, int(log2(octet_length(payload)))) AS rough_size")
 
 
-def infer_shape(objects: DataFrame, declared: T.StructType, stored: Collection[str] = ()) -> Shape:
+def count_fields(objects: DataFrame, by: str, batches: Sequence[int]) -> dict[int, list[Row] | None]:
+    """The first scan of :func:`infer_shape` for several ``batches`` at once, which the column ``by`` tells apart.
+
+    If there are too many fields for that, every batch gets ``None`` and will be scanned on its own.
+    """
+    limit = 4 * MAX_COLUMNS * len(batches)
+    counts = count_upper_leaves(as_variants(objects, by), [by], tells_times=True).limit(limit).collect()
+    is_telling = len(counts) < limit or len(batches) == 1
+    return {batch: [row for row in counts if row[by] == batch] if is_telling else None for batch in batches}
+
+
+def infer_shape(
+    objects: DataFrame, declared: T.StructType, stored: Collection[str] = (), counts: Sequence[Row] | None = None
+) -> Shape:
     """The shape of the JSON objects in ``payload``, with the ``declared`` fields first.
 
     ``stored`` are the flattened paths that have a column already; these and the declared ones always keep it.
-    Usually one scan finds all types and times. Only very deep or varied records are scanned again.
+    Usually one scan finds all types and times, and the ``counts`` of :func:`count_fields` spare even that.
+    Only very deep or varied records are scanned again.
     """
     shape, records = Shape(), as_variants(objects)
     shape.declare(declared)
     known = {*stored, *(_flattened(path) for path, _ in shape.places())}
     n_free = max(MAX_COLUMNS - len(known), 0)
 
-    counts = count_upper_leaves(records, tells_times=True).limit(4 * MAX_COLUMNS).collect()
+    if counts is None:
+        counts = count_upper_leaves(records, tells_times=True).limit(4 * MAX_COLUMNS).collect()
     leaves = [(tuple(row.path), [row.json_type]) for row in counts]
     is_whole = len(counts) < 4 * MAX_COLUMNS and not any(row.is_cut_off for row in counts)
     if not is_whole or len({path for path, _ in leaves if _flattened(path) not in known}) > n_free:

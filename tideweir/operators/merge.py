@@ -33,6 +33,26 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str],
     )
 
 
+def latest_per_run(rows: DataFrame, key: Sequence[str], order_by: Sequence[str], runs: Sequence[int]) -> DataFrame:
+    """:func:`latest_per_key` within each of the ascending ``runs`` of ``run_no``, still in one shuffle.
+
+    Adds ``_run_before`` and ``_run_after``: the nearest other runs that have the key, or null.
+    """
+    others = ", ".join(quoted(name) for name in rows.columns if name not in key)
+    winner = f"max_by(struct({others}), struct({', '.join(map(quoted, order_by))}))"
+    winners = ", ".join(f"{winner} FILTER (WHERE run_no = {run_no})" for run_no in runs)
+    return (
+        rows.groupBy(*map(quoted, key))
+        .agg(F.expr(f"array_compact(array({winners})) AS _winners"))
+        .selectExpr(*map(quoted, key), "_winners.run_no AS _runs", "posexplode(_winners) AS (_n, _winner)")
+        .selectExpr(
+            *(quoted(name) if name in key else f"_winner.{quoted(name)}" for name in rows.columns),
+            "get(_runs, _n - 1) AS _run_before",
+            "get(_runs, _n + 1) AS _run_after",
+        )
+    )
+
+
 def require_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Fail the job on a null key. Such a row matches nothing, so every merge would add it again."""
     return rows.withColumns(

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, nullcontext
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -230,17 +230,19 @@ def normalized(
     key: Sequence[str],
     declared: T.StructType | str = "",
     stored: Mapping[str, T.StructType] | None = None,
+    counts: Sequence[Row] | None = None,
 ) -> Iterator[dict[str, DataFrame]]:
     """Turn the JSON objects in ``payload`` into a typed root table and its child tables.
 
     The schema is inferred. ``declared`` fixes the type of some fields and makes sure that they exist;
     all other fields are kept as well, under names that agree with the ``stored`` tables. ``objects`` is
-    read twice, to infer and to parse. What several tables share is cached until the block ends, so they
-    should be written inside it.
+    read twice, to infer and to parse, unless its field ``counts`` are given. What several tables share is cached
+    until the block ends, so they should be written inside it.
     """
     columns = _column_names(stored or {})
     paths = [name.removeprefix(table + SEPARATOR) for name in columns]
-    shape = infer_shape(objects, as_schema(declared), {*paths, *(path.removesuffix("__value") for path in paths)})
+    paths += [path.removesuffix("__value") for path in paths]
+    shape = infer_shape(objects, as_schema(declared), paths, counts)
     typed = _apply_shape(objects, shape, FieldNames(columns), table)
     found = _split_all(typed, table, key)
     with cached(typed) if len(found) > 1 else nullcontext():

@@ -43,9 +43,9 @@ def count_leaves(
         values = checkpoint(cut_off.selectExpr(*by, f"{_PATH} AS prefix", "leaf AS value"))
 
 
-def count_upper_leaves(records: DataFrame, tells_times: bool = False) -> DataFrame:
+def count_upper_leaves(records: DataFrame, by: Sequence[str] = (), tells_times: bool = False) -> DataFrame:
     """The first scan of :func:`count_leaves`, not yet run. It is the whole result if no row ``is_cut_off``."""
-    return _count(_descend(_roots(records, ()), ()), (), tells_times)
+    return _count(_descend(_roots(records, by), by), by, tells_times)
 
 
 def _roots(records: DataFrame, by: Sequence[str]) -> DataFrame:

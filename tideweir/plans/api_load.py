@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tideweir.operators.projections import stack, union_all
+from tideweir.operators.projections import literal_select, stack, union_all
 from tideweir.plans.loader import Loader
 from tideweir.session import materialize, temporary_steps
 from tideweir.sources.http import Client
@@ -61,12 +61,13 @@ def _whole_scopes(loader: Loader, run_no: int, read: ListingReader) -> tuple[dic
     landed, fetched, gaps = {}, {}, {}
     for name in (resource.name for resource in source.resources):
         called_for = loader.listings_called_for(name, fetched)
-        listings = read(name, called_for)
+        listings = read(name, None if called_for is None else called_for.drop("run_no"))
         needed = listings.scopes() if called_for is None else called_for.select(*source.listing_columns(name))
         gaps[name] = listings.unread(name, needed)
         landed[name] = listings.records(name)
         if source.children(name):
-            fetched[name] = loader.select(name, loader.check(name, landed[name], run_no), called_for)
+            checked = loader.check(name, literal_select(landed[name], run_no=run_no))
+            fetched[name] = loader.select(name, checked, called_for, [run_no])
 
     unread = materialize(stack(gaps, "resource_name"))
     if any(resource.write_mode == "replace" for resource in source.resources) and (gap := unread.first()):

@@ -4,24 +4,30 @@ For each resource, parents first, a run works out which records it takes (see
 :mod:`tideweir.plans.records`). It then normalizes them and writes their tables. Once all are written, one
 commit saves the cursors and makes the tables and the quarantine visible. A run that stops at any point
 can simply be started again.
+
+Runs that wait together share their passes: their records are read once and a stored file is rewritten once (see
+:mod:`tideweir.storage.series`). Each still gets its own schema and commit, just as if it had been loaded alone.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
-from functools import partial
+from functools import partial, reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideweir.functions.text import quoted
 from tideweir.functions.times import utc
-from tideweir.operators.cursors import cursor_high_water, repaired_cursors, with_start_value
-from tideweir.operators.evolution import common_schema
+from tideweir.operators.cursors import cursor_by_run, repaired_cursors, with_start_value
+from tideweir.operators.evolution import SchemaConflict, common_schema
 from tideweir.operators.filters import since_filter
+from tideweir.operators.inference import count_fields
 from tideweir.operators.merge import latest_per_key, plan_merge
 from tideweir.operators.naming import SEPARATOR
 from tideweir.operators.normalize import normalized, parent_column, require_scalars_stay_scalar
@@ -30,7 +36,7 @@ from tideweir.plans import records
 from tideweir.session import cached, concurrently, estimated_bytes, materialize, temporary_steps
 from tideweir.sources.spec import Source
 from tideweir.storage.dataset import Dataset, Transaction
-from tideweir.storage.parts import Part
+from tideweir.storage.series import SINCE, UNTIL, Series, lasting, schema_without_span
 
 QUARANTINE = "_quarantine"
 
@@ -58,13 +64,15 @@ class Loader:
     Attributes:
         run_date: Fixes the initial cursor of scopes that have none saved.
         on_written: Called with the run and a resource's name once that resource's tables are written.
-            It may stop the run by raising, so with it resources are written one by one.
+            It may stop the run by raising, so with it runs and resources are written one by one.
+        runs_at_once: How many waiting runs share their passes. No table or commit depends on it.
     """
 
     source: Source
     dataset: Dataset
     run_date: date
     on_written: Callable[[int, str], None] | None = None
+    runs_at_once: int = 6
 
     @property
     def next_run_no(self) -> int:
@@ -72,25 +80,28 @@ class Loader:
 
     def load_runs(self, landed: Mapping[str, DataFrame]) -> None:
         """Load each ``run_no`` after the last committed one, oldest first. The runs must have landed in full."""
-        for run_no in records.run_numbers(*landed.values()):
-            self.load(run_no, {name: rows.where(F.col("run_no") == run_no) for name, rows in landed.items()})
+        is_loaded = partial(self.dataset.has_reached, self.source.name)
+        waiting = [run_no for run_no in records.run_numbers(*landed.values()) if not is_loaded(run_no)]
+        for runs in batched(waiting, self.runs_at_once if self._can_share_passes else 1):
+            try:
+                self._load(runs, {name: rows.where(F.col("run_no").isin(*runs)) for name, rows in landed.items()}, {})
+            except SchemaConflict:
+                if len(runs) > 1:
+                    # One by one, the runs before the refused one are still loaded.
+                    return replace(self, runs_at_once=1).load_runs(landed)
+                raise
 
     def load(self, run_no: int, landed: Mapping[str, DataFrame], logs: Mapping[str, DataFrame] | None = None) -> None:
         """Load the landed records of every resource as one run, unless it or a later one has been committed.
 
         ``logs`` are appended to the tables of those names in the same commit.
         """
-        if self.dataset.has_reached(self.source.name, run_no):
-            return
-        source, names = self.source, [resource.name for resource in self.source.resources]
-        with temporary_steps(self.dataset.spark), ExitStack() as caches, self.dataset.transaction() as transaction:
-            checked = {name: caches.enter_context(cached(self.check(name, landed[name], run_no))) for name in names}
-            bookkeeping = {table: literal_select(rows, run_no=run_no) for table, rows in (logs or {}).items()}
-            bookkeeping[QUARANTINE] = union_all(records.rejected(source, name, checked[name]) for name in names)
-            roots = [name for name in names if source[name].parent is None]
-            loads = [partial(self._load_branch, transaction, run_no, checked, name, {}) for name in roots]
-            self._run([*loads, partial(transaction.append_all, bookkeeping)])
-            transaction.record_progress(source.name, run_no)
+
+        def of_this_run(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+            return {name: literal_select(rows, run_no=run_no) for name, rows in tables.items()}
+
+        if not self.dataset.has_reached(self.source.name, run_no):
+            self._load([run_no], of_this_run(landed), of_this_run(logs or {}))
 
     def backfill(self, name: str, landed: DataFrame, start: datetime, end: datetime) -> DataFrame:
         """Load a top-level resource's records from ``start`` to before ``end``, whatever the cursors say.
@@ -118,13 +129,10 @@ class Loader:
     def saved_cursors(self, name: str) -> DataFrame | None:
         return self.dataset.read(cursor_table(name)) if cursor_table(name) in self.dataset else None
 
-    def check(self, name: str, landed: DataFrame, run_no: int) -> DataFrame:
-        """One run's records with the fields that steer the load, a ``reason`` if rejected, and their cursor."""
-        deliveries = landed.select(*self.source.listing_columns(name), "fetch_seq", "payload")
-        checked = records.check_resource(self.source, name, literal_select(deliveries, run_no=run_no))
-        if cursor := self.source[name].cursor:
-            return with_start_value(checked, self.saved_cursors(name), self.source.scope, cursor.initial(self.run_date))
-        return checked
+    def check(self, name: str, landed: DataFrame) -> DataFrame:
+        """Landed records with the fields that steer the load, and a ``reason`` if they are rejected."""
+        deliveries = landed.select(*self.source.listing_columns(name), "run_no", "fetch_seq", "payload")
+        return records.check_resource(self.source, name, deliveries)
 
     def listings_called_for(self, name: str, fetched: Mapping[str, DataFrame]) -> DataFrame | None:
         """The listings of a dependent resource that its ``fetched`` parents call for; ``None`` for others.
@@ -136,35 +144,26 @@ class Loader:
             return None
         return materialize(records.child_listings(self.source, name, fetched[parent.resource].drop("payload")))
 
-    def select(self, name: str, checked: DataFrame, listings: DataFrame | None) -> DataFrame:
-        """The records that a run takes: usable, not behind the cursor, and on one of the ``listings`` if given."""
-        taken = records.usable(self.source, name, checked)
-        if cursor := self.source[name].cursor:
-            taken = since_filter(taken, cursor.field, F.col("start_value")) if cursor.is_rechecked else taken
-            taken = taken.drop("start_value", "from_lookback")
-        return taken if listings is None else taken.join(listings, self.source.listing_columns(name))
+    def select(self, name: str, checked: DataFrame, listings: DataFrame | None, runs: Sequence[int]) -> DataFrame:
+        """The records that ``runs`` take: usable, on one of the ``listings`` if given, and not behind the cursor."""
+        taken, scope, cursor = records.usable(self.source, name, checked), self.source.scope, self.source[name].cursor
+        if listings is not None:
+            taken = taken.join(listings, ["run_no", *self.source.listing_columns(name)])
+        if not (cursor and cursor.is_rechecked):
+            return taken
+        saves, initial = self.saved_cursors(name), cursor.initial(self.run_date)
+        if len(runs) == 1:
+            bounded = with_start_value(taken, saves, scope, initial)
+        else:
+            starts = materialize(cursor_by_run(taken, saves, scope, cursor.field, initial))
+            bounded = taken.join(starts, [scope, "run_no"])
+        return since_filter(bounded, cursor.field, F.col("start_value")).select(*map(quoted, taken.columns))
 
     def store(self, transaction: Transaction, name: str, winners: DataFrame) -> None:
-        """Normalize the records and write them to the resource's table and child tables."""
-        resource = self.source[name]
-        inherited = resource.parent.inherited_columns if resource.parent else []
-        in_key = [column for column in self.source.listing_columns(name)[1:] if column in resource.key]
-        own = [self.source.scope, *in_key, *inherited, *LINEAGE, "payload"]
-        batch = materialize(winners.select(*map(quoted, dict.fromkeys([*own, *resource.key]))))
-        objects = batch.select(*map(quoted, own)).withColumnsRenamed(LINEAGE)
-        row_key = [*resource.key, *(LINEAGE.values() if resource.write_mode == "append" else ())]
-        declared = common_schema(self.source.control_fields(name), as_schema(resource.columns))
-        stored = {table: self.dataset.schema(table) for table in self._stored_family(name)}
-
-        def write() -> dict[str, Part]:
-            with normalized(objects, name, row_key, declared, stored) as tables:
-                if not resource.allow_reshaping:
-                    require_scalars_stay_scalar(stored, {table: rows.schema for table, rows in tables.items()})
-                return transaction.write_all(tables)
-
-        parts, _ = concurrently(self.dataset.spark, [write, partial(self._make_way, transaction, name, batch)])
-        for table, part in parts.items():
-            transaction.add(table, part, resource.key if table == name else ())
+        """Normalize the records and write them to the resource's table and child tables, all in one commit."""
+        series = Series(transaction, [0])
+        self._write_resource(series, name, records.unrivalled(winners).withColumn(SINCE, F.lit(0)))
+        series.apply(transaction, 0)
 
     def store_unless_older(
         self, transaction: Transaction, name: str, usable: DataFrame, version: Sequence[str]
@@ -181,40 +180,111 @@ class Loader:
         self.store(transaction, name, planned.where("merge_action != 'skipped'"))
         return planned.select(*map(quoted, key), "merge_action")
 
-    def _load_branch(
-        self,
-        transaction: Transaction,
-        run_no: int,
-        checked: Mapping[str, DataFrame],
-        name: str,
-        parents: Mapping[str, DataFrame],
+    @property
+    def _can_share_passes(self) -> bool:
+        """Only rows that give way by their own key can be told in advance when they will."""
+        return self.on_written is None and not any(
+            resource.write_mode == "replace" or (resource.parent and resource.parent.keeps_listings)
+            for resource in self.source.resources
+        )
+
+    def _load(self, runs: Sequence[int], landed: Mapping[str, DataFrame], logs: Mapping[str, DataFrame]) -> None:
+        """Write the tables of all ``runs``, and then commit one run after the other."""
+        for run_no in runs:
+            with self.dataset.transaction(folds=run_no == runs[-1]) as transaction:
+                if run_no == runs[0]:
+                    series = Series(transaction, runs)
+                    self._write_source(series, landed, logs)
+                series.apply(transaction, run_no)
+                transaction.record_progress(self.source.name, run_no)
+
+    def _write_source(self, series: Series, landed: Mapping[str, DataFrame], logs: Mapping[str, DataFrame]) -> None:
+        source, names = self.source, [resource.name for resource in self.source.resources]
+        with temporary_steps(self.dataset.spark), ExitStack() as caches:
+            checked = {name: caches.enter_context(cached(self.check(name, landed[name]))) for name in names}
+            roots = [name for name in names if source[name].parent is None]
+            steps = [partial(self._write_branch, series, checked, name, {}) for name in roots]
+            rejected = union_all(records.rejected(source, name, checked[name]) for name in names)
+            for table, rows in {**logs, QUARANTINE: rejected}.items():
+                steps.append(partial(series.add, table, lasting(rows, F.col("run_no"))))
+            self._run(steps)
+
+    def _write_branch(
+        self, series: Series, checked: Mapping[str, DataFrame], name: str, parents: Mapping[str, DataFrame]
     ) -> None:
         """Write one resource, the resources that depend on it, and its next cursors."""
-        source, resource = self.source, self.source[name]
+        source, resource, runs = self.source, self.source[name], series.positions
         listings = self.listings_called_for(name, parents)
-        fetched = self.select(name, checked[name], listings)
+        fetched = self.select(name, checked[name], listings, runs)
 
         def store() -> None:
-            self.store(transaction, name, records.winners(source, name, fetched))
+            winners = records.winners(source, name, fetched, runs)
+            self._write_resource(series, name, winners.withColumn(SINCE, F.col("run_no")))
             if self.on_written:
-                self.on_written(run_no, name)
+                self.on_written(runs[0], name)
 
         def keep_listings() -> None:
             columns = source.listing_columns(name)
-            transaction.remove(listing_table(name), listings.select(columns))
+            series.transaction.remove(listing_table(name), listings.select(columns))
             members = fetched.select(*dict.fromkeys([*columns, *resource.key])).distinct()
-            transaction.append(listing_table(name), members, columns)
+            series.transaction.append(listing_table(name), members, columns)
+
+        def save_cursors() -> None:
+            by_run = fetched.groupBy(source.scope, "run_no")
+            reached = by_run.agg(F.max(quoted(resource.cursor.field)).alias("cursor_at"))
+            series.add(cursor_table(name), lasting(reached, F.col("run_no")).drop("run_no"))
 
         steps = [store]
         for child in source.children(name):
-            steps.append(partial(self._load_branch, transaction, run_no, checked, child.name, {name: fetched}))
+            steps.append(partial(self._write_branch, series, checked, child.name, {name: fetched}))
         if resource.parent and resource.parent.keeps_listings:
             steps.append(keep_listings)
         if resource.cursor:
-            reached = cursor_high_water(fetched, source.scope, resource.cursor.field)
-            steps.append(partial(transaction.append, cursor_table(name), reached))
+            steps.append(save_cursors)
         self._run(steps)
 
+    def _write_resource(self, series: Series, name: str, winners: DataFrame) -> None:
+        """Write the winners' rows, and what stays of the files that hold their keys."""
+        resource = self.source[name]
+        inherited = resource.parent.inherited_columns if resource.parent else []
+        in_key = [column for column in self.source.listing_columns(name)[1:] if column in resource.key]
+        own = [self.source.scope, *in_key, *inherited, *LINEAGE, SINCE, "_run_after", "payload"]
+        needed = winners.select(*map(quoted, dict.fromkeys([*own, *resource.key, "_run_before"])))
+        batch = materialize(needed, partition_by=[SINCE] if len(series.positions) > 1 else [])
+        objects = batch.select(*map(quoted, own)).withColumnsRenamed({**LINEAGE, "_run_after": UNTIL})
+        steps = [partial(self._write_tables, series, name, objects), partial(self._make_way, series, name, batch)]
+        concurrently(self.dataset.spark, steps)
+
+    def _write_tables(self, series: Series, name: str, objects: DataFrame) -> None:
+        """Normalize each run against the columns of those before it. Runs that agree on a table write it together."""
+        resource = self.source[name]
+        row_key = [*resource.key, *(LINEAGE.values() if resource.write_mode == "append" else ()), SINCE, UNTIL]
+        own_span = {parent_column(column): column for column in (SINCE, UNTIL)}
+        declared = common_schema(self.source.control_fields(name), as_schema(resource.columns))
+        stored = {table: self.dataset.schema(table) for table in self._stored_family(name)}
+        alike: dict[tuple[str, str], dict[int, DataFrame]] = defaultdict(dict)
+
+        def write(table: str, rows_by_run: Mapping[int, DataFrame]) -> None:
+            key = resource.key if table == name else list(map(parent_column, resource.key))
+            series.add(table, reduce(DataFrame.union, rows_by_run.values()), key, at=list(rows_by_run))
+
+        with ExitStack() as caches:
+            for run_no, counts in count_fields(objects, SINCE, series.positions).items():
+                of_run = objects.where(f"{SINCE} = {run_no}")
+                tables = caches.enter_context(normalized(of_run, name, row_key, declared, stored, counts))
+                tables = {table: rows.withColumnsRenamed(own_span) for table, rows in tables.items()}
+                schemas = {table: schema_without_span(rows) for table, rows in tables.items()}
+                if not resource.allow_reshaping:
+                    require_scalars_stay_scalar(stored, schemas)
+                for table, schema in schemas.items():
+                    alike[table, schema.json()][run_no] = tables[table]
+                    if run_no != series.positions[-1]:
+                        stored[table] = common_schema(stored.get(table, schema), schema)
+            # The root table goes first and fills the caches, so that its child tables don't each parse the records.
+            for is_root in (True, False):
+                due = [(table, runs) for (table, _), runs in alike.items() if (table == name) == is_root]
+                concurrently(self.dataset.spark, [partial(write, *arguments) for arguments in due])
+
     def _run(self, steps: Sequence[Callable[[], object]]) -> None:
         if self.on_written is None:
             concurrently(self.dataset.spark, steps)
@@ -225,15 +295,14 @@ class Loader:
     def _stored_family(self, name: str) -> list[str]:
         return [table for table in self.dataset.tables if table == name or table.startswith(name + SEPARATOR)]
 
-    def _make_way(self, transaction: Transaction, name: str, batch: DataFrame) -> None:
+    def _make_way(self, series: Series, name: str, batch: DataFrame) -> None:
         """Child rows give way by the keys of the root batch, so an array that is now empty or absent is cleared."""
         resource, family = self.source[name], self._stored_family(name)
         if resource.write_mode == "replace":
             for table in family:
-                transaction.drop(table)
+                series.transaction.drop(table)
         elif resource.write_mode == "merge" and family:
-            keys = batch.select(*map(quoted, resource.key))
+            keys = batch.where("_run_before IS NULL").selectExpr(*map(quoted, resource.key), f"{SINCE} AS {UNTIL}")
             keys = materialize(keys) if estimated_bytes(keys) > _STORE_KEYS_FROM_BYTES else keys
-            parent_keys = keys.toDF(*map(parent_column, resource.key))
-            removals = [partial(transaction.remove, table, keys if table == name else parent_keys) for table in family]
-            concurrently(self.dataset.spark, removals)
+            parent_keys = keys.toDF(*map(parent_column, resource.key), UNTIL)
+            series.remove({table: keys if table == name else parent_keys for table in family})

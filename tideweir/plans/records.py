@@ -7,6 +7,7 @@ fields that steer the load are parsed here; the rest of a record waits until it
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -14,15 +15,16 @@ from pyspark.sql import functions as F
 
 from tideweir.operators.filters import param_filter
 from tideweir.operators.joins import parent_fields
-from tideweir.operators.merge import latest_per_key
+from tideweir.operators.merge import latest_per_key, latest_per_run
 from tideweir.operators.validation import check_records
+from tideweir.session import measure
 from tideweir.sources.spec import Source
 
 
 def run_numbers(*landed: DataFrame) -> list[int]:
     """The runs that have landed anything, in ascending order."""
-    runs = reduce(DataFrame.union, (records.select("run_no") for records in landed)).distinct()
-    return sorted(row.run_no for row in runs.collect())
+    runs = reduce(DataFrame.union, (records.select("run_no") for records in landed))
+    return sorted(measure(runs, runs=F.collect_set("run_no"))["runs"])
 
 
 def check_resource(source: Source, name: str, landed: DataFrame) -> DataFrame:
@@ -46,28 +48,39 @@ def usable_records(source: Source, name: str, landed: DataFrame) -> DataFrame:
     return usable(source, name, check_resource(source, name, landed))
 
 
-def winners(source: Source, name: str, fetched: DataFrame, per_scope: bool = False) -> DataFrame:
-    """One record per key: the greatest cursor value, then the last fetched. Appending keeps each delivery."""
+def winners(source: Source, name: str, fetched: DataFrame, runs: Sequence[int]) -> DataFrame:
+    """One record per key and run, as :func:`latest_per_run` gives them. Appending keeps each delivery for good."""
     resource = source[name]
     if resource.write_mode == "append":
-        return fetched.distinct()
-    order = [
-        *([resource.cursor.field] if resource.cursor else []),
-        *([source.scope, "fetch_seq"] if source.ranks_scopes_apart else ["fetch_seq", source.scope]),
-        *([*resource.parent.inherited_columns, *resource.parent.link] if resource.parent else []),
-    ]
-    return latest_per_key(fetched, list(dict.fromkeys([*resource.key, *[source.scope] * per_scope])), order)
+        return unrivalled(fetched.distinct())
+    return latest_per_run(fetched, resource.key, _precedence(source, name), runs)
+
+
+def unrivalled(rows: DataFrame) -> DataFrame:
+    """Mark records as :func:`winners` that neither replace those of another run nor give way to them."""
+    return rows.selectExpr("*", "int(NULL) AS _run_before", "int(NULL) AS _run_after")
 
 
 def child_listings(source: Source, name: str, fetched_parents: DataFrame) -> DataFrame:
-    """The listings of a dependent resource that these parents call for, with the fields that their records inherit.
+    """Per run, the listings of a dependent resource that these parents call for, with the fields that they pass on.
 
     A child is stored once, so of several parents with one address the greatest is its parent.
     """
     parent = source[name].parent
     parents = fetched_parents
     if parent.winners_only:
-        parents = winners(source, parent.resource, parents, per_scope=source.ranks_scopes_apart)
-    link = {source.scope: source.scope, **parent.link}
+        key = ["run_no", *source[parent.resource].key, *[source.scope] * source.ranks_scopes_apart]
+        parents = latest_per_key(parents, list(dict.fromkeys(key)), _precedence(source, parent.resource))
+    link = {"run_no": "run_no", source.scope: source.scope, **parent.link}
     addressed = parent_fields(parents, parent.resource, link, parent.include)
     return latest_per_key(addressed, list(link), parent.inherited_columns)
+
+
+def _precedence(source: Source, name: str) -> list[str]:
+    """What decides between a run's records of one key: the greatest cursor value, then the last fetched."""
+    resource = source[name]
+    return [
+        *([resource.cursor.field] if resource.cursor else []),
+        *([source.scope, "fetch_seq"] if source.ranks_scopes_apart else ["fetch_seq", source.scope]),
+        *([*resource.parent.inherited_columns, *resource.parent.link] if resource.parent else []),
+    ]

@@ -117,10 +117,11 @@ def measure(rows: DataFrame, **measures: Column) -> dict[str, Any]:
     return observation.get
 
 
-def write_measured(rows: DataFrame, path: str, **measures: Column) -> dict[str, Any]:
+def write_measured(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **measures: Column) -> dict[str, Any]:
     """Write ``rows`` to a new Parquet folder and return aggregates taken during that same pass."""
     observation = Observation()
-    rows.observe(observation, *(column.alias(name) for name, column in measures.items())).write.parquet(path)
+    observed = rows.observe(observation, *(column.alias(name) for name, column in measures.items()))
+    observed.write.partitionBy(*partition_by).parquet(path)
     return observation.get
 
 

@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -151,11 +151,14 @@ class Dataset:
         )
 
     @contextmanager
-    def transaction(self) -> Iterator[Transaction]:
-        """Collect changes to any tables, and commit them together unless the block raises."""
+    def transaction(self, folds: bool = True) -> Iterator[Transaction]:
+        """Collect changes to any tables, and commit them together unless the block raises.
+
+        Without ``folds``, small parts stay as they are until a later commit.
+        """
         transaction = Transaction(self, self._state.successor())
         yield transaction
-        for table in list(transaction.state.tables):
+        for table in list(transaction.state.tables) if folds else ():
             transaction.fold_small_parts(table)
         self._commits.append(transaction.state.to_json())
         self._state = transaction.state
@@ -173,11 +176,14 @@ class Transaction:
         """The table with this transaction's changes so far."""
         return self.state.tables[table].read(self.dataset.spark)
 
+    def new_path(self, table: str) -> str:
+        """An unused folder for rows of ``table``."""
+        folder_name = re.sub(r"\W", "_", table, flags=re.ASCII)[:100]
+        return f"{self.dataset.folder}/{folder_name}/{self.dataset.version + 1:010d}-{uuid.uuid4().hex[:12]}"
+
     def write(self, table: str, rows: DataFrame, key: Sequence[str] = ()) -> Part:
         """Write ``rows`` to a new folder, each file sorted by ``key``, to be passed to :meth:`add`."""
-        folder_name = re.sub(r"\W", "_", table, flags=re.ASCII)[:100]
-        path = f"{self.dataset.folder}/{folder_name}/{self.dataset.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        schema = common_schema(rows.schema, rows.schema)
+        path, schema = self.new_path(table), common_schema(rows.schema, rows.schema)
         rows = rows.sortWithinPartitions(*map(quoted, key)) if key else rows
         return Part(path, schema, write_measured(rows, path, n_rows=F.expr("count(*)"))["n_rows"])
 
@@ -199,16 +205,37 @@ class Transaction:
         ``keys`` is read several times and should come from storage, so that Spark also knows its size:
         if it is small, neither the search, which reads only the key columns, nor the rewrite shuffles the table.
         """
-        spark, stored, key = self.dataset.spark, self.state.tables.get(table), keys.columns
-        if not (stored and stored.parts):
-            return
-        # Keys of another type would be compared by a cast; this refuses them before any file is read.
-        common_schema(stored.schema, keys.schema, key)
-        hits = near(stored.read_with_file_name(spark), keys, key[0]).join(keys, key, "left_semi")
-        if touched := set(measure(hits.select(quoted(FILE_NAME)), names=F.collect_set(quoted(FILE_NAME)))["names"]):
-            others = stored.read(spark, touched).join(keys, key, "left_anti").select(*map(quoted, stored.schema.names))
-            untouched = replace(stored.without_files(spark, touched), key=stored.key or tuple(key))
-            self.state.tables[table] = _with_part(untouched, self.write(table, others, untouched.key))
+        if touched := self.files_with({table: keys}).get(table):
+            stored, key = self.state.tables[table], keys.columns
+            others = stored.read(self.dataset.spark, touched).join(keys, key, "left_anti")
+            part = self.write(table, others.select(*map(quoted, stored.schema.names)), stored.key or key)
+            self.swap_files(table, touched, [part], key)
+
+    def files_with(self, keys_by_table: Mapping[str, DataFrame]) -> dict[str, set[str]]:
+        """The names of the files that hold one of a table's keys, for the tables that have any. This is one query."""
+        searches = {}
+        for table, keys in keys_by_table.items():
+            if (stored := self.state.tables.get(table)) and stored.parts:
+                # Keys of another type would be compared by a cast; this refuses them before any file is read.
+                common_schema(stored.schema, keys.schema, keys.columns)
+                rows = near(stored.read_with_file_name(self.dataset.spark), keys, keys.columns[0])
+                hits = rows.join(keys, keys.columns, "left_semi")
+                searches[table] = hits.selectExpr(f"{len(searches)} AS search", f"{quoted(FILE_NAME)} AS name")
+        if not searches:
+            return {}
+        names = {f"in_{n}": F.expr(f"collect_set(if(search = {n}, name, NULL))") for n in range(len(searches))}
+        found = measure(reduce(DataFrame.union, searches.values()), **names)
+        return {table: set(found[name]) for table, name in zip(searches, names) if found[name]}
+
+    def swap_files(self, table: str, file_names: set[str], parts: Sequence[Part], key: Sequence[str]) -> None:
+        """Put ``parts``, which hold what stays of the named files, in their place."""
+        untouched = self.state.tables[table].without_files(self.dataset.spark, file_names)
+        self.state.tables[table] = reduce(_with_part, parts, replace(untouched, key=untouched.key or tuple(key)))
+
+    def withdraw(self, table: str, part: Part) -> None:
+        """Take a part's rows out of the table."""
+        stored = self.state.tables[table]
+        self.state.tables[table] = replace(stored, parts=tuple(own for own in stored.parts if own.path != part.path))
 
     def adopt(self, table: str, path: str) -> None:
         """Add existing Parquet files where they lie. They are only ever read, and must stay unchanged."""

@@ -32,8 +32,9 @@ def merge_stream(loader: Loader, name: str, landed: DataFrame) -> StreamJob:
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
         with cached(records.check_resource(loader.source, name, batch)) as checked:
-            loader.store_unless_older(transaction, name, records.usable(loader.source, name, checked), version)
-            transaction.append(QUARANTINE, records.rejected(loader.source, name, checked))
+            usable, rejected = (pick(loader.source, name, checked) for pick in (records.usable, records.rejected))
+            merge = partial(loader.store_unless_older, transaction, name, usable, version)
+            concurrently(loader.dataset.spark, [merge, partial(transaction.append, QUARANTINE, rejected)])
 
     return StreamJob(f"merge_{name}", landed, loader.dataset, apply)
 
