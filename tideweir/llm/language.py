@@ -26,8 +26,7 @@ UNDETERMINED = "und"
 WINDOW_BYTES = 128
 _WINDOWS_AT_ONCE = 512
 
-# A sampled document lends this many characters to the training, from a place that its hash picks.
-EXCERPT_CHARS = 1024
+# The length and number of the windows in one step of the training.
 _TRAINING_BYTES = 48
 _TRAINING_WINDOWS = 64
 
@@ -52,17 +51,19 @@ def fit_language_model(
     text_col: str = "text",
     lang_col: str = "lang",
     max_documents: int = 8_000,
+    excerpt_chars: int = 1024,
     n_units: int = 16,
     n_steps: int = 300,
     seed: int = 0,
 ) -> LanguageModel:
     """Train the network on at most ``max_documents`` labelled rows, shared evenly among the languages.
 
+    Each lends ``excerpt_chars`` characters, from a place that its hash picks, so the two bound the sample's size.
     Rows without a language or a letter teach nothing, and repeated texts count once. The model
     depends on neither the order nor the partitioning of the rows.
     """
     excerpts: dict[str, list[str]] = {}
-    for lang, excerpt in _training_sample(docs, text_col, lang_col, max_documents, seed).collect():
+    for lang, excerpt in _training_sample(docs, text_col, lang_col, max_documents, excerpt_chars, seed).collect():
         excerpts.setdefault(lang, []).append(excerpt)
     if not excerpts:
         return LanguageModel()
@@ -73,7 +74,9 @@ def fit_language_model(
     return LanguageModel(languages, train(weights, partial(_training_batch, streams, random), n_steps))
 
 
-def _training_sample(docs: DataFrame, text_col: str, lang_col: str, max_documents: int, seed: int) -> DataFrame:
+def _training_sample(
+    docs: DataFrame, text_col: str, lang_col: str, max_documents: int, excerpt_chars: int, seed: int
+) -> DataFrame:
     labelled = docs.where(column(lang_col).isNotNull() & has_letter(text_col)).select(
         column(lang_col).cast("string").alias("lang"),
         text_or_empty(text_col).alias("text"),
@@ -84,12 +87,12 @@ def _training_sample(docs: DataFrame, text_col: str, lang_col: str, max_document
         raise ValueError(f"{n_languages} languages can't be learned from {max_documents} documents")
     # The place that a text is expected to take if those of its language are put in random order.
     turn = F.expr(f"shiftrightunsigned(draw, 11) / {2**53} * n_texts")
-    start = f"1 + pmod(draw, greatest(length(text) - {EXCERPT_CHARS - 1}, 1))"
+    start = f"1 + pmod(draw, greatest(length(text) - {excerpt_chars - 1}, 1))"
     return (
         labelled.join(F.broadcast(sizes), "lang")
         .withColumn("turn", turn)
         .where(F.col("turn") < max_documents / max(n_languages, 1))
-        .selectExpr("turn", "lang", f"substring(text, int({start}), {EXCERPT_CHARS}) AS excerpt")
+        .selectExpr("turn", "lang", f"substring(text, int({start}), {excerpt_chars}) AS excerpt")
         .distinct()
         .orderBy("turn", "lang", "excerpt")
         .limit(max_documents)
