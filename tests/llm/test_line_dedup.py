@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations
+from itertools import chain, combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from tests.llm.corpus import (
     sample_rows,
     with_clashing_columns,
 )
-from tideweir.llm import frames, line_dedup
+from tideweir.llm import frames, line_dedup, line_masks
 from tideweir.llm.edit_distance import banded_edit_distance
 from tideweir.llm.jobs import deduplicated_lines
 from tideweir.llm.line_dedup import LineMatching, drop_repeated_lines
@@ -82,6 +82,32 @@ def test_equals_brute_force(spark, monkeypatch, matching, crowded):
     assert by_id(result, "text") == brute_force(texts, matching)
 
 
+@pytest.mark.parametrize(("max_edits", "lines_per_mask"), [(2, 0), (2, 0.1), (1, 0)])
+def test_the_fillings_of_templates_equal_brute_force(spark, monkeypatch, max_edits, lines_per_mask):
+    monkeypatch.setattr(line_dedup, "CROWDED_LINES", 1)
+    monkeypatch.setattr(line_dedup, "LINES_PER_MASK", lines_per_mask)
+    generator, letters = random.Random(7), "abcdefghijklmnopqrstuvwxyé😀"
+    templates = ["{} is the code of this item", "This page was seen by {} today", "The code of this item is {}"]
+    fillings = ["".join(generator.choices(letters, k=generator.randint(3, 6))) for _ in range(150)]
+    bases = [generator.choice(templates).format(filling) for filling in fillings]
+    refilled = [form.format(edited(generator, filling, 2, letters)) for filling in fillings for form in templates]
+    lines = [*bases, *refilled, *(edited(generator, base, generator.randint(1, 3), letters) for base in bases)]
+    result = drop_repeated_lines(documents(spark, lines), matching=LineMatching(max_edits))
+    assert by_id(result, "text") == brute_force(lines, LineMatching(max_edits))
+
+
+def test_lines_share_a_mask_exactly_if_they_match(spark):
+    generator = random.Random(8)
+    lines = ["".join(generator.choices("ab😀", k=generator.randint(5, 16))) for _ in range(400)]
+    pairs = [(line, edited(generator, line, generator.randint(1, 4), "abé")) for line in lines]
+    numbered = spark.createDataFrame(list(enumerate(chain(*pairs))), "line_id int, line string")
+    grams = line_masks._with_grams(numbered)
+    partners = grams.selectExpr("line_id ^ 1 AS line_id", "grams AS kept")
+    masks = line_masks._masks(grams.join(partners, "line_id").withColumn("lost", F.array_except("grams", "kept")), 2)
+    shared = masks.groupBy(F.expr("src div 2 AS pair"), "mask").agg(F.count_distinct("src").alias("n")).where("n = 2")
+    assert {row.pair for row in shared.collect()} == {n for n, pair in enumerate(pairs) if is_within(*pair, 2)}
+
+
 def test_odd_rows(spark):
     long = "".join(random.Random(6).choices("abcdef ", k=300_000))
     rows = [(1, None), (2, ""), (3, "a\n\n \na\n\nb"), (3, "a\n\n \na\n\nb"), (None, "b\nc"), (4, "b"), (5, long)]

@@ -10,7 +10,8 @@ length are cut alike and share an index, which keeps the probes at under six per
 3. Those are verified against one pivot line per segment. The ones that match it are connected by that
    alone and never paired with each other, so a large family of variants costs one check per member.
 4. The rest meet the lines of their segment, in salted tiles, where two sketches rule out nearly all pairs. A
-   crowded segment, such as the fixed part of a template, is first split by what is rarest in each line.
+   crowded segment, such as the fixed part of a template, is first split by what is rarest in each line, and what
+   stays crowded then is linked through masks (:mod:`tideweir.llm.line_masks`). So no group costs its square.
 5. Links are closed into classes, and each class keeps its first occurrence.
 """
 
@@ -19,11 +20,12 @@ from __future__ import annotations
 import string
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideweir.llm.edit_distance import banded_edit_distance
-from tideweir.llm.frames import column, document_key, once, spare_name, spread, store_step
+from tideweir.llm.frames import column, document_key, once, spare_name, store_step
+from tideweir.llm.line_masks import mask_links, most_masks, rarest_grams
 from tideweir.operators.graphs import connected_components
 from tideweir.operators.joins import lookup
 
@@ -33,9 +35,11 @@ LENGTH_CLASS = 16
 # The lines under one segment are split into tiles of about this many.
 TILE_LINES = 256
 
-# With more lines under one segment, counting their substrings of this length costs less than comparing sketches.
+# With more lines under one segment, counting their grams costs less than comparing sketches.
 CROWDED_LINES = 8192
-GRAM_CHARS = 5
+
+# A mask costs about as much as meeting this many lines in tiles, and is used in their place where that is cheaper.
+LINES_PER_MASK = 16
 
 
 @dataclass(frozen=True)
@@ -215,10 +219,20 @@ def _links(suspects: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _pairs(entries: DataFrame, suspects: DataFrame, max_edits: int) -> DataFrame:
-    """The pairs under one key that may match and are not both settled."""
+    """Pairs that may match, enough to connect all matching lines under one key that are not both settled."""
     is_crowded = F.col("n_lines") > CROWDED_LINES
-    if not entries.where(is_crowded & ~F.col("is_settled")).isEmpty():
-        entries = entries.where(~is_crowded).unionByName(_split_keys(entries.where(is_crowded), suspects, max_edits))
+    if entries.where(is_crowded & ~F.col("is_settled")).isEmpty():
+        return _tiled_pairs(entries, max_edits)
+    crowd = entries.where(is_crowded).withColumn("line_id", F.col("outline.id"))
+    rarest = store_step(rarest_grams(suspects.join(crowd, "line_id", "left_semi"), max_edits))
+    split = _split_keys(crowd, rarest, max_edits)
+    masked = split.where("is_masked").groupBy("line_id").agg(F.min("rank").alias("first_shared"))
+    tiled = entries.where(~is_crowded).union(split.where("needs_tiles").select(entries.columns))
+    return _tiled_pairs(tiled, max_edits).union(mask_links(suspects.join(masked, "line_id"), rarest, max_edits))
+
+
+def _tiled_pairs(entries: DataFrame, max_edits: int) -> DataFrame:
+    """The pairs under one key that may match and are not both settled."""
     entries = entries.withColumn("n_tiles", F.ceil(F.col("n_lines") / TILE_LINES).cast("int"))
     residents = entries.selectExpr(
         "key", "pmod(hash(outline.id), n_tiles) AS tile", "struct(is_indexed, is_settled, outline) AS resident"
@@ -234,29 +248,22 @@ def _pairs(entries: DataFrame, suspects: DataFrame, max_edits: int) -> DataFrame
     )
 
 
-def _split_keys(entries: DataFrame, suspects: DataFrame, max_edits: int) -> DataFrame:
-    """Combine each key with the rarest grams of its line.
+def _split_keys(crowd: DataFrame, rarest: DataFrame, max_edits: int) -> DataFrame:
+    """Combine each key with the rarest grams of its line, and choose under each new key who ``is_masked``.
 
-    An edit destroys at most ``GRAM_CHARS`` grams. So the rarest gram that two matching lines share has at
-    most ``max_edits`` times that many before it in either line. One extra gram is common to all lines.
+    Masked lines need not meet each other, just like settled ones. They take the place of those if they are more.
     """
-    lines = suspects.join(entries.selectExpr("outline.id AS line_id"), "line_id", "left_semi")
-    gram = ", ".join(f"get(chars, n + {offset})" for offset in range(GRAM_CHARS))
-    grams = (
-        spread(lines.select("line_id", "line"), "line_id")
-        .select("line_id", F.split("line", "").alias("chars"))
-        .selectExpr("line_id", f"transform(chars, (char, n) -> xxhash64({gram})) AS grams")
-        .selectExpr("line_id", "explode(array_union(grams, array(0L))) AS gram")
-    )
-    rarest = (
-        lookup(grams, grams.groupBy("gram").count(), "gram")
-        .withColumn("rank", F.row_number().over(Window.partitionBy("line_id").orderBy("count", "gram")))
-        .where(F.col("rank") <= max_edits * GRAM_CHARS + 1)
+    split = crowd.join(rarest, "line_id").withColumn("key", F.xxhash64("key", "gram"))
+    split = store_step(split.drop("gram", "n_lines"))
+    sizes = store_step(split.groupBy("key").agg(F.count("*").alias("n_lines")).where("n_lines > 1"))
+    cost = LINES_PER_MASK * most_masks(F.col("rank"), F.col("outline.n_chars"), max_edits)
+    sized = split.join(sizes, "key").withColumn("is_maskable", cost <= F.col("n_lines"))
+    choices = sized.groupBy("key").agg(
+        F.expr("count_if(is_maskable) > count_if(is_settled) AS uses_masks"),
+        F.expr("NOT (every(is_maskable) OR every(is_settled)) AS needs_tiles"),
     )
-    split = entries.join(rarest, F.expr("outline.id = line_id")).withColumn("key", F.xxhash64("key", "gram"))
-    split = store_step(split.select(entries.drop("n_lines").columns))
-    sizes = split.groupBy("key").agg(F.count("*").alias("n_lines"))
-    return store_step(lookup(split, sizes.where("n_lines > 1"), "key"))
+    roles = {"is_masked": "uses_masks AND is_maskable", "is_settled": "if(uses_masks, is_maskable, is_settled)"}
+    return sized.join(store_step(choices), "key").withColumns({name: F.expr(sql) for name, sql in roles.items()})
 
 
 def _verified(candidates: DataFrame, suspects: DataFrame, max_edits: int) -> DataFrame:
