@@ -5,6 +5,7 @@ import math
 import numpy as np
 
 from tests.llm.corpus import sample_rows, with_clashing_columns
+from tideweir.llm import neighbours
 from tideweir.llm.jobs import nearest_neighbours
 from tideweir.llm.neighbours import VectorIndex
 from tideweir.llm.vantage_tree import TreeSearch, build_tree
@@ -35,6 +36,13 @@ def test_factor_one_is_exact_over_shards_blocks_norms_and_ties(spark):
     assert sorted(found.collect()) == brute_force(vectors, range(0, 600, 10), 5)
 
 
+def test_a_block_goes_through_a_tree_in_several_turns(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_QUERIES_AT_ONCE", 7)
+    vectors = dict(enumerate(np.random.default_rng(17).normal(size=(30, 4)).tolist()))
+    rows = table(spark, vectors.items())
+    assert sorted(VectorIndex.build(rows, leaf_size=4).search(rows, 3).collect()) == brute_force(vectors, vectors, 3)
+
+
 def test_larger_factors_compare_fewer_vectors(monkeypatch):
     points, ids, compared = np.random.default_rng(16).normal(size=(4000, 3)), np.arange(4000), []
     compare = TreeSearch._compare

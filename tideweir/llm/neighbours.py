@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,13 @@ from tideweir.llm.vantage_tree import TreeSearch, VantageTree, build_tree
 BRUTE_FORCE = 0.0
 EXACT = 1.0
 
+# The vector components and result values of a block of queries. Each tree is shuffled once per block, and each block
+# once per tree, which is least when the two are about equally large.
+BLOCK_NUMBERS = 1 << 22
+
+# The queries of a block that go through a tree together.
+_QUERIES_AT_ONCE = 4096
+
 _TREE_COLUMNS = "shard int, position int, id bigint, vector array<double>, copy_no int, vantage int, radius double"
 _FOUND = pa.schema({"pruning": pa.float64(), "query_id": pa.int64(), "id": pa.int64(), "score": pa.float64()})
 
@@ -75,7 +83,9 @@ class VectorIndex:
         trees = spread(vectors, "shard").groupBy("shard").applyInArrow(build_shard, _TREE_COLUMNS)
         return cls(store_step(trees), n_shards, leaf_size, id_col, vector_col)
 
-    def search(self, queries: DataFrame, k: int, pruning: float = EXACT, block_numbers: int = 1 << 18) -> DataFrame:
+    def search(
+        self, queries: DataFrame, k: int, pruning: float = EXACT, block_numbers: int = BLOCK_NUMBERS
+    ) -> DataFrame:
         """Each query's ``k`` nearest: ``query_id``, ``rank`` from 1, the id, and the inner product as ``score``.
 
         A query's own id is never a result, ties go to the smaller id, and with fewer than ``k`` candidates all
@@ -90,7 +100,7 @@ class VectorIndex:
     ) -> dict[float, float]:
         """The share of the brute-force results that each pruning factor finds, for a sample of the queries."""
         sample = _usable(queries, self.id_col, self.vector_col).orderBy(F.xxhash64("id"), "id").limit(max_queries)
-        found = self._search(sample, k, sorted({BRUTE_FORCE, *factors}), 1 << 18)
+        found = self._search(sample, k, sorted({BRUTE_FORCE, *factors}), BLOCK_NUMBERS)
         finders = found.groupBy("query_id", "id").agg(F.collect_set("pruning").alias("factors"))
         shares = [F.avg(F.array_contains("factors", float(factor)).cast("double")) for factor in factors]
         measured = finders.where(F.array_contains("factors", BRUTE_FORCE)).agg(*shares).first()
@@ -114,13 +124,14 @@ class VectorIndex:
             shard, width = shard.sort_by("position"), max(_width(shard), _width(block))
             ids, *nodes = (shard[name].to_numpy() for name in ("id", "copy_no", "vantage", "radius"))
             tree, asked = VantageTree(ids, _matrix(shard, width), *nodes), _matrix(block, width)
-            parts = []
-            for factor in factors:
-                results = TreeSearch(tree, leaf_size, block["id"].to_numpy(), asked, k, factor).run()
+            query_ids, parts = block["id"].to_numpy(), []
+            for factor, start in product(factors, range(0, len(block), _QUERIES_AT_ONCE)):
+                together = slice(start, start + _QUERIES_AT_ONCE)
+                results = TreeSearch(tree, leaf_size, query_ids[together], asked[together], k, factor).run()
                 parts.append(pa.table([np.full(len(results[0]), float(factor)), *results], schema=_FOUND))
             return pa.concat_tables(parts)
 
-        blocks, n_blocks = _dealt(queries, "block", block_numbers)
+        blocks, n_blocks = _dealt(queries, "block", block_numbers, extra_per_row=len(factors) * k * len(_FOUND))
         sides = (
             self.trees.withColumn("block", F.expr(f"explode(sequence(0, {n_blocks - 1}))")),
             blocks.withColumn("shard", F.expr(f"explode(sequence(0, {self.n_shards - 1}))")),
@@ -141,10 +152,10 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return usable.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
-def _dealt(vectors: DataFrame, part_col: str, numbers_per_part: int) -> tuple[DataFrame, int]:
+def _dealt(vectors: DataFrame, part_col: str, numbers_per_part: int, extra_per_row: int = 0) -> tuple[DataFrame, int]:
     """Add the part that each vector is dealt to; also return the number of parts."""
     vectors = store_step(vectors)
-    n_parts = (vectors.agg(F.sum(F.size("vector"))).first()[0] or 0) // numbers_per_part + 1
+    n_parts = (vectors.agg(F.sum(F.size("vector") + extra_per_row)).first()[0] or 0) // numbers_per_part + 1
     return vectors.withColumn(part_col, F.pmod(F.xxhash64("id"), n_parts).cast("int")), n_parts
 
 
