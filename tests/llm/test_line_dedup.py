@@ -144,6 +144,20 @@ def test_a_family_of_variants_is_neither_paired_nor_sent_to_python(spark, monkey
     assert not any(word in plan for plan in [*plans, physical_plan(result)] for word in ("Python", "Arrow", "Pandas"))
 
 
+def test_short_fillings_meet_few_others_in_tiles(spark, monkeypatch):
+    meetings, tiled_pairs = [], line_dedup._tiled_pairs
+
+    def counting(entries, max_edits):
+        meetings.append(entries.where("NOT is_settled").agg(F.sum("n_lines")).first()[0] or 0)
+        return tiled_pairs(entries, max_edits)
+
+    monkeypatch.setattr(line_dedup, "CROWDED_LINES", 100)
+    monkeypatch.setattr(line_dedup, "_tiled_pairs", counting)
+    text = "concat('This page was made by the server ', right(conv(xxhash64(id), 10, 36), 6), ' for you.')"
+    drop_repeated_lines(spark.range(3000).selectExpr("id AS doc_id", f"{text} AS text"))
+    assert meetings[0] < 50 * 3000
+
+
 def test_empty_table(spark):
     assert drop_repeated_lines(documents(spark, [])).collect() == []
 

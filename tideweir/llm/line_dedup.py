@@ -38,8 +38,10 @@ TILE_LINES = 256
 # With more lines under one segment, counting their grams costs less than comparing sketches.
 CROWDED_LINES = 8192
 
-# A mask costs about as much as meeting this many lines in tiles, and is used in their place where that is cheaper.
+# A line is masked if that spares it this many meetings in tiles per mask. A few masks count as one, since such a
+# line's mates are too alike for the sketches and would have to be verified.
 LINES_PER_MASK = 16
+FEW_MASKS = 128
 
 
 @dataclass(frozen=True)
@@ -256,7 +258,8 @@ def _split_keys(crowd: DataFrame, rarest: DataFrame, max_edits: int) -> DataFram
     split = crowd.join(rarest, "line_id").withColumn("key", F.xxhash64("key", "gram"))
     split = store_step(split.drop("gram", "n_lines"))
     sizes = store_step(split.groupBy("key").agg(F.count("*").alias("n_lines")).where("n_lines > 1"))
-    cost = LINES_PER_MASK * most_masks(F.col("rank"), F.col("outline.n_chars"), max_edits)
+    n_masks = most_masks(F.col("rank"), F.col("outline.n_chars"), max_edits)
+    cost = LINES_PER_MASK * F.when(n_masks > FEW_MASKS, n_masks).otherwise(1)
     sized = split.join(sizes, "key").withColumn("is_maskable", cost <= F.col("n_lines"))
     choices = sized.groupBy("key").agg(
         F.expr("count_if(is_maskable) > count_if(is_settled) AS uses_masks"),

@@ -37,7 +37,8 @@ def rarest_grams(lines: DataFrame, max_edits: int) -> DataFrame:
 def most_masks(rank: Column, n_chars: Column, max_edits: int) -> Column:
     """A bound on the masks of a line that loses all grams before the one of ``rank``."""
     n_pinned = F.ceil((rank - 1) / GRAM_CHARS)
-    return F.pow(float(_SLOTS_PER_GRAM), n_pinned) * F.pow(2.0 * n_chars + 1, max_edits - n_pinned)
+    n_spare_grams = n_pinned * GRAM_CHARS - (rank - 1)
+    return F.pow(2.0 * n_spare_grams + 1, n_pinned) * F.pow(2.0 * n_chars + 1, max_edits - n_pinned)
 
 
 def mask_links(lines: DataFrame, rarest: DataFrame, max_edits: int) -> DataFrame:
@@ -55,7 +56,7 @@ def mask_links(lines: DataFrame, rarest: DataFrame, max_edits: int) -> DataFrame
 def _with_grams(lines: DataFrame, *kept: str) -> DataFrame:
     """``grams`` are the hashes of the substrings from each position; those near the end are shorter."""
     gram = ", ".join(f"get(chars, n + {offset})" for offset in range(GRAM_CHARS))
-    spelled = spread(lines.select("line_id", "line", *kept), "line_id").withColumn("chars", F.split("line", ""))
+    spelled = spread(lines.select("line_id", "line", *kept), "line").withColumn("chars", F.split("line", ""))
     return spelled.withColumn("grams", F.expr(f"transform(chars, (char, n) -> xxhash64({gram}))"))
 
 
@@ -70,14 +71,15 @@ def _masks(lines: DataFrame, max_edits: int) -> DataFrame:
     # Some edit lies in the first gram that is still intact. Once none is, an edit may lie anywhere.
     reach = _SLOTS_PER_GRAM - 1
     choices = f"sequence(ifnull(get(intact, 0), 0), least(get(intact, 0) + {reach}, 2 * length(line)))"
-    for _ in range(max_edits):
+    for n_edits_left in reversed(range(max_edits)):
         rows = rows.withColumn("slot", F.expr(f"explode({choices})")).selectExpr(
             "line_id",
             "line",
             "sort_array(array_append(slots, slot)) AS slots",
             f"filter(intact, first -> slot < first OR slot > first + {reach}) AS intact",
         )
+        rows = rows.where(F.size("intact") <= n_edits_left * GRAM_CHARS)
     starts = ["0", *(f"shiftright(slots[{n}] + 1, 1)" for n in range(max_edits))]
     ends = [*(f"shiftright(slots[{n}], 1)" for n in range(max_edits)), "length(line)"]
     pieces = ", ".join(f"substring(line, {start} + 1, {end} - {start})" for start, end in zip(starts, ends))
-    return rows.where("size(intact) = 0").selectExpr("line_id AS src", f"xxhash64({pieces}) AS mask")
+    return rows.selectExpr("line_id AS src", f"xxhash64({pieces}) AS mask")
